@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # Task functions travel with their code, so executors need NumPy and PyArrow but not this package.
+# A module that such a function names is shipped whole, so it should name only plain NumPy modules.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 
 # Entries of a pairwise block worked on at once; this many stay in a core's cache.
-BLOCK_ENTRIES = 1 << 16
+BLOCK_ENTRIES = 1 << 17
 
 # A squared distance below this share of the squared length has lost digits to cancellation.
-CANCELLATION_SHARE = 1e-4
+CANCELLATION_SHARE = 1e-6
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -50,8 +50,9 @@ def lift_left(matrix: np.ndarray) -> np.ndarray:
 
 
 def lift_right(matrix: np.ndarray) -> np.ndarray:
-    """The counterpart of :func:`lift_left`."""
-    return np.column_stack([-2 * matrix, np.ones(len(matrix)), squared_lengths(matrix)])
+    """The counterpart of :func:`lift_left`, laid out for use as the transposed operand."""
+    lifted = np.column_stack([-2 * matrix, np.ones(len(matrix)), squared_lengths(matrix)])
+    return np.asfortranarray(lifted)
 
 
 def lifted_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -61,7 +62,7 @@ def lifted_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     differences, so equal vectors are exactly 0 apart.
     """
     squared = left @ right.T
-    close = np.flatnonzero(squared < CANCELLATION_SHARE * left[:, -2:-1])
+    close = np.flatnonzero(squared < CANCELLATION_SHARE * left[:, -2].max(initial=0))
     if len(close):
         rows, columns = np.divmod(close, len(right))
         squared[rows, columns] = squared_lengths(left[rows, :-2] + right[columns, :-2] / 2)

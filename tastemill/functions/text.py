@@ -15,10 +15,14 @@ CLUSTER_LABEL = "cluster %s"
 REPORT_LINE = "User %s should listen to: [%s]"
 
 
+def has_listener_number(userid: str) -> Column:
+    """Whether only digits follow the five-character prefix, however that prefix is spelled."""
+    return _after_prefix(userid).rlike(rf"\A{INTEGER_PATTERN}\z")
+
+
 def listener_number(userid: str) -> Column:
-    """The number after the five-character prefix, however that is spelled; null without one."""
-    digits = F.substr(F.col(userid), F.lit(len(LISTENER_PREFIX) + 1))
-    return F.when(digits.rlike(rf"\A{INTEGER_PATTERN}\z"), digits.try_cast("bigint"))
+    """The number in a listener id that has one."""
+    return _after_prefix(userid).try_cast("bigint")
 
 
 def track_label(track: str, artist: str) -> Column:
@@ -35,3 +39,7 @@ def report_line(user_id: str, names: Column) -> Column:
     """One readable line with a user's recommended names, each in single quotes."""
     quoted = F.transform(names, lambda name: F.concat(F.lit("'"), name, F.lit("'")))
     return F.format_string(REPORT_LINE, F.col(user_id), F.concat_ws(", ", quoted))
+
+
+def _after_prefix(userid: str) -> Column:
+    return F.substr(F.col(userid), F.lit(len(LISTENER_PREFIX) + 1))

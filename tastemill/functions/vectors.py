@@ -31,8 +31,8 @@ def squared_distance(left: str, right: str, width: int) -> Column:
 
 def scaled(vector: str, weights: list[float]) -> Column:
     """The leading values of a vector column, each multiplied by its weight."""
-    terms = [F.col(vector)[place] * float(weight) for place, weight in enumerate(weights)]
-    return F.array(*terms).cast("array<double>")
+    terms = (f"{vector}[{place}] * {float(weight)!r}D" for place, weight in enumerate(weights))
+    return F.expr(f"array({', '.join(terms)})")
 
 
 def _sum_of_terms(term: str, left: str, right: str, width: int) -> Column:

@@ -43,7 +43,7 @@ class Centers:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The table ``(cluster_id, features)``."""
         table = pa.table({"cluster_id": self.ids, "features": to_vectors(self.points)})
-        return spark.createDataFrame(table)
+        return spark.createDataFrame(table).coalesce(1)
 
     def assign(self, vectors: DataFrame) -> DataFrame:
         """Add the nearest ``cluster_id``, the lower on ties, and the ``squared_distance`` to it."""
@@ -60,14 +60,14 @@ class Centers:
 
 def fit_kmeans(vectors: DataFrame, k: int = N_CLUSTERS, seed: int = MODEL_SEED) -> Centers:
     """Spark ML's k-means. All ``k`` clusters are used if there are ``k`` distinct vectors."""
-    points = _spread(vectors)
-    if points.isEmpty():
+    if vectors.isEmpty():
         return Centers(np.arange(0), np.empty((0, 0)))
+    points = _spread(vectors)
     model = KMeans(k=k, seed=seed).fit(points.select(array_to_vector("features").alias("features")))
     used = np.array(model.summary.clusterSizes) > 0
     found = np.array([center for center, keep in zip(model.clusterCenters(), used) if keep])
     centers = Centers(np.arange(len(found)), found)
-    return centers if len(found) == k else _fill_clusters(points, centers, k)
+    return centers if len(found) == k else _fill_clusters(materialize(points), centers, k)
 
 
 def refine(vectors: DataFrame, centers: Centers, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
@@ -75,7 +75,7 @@ def refine(vectors: DataFrame, centers: Centers, max_iterations: int = MAX_ITERA
 
     Returns ``cluster_id, features, n_members, cost``. A center without members stays put.
     """
-    centers, counts, costs = _settle(_spread(vectors), centers, max_iterations)
+    centers, counts, costs = _settle(materialize(_spread(vectors)), centers, max_iterations)
     columns = {"cluster_id": centers.ids, "features": to_vectors(centers.points)}
     table = pa.table({**columns, "n_members": counts.astype(np.int64), "cost": costs})
     return vectors.sparkSession.createDataFrame(table)
@@ -119,7 +119,7 @@ def _spread(vectors: DataFrame) -> DataFrame:
     """The features, evenly partitioned in an order that ignores how the rows were stored."""
     place = F.xxhash64(*vectors.columns)
     spread = vectors.repartition(task_count(vectors.sparkSession), place)
-    return materialize(spread.sortWithinPartitions(place).select("features"))
+    return spread.sortWithinPartitions(place).select("features")
 
 
 def _settle(

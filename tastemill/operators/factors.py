@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot, vector_width
 from tastemill.operators.joins import lookup
+from tastemill.runtime import materialize, run_concurrently
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,11 @@ class Factors:
         """Wrap stored vectors, taking the rank from the data."""
         return cls(users, items, vector_width(items))
 
+    def materialized(self) -> Factors:
+        """The same vectors as written tables, whose known sizes let Spark plan joins with them."""
+        sides = run_concurrently(self.users.sparkSession, materialize, (self.users, self.items))
+        return Factors(*sides, self.rank)
+
     def score(self, pairs: DataFrame, name: str = "score") -> DataFrame:
         """Add each pair's dot product; it is null where the user or the item has no vector."""
         users = self.users.select("user_id", F.col("features").alias("_user"))

@@ -7,26 +7,48 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.functions.buckets import bucket_of, every_bucket
-from tastemill.operators.joins import broadcast_if_small, lookup
-from tastemill.runtime import task_count
+from tastemill.operators.joins import collect_if_small, lookup
+from tastemill.runtime import materialize, task_count
 
 Batches = Iterator[pa.RecordBatch]
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
-SUMMANDS_PER_TASK = 16
+MAX_BROADCAST_KEYS = 100_000
+MAX_COLLECTED_VALUES = 2_000_000
+SUMMANDS_PER_TASK = 64
+
+
+class HotKeys:
+    """The keys that need cutting, each with its numbers of pieces."""
+
+    def __init__(self, pieces: DataFrame):
+        self._key, *self._counts = pieces.columns
+        few = collect_if_small(pieces, MAX_BROADCAST_KEYS)
+        if few is None:
+            self._pieces = materialize(pieces)
+        elif few.num_rows:
+            self._pieces = F.broadcast(pieces.sparkSession.createDataFrame(few, pieces.schema))
+        else:
+            self._pieces = None
+
+    def attach(self, frame: DataFrame) -> DataFrame:
+        """Add the numbers of pieces to a table; they are 1 for a key that is not hot."""
+        if self._pieces is None:
+            return frame.withColumns(dict.fromkeys(self._counts, F.lit(1)))
+        return lookup(frame, self._pieces, self._key, "left").fillna(1, self._counts)
 
 
 def with_slices(frame: DataFrame, key: str, spread_by: str, size: int, name: str) -> DataFrame:
     """Add a salt ``name`` that cuts each key's rows into slices of about ``size`` at most."""
-    hot = frame.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_slices")).where("_slices > 1")
-    salt = bucket_of(F.coalesce("_slices", F.lit(1)), spread_by)
-    joined = lookup(frame, broadcast_if_small(hot), key, "left")
-    return joined.select(*frame.columns, salt.alias(name))
+    slices = frame.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_slices"))
+    salt = bucket_of(F.col("_slices"), spread_by).alias(name)
+    return HotKeys(slices.where("_slices > 1")).attach(frame).select(*frame.columns, salt)
 
 
 class Grid:
@@ -39,12 +61,12 @@ class Grid:
 
     def __init__(self, left: DataFrame, right: DataFrame, key: str, side: int):
         self.tile = [key, "_row", "_column"]
-        keys = left.select(key, F.lit(True).alias("left")).union(right.select(key, F.lit(False)))
+        keys = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
         sizes = keys.groupBy(key).agg(
-            F.ceil(F.count_if("left") / side).alias("_rows"),
-            F.ceil(F.count_if(~F.col("left")) / side).alias("_columns"),
+            F.expr(f"greatest(ceil(count_if(is_left) / {side}), 1) AS _rows"),
+            F.expr(f"greatest(ceil(count_if(NOT is_left) / {side}), 1) AS _columns"),
         )
-        self._sizes = broadcast_if_small(sizes.where("_rows > 1 OR _columns > 1"))
+        self._hot = HotKeys(sizes.where("_rows > 1 OR _columns > 1"))
 
     def place_left(self, frame: DataFrame, spread_by: str) -> DataFrame:
         """Add the tile columns to left rows, choosing their grid row by a hash of ``spread_by``."""
@@ -55,8 +77,7 @@ class Grid:
         return self._place(frame, spread_by, "_column", "_row")
 
     def _place(self, frame: DataFrame, spread_by: str, own: str, across: str) -> DataFrame:
-        sized = lookup(frame, self._sizes, self.tile[0], "left").fillna(1, ["_rows", "_columns"])
-        return sized.where("_rows > 0 AND _columns > 0").select(
+        return self._hot.attach(frame).select(
             *frame.columns,
             bucket_of(F.col(f"{own}s"), spread_by).alias(own),
             every_bucket(F.col(f"{across}s")).alias(across),
@@ -110,28 +131,30 @@ def map_groups(
 
 
 def sum_over_batches(
-    frame: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+    frame: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
-    """Add up a fixed-shape array over all batches of a materialized table.
+    """Add up a matrix of fixed shape over all batches of a materialized table.
 
-    Each task adds its own batches, and the tasks' sums are added along a tree, so only a few
-    arrays are collected however many partitions there are.
+    Each task adds its own batches. While the tasks' sums are too many bytes to collect, they are
+    added row by row along a tree, so what is collected does not grow with the table.
     """
-
-    def unpack(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-        arrays = (np.frombuffer(value.as_buffer()).reshape(shape) for value in batch["sum"])
-        return sum(arrays, np.zeros(shape))
-
-    def add_up(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-        def run(batches: Batches) -> Batches:
-            total = sum(map(term, batches), np.zeros(shape))
-            yield pa.record_batch({"sum": [total.tobytes()]})
-
-        return rows.mapInArrow(run, "sum binary")
-
-    sums, tasks = add_up(frame, summand), frame.rdd.getNumPartitions()
-    while tasks > SUMMANDS_PER_TASK:
-        tasks = math.ceil(tasks / SUMMANDS_PER_TASK)
-        numbered = sums.withColumn("task", F.spark_partition_id())
-        sums = add_up(numbered.repartitionById(tasks, "task"), unpack)
-    return unpack(sums.toArrow())
+    schema, row_numbers = "row bigint, task bigint, sum binary", np.arange(shape[0])
+
+    def per_task(batches: Batches) -> Batches:
+        total = sum(map(summand, batches), np.zeros(shape))
+        task = np.full(len(total), TaskContext.get().partitionId())
+        yield pa.record_batch({"row": row_numbers, "task": task, "sum": list(map(bytes, total))})
+
+    def per_branch(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_buffer()) for part in parts["sum"])
+        return parts.slice(0, 1).set_column(2, "sum", [[total.tobytes()]])
+
+    sums, copies = frame.mapInArrow(per_task, schema), frame.rdd.getNumPartitions()
+    while copies > 1 and copies * math.prod(shape) > MAX_COLLECTED_VALUES:
+        copies = math.ceil(copies / SUMMANDS_PER_TASK)
+        branches = sums.withColumn("task", F.col("task") % copies).groupBy("row", "task")
+        sums = branches.applyInArrow(per_branch, schema)
+    parts, total = sums.toArrow(), np.zeros(shape)
+    for row, part in zip(parts["row"].to_numpy(), parts["sum"]):
+        total[row] += np.frombuffer(part.as_buffer())
+    return total

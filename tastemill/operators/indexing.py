@@ -28,7 +28,7 @@ def number_rows(
 ) -> Numbered:
     """Add a column ``name`` that counts the rows from ``start`` in a unique ``order``.
 
-    The rows are sorted across range partitions and checkpointed, which fixes their places for
+    The rows are sorted across range partitions and written, which fixes their places for
     good. Only one count per partition is collected, to turn local places into global ones.
     """
     ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)

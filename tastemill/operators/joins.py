@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.buckets import bucket_of, every_bucket
 from tastemill.runtime import materialize, task_count
 
-MAX_BROADCAST_ROWS = 100_000
-TARGETS_PER_TILE = 256
+TARGETS_PER_BLOCK = 256
 
 
 def lookup(
@@ -26,30 +26,36 @@ def lookup(
     a hash of the key as well keeps those steps from sharing a shuffle with the join.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.xxhash64(*[F.col(key).cast(dimension.schema[key].dataType) for key in keys])
+    types = dict(dimension.dtypes)
+    key_hash = F.xxhash64(*[F.expr(f"try_cast({key} AS {types[key]})") for key in keys])
     left, right = (side.withColumn("_key_hash", key_hash) for side in (facts, dimension))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute a narrow table once, and mark it for broadcast only if its row count allows."""
-    frame = materialize(frame)
-    return F.broadcast(frame) if frame.count() <= MAX_BROADCAST_ROWS else frame
+def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
+    """The whole table if it has at most ``max_rows`` rows; otherwise None, to take another way."""
+    table = frame.limit(max_rows + 1).toArrow()
+    return table if table.num_rows <= max_rows else None
 
 
 def rows_for_each(targets: DataFrame, target_key: str, rows: DataFrame, row_key: str) -> DataFrame:
     """Give each target a full matrix row: one output row for every row of ``rows``.
 
     This is only for results that are that large by definition, such as the scores of requested
-    users over the catalog. The output is cut into tiles of a block of targets by a stripe of
-    rows and built by an equi-join on the tile. Neither side is broadcast or held by one task.
+    users over the catalog. One block of targets is broadcast. With more, the output is cut into
+    tiles of a block of targets by a stripe of rows, and the sides are joined on the tile.
     """
-    stripes = task_count(rows.sparkSession)
-    targets = materialize(targets)
-    blocks = max(math.ceil(targets.count() / TARGETS_PER_TILE), 1)
-    tile = ["_block", "_stripe"]
+    spark, columns = rows.sparkSession, [*targets.columns, *rows.columns]
+    few = collect_if_small(targets, TARGETS_PER_BLOCK)
+    if few is not None:
+        block = spark.createDataFrame(few, targets.schema).withColumn("_block", every_bucket(1))
+        rows = rows.withColumn("_block", every_bucket(1))
+        return rows.join(F.broadcast(block), "_block").select(*columns)
+
+    targets, tile = materialize(targets), ["_block", "_stripe"]
+    blocks, stripes = math.ceil(targets.count() / TARGETS_PER_BLOCK), task_count(spark)
     left = rows.withColumn("_stripe", bucket_of(stripes, row_key))
     left = left.withColumn("_block", every_bucket(blocks)).repartition(stripes, *tile)
     right = targets.withColumn("_block", bucket_of(blocks, target_key))
     right = right.withColumn("_stripe", every_bucket(stripes))
-    return left.join(right.hint("shuffle_merge"), tile).select(*targets.columns, *rows.columns)
+    return left.join(right.hint("shuffle_merge"), tile).select(*columns)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.text import listener_number, track_label
+from tastemill.functions.text import has_listener_number, listener_number, track_label
 from tastemill.operators.indexing import number_rows
 from tastemill.operators.joins import lookup
 
@@ -18,19 +21,18 @@ UNTITLED_NAMES = ("[Untitled]", "Untitled")
 SKETCH_BITS = 14
 
 
-def drop_reason() -> Column:
-    """Why a play is unusable; null for a clean play."""
-    incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in PLAY_COLUMNS))
-    return (
-        F.when(incomplete, "incomplete")
-        .when(F.col("traname").isin(*UNTITLED_NAMES), "untitled")
-        .when(listener_number("userid").isNull(), "bad_listener")
-    )
+def _faults() -> dict[str, Column]:
+    """What makes a play unusable, in the order in which reasons are given."""
+    return {
+        "incomplete": F.expr(" OR ".join(f"{name} IS NULL" for name in PLAY_COLUMNS)),
+        "untitled": F.col("traname").isin(*UNTITLED_NAMES),
+        "bad_listener": ~has_listener_number("userid"),
+    }
 
 
 def clean(log: DataFrame) -> DataFrame:
     """``user_id, traid, label`` of every usable play, repeats kept."""
-    return log.where(drop_reason().isNull()).select(
+    return log.where(~reduce(or_, _faults().values())).select(
         listener_number("userid").alias("user_id"),
         "traid",
         track_label("traname", "artname").alias("label"),
@@ -39,7 +41,8 @@ def clean(log: DataFrame) -> DataFrame:
 
 def dropped(log: DataFrame) -> DataFrame:
     """Exactly the rows that :func:`clean` leaves out, each with its ``reason``."""
-    return log.withColumn("reason", drop_reason()).dropna(subset="reason")
+    reason = F.coalesce(*(F.when(fault, name) for name, fault in _faults().items()))
+    return log.withColumn("reason", reason).dropna(subset="reason")
 
 
 def count_plays(log: DataFrame) -> DataFrame:

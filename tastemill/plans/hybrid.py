@@ -12,7 +12,7 @@ from tastemill.operators import als, clustering, matrix, neighbors, quality, ran
 from tastemill.operators import catalog as titles
 from tastemill.operators.factors import error_summary
 from tastemill.plans import steps
-from tastemill.runtime import materialize
+from tastemill.runtime import materialize, together
 from tastemill.sources.inputs import CATALOG, RATINGS, Source
 from tastemill.sources.outputs import Output
 
@@ -33,25 +33,37 @@ def recommend(
     """
     spark = output.spark
     log, entries = RATINGS.read(spark, ratings, output), CATALOG.read(spark, catalog, output)
-    cells = materialize(matrix.last_cells(log))
+    cells = materialize(matrix.last_cells(log).drop("seq"))
     model = steps.store_model(output, als.fit(cells, replace(als.EXPLICIT, rank=rank)))
     if gap := quality.coverage_gaps(cells, model.users, model.items).first():
         raise RuntimeError(f"the model and the ratings differ: {gap.id_kind} {gap.id}")
 
-    centers = steps.store_centers(output, model.users, n_clusters)
-    user_clusters = output.table("user_clusters", centers.assign(model.users).drop("features"))
-    item_clusters = output.table("item_clusters", centers.assign(model.items).drop("features"))
-    sizes = quality.profile(log, entries).first()
+    asked = matrix.for_users(model.users, steps.user_table(spark, users))
+    own = matrix.for_users(cells, asked)
+
+    def clusters() -> list[DataFrame]:
+        centers = steps.store_centers(output, model.users, n_clusters)
+        return output.tables(
+            user_clusters=centers.assign(model.users).drop("features"),
+            item_clusters=centers.assign(model.items).drop("features"),
+        )
+
+    def unseen_scores() -> DataFrame:
+        sums = neighbors.sums_for_users(asked, titles.listed_items(entries), cells, model.users)
+        return ranking.unseen(neighbors.with_mean_score(neighbors.damped_mean(sums)), own)
+
+    (user_clusters, item_clusters), unseen, sizes, errors = together(
+        spark,
+        clusters,
+        unseen_scores,
+        quality.profile(log, entries).first,
+        error_summary(model.score(cells)).first,
+    )
     output.report(
         median_ratings_per_user=sizes.median_ratings,
         median_share_of_catalog=sizes.catalog_fraction,
-        training_rmse=error_summary(model.score(cells)).first().rmse,
+        training_rmse=errors.rmse,
     )
-
-    own = materialize(matrix.for_users(cells, steps.user_table(spark, users)))
-    pairs = neighbors.all_items_for(own.select("user_id").distinct(), titles.listed_items(entries))
-    scores = neighbors.with_mean_score(neighbors.score_pairs(pairs, cells, model.users))
-    unseen = ranking.unseen(scores, own)
     candidates = {
         "boosted": clustering.boost(unseen, user_clusters, item_clusters),
         "plain": unseen,

@@ -12,7 +12,6 @@ from tastemill.operators.joins import lookup
 from tastemill.operators.search.exact import top_items
 from tastemill.plans import steps
 from tastemill.plans.prepare import prepare_plays
-from tastemill.runtime import materialize
 from tastemill.sources.inputs import CATALOG, RATINGS, Source
 from tastemill.sources.outputs import Output
 
@@ -32,8 +31,7 @@ def recommend_movies(
     """
     spark = output.spark
     log, entries = RATINGS.read(spark, ratings, output), CATALOG.read(spark, catalog, output)
-    output.report(ratings_without_catalog_entry=steps.count_unlisted(log, entries))
-    cells = materialize(titles.listed(matrix.last_cells(log), entries))
+    cells = steps.listed_cells(output, log, matrix.last_cells(log), entries)
     model = steps.store_model(output, als.fit(cells, replace(als.IMPLICIT, rank=rank)))
     best = top_items(model.users, model.items, n, cells if exclude_seen else None)
     lists = output.table("recommendations", titles.with_titles(best, entries))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.operators import catalog as titles
 from tastemill.operators import clustering, matrix, ranking
 from tastemill.operators.factors import Factors
-from tastemill.runtime import materialize, small_frame
+from tastemill.runtime import materialize, small_frame, together
 from tastemill.sources.outputs import Output
 
 Users = int | Iterable[int] | DataFrame
@@ -32,15 +32,20 @@ def user_table(spark: SparkSession, users: Users) -> DataFrame:
     return users.select("user_id").dropna().distinct()
 
 
-def count_unlisted(log: DataFrame, catalog: DataFrame) -> int:
-    """How many complete ratings are for items that the catalog lacks."""
-    return titles.unlisted(matrix.complete_rows(log), catalog).count()
+def listed_cells(output: Output, log: DataFrame, cells: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Materialize the cells of catalog items, and report how many ratings are for other items."""
+    kept, n_unlisted = together(
+        output.spark,
+        lambda: materialize(titles.listed(cells.select(*matrix.CELL), catalog)),
+        titles.unlisted(matrix.complete_rows(log), catalog).count,
+    )
+    output.report(ratings_without_catalog_entry=n_unlisted)
+    return kept
 
 
 def store_model(output: Output, model: Factors) -> Factors:
     """Write ``user_vectors`` and ``item_vectors``; whatever follows uses them as written."""
-    users = output.table("user_vectors", model.users)
-    return Factors(users, output.table("item_vectors", model.items), model.rank)
+    return Factors(*output.tables(user_vectors=model.users, item_vectors=model.items), model.rank)
 
 
 def store_centers(

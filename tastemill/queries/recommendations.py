@@ -101,8 +101,7 @@ RECOMMENDATION_REPORT_SQL = f"""
 def recommend_by_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unseen titles per requested user that users of similar taste rated well."""
     data = Dataset(spark, data_dir)
-    scored = scores.catalog_scores(data, materialize(data.cells))
-    return _titled_unseen(data, scored.select("user_id", "item_id", "score"))
+    return _titled_unseen(data, scores.catalog_scores(data).drop("n_raters"))
 
 
 RECOMMEND_BY_USER_NEIGHBORS_SQL = titled(

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastemill.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -23,11 +26,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_folder_lock = threading.Lock()
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def build_session(
@@ -46,16 +48,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _folder_lock:
-        current = context.getCheckpointDir()
-        folder = spark.conf.get("spark.checkpoint.dir", None) or current
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tastemill-")
-        if not current:
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tastemill-"))
+    return context.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
@@ -64,16 +63,31 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a reliable checkpoint, which outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
+    """Compute ``frame`` once into a Parquet table in the shared folder.
 
-def stage_table(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, as a Parquet table: later joins are planned from its true size."""
-    path = new_run_folder(frame.sparkSession, "staged")
+    The table outlives any executor. Unlike a checkpoint it is read by column, and later joins are
+    planned from its true size.
+    """
+    spark = frame.sparkSession
+    path = f"{_scratch_folder.get() or shared_folder(spark) + '/staged'}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep what a block materializes in a new folder of its own, and remove that folder after it.
+
+    DataFrames that read those tables must not be used once the block has ended.
+    """
+    folder = new_run_folder(spark, "scratch")
+    token = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        file_system, path = files.resolve(spark, folder)
+        file_system.delete(path, True)
 
 
 def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
@@ -98,7 +112,15 @@ def run_concurrently(
     """
     pool = ThreadPoolExecutor(workers)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side and return their results in order."""
+    return run_concurrently(spark, lambda step: step(), steps)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -16,7 +16,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_file(spark: SparkSession, location: str, text: str = "") -> None:
     """Write a small new file. An existing file is an error and is left alone."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     stream = file_system.create(path, False)
     try:
         stream.write(text.encode())
@@ -26,12 +26,13 @@ def create_file(spark: SparkSession, location: str, text: str = "") -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a path that does not exist yet."""
-    file_system, path = _resolve(spark, target)
+    file_system, path = resolve(spark, target)
     file_system.mkdirs(path.getParent())
-    if file_system.exists(path) or not file_system.rename(_resolve(spark, source)[1], path):
+    if file_system.exists(path) or not file_system.rename(resolve(spark, source)[1], path):
         raise OSError(f"could not move {source} to {target}")
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -29,8 +29,9 @@ class Source:
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The numbered lines of a text source."""
-        lines = spark.read.parquet(self.path) if self.line_table else read_lines(spark, self.path)
-        return from_files_ending(lines, self.suffix) if self.suffix else lines
+        if self.line_table:
+            return from_files_ending(LINES.read(spark, Source(self.path)), self.suffix)
+        return from_files_ending(read_lines(spark, self.path), self.suffix)
 
 
 @dataclass(frozen=True)
@@ -84,5 +85,5 @@ ITEM_VECTORS = Input("item_vectors", {"item_id": "bigint", "features": "array<do
 CENTERS = Input("centers", {"cluster_id": "bigint", "features": "array<double>"})
 REQUESTS = Input("requests", {"request_id": "bigint", "user_id": "bigint", "num_recs": "int"})
 LINES = Input(
-    "lines", {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "raw_line": "string"}
+    "lines", {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "raw_line": "binary"}
 )

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.operators.indexing import ROW_BITS, number_rows
 from tastemill.operators.joins import lookup
-from tastemill.runtime import materialize, stage_table
+from tastemill.runtime import materialize, small_frame
 
 SPLIT = ["file_name", "split_start"]
 
@@ -26,23 +25,24 @@ def with_file_position(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def number_lines(scanned: DataFrame, first_id: int = 0) -> DataFrame:
     """Add ``line_no``, from 1 in each file, and ``line_id``, rising by file name and line.
 
-    A large file is read by many tasks. Each numbers its own split, and a table with one row per
-    split supplies the offsets, so the lines themselves need no sort.
+    A large file is read by many tasks. Each numbers its own split, and only one count per split is
+    collected to work out the offsets, so the lines themselves need no sort.
     """
     rows = materialize(scanned.withColumn("_place", F.monotonically_increasing_id()))
-    splits = rows.groupBy(*SPLIT).agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
-    so_far = F.sum("_size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    splits = splits.withColumn("_before", so_far - F.col("_size"))
-    splits = stage_table(number_rows(splits, SPLIT, "_split_no").rows)
-    place = F.col("_place") - F.col("_first")
-    return lookup(rows, splits, SPLIT).select(
-        (F.shiftleft("_split_no", ROW_BITS) + place).alias("line_id"),
-        "file_name",
-        (F.col("_before") + place + 1).alias("line_no"),
-        "raw_line",
+    splits = rows.groupBy(*SPLIT).agg(F.min("_place").alias("first"), F.count("*").alias("lines"))
+    splits = splits.toArrow().to_pandas().sort_values(SPLIT)
+    end = splits["first"] + splits["lines"]
+    offsets = splits.assign(
+        _to_id=splits["lines"].cumsum() - end + first_id,
+        _to_no=splits.groupby("file_name")["lines"].cumsum() - end + 1,
+    )
+    schema = "file_name string, split_start bigint, _to_id bigint, _to_no bigint"
+    offsets = small_frame(scanned.sparkSession, offsets.to_dict("records"), schema)
+    return lookup(rows, offsets, SPLIT).selectExpr(
+        "_place + _to_id AS line_id", "file_name", "_place + _to_no AS line_no", "raw_line"
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.runtime import new_run_folder
+from tastemill.runtime import new_run_folder, run_concurrently
 from tastemill.sources import files
 
 logger = logging.getLogger("tastemill")
@@ -36,6 +36,10 @@ class Output:
         frame.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
+    def tables(self, **frames: DataFrame) -> list[DataFrame]:
+        """:meth:`table` for several independent tables, written side by side."""
+        return run_concurrently(self.spark, lambda entry: self.table(*entry), frames.items())
+
     def text(self, name: str, frame: DataFrame, line: str, order: str) -> None:
         """Write a column as UTF-8 text files which, read by rising name, follow ``order``."""
         frame.orderBy(order).select(line).write.text(f"{self.folder}/{name}")

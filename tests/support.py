@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 
+def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
+    """Write files by name and return their folder."""
+    folder.mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def sql_rows(folder: str | Path, statement: str) -> list[dict]:
     """Run a DuckDB statement over the tables of a data folder."""
     connection = duckdb.connect()
@@ -64,6 +73,22 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+def stop_after(monkeypatch, owner: object, name: str, calls: int) -> None:
+    """Let a function work this many more times, and raise :class:`Stop` from then on."""
+    original, counter = getattr(owner, name), itertools.count()
+
+    def limited(*arguments, **keywords):
+        if next(counter) >= calls:
+            raise Stop(name)
+        return original(*arguments, **keywords)
+
+    monkeypatch.setattr(owner, name, limited)
+
+
 def _sort_key(row: dict) -> list[str]:
     return [repr(row[name]) for name in sorted(row) if not isinstance(row[name], float | list)]
 

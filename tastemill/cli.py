@@ -97,6 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     batch, resumable = partial(command, run_batch), partial(command, run_resumable)
     movies, lists = "ratings catalog", "--users --rank --length"
+    holdout = "--rank --test-share --seed"
     batch("clean-plays", prepare.clean_plays, "log")
     batch("prepare-plays", prepare.prepare_plays, "log")
     batch("prepare-ratings", prepare.prepare_ratings, movies).set_defaults(
@@ -110,7 +111,8 @@ def build_parser() -> argparse.ArgumentParser:
     batch("recommend-svd", singular.recommend, movies, lists)
     batch("segment-listeners", implicit.segment_listeners, "log", "--rank --clusters")
     batch("cluster-users", singular.cluster_users, "ratings", "--rank --clusters")
-    batch("als-holdout", als_validation.hold_out, "ratings", "--rank --test-share --seed")
+    batch("als-holdout", als_validation.hold_out, "ratings", holdout)
+    batch("als-holdout-lists", als_validation.hold_out_lists, "ratings", f"{holdout} --length")
     batch("als-cross-validate", als_validation.cross_validate, "ratings", "--rank --folds")
     batch("svd-rating-folds", svd_validation.by_rating_folds, "ratings", "--rank --scorer --folds")
     batch("svd-user-folds", svd_validation.by_user_folds, "ratings", "--rank --scorer --folds")

@@ -86,6 +86,11 @@ def nearest_rows(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, n
     return nearest, least
 
 
+def best_columns(scores: np.ndarray, n: int) -> np.ndarray:
+    """The columns of each row's ``n`` highest scores, best first and leftmost first on ties."""
+    return np.argsort(-scores, axis=1, kind="stable")[:, :n]
+
+
 def sum_rows_by(labels: np.ndarray, matrix: np.ndarray, n_labels: int) -> np.ndarray:
     """Add up the rows that share a label from 0 to ``n_labels - 1``."""
     return np.column_stack([np.bincount(labels, column, n_labels) for column in matrix.T])

@@ -35,6 +35,12 @@ def scaled(vector: str, weights: list[float]) -> Column:
     return F.expr(f"array({', '.join(terms)})")
 
 
+def random_vector(key: str, width: int, seed: int = 0, scale: float = 1.0) -> Column:
+    """Uniform values between ``-scale`` and ``scale`` that depend only on the key and the seed."""
+    terms = (f"xxhash64({key}, {j}, {seed}) * {scale / 2**63!r}D" for j in range(width))
+    return F.expr(f"array({', '.join(terms)})")
+
+
 def _sum_of_terms(term: str, left: str, right: str, width: int) -> Column:
     if 0 < width <= MAX_UNROLLED_WIDTH:
         terms = (term.format(a=f"{left}[{j}]", b=f"{right}[{j}]") for j in range(width))

@@ -1,4 +1,8 @@
-"""Alternating least squares through Spark ML, for ids of up to 64 bits."""
+"""Alternating least squares for ids of up to 64 bits.
+
+Spark ML does the fitting wherever it can. It needs 32-bit ids and keeps all cells of a user or item
+in one task, so a matrix beyond either limit is fitted by the slower sliced solver instead.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +13,13 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.vectors import random_vector
 from tastemill.operators import matrix
 from tastemill.operators.factors import Factors
 from tastemill.operators.indexing import number_rows
 from tastemill.operators.joins import lookup
+from tastemill.operators.least_squares import SideSolver
+from tastemill.runtime import materialize
 
 MODEL_SEED = 42069
 MAX_CODES = 2**31
@@ -30,20 +37,24 @@ class AlsSettings:
     alpha: float = 1.0
     seed: int = MODEL_SEED
 
+    def __post_init__(self) -> None:
+        if min(self.iterations, self.regularization, self.rank, self.alpha) <= 0:
+            raise ValueError(f"iterations, regularization, rank and alpha must be positive: {self}")
+
 
 EXPLICIT = AlsSettings(implicit=False, iterations=5, regularization=0.01)
 IMPLICIT = AlsSettings(implicit=True, iterations=10, regularization=0.1)
 
 
-class IdCodes:
-    """A dictionary between a table's 64-bit ids and the 32-bit codes that Spark ML needs."""
+class SparkMlTrainer:
+    """Fits with Spark ML, through a dictionary ``codes(id_kind, id, code)`` of 32-bit codes."""
 
-    def __init__(self, pairs: DataFrame):
-        ids = matrix.ids_by_kind(pairs).distinct()
-        codes, total = number_rows(ids, ["id_kind", "id"], "code")
-        if total > MAX_CODES:
-            raise ValueError(f"Spark ML can fit {MAX_CODES} users and items, not {total}")
+    def __init__(self, codes: DataFrame, n_cells: int):
         self._codes = codes.withColumn("code", F.col("code").cast("int"))
+        # Blocks seed the fit, so their number follows from the data and not from the cluster. Each
+        # sends to every other, so it grows with the root of the cells until blocks get too large.
+        by_traffic, by_size = math.sqrt(n_cells) / 100, n_cells / MAX_CELLS_PER_BLOCK
+        self._blocks = math.ceil(max(by_traffic, by_size, 2))
 
     def encode(self, frame: DataFrame) -> DataFrame:
         """Replace ``user_id`` and ``item_id``, where present, by their codes."""
@@ -53,54 +64,75 @@ class IdCodes:
         """The inverse of :meth:`encode`."""
         return self._translate(frame, "code", "id")
 
+    def fit(self, cells: DataFrame, settings: AlsSettings) -> Factors:
+        """Fit encoded cells; the vectors are keyed by code too."""
+        if cells.isEmpty():
+            no_vectors = F.array().cast("array<double>").alias("features")
+            return Factors(*(cells.select(key, no_vectors) for key in matrix.PAIR), settings.rank)
+        model = ALS(
+            rank=settings.rank,
+            maxIter=settings.iterations,
+            regParam=settings.regularization,
+            implicitPrefs=settings.implicit,
+            alpha=settings.alpha,
+            seed=settings.seed,
+            numUserBlocks=self._blocks,
+            numItemBlocks=self._blocks,
+            userCol="user_id",
+            itemCol="item_id",
+        ).fit(cells)
+        features = F.col("features").cast("array<double>")
+        users = model.userFactors.select(F.col("id").alias("user_id"), features)
+        items = model.itemFactors.select(F.col("id").alias("item_id"), features)
+        return Factors(users, items, settings.rank)
+
     def _translate(self, frame: DataFrame, old: str, new: str) -> DataFrame:
         columns = frame.columns
         for kind in ("user", "item"):
             key = f"{kind}_id"
             if key in columns:
-                codes = self._codes.where(F.col("id_kind") == kind)
-                codes = codes.select(F.col(old).alias(key), F.col(new).alias("_new"))
-                frame = lookup(frame, codes, key).withColumn(key, F.col("_new")).select(*columns)
+                codes = self._codes.where(f"id_kind = '{kind}'").select(old, new).toDF("_old", key)
+                frame = lookup(frame.withColumnRenamed(key, "_old"), codes, "_old").select(*columns)
         return frame
 
 
-def fit(cells: DataFrame, settings: AlsSettings) -> Factors:
-    """Learn a vector for every user and item of materialized cells, under their own ids."""
-    cells = cells.select(*matrix.CELL)
-    codes = IdCodes(cells)
-    model = fit_encoded(codes.encode(cells), cells.count(), settings)
-    return Factors(codes.decode(model.users), codes.decode(model.items), model.rank)
+class SlicedTrainer:
+    """Minimizes the same loss as :class:`SparkMlTrainer`, on the original ids."""
 
+    def encode(self, frame: DataFrame) -> DataFrame:
+        return frame
 
-def fit_encoded(cells: DataFrame, n_cells: int, settings: AlsSettings) -> Factors:
-    """Fit cells whose ids are already 32-bit codes, so that many fits can share one dictionary."""
-    if n_cells == 0:
-        no_vectors = F.array().cast("array<double>").alias("features")
-        users, items = (cells.limit(0).select(key, no_vectors) for key in matrix.PAIR)
+    def decode(self, frame: DataFrame) -> DataFrame:
+        return frame
+
+    def fit(self, cells: DataFrame, settings: AlsSettings) -> Factors:
+        loss = settings.regularization, settings.alpha if settings.implicit else None
+        user_solver, item_solver = (SideSolver(cells, key, *loss) for key in matrix.PAIR)
+        # A shared first coordinate lets the very first step capture the users' mean ratings.
+        noise = random_vector("item_id", settings.rank - 1, settings.seed, scale=0.1)
+        start = F.concat(F.array(F.lit(1.0)), noise).alias("features")
+        items = materialize(cells.select("item_id").distinct().select("item_id", start))
+        for _ in range(settings.iterations):
+            users = materialize(user_solver.solve(items).select("user_id", "features"))
+            items = materialize(item_solver.solve(users).select("item_id", "features"))
         return Factors(users, items, settings.rank)
-    blocks = block_count(n_cells)
-    model = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        implicitPrefs=settings.implicit,
-        alpha=settings.alpha,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        userCol="user_id",
-        itemCol="item_id",
-    ).fit(cells)
-    features = F.col("features").cast("array<double>")
-    users = model.userFactors.select(F.col("id").alias("user_id"), features)
-    items = model.itemFactors.select(F.col("id").alias("item_id"), features)
-    return Factors(users, items, settings.rank)
-
-
-def block_count(n_cells: int) -> int:
-    """Blocks per side. They seed the fit, so they follow from the data and not from the cluster.
-
-    Every block sends a message to every other, so the count grows with the square root of the
-    cells until the blocks themselves would get too large.
-    """
-    return max(math.ceil(math.sqrt(n_cells) / 100), math.ceil(n_cells / MAX_CELLS_PER_BLOCK), 2)
+
+
+Trainer = SparkMlTrainer | SlicedTrainer
+
+
+def trainer_for(pairs: DataFrame) -> Trainer:
+    """A trainer for any part of a materialized table, so that many fits can share its codes."""
+    ids = materialize(matrix.ids_by_kind(pairs).groupBy("id_kind", "id").count())
+    sizes = ids.selectExpr("count(*)", "nvl(max(count), 0)", "nvl(sum(count), 0) DIV 2").first()
+    n_ids, hottest, n_cells = sizes
+    if n_ids > MAX_CODES or hottest > MAX_CELLS_PER_BLOCK:
+        return SlicedTrainer()
+    return SparkMlTrainer(number_rows(ids.drop("count"), ["id_kind", "id"], "code").rows, n_cells)
+
+
+def fit(cells: DataFrame, settings: AlsSettings) -> Factors:
+    """Learn a vector for every user and item of materialized cells, under their own ids."""
+    trainer = trainer_for(cells)
+    model = trainer.fit(trainer.encode(cells.select(*matrix.CELL)), settings)
+    return Factors(trainer.decode(model.users), trainer.decode(model.items), model.rank)

@@ -26,6 +26,12 @@ def number_items(catalog: DataFrame, start: int = 0) -> DataFrame:
     return numbered.select("item_idx", "item_id", "title")
 
 
+def with_item_numbers(frame: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add the dictionary's ``item_idx``; it is null for an item outside the catalog."""
+    numbered = lookup(frame, dictionary.select("item_id", "item_idx"), "item_id", "left")
+    return numbered.select(*frame.columns, "item_idx")
+
+
 def with_titles(frame: DataFrame, catalog: DataFrame) -> DataFrame:
     """Put ``title`` after ``item_id``; it is null for an item outside the catalog."""
     titled = lookup(frame, first_entries(catalog).select("item_id", "title"), "item_id", "left")

@@ -63,7 +63,9 @@ def fit_kmeans(vectors: DataFrame, k: int = N_CLUSTERS, seed: int = MODEL_SEED)
     if vectors.isEmpty():
         return Centers(np.arange(0), np.empty((0, 0)))
     points = _spread(vectors)
-    model = KMeans(k=k, seed=seed).fit(points.select(array_to_vector("features").alias("features")))
+    # The default block solver fails when there are fewer distinct vectors than clusters.
+    kmeans = KMeans(k=k, seed=seed, solver="row")
+    model = kmeans.fit(points.select(array_to_vector("features").alias("features")))
     used = np.array(model.summary.clusterSizes) > 0
     found = np.array([center for center, keep in zip(model.clusterCenters(), used) if keep])
     centers = Centers(np.arange(len(found)), found)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.vectors import dot, vector_width
 from tastemill.operators.joins import lookup
+from tastemill.operators.matrix import cell_counts
 from tastemill.runtime import materialize, run_concurrently
 
 
@@ -29,6 +30,13 @@ class Factors:
         """Wrap stored vectors, taking the rank from the data."""
         return cls(users, items, vector_width(items))
 
+    @classmethod
+    def popularity(cls, cells: DataFrame) -> Factors:
+        """The baseline of rank 1 in which an item's score is its number of raters, for everyone."""
+        users = cell_counts(cells, "user_id").selectExpr("user_id", "array(1D) AS features")
+        items = cell_counts(cells, "item_id")
+        return cls(users, items.selectExpr("item_id", "array(double(n_cells)) AS features"), 1)
+
     def materialized(self) -> Factors:
         """The same vectors as written tables, whose known sizes let Spark plan joins with them."""
         sides = run_concurrently(self.users.sparkSession, materialize, (self.users, self.items))

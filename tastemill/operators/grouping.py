@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastemill.functions.arrays import to_matrix
 from tastemill.functions.buckets import bucket_of, every_bucket
 from tastemill.operators.joins import collect_if_small, lookup
 from tastemill.runtime import materialize, task_count
@@ -76,6 +78,23 @@ class Grid:
         """The counterpart of :meth:`place_left`."""
         return self._place(frame, spread_by, "_column", "_row")
 
+    def map_tiles(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        kernel: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call ``kernel`` on the placed rows of each tile that has rows from both sides."""
+        fields, tasks = to_arrow_schema(StructType.fromDDL(schema)), task_count(left.sparkSession)
+
+        def run(lefts: pa.Table, rights: pa.Table) -> pa.Table:
+            meet = lefts.num_rows and rights.num_rows
+            return kernel(lefts, rights).cast(fields) if meet else fields.empty_table()
+
+        sides = [side.repartition(tasks, *self.tile).groupBy(*self.tile) for side in (left, right)]
+        return sides[0].cogroup(sides[1]).applyInArrow(run, schema)
+
     def _place(self, frame: DataFrame, spread_by: str, own: str, across: str) -> DataFrame:
         return self._hot.attach(frame).select(
             *frame.columns,
@@ -84,10 +103,10 @@ class Grid:
         )
 
 
-def sort_into_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Shuffle so that each group's rows follow each other, in ``order``, in one partition."""
+def sort_into_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle so that each group's rows follow each other in one partition."""
     spread = frame.repartition(task_count(frame.sparkSession), *keys)
-    return spread.sortWithinPartitions(*keys, *order)
+    return spread.sortWithinPartitions(*keys)
 
 
 def whole_groups(
@@ -111,11 +130,7 @@ def whole_groups(
 
 
 def map_groups(
-    frame: DataFrame,
-    keys: Sequence[str],
-    kernel: GroupKernel,
-    schema: str | StructType,
-    order: Sequence[str] = (),
+    frame: DataFrame, keys: Sequence[str], kernel: GroupKernel, schema: str | StructType
 ) -> DataFrame:
     """Call ``kernel(batch, edges)`` on batches of whole groups, whose size the caller bounds.
 
@@ -127,7 +142,7 @@ def map_groups(
         for batch, edges in whole_groups(batches, keys):
             yield kernel(batch, edges)
 
-    return sort_into_groups(frame, keys, order).mapInArrow(run, schema)
+    return sort_into_groups(frame, keys).mapInArrow(run, schema)
 
 
 def sum_over_batches(
@@ -158,3 +173,13 @@ def sum_over_batches(
     for row, part in zip(parts["row"].to_numpy(), parts["sum"]):
         total[row] += np.frombuffer(part.as_buffer())
     return total
+
+
+def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
+    """``X'X`` for the matrix ``X`` whose rows are the ``features`` of a materialized table."""
+
+    def summand(batch: pa.RecordBatch) -> np.ndarray:
+        values = to_matrix(batch["features"])
+        return values.T @ values
+
+    return sum_over_batches(vectors.select("features"), summand, (width, width))

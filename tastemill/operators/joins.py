@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tastemill.functions.arrays import to_matrix
 from tastemill.functions.buckets import bucket_of, every_bucket
 from tastemill.runtime import materialize, task_count
 
+MAX_BROADCAST_VECTORS = 131_072
 TARGETS_PER_BLOCK = 256
 
+VectorReader = Callable[[pa.RecordBatch], np.ndarray]
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -38,24 +45,43 @@ def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
     return table if table.num_rows <= max_rows else None
 
 
+def with_vectors(rows: DataFrame, vectors: DataFrame, key: str) -> tuple[DataFrame, VectorReader]:
+    """The rows whose key has a vector, and a function that gives a batch of them their vectors.
+
+    Vectors are several times as wide as the rows. If they are counted and few, they are broadcast
+    and stay out of the rows' shuffles; otherwise they are joined on.
+    """
+    vectors = vectors.select(key, "features")
+    if vectors.count() > MAX_BROADCAST_VECTORS:
+        return lookup(rows, vectors, key), lambda batch: to_matrix(batch["features"])
+    table = vectors.toArrow().sort_by(key)
+    context = rows.sparkSession.sparkContext
+    shared = context.broadcast((table[key].to_numpy(), to_matrix(table["features"])))
+
+    def read(batch: pa.RecordBatch) -> np.ndarray:
+        ids, points = shared.value
+        return points[np.searchsorted(ids, batch[key].to_numpy())]
+
+    return lookup(rows, vectors.select(key), key, "left_semi"), read
+
+
 def rows_for_each(targets: DataFrame, target_key: str, rows: DataFrame, row_key: str) -> DataFrame:
     """Give each target a full matrix row: one output row for every row of ``rows``.
 
     This is only for results that are that large by definition, such as the scores of requested
-    users over the catalog. One block of targets is broadcast. With more, the output is cut into
-    tiles of a block of targets by a stripe of rows, and the sides are joined on the tile.
+    users over the catalog. One block of targets is inlined as a constant. With more, the output is
+    cut into tiles of a block of targets by a stripe of rows, and the sides are joined on the tile.
     """
-    spark, columns = rows.sparkSession, [*targets.columns, *rows.columns]
+    stripes = task_count(rows.sparkSession)
     few = collect_if_small(targets, TARGETS_PER_BLOCK)
     if few is not None:
-        block = spark.createDataFrame(few, targets.schema).withColumn("_block", every_bucket(1))
-        rows = rows.withColumn("_block", every_bucket(1))
-        return rows.join(F.broadcast(block), "_block").select(*columns)
+        block = F.from_json(F.lit(json.dumps(few.to_pylist())), ArrayType(targets.schema))
+        return rows.repartition(stripes, row_key).select(F.inline(block), *rows.columns)
 
     targets, tile = materialize(targets), ["_block", "_stripe"]
-    blocks, stripes = math.ceil(targets.count() / TARGETS_PER_BLOCK), task_count(spark)
+    blocks = math.ceil(targets.count() / TARGETS_PER_BLOCK)
     left = rows.withColumn("_stripe", bucket_of(stripes, row_key))
     left = left.withColumn("_block", every_bucket(blocks)).repartition(stripes, *tile)
     right = targets.withColumn("_block", bucket_of(blocks, target_key))
     right = right.withColumn("_stripe", every_bucket(stripes))
-    return left.join(right.hint("shuffle_merge"), tile).select(*columns)
+    return left.join(right.hint("shuffle_merge"), tile).select(*targets.columns, *rows.columns)

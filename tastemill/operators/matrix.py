@@ -80,6 +80,11 @@ def dense_rows(cells: DataFrame, users: DataFrame, items: DataFrame) -> DataFram
     return filled.select(*PAIR, F.coalesce("rating", F.lit(0.0)).alias("rating"))
 
 
+def wide_rows(cells: DataFrame, item_ids: Sequence[int]) -> DataFrame:
+    """A few items side by side: one row per user and one column per item, with 0 for unrated."""
+    return cells.groupBy("user_id").pivot("item_id", list(item_ids)).max("rating").fillna(0.0)
+
+
 def item_lists(cells: DataFrame, page_size: int | None = None) -> DataFrame:
     """Each user's rated items in rising order.
 

@@ -74,3 +74,25 @@ def report_lines(lists: DataFrame, users: DataFrame, name: str = "title") -> Dat
     names = in_rank_order(F.coalesce(name, F.col("item_id").cast("string")))
     entries = users.select("user_id").join(lists, "user_id", "left").groupBy("user_id")
     return entries.agg(report_line("user_id", names).alias("report_line"))
+
+
+def list_quality(lists: DataFrame, wanted: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """One row that says how well lists of length ``n`` find the distinct pairs in ``wanted``.
+
+    Every figure is a mean over the users with a wanted pair. ``ndcg`` credits a hit by its rank and
+    is 1 for a list that starts with as many wanted items as it can hold.
+    """
+    found = wanted.select(*PAIR).join(lists.select(*PAIR, "rank"), list(PAIR), "left")
+    users = found.groupBy("user_id").agg(
+        F.count("*").alias("wanted"),
+        F.count("rank").alias("hits"),
+        F.expr("coalesce(sum(1 / log2(rank + 1)), 0) AS gain"),
+    )
+    best_gain = f"aggregate(sequence(1, least(wanted, {n})), 0D, (g, r) -> g + 1 / log2(r + 1))"
+    return users.selectExpr(
+        "count(*) AS n_users",
+        "avg(sign(hits)) AS hit_rate",
+        f"avg(hits / {n}) AS precision",
+        "avg(hits / wanted) AS recall",
+        f"avg(gain / {best_gain}) AS ndcg",
+    )

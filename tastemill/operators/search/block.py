@@ -1,4 +1,8 @@
-"""What one task does in a search: match a batch of queries against a bounded block of vectors."""
+"""What one task does in a search: match a batch of queries against a bounded block of vectors.
+
+A set of pairs is an array of two rows: the queries' rows in the batch and the vectors' places in
+the block. Places follow the ids, so the lower place wins a tie.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,7 @@ ENTRIES_PER_PASS = 1 << 21
 
 
 class SearchBlock:
-    """Vectors ``(match_id, features)`` sorted into short runs, each within one region."""
+    """Vectors ``(match_id, features)`` cut into short runs, each within one region."""
 
     def __init__(self, vectors: pa.Table, space: type[Regions]):
         vectors = vectors.sort_by("match_id")
@@ -25,6 +29,7 @@ class SearchBlock:
         self.points = arrays.to_matrix(vectors["features"])
         self.space = space(self.points, max(len(self.ids) // REGION_SIZE, 1))
         self.copy_no = _copy_numbers(self.points)
+
         region, reach = self.space.locate(self.points)
         order = np.lexsort((self.copy_no, region))
         starts = np.flatnonzero(arrays.places_in_runs(region[order]) % MAX_RUN == 0)
@@ -44,12 +49,7 @@ class SearchBlock:
 
     def _best(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
         vectors = arrays.to_matrix(queries["features"])
-        excluded = queries["excluded"].flatten().to_numpy()
-        excluded_rows = pc.list_parent_indices(queries["excluded"]).to_numpy()
-        places = np.searchsorted(self.ids, excluded).clip(max=len(self.ids) - 1)
-        hidden = np.stack([excluded_rows, places])[:, self.ids[places] == excluded]
-
-        rows, places = self._finalists(queries, vectors, k, hidden)
+        rows, places = self._finalists(queries, vectors, k)
         costs = self.space.cost(vectors[rows], self.points[places])
         order = np.lexsort((places, costs, rows))
         ranks = arrays.places_in_runs(rows[order]).astype(np.int32) + 1
@@ -59,53 +59,77 @@ class SearchBlock:
         found = found.append_column("match_id", self.ids[places[best]])
         return found.append_column("cost", costs[best])
 
-    def _finalists(
-        self, queries: pa.RecordBatch, vectors: np.ndarray, k: int, hidden: np.ndarray
-    ) -> np.ndarray:
-        """Query rows and vector places that, allowing for rounding, may be among the best ``k``."""
+    def _finalists(self, queries: pa.RecordBatch, vectors: np.ndarray, k: int) -> np.ndarray:
+        """The pairs that, allowing for rounding, may be among their query's best ``k``.
+
+        Each query scans its most promising run first, then the runs whose bound is in its limit.
+        """
         lifted, effort = self.space.lift_queries(vectors), queries["effort"].to_numpy()
-        limits = self.space.rough_cost(queries["limit"].to_numpy()).copy()
-        least = np.full((len(vectors), k), np.inf)
         bounds = self.space.bounds(vectors, self.run_region, self.run_reach)
-        nearest_run, hidden_run = bounds.argmin(axis=1), self.run_of[hidden[1]]
+        excluded = self._excluded_pairs(queries)
+        best_run, excluded_run = bounds.argmin(axis=1), self.run_of[excluded[1]]
 
-        # Among vectors that tie, only the lowest ids can win: k of them and one per exclusion.
-        needed = k + np.bincount(hidden[0], minlength=len(vectors))
+        # Of vectors that tie, only the lowest ids can win: k of them and one more per exclusion.
+        # Copies always tie, and for a zero query so does every dot product.
+        needed = k + np.bincount(excluded[0], minlength=len(vectors))
         all_tie = ~lifted.any(axis=1)
-        limits[all_tie] = -np.inf
+        limits = np.where(all_tie, -np.inf, self.space.rough_cost(queries["limit"].to_numpy()))
 
-        found, found_costs = [np.empty((2, 0), dtype=np.int64)], [np.empty(0)]
+        screen = _Screen(lifted, limits, k)
         for first_visit in (True, False):
-            for number in reversed(range(len(self.runs))):
-                due = (nearest_run == number) == first_visit
-                due &= (bounds[:, number] <= limits * effort) & (self.run_copy_no[number] < needed)
-                rows, run = np.flatnonzero(due), self.runs[number]
-                if not len(rows):
-                    continue
-                points = self.space.lift_points(self.points[run])
-                rough = lifted[rows] @ points.T
-                margins = ROUNDING_MARGIN * (np.abs(lifted[rows]) @ np.abs(points).max(axis=0))
-                hide_rows, hide_places = hidden[:, (hidden_run == number) & due[hidden[0]]]
-                rough[np.searchsorted(rows, hide_rows), np.searchsorted(run, hide_places)] = np.inf
-
-                hopeful = rough.min(axis=1) - margins <= limits[rows]
-                rows, rough, margins = rows[hopeful], rough[hopeful], margins[hopeful, None]
-                least[rows] = np.partition(np.hstack([least[rows], rough + margins]), k - 1)[:, :k]
-                limits[rows] = np.minimum(limits[rows], least[rows, k - 1])
-                rough -= margins
-                hits = np.flatnonzero(rough <= limits[rows, None])
-                found.append(np.stack([rows[hits // len(run)], run[hits % len(run)]]))
-                found_costs.append(rough.ravel()[hits])
-
-        found, costs = np.hstack(found), np.concatenate(found_costs)
-        keep = np.isfinite(costs) & (costs <= limits[found[0]])
-        keep &= self.copy_no[found[1]] < needed[found[0]]
-        return np.hstack([found[:, keep], self._lowest_ids(needed * all_tie, hidden)])
-
-    def _lowest_ids(self, counts: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+            for number, run in reversed(list(enumerate(self.runs))):
+                due = ((best_run == number) == first_visit) & (self.run_copy_no[number] < needed)
+                due &= bounds[:, number] <= screen.limits * effort
+                if due.any():
+                    skipped = excluded[:, excluded_run == number]
+                    points = self.space.lift_points(self.points[run])
+                    screen.scan(np.flatnonzero(due), run, points, skipped[:, due[skipped[0]]])
+        pairs = screen.survivors()
+        pairs = pairs[:, self.copy_no[pairs[1]] < needed[pairs[0]]]
+        return np.hstack([pairs, self._lowest_ids(needed * all_tie, excluded)])
+
+    def _excluded_pairs(self, queries: pa.RecordBatch) -> np.ndarray:
+        ids = queries["excluded"].flatten().to_numpy()
+        rows = pc.list_parent_indices(queries["excluded"]).to_numpy()
+        places = np.searchsorted(self.ids, ids).clip(max=len(self.ids) - 1)
+        return np.stack([rows, places])[:, self.ids[places] == ids]
+
+    def _lowest_ids(self, counts: np.ndarray, excluded: np.ndarray) -> np.ndarray:
         rows = np.repeat(np.arange(len(counts)), counts.clip(max=len(self.ids)))
         pairs, stride = np.stack([rows, arrays.places_in_runs(rows)]), np.array([len(self.ids), 1])
-        return pairs[:, ~np.isin(stride @ pairs, stride @ hidden)]
+        return pairs[:, ~np.isin(stride @ pairs, stride @ excluded)]
+
+
+class _Screen:
+    """Gathers pairs by rough cost, tightening each query's limit to its ``k``-th best so far."""
+
+    def __init__(self, lifted: np.ndarray, limits: np.ndarray, k: int):
+        self.limits, self._lifted, self._k = limits, lifted, k
+        self._least = np.full((len(lifted), k), np.inf)
+        self._pairs, self._costs = [np.empty((2, 0), dtype=np.int64)], [np.empty(0)]
+
+    def scan(
+        self, rows: np.ndarray, places: np.ndarray, points: np.ndarray, skipped: np.ndarray
+    ) -> None:
+        """Compare some query rows with the lifted ``points`` at ``places``; both are sorted."""
+        queries, k = self._lifted[rows], self._k
+        rough = queries @ points.T
+        rough[np.searchsorted(rows, skipped[0]), np.searchsorted(places, skipped[1])] = np.inf
+        margins = ROUNDING_MARGIN * (np.abs(queries) @ np.abs(points).max(axis=0))
+        hopeful = rough.min(axis=1) - margins <= self.limits[rows]
+        rows, rough, margins = rows[hopeful], rough[hopeful], margins[hopeful, None]
+
+        least = np.partition(np.hstack([self._least[rows], rough + margins]), k - 1)[:, :k]
+        self._least[rows], self.limits[rows] = least, np.minimum(self.limits[rows], least[:, -1])
+        rough -= margins
+        hits = np.flatnonzero(rough <= self.limits[rows, None])
+        self._pairs.append(np.stack([rows[hits // len(places)], places[hits % len(places)]]))
+        self._costs.append(rough.ravel()[hits])
+
+    def survivors(self) -> np.ndarray:
+        """The gathered pairs that are still within the final limits."""
+        pairs, costs = np.hstack(self._pairs), np.concatenate(self._costs)
+        return pairs[:, np.isfinite(costs) & (costs <= self.limits[pairs[0]])]
 
 
 def _copy_numbers(points: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemill.functions import arrays
@@ -137,11 +136,9 @@ class PartitionedIndex(VectorIndex):
         return materialize(queries.mapInArrow(run, schema))
 
     def _visit(self, routed: DataFrame, excluded: DataFrame | None) -> DataFrame:
-        space, schema = type(self._space), to_arrow_schema(StructType.fromDDL(MATCHES))
+        space = type(self._space)
 
         def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-            if not (queries.num_rows and vectors.num_rows):
-                return schema.empty_table()
             batch = pa.concat_batches(queries.to_batches())
             return pa.Table.from_batches(SearchBlock(vectors, space).answer(batch))
 
@@ -149,11 +146,7 @@ class PartitionedIndex(VectorIndex):
         vectors = grid.place_right(self._vectors, "match_id")
         places = vectors.where("_row = 0").select("match_id", "region", "_column")
         queries = _with_exclusions(grid.place_left(routed, "query_id"), excluded, places)
-        tasks = task_count(routed.sparkSession)
-        left, right = (
-            side.repartition(tasks, *grid.tile).groupBy(*grid.tile) for side in (queries, vectors)
-        )
-        return left.cogroup(right).applyInArrow(run, MATCHES)
+        return grid.map_tiles(queries, vectors, run, MATCHES)
 
 
 def build_index(

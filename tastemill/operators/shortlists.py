@@ -2,15 +2,17 @@
 
 Exact scores for everyone cost users times cells. Here users are grouped into segments, all items
 are scored once per segment center, and each user rescores only the shortlist of their segment. A
-user who has seen half of that shortlist is scored on all items instead.
+user who has seen half of that shortlist is scored exactly, on all items, instead.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,89 +24,126 @@ from tastemill.operators.grouping import Batches, Grid, sort_into_groups, whole_
 from tastemill.operators.joins import lookup
 from tastemill.operators.search.index import hash_sample
 from tastemill.operators.search.regions import SAMPLE_PER_REGION, VoronoiRegions
-from tastemill.runtime import materialize
+from tastemill.runtime import materialize, small_frame, together
 
-SHORTLIST_FACTOR = 8
+SHORTLIST_FACTOR = 12
 MIN_SEGMENTS, MAX_SEGMENTS = 16, 1024
 MAX_EXACT_RATERS = 2048
+USERS_PER_TILE = 2048
+
+LISTS = "user_id bigint, rank int, item_id bigint, score double"
 
 
 def recommend(
     cells: DataFrame, user_vectors: DataFrame, items: DataFrame, n: int = ranking.LIST_LENGTH
 ) -> DataFrame:
     """About the ``n`` best unseen ``items`` by user-based neighbor score, for all users."""
-    total = user_vectors.count()
+    spark, total = cells.sparkSession, user_vectors.count()
     if total == 0:
-        schema = "user_id bigint, rank int, item_id bigint, score double"
-        return cells.sparkSession.createDataFrame([], schema)
+        return small_frame(spark, [], LISTS)
     count = min(max(math.isqrt(total), MIN_SEGMENTS), MAX_SEGMENTS)
     sample = hash_sample(user_vectors, "user_id", count * SAMPLE_PER_REGION, total).toArrow()
-    points = VoronoiRegions(arrays.to_matrix(sample["features"]), count).centers
-    users = materialize(Centers(np.arange(len(points)), points).assign(user_vectors))
-    cells = materialize(lookup(cells.select(*matrix.CELL), items, "item_id", "left_semi"))
-    raters = materialize(_stand_in_raters(cells, users, points.shape[1]))
+    centers = VoronoiRegions(arrays.to_matrix(sample["features"]), count).centers
+    users = Centers(np.arange(len(centers)), centers).assign(user_vectors)
+    cells = lookup(matrix.for_users(cells, user_vectors), items, "item_id", "left_semi")
+    users, cells = together(spark, partial(materialize, users), partial(materialize, cells))
 
     depth = SHORTLIST_FACTOR * n
-    shortlists = F.broadcast(_shortlists(raters, points, depth))
-    offered = users.join(shortlists, "cluster_id").select(*matrix.PAIR)
-    offered = materialize(ranking.unseen(offered, cells))
-    served = offered.groupBy("user_id").count().where(F.col("count") >= depth // 2)
-    others = materialize(users.join(served, "user_id", "left_anti").select("user_id"))
-    pairs = offered.join(others, "user_id", "left_anti")
-    pairs = materialize(pairs.union(ranking.unseen(neighbors.all_items_for(others, items), cells)))
-
-    padded = users.select("user_id", F.array_append("features", 0.0).alias("features"))
-    grid = Grid(pairs, raters, "item_id", neighbors.TILE_SIDE)
-    sums = neighbors.sum_in_tiles(lookup(pairs, padded, "user_id"), raters, grid, "user_id")
-    return ranking.best_items(sums.select(*matrix.PAIR, F.col("weighted_sum").alias("score")), n)
+    raters = materialize(_stand_in_raters(cells, users, centers.shape[1]))
+    shortlists = materialize(_shortlists(raters, centers, depth))
+    users = materialize(_with_seen_part(users, shortlists, cells))
+    served = F.col("n_unseen") >= depth // 2
+    lists = _rescore(users.where(served), lookup(raters, shortlists, "item_id"), n)
+    if (others := users.where(~served)).isEmpty():
+        return lists
+    scores = neighbors.damped_mean(neighbors.sums_for_users(others, items, cells, user_vectors))
+    return lists.union(ranking.best_items(ranking.unseen(scores, cells), n).select(*lists.columns))
 
 
 def _stand_in_raters(cells: DataFrame, users: DataFrame, width: int) -> DataFrame:
-    """Cells with their rater's vector, at most ``MAX_EXACT_RATERS`` per item, none dropped.
+    """``item_id, rating, features``: at most ``MAX_EXACT_RATERS`` rows for all cells of an item.
 
     The raters of a more popular item are merged per segment into their rating-weighted mean.
     Their scatter becomes one more coordinate, which makes a user's distance to the stand-in the
     root mean square distance to those raters. Ratings come divided by the item's raters plus one.
     """
-    rows = lookup(cells, users.select("user_id", "cluster_id", "features"), "user_id")
-    rows = lookup(rows, matrix.cell_counts(rows, "item_id"), "item_id")
+    rows = lookup(cells, materialize(matrix.cell_counts(cells, "item_id")), "item_id")
+    rows = lookup(rows, users.select("user_id", "cluster_id", "features"), "user_id")
     rows = rows.withColumn("rating", F.col("rating") / (F.col("n_cells") + 1))
     popular = F.col("n_cells") > MAX_EXACT_RATERS
-    single = rows.where(~popular).select(*matrix.CELL, F.array_append("features", 0.0))
+    single = rows.where(~popular).select("item_id", "rating", F.array_append("features", 0.0))
 
     means = ", ".join(f"sum(rating * features[{j}]) / sum(rating)" for j in range(width))
     segments = rows.where(popular).groupBy("item_id", "cluster_id")
     merged = segments.agg(
-        F.min("user_id").alias("user_id"),
         F.sum("rating").alias("rating"),
         F.expr(f"array({means})").alias("mean"),
         F.sum(F.col("rating") * dot("features", "features", width)).alias("squares"),
     )
     variance = F.col("squares") / F.col("rating") - dot("mean", "mean", width)
     scatter = F.sqrt(F.greatest(variance, F.lit(0.0)))
-    merged = merged.select(*matrix.CELL, F.array_append("mean", scatter))
-    return single.union(merged).toDF(*matrix.CELL, "features")
+    merged = merged.select("item_id", "rating", F.array_append("mean", scatter))
+    return single.union(merged).toDF("item_id", "rating", "features")
+
+
+def _scores(
+    points: np.ndarray, raters: pa.RecordBatch | pa.Table, starts: np.ndarray
+) -> np.ndarray:
+    """Each point's score for each item, whose stand-in raters begin at the given rows."""
+    left = arrays.lift_left(np.pad(points, ((0, 0), (0, 1))))
+    right, ratings = arrays.lift_right(arrays.to_matrix(raters["features"])), raters["rating"]
+    scores = np.empty((len(points), len(starts)))
+    for rows in arrays.row_blocks(len(left), len(right)):
+        terms = arrays.closeness(left[rows], right) * ratings.to_numpy()
+        scores[rows] = np.add.reduceat(terms, starts, axis=1)
+    return scores
 
 
 def _shortlists(raters: DataFrame, centers: np.ndarray, depth: int) -> DataFrame:
     """``cluster_id, item_id``: the ``depth`` items that score best at each center."""
-    lifted = arrays.lift_right(np.pad(centers, ((0, 0), (0, 1))))
 
-    def run(batches: Batches) -> Batches:
-        best_items = np.empty((0, len(centers)), dtype=np.int64)
-        best_scores = np.empty((0, len(centers)))
+    def best_of_partition(batches: Batches) -> Batches:
+        items, scores = np.empty((len(centers), 0), dtype=np.int64), np.empty((len(centers), 0))
         for batch, edges in whole_groups(batches, ["item_id"]):
-            terms = arrays.closeness(arrays.lift_left(arrays.to_matrix(batch["features"])), lifted)
-            terms *= batch["rating"].to_numpy()[:, None]
-            scores = np.vstack([best_scores, np.add.reduceat(terms, edges[:-1])])
-            ids = batch["item_id"].to_numpy()[edges[:-1], None].repeat(len(centers), axis=1)
-            kept = np.argsort(-scores, axis=0, kind="stable")[:depth]
-            best_items = np.take_along_axis(np.vstack([best_items, ids]), kept, axis=0)
-            best_scores = np.take_along_axis(scores, kept, axis=0)
-        segments = np.tile(np.arange(len(centers)), len(best_items))
-        columns = [segments, best_items.ravel(), best_scores.ravel()]
-        yield pa.record_batch(columns, names=["cluster_id", "item_id", "score"])
+            new_items = np.tile(batch["item_id"].to_numpy()[edges[:-1]], (len(centers), 1))
+            items = np.hstack([items, new_items])
+            scores = np.hstack([scores, _scores(centers, batch, edges[:-1])])
+            best = arrays.best_columns(scores, depth)
+            items, scores = (np.take_along_axis(table, best, axis=1) for table in (items, scores))
+        segments = np.arange(len(centers)).repeat(items.shape[1])
+        columns = [segments, items.ravel(), scores.ravel()]
+        yield pa.record_batch(columns, ["cluster_id", "item_id", "score"])
 
     schema = "cluster_id bigint, item_id bigint, score double"
-    scored = sort_into_groups(raters, ["item_id"]).mapInArrow(run, schema)
+    scored = sort_into_groups(raters, ["item_id"]).mapInArrow(best_of_partition, schema)
     return ranking.best_items(scored, depth, key="cluster_id").select("cluster_id", "item_id")
+
+
+def _with_seen_part(users: DataFrame, shortlists: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add which items of the user's shortlist are ``seen``, and how many are not: ``n_unseen``."""
+    rated = lookup(cells, users.select("user_id", "cluster_id"), "user_id")
+    rated = lookup(rated, shortlists, ["cluster_id", "item_id"]).groupBy("user_id")
+    users = users.join(rated.agg(F.collect_list("item_id").alias("seen")), "user_id", "left")
+    users = users.withColumn("seen", F.coalesce("seen", F.array()))
+    users = lookup(users, shortlists.groupBy("cluster_id").count(), "cluster_id", "left")
+    return users.withColumn("n_unseen", F.coalesce("count", F.lit(0)) - F.size("seen"))
+
+
+def _rescore(users: DataFrame, raters: DataFrame, n: int) -> DataFrame:
+    """Rank each segment's shortlist, given as its raters, for every user of the segment."""
+
+    def rank(members: pa.Table, shortlisted: pa.Table) -> pa.Table:
+        shortlisted = shortlisted.sort_by("item_id")
+        items, starts = np.unique(shortlisted["item_id"].to_numpy(), return_index=True)
+        scores = _scores(arrays.to_matrix(members["features"]), shortlisted, starts)
+        seen = members["seen"].combine_chunks()
+        scores[pc.list_parent_indices(seen), np.searchsorted(items, seen.flatten())] = -np.inf
+        best = arrays.best_columns(scores, n)
+        (rows, places), columns = np.indices(best.shape).reshape(2, -1), best.ravel()
+        values = [members["user_id"].take(rows), places + 1, items[columns], scores[rows, columns]]
+        return pa.table(values, ["user_id", "rank", "item_id", "score"])
+
+    # Only the users are cut into tiles; a shortlist's raters are bounded by its depth already.
+    grid = Grid(users, users.limit(0), "cluster_id", USERS_PER_TILE)
+    members, shortlisted = grid.place_left(users, "user_id"), grid.place_right(raters, "item_id")
+    return grid.map_tiles(members, shortlisted, rank, LISTS)

@@ -57,7 +57,7 @@ def merge_catalog(
     store = Store(spark, folder, [TITLES, MERGED_FILES])
 
     def changes(rows: DataFrame) -> Changes:
-        stored, entries = store.read(TITLES), titles.first_entries(rows)
+        stored, entries = store.read(TITLES), materialize(titles.first_entries(rows))
         added = titles.number_items(entries.join(stored, "item_id", "left_anti"), stored.count())
         known = entries.join(stored.withColumnRenamed("title", "old"), "item_id")
         return {TITLES: added.union(known.where("NOT title <=> old").select(*added.columns))}
@@ -109,10 +109,11 @@ def _fill(
 def _merge(
     store: Store, kind: Input, delivery: Source, changes: Callable[[DataFrame], Changes]
 ) -> None:
-    rows = kind.parse(delivery, store.delivery_output())
-    rows = materialize(lookup(rows, store.read(MERGED_FILES), "file_name", "left_anti"))
-    if not rows.isEmpty():
-        names = rows.select("file_name").distinct()
+    lines = delivery.lines(store.spark)
+    names = materialize(lines.select("file_name").subtract(store.read(MERGED_FILES)))
+    if not names.isEmpty():
+        lines = lookup(lines, names, "file_name", "left_semi")
+        rows = kind.parse_lines(lines, delivery.format, store.delivery_output())
         store.publish("delivery", {**changes(rows), MERGED_FILES: names})
         store.compact()
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators import catalog as titles
 from tastemill.operators import plays, quality, splits
-from tastemill.operators.joins import lookup
-from tastemill.runtime import materialize
+from tastemill.runtime import materialize, together
 from tastemill.sources.inputs import CATALOG, PLAYS, RATINGS, Source
 from tastemill.sources.outputs import Output
 
@@ -37,8 +36,9 @@ def clean_plays(output: Output, log: Source) -> DataFrame:
 def prepare_plays(output: Output, log: Source) -> Encoded:
     """Write ``play_counts`` per listener and track, and the ``track_dictionary`` of labels."""
     counts = materialize(plays.count_plays(PLAYS.read(output.spark, log, output)))
-    dictionary = output.table("track_dictionary", plays.number_tracks(counts))
-    return Encoded(output.table("play_counts", plays.encode_tracks(counts, dictionary)), dictionary)
+    dictionary = plays.number_tracks(counts)
+    encoded = plays.encode_tracks(counts, dictionary)
+    return Encoded(*output.tables(play_counts=encoded, track_dictionary=dictionary))
 
 
 def prepare_ratings(output: Output, ratings: Source, catalog: Source) -> Encoded:
@@ -46,11 +46,14 @@ def prepare_ratings(output: Output, ratings: Source, catalog: Source) -> Encoded
 
     Every valid line is kept. The rating of an item outside the catalog gets no number.
     """
-    entries = CATALOG.parse(catalog, output)
-    dictionary = output.table("title_dictionary", titles.number_items(entries))
-    rows = lookup(RATINGS.parse(ratings, output), dictionary, "item_id", "left")
-    columns = ["file_name", "line_no", *RATINGS.columns, "item_idx"]
-    stored = output.table("ratings", rows.select(*columns))
+    rows, dictionary = together(
+        output.spark,
+        lambda: RATINGS.parse(ratings, output),
+        lambda: titles.number_items(CATALOG.parse(catalog, output)),
+    )
+    stored, dictionary = output.tables(
+        ratings=titles.with_item_numbers(rows, dictionary), title_dictionary=dictionary
+    )
     total, numbered = stored.agg(F.count("*"), F.count("item_idx")).first()
     output.report(ratings=total, ratings_without_catalog_entry=total - numbered)
     return Encoded(stored, dictionary)

@@ -31,7 +31,7 @@ def refresh_model(
     if iterations < 1:
         raise ValueError(f"at least one iteration is needed, not {iterations}")
     items = ITEM_VECTORS.read(output.spark, item_vectors)
-    cells = matrix.last_cells(RATINGS.read(output.spark, ratings)).select(*matrix.CELL)
+    cells = matrix.last_cells(RATINGS.read(output.spark, ratings, output.attempt())).drop("seq")
     cells = materialize(lookup(cells, items, "item_id", "left_semi"))
     output.claim(lookup(cells, items, "item_id"), settings=(iterations, regularization))
 

@@ -163,6 +163,17 @@ REINDEX_CATALOG_SQL = f"""
 """
 
 
+def remap_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating log with each movie's dense number, for tools that index items by position."""
+    data = Dataset(spark, data_dir)
+    return catalog.with_item_numbers(data.ratings, catalog.number_items(data.catalog))
+
+
+REMAP_ITEM_IDS_SQL = f"""
+    SELECT r.*, item_idx FROM rating_log r LEFT JOIN ({REINDEX_CATALOG_SQL}) USING (item_id)
+"""
+
+
 def prepare_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings loaded from CSV files and stored with dense item numbers, shown with their titles."""
     data = Dataset(spark, data_dir)

@@ -50,6 +50,19 @@ RATED_ITEM_LISTS_SQL = f"""
 """
 
 
+def rated_item_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's rated movies in pages of 100, so that no row grows with a busy account."""
+    return matrix.item_lists(Dataset(spark, data_dir).cells, page_size=100)
+
+
+RATED_ITEM_PAGES_SQL = f"""
+    SELECT user_id, (place - 1) // 100 AS page, list(item_id ORDER BY item_id) AS item_ids,
+           count(*) AS n_items
+    FROM (SELECT *, rank() OVER (PARTITION BY user_id ORDER BY item_id) AS place FROM ({CELLS}))
+    GROUP BY ALL
+"""
+
+
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's rated titles in log order, repeats kept."""
     data = Dataset(spark, data_dir)

@@ -14,6 +14,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a location is an existing file rather than a folder or a glob."""
+    file_system, path = resolve(spark, location)
+    return file_system.isFile(path)
+
+
 def create_file(spark: SparkSession, location: str, text: str = "") -> None:
     """Write a small new file. An existing file is an error and is left alone."""
     file_system, path = resolve(spark, location)

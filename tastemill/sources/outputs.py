@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from tastemill.runtime import new_run_folder, run_concurrently
 from tastemill.sources import files
 
-logger = logging.getLogger("tastemill")
+logger = logging.getLogger(__name__)
+
+REPORT = "report.json"
+ATTEMPTS = "attempts"
 
 
 class Output:
@@ -46,9 +49,7 @@ class Output:
 
     def report(self, **figures: object) -> None:
         """Log the run's key figures and keep them in ``report.json``."""
-        text = json.dumps(figures)
-        logger.info("%s: %s", self.folder, text)
-        files.create_file(self.spark, f"{self.folder}/report.json", text + "\n")
+        _write_report(self.spark, self.folder, figures)
 
 
 class ResumableOutput:
@@ -64,19 +65,34 @@ class ResumableOutput:
         """Tie the folder to the job's input and settings, so that two runs are never mixed."""
         checksum = tuple(rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first())
         marker = "_run-" + hashlib.sha256(repr((checksum, settings)).encode()).hexdigest()[:16]
-        present = files.list_names(self.spark, self.folder)
+        present = set(files.list_names(self.spark, self.folder)) - {ATTEMPTS}
         if not present:
             files.create_file(self.spark, f"{self.folder}/{marker}")
         elif marker not in present:
             raise FileExistsError(f"{self.folder} holds results for other input or other settings")
 
+    def attempt(self) -> Output:
+        """A new folder for what one start of the job writes, such as its quarantined lines."""
+        return Output(self.spark, f"{self.folder}/{ATTEMPTS}/{uuid.uuid4().hex}")
+
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, computed and written first unless an earlier attempt finished it."""
         path = f"{self.folder}/{name}"
         if files.list_names(self.spark, path):
             logger.info("%s is finished already", path)
             return self.spark.read.parquet(path)
-        frame, attempt = compute(), f"{self.folder}/_attempts/{uuid.uuid4().hex}"
+        frame, attempt = compute(), self.attempt().folder
         frame.write.parquet(attempt)
         files.rename(self.spark, attempt, path)
         return self.spark.read.schema(frame.schema).parquet(path)
+
+    def report(self, **figures: object) -> None:
+        """Like :meth:`Output.report`, unless an earlier attempt got that far."""
+        if REPORT not in files.list_names(self.spark, self.folder):
+            _write_report(self.spark, self.folder, figures)
+
+
+def _write_report(spark: SparkSession, folder: str, figures: dict[str, object]) -> None:
+    text = json.dumps(figures)
+    logger.info("%s: %s", folder, text)
+    files.create_file(spark, f"{folder}/{REPORT}", text + "\n")

@@ -5,9 +5,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tastemill.operators import als, least_squares
+from tastemill.operators import als, joins, least_squares
 from tastemill.plans import als_validation, hybrid, implicit, warm_start
-from tastemill.queries import models, shared_sql
+from tastemill.queries import models, shared_sql, validation
 from tastemill.queries.dataset import Dataset
 from tastemill.sources.outputs import ResumableOutput
 from tests import brute_force as brute
@@ -43,33 +43,47 @@ def assert_beats_popularity(lists, cells):
     assert own >= cells.item_id.value_counts().head(5).sum()
 
 
-def test_explicit_factors_minimize_their_loss(spark, data_dir, cells):
+@pytest.fixture(params=["user", "item"])
+def solved_last(request, monkeypatch):
+    """Spark ML ends on the users. The sliced trainer, which a hot key calls for, on the items."""
+    if request.param == "item":
+        monkeypatch.setattr(als, "MAX_CELLS_PER_BLOCK", 20)
+        monkeypatch.setattr(least_squares, "CELLS_PER_SLICE", 20)
+    return request.param
+
+
+def test_explicit_factors_minimize_their_loss(spark, data_dir, cells, solved_last):
     found = spark_table(models.als_explicit_factors(spark, data_dir)).sort_values("id")
     users, items = (brute.vectors(found[found.id_kind == kind], "id") for kind in ("user", "item"))
     matrix = brute.dense(cells)
     assert list(found[found.id_kind == "item"].n_cells) == list((matrix != 0).sum())
-    np.testing.assert_allclose(users, brute.ridge_solutions(matrix, items, 0.01), atol=1e-4)
     errors = cells.rating - brute.at_pairs(users @ items.T, cells)
     assert brute.root_mean_square(errors) < 0.7 * cells.rating.std()
 
+    sides = {"user": (users, items, matrix), "item": (items, users, matrix.T)}
+    last, fixed, rows = sides[solved_last]
+    np.testing.assert_allclose(last, brute.ridge_solutions(rows, fixed, 0.01), atol=1e-4)
+
 
-def test_implicit_factors_minimize_their_loss(spark, data_dir):
+def test_implicit_factors_minimize_their_loss(spark, data_dir, solved_last):
     found = spark_table(models.als_implicit_factors(spark, data_dir))
     users = brute.vectors(found[found.id_kind == "user"].astype({"name": int}), "name").values
-    tracks = brute.vectors(found[found.id_kind == "track"], "name").values
-    counts = brute.dense(brute.play_cells(data_dir)).values
-    for vector, row in zip(users, counts, strict=True):
-        system = tracks.T * (1 + row) @ tracks + 0.1 * np.count_nonzero(row) * np.eye(10)
-        best = np.linalg.solve(system, tracks.T @ ((1 + row) * (row > 0)))
+    items = brute.vectors(found[found.id_kind == "track"], "name").values
+    plays, scores = brute.dense(brute.play_cells(data_dir)).values, users @ items.T
+    assert scores[plays > 0].mean() >= 2 * scores.mean()
+
+    last, fixed, rows = (users, items, plays) if solved_last == "user" else (items, users, plays.T)
+    for vector, row in zip(last, rows, strict=True):
+        system = fixed.T * (1 + row) @ fixed + 0.1 * np.count_nonzero(row) * np.eye(10)
+        best = np.linalg.solve(system, fixed.T @ ((1 + row) * (row > 0)))
         assert np.linalg.norm(vector - best) <= 1e-3 * np.linalg.norm(best)
-    scores = users @ tracks.T
-    assert scores[counts > 0].mean() >= 2 * scores.mean()
 
 
 @pytest.mark.parametrize("tables, slice_size", [("data_dir", None), ("odd_dir", 3)])
 def test_fold_in(spark, request, monkeypatch, tables, slice_size):
     if slice_size:
         monkeypatch.setattr(least_squares, "CELLS_PER_SLICE", slice_size)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_VECTORS", 0)
     folder = request.getfixturevalue(tables)
     items, matrix = known_item_matrix(folder)
     true = brute.ridge_solutions(matrix, items, 0.01)
@@ -120,6 +134,12 @@ def test_holdout(data, output):
     }
 
 
+def test_implicit_lists_find_more_held_out_movies_than_popularity(spark, data_dir):
+    found = spark_table(validation.implicit_holdout_ranking(spark, data_dir)).set_index("model")
+    assert found.pop("n_users").nunique() == 1
+    assert (found.loc["implicit"] > found.loc["popularity"]).all()
+
+
 def test_cross_validation(data, output):
     found = spark_table(als_validation.cross_validate(output, data.source("rating_log")))
     rows = brute.complete_rows(data.folder)
@@ -138,9 +158,9 @@ def test_cross_validation(data, output):
 def test_rank_search_repeats_no_finished_fit(spark, data, tmp_path, monkeypatch):
     output, ratings = ResumableOutput(spark, str(tmp_path / "search")), data.source("rating_log")
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_after(patch, als, "fit_encoded", 4)
+        stop_after(patch, als.SparkMlTrainer, "fit", 4)
         als_validation.search_rank(output, ratings, ranks=[8, 19])
-    stop_after(monkeypatch, als, "fit_encoded", 2)
+    stop_after(monkeypatch, als.SparkMlTrainer, "fit", 2)
     found = spark_table(als_validation.search_rank(output, ratings, ranks=[8, 19]))
     found = found.set_index("model_rank")
     assert found.mean_train_rmse[19] < found.mean_train_rmse[8]

@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill import queries
 from tastemill.plans import (
     als_validation,
     hybrid,
@@ -45,6 +46,8 @@ OPTIONS = {
     "--scorer": dict(choices=svd_validation.SCORERS, help="how to predict a rating"),
     "--iterations": dict(type=int, help="number of alternations"),
     "--fail-on-unknown": dict(action="store_true", help="stop at an item outside the catalog"),
+    "--every": dict(help="a stream's interval, such as '5 minutes'; else it stops when caught up"),
+    "--export": dict(metavar="FOLDER", help="write the result as one new, plain Parquet table"),
 }
 
 
@@ -56,8 +59,12 @@ def run_resumable(job: Callable, spark: SparkSession, output: str, **arguments:
     return job(ResumableOutput(spark, output), **arguments)
 
 
-def run_merge(job: Callable, spark: SparkSession, output: str, **arguments: object) -> None:
-    job(spark, output, **arguments)
+def run_merge(
+    job: Callable, spark: SparkSession, output: str, export: str | None = None, **sources: Source
+) -> None:
+    merged = job(spark, output, **sources)
+    if export:
+        merged.write.parquet(export)
 
 
 def run_stream(
@@ -66,9 +73,18 @@ def run_stream(
     output: str,
     source: Source,
     every: str | None = None,
+    export: str | None = None,
     **model: Source,
 ) -> None:
-    job(spark, output, **model).start(source, every).awaitTermination()
+    stream = job(spark, output, **model)
+    stream.start(source, every).awaitTermination()
+    if export:
+        stream.result().write.parquet(export)
+
+
+def run_query(spark: SparkSession, name: str, data: str, export: str | None) -> DataFrame | None:
+    result = queries.by_name()[name](spark, data)
+    return result.write.parquet(export) if export else result
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -126,7 +142,8 @@ def build_parser() -> argparse.ArgumentParser:
         ("merge-catalog", merge.merge_catalog, "csv"),
         ("merge-plays", merge.merge_plays, "tsv"),
     ):
-        command(run_merge, name, job, "delivery initial").set_defaults(delivery_format=text_format)
+        sub = command(run_merge, name, job, "delivery initial", "--export")
+        sub.set_defaults(delivery_format=text_format)
     for name, job, model in (
         ("stream-rating-files", ratings.RatingFiles, ""),
         ("stream-rating-matrix", ratings.RatingMatrix, ""),
@@ -136,8 +153,13 @@ def build_parser() -> argparse.ArgumentParser:
         ("stream-cluster-charts", serving.ClusterCharts, "user_vectors centers"),
         ("stream-daily-error", serving.DailyError, "user_vectors item_vectors"),
     ):
-        sub = command(run_stream, name, job, f"source {model}")
-        sub.add_argument("--every", help="interval such as '5 minutes'; else stop when caught up")
+        command(run_stream, name, job, f"source {model}", "--every --export")
+
+    query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
+    query.add_argument("name", choices=queries.by_name(), metavar="NAME", help="%(choices)s")
+    query.add_argument("--data", required=True, metavar="FOLDER")
+    query.add_argument("--export", **OPTIONS["--export"])
+    query.set_defaults(run=run_query, inputs=[])
     return parser
 
 

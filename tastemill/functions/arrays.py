@@ -35,8 +35,9 @@ def row_blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
 
 
 def places_in_runs(values: np.ndarray) -> np.ndarray:
-    """For sorted values, each one's position among its equals, counted from 0."""
-    return np.arange(len(values)) - np.searchsorted(values, values)
+    """For sorted integers, each one's position among its equals, counted from 0."""
+    starts = np.flatnonzero(np.diff(values, prepend=values[:1] - 1))
+    return np.arange(len(values)) - starts.repeat(np.diff(starts, append=len(values)))
 
 
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:

@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from tastemill.functions import arrays
 from tastemill.operators.search.regions import ROUNDING_MARGIN, Regions
 
-REGION_SIZE = 256
-MAX_RUN = 512
-ENTRIES_PER_PASS = 1 << 21
+REGION_SIZE = 384
+MAX_RUN = 640
+ENTRIES_PER_PASS = 1 << 22
 
 
 class SearchBlock:
@@ -65,9 +65,12 @@ class SearchBlock:
         Each query scans its most promising run first, then the runs whose bound is in its limit.
         """
         lifted, effort = self.space.lift_queries(vectors), queries["effort"].to_numpy()
-        bounds = self.space.bounds(vectors, self.run_region, self.run_reach)
+        bounds, best_run = np.empty((len(self.runs), len(vectors))), np.empty(len(vectors), int)
+        for rows in arrays.row_blocks(len(vectors), len(self.runs)):
+            part = self.space.bounds(vectors[rows], self.run_region, self.run_reach)
+            bounds[:, rows], best_run[rows] = part.T, part.argmin(axis=1)
         excluded = self._excluded_pairs(queries)
-        best_run, excluded_run = bounds.argmin(axis=1), self.run_of[excluded[1]]
+        edges = np.searchsorted(self.run_of[excluded[1]], np.arange(len(self.runs) + 1))
 
         # Of vectors that tie, only the lowest ids can win: k of them and one more per exclusion.
         # Copies always tie, and for a zero query so does every dot product.
@@ -79,20 +82,22 @@ class SearchBlock:
         for first_visit in (True, False):
             for number, run in reversed(list(enumerate(self.runs))):
                 due = ((best_run == number) == first_visit) & (self.run_copy_no[number] < needed)
-                due &= bounds[:, number] <= screen.limits * effort
+                due &= bounds[number] <= screen.limits * effort
                 if due.any():
-                    skipped = excluded[:, excluded_run == number]
+                    skipped = excluded[:, edges[number] : edges[number + 1]]
                     points = self.space.lift_points(self.points[run])
                     screen.scan(np.flatnonzero(due), run, points, skipped[:, due[skipped[0]]])
-        pairs = screen.survivors()
+        pairs = screen.tighten()
         pairs = pairs[:, self.copy_no[pairs[1]] < needed[pairs[0]]]
         return np.hstack([pairs, self._lowest_ids(needed * all_tie, excluded)])
 
     def _excluded_pairs(self, queries: pa.RecordBatch) -> np.ndarray:
+        """The exclusions that concern this block, sorted by run."""
         ids = queries["excluded"].flatten().to_numpy()
         rows = pc.list_parent_indices(queries["excluded"]).to_numpy()
         places = np.searchsorted(self.ids, ids).clip(max=len(self.ids) - 1)
-        return np.stack([rows, places])[:, self.ids[places] == ids]
+        known = np.flatnonzero(self.ids[places] == ids)
+        return np.stack([rows, places]).take(known[np.argsort(self.run_of[places[known]])], axis=1)
 
     def _lowest_ids(self, counts: np.ndarray, excluded: np.ndarray) -> np.ndarray:
         rows = np.repeat(np.arange(len(counts)), counts.clip(max=len(self.ids)))
@@ -105,8 +110,9 @@ class _Screen:
 
     def __init__(self, lifted: np.ndarray, limits: np.ndarray, k: int):
         self.limits, self._lifted, self._k = limits, lifted, k
-        self._least = np.full((len(lifted), k), np.inf)
-        self._pairs, self._costs = [np.empty((2, 0), dtype=np.int64)], [np.empty(0)]
+        self._pairs = [np.empty((2, 0), dtype=np.int64)]
+        self._cost_ranges = [np.empty((2, 0))]
+        self._room = 2 * k * len(lifted)
 
     def scan(
         self, rows: np.ndarray, places: np.ndarray, points: np.ndarray, skipped: np.ndarray
@@ -116,20 +122,33 @@ class _Screen:
         rough = queries @ points.T
         rough[np.searchsorted(rows, skipped[0]), np.searchsorted(places, skipped[1])] = np.inf
         margins = ROUNDING_MARGIN * (np.abs(queries) @ np.abs(points).max(axis=0))
-        hopeful = rough.min(axis=1) - margins <= self.limits[rows]
-        rows, rough, margins = rows[hopeful], rough[hopeful], margins[hopeful, None]
-
-        least = np.partition(np.hstack([self._least[rows], rough + margins]), k - 1)[:, :k]
-        self._least[rows], self.limits[rows] = least, np.minimum(self.limits[rows], least[:, -1])
-        rough -= margins
-        hits = np.flatnonzero(rough <= self.limits[rows, None])
-        self._pairs.append(np.stack([rows[hits // len(places)], places[hits % len(places)]]))
-        self._costs.append(rough.ravel()[hits])
-
-    def survivors(self) -> np.ndarray:
-        """The gathered pairs that are still within the final limits."""
-        pairs, costs = np.hstack(self._pairs), np.concatenate(self._costs)
-        return pairs[:, np.isfinite(costs) & (costs <= self.limits[pairs[0]])]
+        unlimited = np.isinf(self.limits[rows])
+        if len(places) >= k and unlimited.any():
+            kth = np.partition(rough[unlimited], k - 1)[:, k - 1]
+            self.limits[rows[unlimited]] = kth + margins[unlimited]
+
+        within = rough <= (self.limits[rows] + margins)[:, None]
+        row, place = np.divmod(np.flatnonzero(within), len(places))
+        self._pairs.append(np.stack([rows[row], places[place]]))
+        self._cost_ranges.append(rough[row, place] + np.outer([-1, 1], margins[row]))
+        self._room -= len(row)
+        if self._room < 0:
+            self.tighten()
+
+    def tighten(self) -> np.ndarray:
+        """Lower the limits by what has been gathered, and return the pairs still within them."""
+        pairs, ranges = np.hstack(self._pairs), np.hstack(self._cost_ranges)
+        rows, (least, most) = pairs[0], ranges
+        order = np.argsort(most)
+        narrow_rows = rows.astype(np.min_scalar_type(len(self.limits)))
+        order = order[np.argsort(narrow_rows[order], kind="stable")]
+        kth = order[arrays.places_in_runs(rows[order]) == self._k - 1]
+        self.limits[rows[kth]] = np.minimum(self.limits[rows[kth]], most[kth])
+
+        kept = np.flatnonzero(np.isfinite(least) & (least <= self.limits[rows]))
+        self._pairs, self._cost_ranges = [pairs.take(kept, axis=1)], [ranges.take(kept, axis=1)]
+        self._room = max(len(kept), self._k * len(self.limits))
+        return self._pairs[0]
 
 
 def _copy_numbers(points: np.ndarray) -> np.ndarray:

@@ -13,14 +13,13 @@ from pyspark.sql.types import StructType
 
 from tastemill.functions import arrays
 from tastemill.operators.grouping import Batches, Grid
-from tastemill.operators.joins import lookup
+from tastemill.operators.joins import MAX_BROADCAST_VECTORS, lookup
 from tastemill.operators.ranking import top_k
 from tastemill.operators.search.block import SearchBlock
 from tastemill.operators.search.regions import SAMPLE_PER_REGION, Regions
 from tastemill.runtime import materialize, task_count
 
-MAX_BROADCAST_VECTORS = 131_072
-TILE_SIDE = 65_536
+TILE_SIDE = 16_384
 MAX_REGIONS = 4096
 
 MATCHES = "query_id bigint, k int, rank int, match_id bigint, cost double"
@@ -161,7 +160,10 @@ def build_index(
     vectors = vectors.select(F.col(key).cast("bigint").alias("match_id"), "features")
     total = vectors.count()
     if total > MAX_BROADCAST_VECTORS and useful_copies:
-        vectors = materialize(top_k(vectors, "features", ["match_id"], useful_copies).drop("rank"))
+        # Spark sorts a vector's exact text many times faster than the vector itself.
+        spelled = vectors.withColumn("text", F.col("features").cast("string"))
+        useful = top_k(spelled, "text", ["match_id"], useful_copies)
+        vectors = materialize(useful.select(*vectors.columns))
         total = vectors.count()
     if total <= MAX_BROADCAST_VECTORS:
         return BroadcastIndex(vectors, space)

@@ -4,3 +4,26 @@ Where plain SQL can state a query's result, a DuckDB statement of it stands next
 under the same name in capitals with ``_SQL`` appended. The tests compare the two. Whatever a query
 writes goes to a new folder inside the session's shared folder.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """All queries of this package."""
+    found = {}
+    for info in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{info.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            takes_folder = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+            if takes_folder and not name.startswith("_"):
+                found[name] = function
+    return found

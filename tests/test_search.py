@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -58,8 +60,9 @@ def strategy(request, monkeypatch):
     k=st.sampled_from([1, 5, 700]),
     hidden_share=st.sampled_from([0, 0.3, 1]),
     offset=st.sampled_from([0, -3, 1e5]),
+    region_size=st.sampled_from([8, 40, block.REGION_SIZE]),
 )
-def test_block_search_is_exact(seed, space, count, k, hidden_share, offset):
+def test_block_search_is_exact(seed, space, count, k, hidden_share, offset, region_size):
     rng = np.random.default_rng(seed)
     points = awkward_points(rng, count + 40) + offset
     queries, points = points[:40], points[40:]
@@ -75,8 +78,9 @@ def test_block_search_is_exact(seed, space, count, k, hidden_share, offset):
             "excluded": [[*ids[row], 10**9] for row in hidden],
         }
     )
-    searched = block.SearchBlock(pa.table({"match_id": ids, "features": to_vectors(points)}), space)
-    found = pa.Table.from_batches(searched.answer(batch)).to_pandas()
+    vectors = pa.table({"match_id": ids, "features": to_vectors(points)})
+    with patch.multiple(block, REGION_SIZE=region_size, MAX_RUN=2 * region_size):
+        found = pa.Table.from_batches(block.SearchBlock(vectors, space).answer(batch)).to_pandas()
     by_distance = space is VoronoiRegions
     costs = brute.distances(queries, points) if by_distance else -products(queries, points)
     expected = true_matches(np.where(hidden, np.inf, costs), ids, k)

@@ -1,31 +1,43 @@
 """Every query that has a SQL statement returns the same rows as DuckDB."""
 
-import importlib
-import pkgutil
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tastemill import queries
 from tests.support import assert_same_rows, spark_rows, sql_rows
 
+QUERIES = queries.by_name()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
-def stated_queries():
-    for info in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{info.name}")
-        for name, query in vars(module).items():
-            if statement := getattr(module, f"{name.upper()}_SQL", None):
-                yield pytest.param(query, statement, id=name)
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The rows and plans of all selected cases; side by side they take a fraction of the time."""
+
+    def run(name, folder):
+        result = QUERIES[name](spark, folder)
+        return spark_rows(result), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+            for name, tables in cases
+        }
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-@pytest.mark.parametrize("query, statement", list(stated_queries()))
-def test_query_matches_its_statement(spark, request, tables, query, statement):
-    folder = request.getfixturevalue(tables)
-    result = query(spark, folder)
-    rows = spark_rows(result)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(request, runs, name, tables):
+    rows, plan = runs[name, tables].result()
     assert rows
-    assert_same_rows(rows, sql_rows(folder, statement))
-
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows, sql_rows(request.getfixturevalue(tables), STATEMENTS[name]))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan

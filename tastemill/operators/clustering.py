@@ -16,7 +16,7 @@ from tastemill.operators.als import MODEL_SEED
 from tastemill.operators.grouping import sum_over_batches
 from tastemill.operators.joins import lookup
 from tastemill.operators.ranking import best_items
-from tastemill.runtime import materialize, task_count
+from tastemill.runtime import materialize, spread
 
 N_CLUSTERS = 10
 N_FAVORITES = 10
@@ -62,7 +62,7 @@ def fit_kmeans(vectors: DataFrame, k: int = N_CLUSTERS, seed: int = MODEL_SEED)
     """Spark ML's k-means. All ``k`` clusters are used if there are ``k`` distinct vectors."""
     if vectors.isEmpty():
         return Centers(np.arange(0), np.empty((0, 0)))
-    points = _spread(vectors)
+    points = _hashed_points(vectors)
     # The default block solver fails when there are fewer distinct vectors than clusters.
     kmeans = KMeans(k=k, seed=seed, solver="row")
     model = kmeans.fit(points.select(array_to_vector("features").alias("features")))
@@ -77,7 +77,7 @@ def refine(vectors: DataFrame, centers: Centers, max_iterations: int = MAX_ITERA
 
     Returns ``cluster_id, features, n_members, cost``. A center without members stays put.
     """
-    centers, counts, costs = _settle(materialize(_spread(vectors)), centers, max_iterations)
+    centers, counts, costs = _settle(materialize(_hashed_points(vectors)), centers, max_iterations)
     columns = {"cluster_id": centers.ids, "features": to_vectors(centers.points)}
     table = pa.table({**columns, "n_members": counts.astype(np.int64), "cost": costs})
     return vectors.sparkSession.createDataFrame(table)
@@ -117,11 +117,10 @@ def boost(scores: DataFrame, user_clusters: DataFrame, item_clusters: DataFrame)
     )
 
 
-def _spread(vectors: DataFrame) -> DataFrame:
+def _hashed_points(vectors: DataFrame) -> DataFrame:
     """The features, evenly partitioned in an order that ignores how the rows were stored."""
     place = F.xxhash64(*vectors.columns)
-    spread = vectors.repartition(task_count(vectors.sparkSession), place)
-    return spread.sortWithinPartitions(place).select("features")
+    return spread(vectors, place).sortWithinPartitions(place).select("features")
 
 
 def _settle(

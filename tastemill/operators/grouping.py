@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tastemill.functions.arrays import to_matrix
 from tastemill.functions.buckets import bucket_of, every_bucket
 from tastemill.operators.joins import collect_if_small, lookup
-from tastemill.runtime import materialize, task_count
+from tastemill.runtime import materialize, spread
 
 Batches = Iterator[pa.RecordBatch]
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
@@ -86,13 +86,13 @@ class Grid:
         schema: str,
     ) -> DataFrame:
         """Call ``kernel`` on the placed rows of each tile that has rows from both sides."""
-        fields, tasks = to_arrow_schema(StructType.fromDDL(schema)), task_count(left.sparkSession)
+        fields = to_arrow_schema(StructType.fromDDL(schema))
 
         def run(lefts: pa.Table, rights: pa.Table) -> pa.Table:
             meet = lefts.num_rows and rights.num_rows
             return kernel(lefts, rights).cast(fields) if meet else fields.empty_table()
 
-        sides = [side.repartition(tasks, *self.tile).groupBy(*self.tile) for side in (left, right)]
+        sides = [spread(side, *self.tile).groupBy(*self.tile) for side in (left, right)]
         return sides[0].cogroup(sides[1]).applyInArrow(run, schema)
 
     def _place(self, frame: DataFrame, spread_by: str, own: str, across: str) -> DataFrame:
@@ -105,8 +105,7 @@ class Grid:
 
 def sort_into_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle so that each group's rows follow each other in one partition."""
-    spread = frame.repartition(task_count(frame.sparkSession), *keys)
-    return spread.sortWithinPartitions(*keys)
+    return spread(frame, *keys).sortWithinPartitions(*keys)
 
 
 def whole_groups(

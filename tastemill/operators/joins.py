@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from tastemill.functions.arrays import to_matrix
 from tastemill.functions.buckets import bucket_of, every_bucket
-from tastemill.runtime import materialize, task_count
+from tastemill.runtime import materialize, shuffle_partitions, spread
 
 MAX_BROADCAST_VECTORS = 131_072
 TARGETS_PER_BLOCK = 256
@@ -52,10 +52,10 @@ def with_vectors(rows: DataFrame, vectors: DataFrame, key: str) -> tuple[DataFra
     and stay out of the rows' shuffles; otherwise they are joined on.
     """
     vectors = vectors.select(key, "features")
-    if vectors.count() > MAX_BROADCAST_VECTORS:
+    few = collect_if_small(vectors, MAX_BROADCAST_VECTORS)
+    if few is None:
         return lookup(rows, vectors, key), lambda batch: to_matrix(batch["features"])
-    table = vectors.toArrow().sort_by(key)
-    context = rows.sparkSession.sparkContext
+    table, context = few.sort_by(key), rows.sparkSession.sparkContext
     shared = context.broadcast((table[key].to_numpy(), to_matrix(table["features"])))
 
     def read(batch: pa.RecordBatch) -> np.ndarray:
@@ -72,16 +72,16 @@ def rows_for_each(targets: DataFrame, target_key: str, rows: DataFrame, row_key:
     users over the catalog. One block of targets is inlined as a constant. With more, the output is
     cut into tiles of a block of targets by a stripe of rows, and the sides are joined on the tile.
     """
-    stripes = task_count(rows.sparkSession)
     few = collect_if_small(targets, TARGETS_PER_BLOCK)
     if few is not None:
         block = F.from_json(F.lit(json.dumps(few.to_pylist())), ArrayType(targets.schema))
-        return rows.repartition(stripes, row_key).select(F.inline(block), *rows.columns)
+        return spread(rows, row_key).select(F.inline(block), *rows.columns)
 
     targets, tile = materialize(targets), ["_block", "_stripe"]
     blocks = math.ceil(targets.count() / TARGETS_PER_BLOCK)
+    stripes = shuffle_partitions(rows.sparkSession)
     left = rows.withColumn("_stripe", bucket_of(stripes, row_key))
-    left = left.withColumn("_block", every_bucket(blocks)).repartition(stripes, *tile)
+    left = spread(left.withColumn("_block", every_bucket(blocks)), *tile)
     right = targets.withColumn("_block", bucket_of(blocks, target_key))
     right = right.withColumn("_stripe", every_bucket(stripes))
     return left.join(right.hint("shuffle_merge"), tile).select(*targets.columns, *rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup
 from tastemill.operators.ranking import LIST_LENGTH
-from tastemill.operators.search.index import build_index
+from tastemill.operators.search.index import build_index, scan_for_few
 from tastemill.operators.search.regions import LengthShells, VoronoiRegions
 
 N_NEIGHBORS = 10
@@ -43,12 +43,14 @@ def top_items(
     ``n`` may differ from row to row. Pairs in ``seen`` are skipped during the search, so a list
     stays full and exact however many items its user has seen.
     """
-    plain = seen is None and isinstance(n, int)
-    index = build_index(items, "item_id", LengthShells, useful_copies=n if plain else None)
     queries = users.select(F.col(key).alias("query_id"), "features", F.lit(n).alias("k"))
-    excluded = None if seen is None else seen.select(key, "item_id").toDF("query_id", "match_id")
-    matches = index.search(queries, excluded).select("query_id", "rank", "match_id", -F.col("cost"))
-    return matches.toDF(key, "rank", "item_id", "score")
+    if seen is not None:
+        excluded = seen.select(key, "item_id").toDF("query_id", "match_id")
+        matches = build_index(items, "item_id", LengthShells).search(queries, excluded)
+    elif (matches := scan_for_few(queries, items, "item_id", LengthShells)) is None:
+        useful_copies = n if isinstance(n, int) else None
+        matches = build_index(items, "item_id", LengthShells, useful_copies).search(queries)
+    return matches.selectExpr(f"query_id AS {key}", "rank", "match_id AS item_id", "-cost AS score")
 
 
 def answer_requests(requests: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

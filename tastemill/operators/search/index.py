@@ -1,4 +1,4 @@
-"""How queries and vectors meet: by broadcast if the vectors are few, else region by region."""
+"""How queries and vectors meet: by broadcast if either side is small, else region by region."""
 
 from __future__ import annotations
 
@@ -13,12 +13,13 @@ from pyspark.sql.types import StructType
 
 from tastemill.functions import arrays
 from tastemill.operators.grouping import Batches, Grid
-from tastemill.operators.joins import MAX_BROADCAST_VECTORS, lookup
+from tastemill.operators.joins import MAX_BROADCAST_VECTORS, collect_if_small, lookup
 from tastemill.operators.ranking import top_k
 from tastemill.operators.search.block import SearchBlock
 from tastemill.operators.search.regions import SAMPLE_PER_REGION, Regions
-from tastemill.runtime import materialize, task_count
+from tastemill.runtime import materialize, spread
 
+MAX_SCAN_QUERIES = 128
 TILE_SIDE = 16_384
 MAX_REGIONS = 4096
 
@@ -40,21 +41,10 @@ class VectorIndex(ABC):
 
         ``queries`` holds ``query_id, features, k``. It may add ``excluded``, a short list of ids
         that must not match, and ``effort``: 1 is exact, while a lower value skips regions that
-        could hold only a marginally better match. Longer exclusions come as a table
+        could hold only a marginally closer match. Longer exclusions come as a table
         ``excluded(query_id, match_id)``.
         """
-        defaults = {"effort": F.lit(1.0), "excluded": F.array()}
-        missing = {name: value for name, value in defaults.items() if name not in queries.columns}
-        queries = queries.withColumns(missing).where("k > 0")
-        queries = queries.selectExpr(
-            "bigint(query_id) AS query_id",
-            "features",
-            "int(k) AS k",
-            "double(effort) AS effort",
-            "CAST(excluded AS array<bigint>) AS excluded",
-            "double('inf') AS `limit`",
-        )
-        return self._search(queries, excluded)
+        return self._search(_with_defaults(queries), excluded)
 
     @abstractmethod
     def _search(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame: ...
@@ -64,19 +54,19 @@ class BroadcastIndex(VectorIndex):
     """Vectors that were counted and found few enough to send to every task."""
 
     def __init__(self, vectors: DataFrame, space: type[Regions]):
-        table = vectors.toArrow()
-        self._block = SearchBlock(table, space) if table.num_rows else None
-        self._ids = vectors.select("match_id")
+        self._shared = vectors.sparkSession.sparkContext.broadcast(vectors.toArrow())
+        self._ids, self._space = vectors.select("match_id"), space
 
     def _search(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
-        block = self._block
+        shared, space = self._shared, self._space
 
         def run(batches: Batches) -> Batches:
+            block = SearchBlock(shared.value, space) if shared.value.num_rows else None
             for batch in batches:
                 if block:
                     yield from block.answer(batch)
 
-        queries = queries.repartition(task_count(queries.sparkSession), "query_id")
+        queries = spread(queries, "query_id")
         return _with_exclusions(queries, excluded, self._ids).mapInArrow(run, MATCHES)
 
 
@@ -103,17 +93,14 @@ class PartitionedIndex(VectorIndex):
         self._regions, self._reach = (column.to_numpy() for column in summary.columns)
 
     def _search(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
-        queries = materialize(queries)
+        queries = materialize(spread(queries, "query_id"))
         longest = queries.agg(F.max("k")).first()[0] or 1
-
-        def merge(matches: DataFrame) -> DataFrame:
-            best = top_k(matches, "query_id", ["cost", "match_id"], longest).where("rank <= k")
-            return best.select("query_id", "k", "rank", "match_id", "cost")
-
-        nearby = materialize(merge(self._visit(self._route(queries, first=True), excluded)))
+        nearby = self._visit(self._route(queries, first=True), excluded)
+        nearby = materialize(_merge(nearby, longest))
         limits = nearby.where("rank = k").select("query_id", F.col("cost").alias("limit"))
         limited = queries.drop("limit").join(limits, "query_id", "left").fillna(math.inf, "limit")
-        return merge(nearby.union(self._visit(self._route(limited, first=False), excluded)))
+        farther = self._visit(self._route(limited, first=False), excluded)
+        return _merge(nearby.union(farther), longest)
 
     def _route(self, queries: DataFrame, first: bool) -> DataFrame:
         """Copy each query to its best region or, after that, to all others within its limit."""
@@ -157,7 +144,7 @@ def build_index(
     never returns more than the first ``k + e`` of them. Passing that as ``useful_copies`` keeps a
     huge group of copies from costing quadratic work, and changes no result.
     """
-    vectors = vectors.select(F.col(key).cast("bigint").alias("match_id"), "features")
+    vectors = _as_matches(vectors, key)
     total = vectors.count()
     if total > MAX_BROADCAST_VECTORS and useful_copies:
         # Spark sorts a vector's exact text many times faster than the vector itself.
@@ -170,6 +157,47 @@ def build_index(
     return PartitionedIndex(vectors, total, space)
 
 
+def scan_for_few(
+    queries: DataFrame, vectors: DataFrame, key: str, space: type[Regions]
+) -> DataFrame | None:
+    """Answer a handful of queries in one scan of the vectors; None if an index would pay off."""
+    few = collect_if_small(_with_defaults(queries), MAX_SCAN_QUERIES)
+    if not few:
+        return None
+    asked = pa.concat_batches(few.to_batches())
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            yield from SearchBlock(pa.table(batch), space).answer(asked)
+
+    matches = _as_matches(vectors, key).mapInArrow(run, MATCHES)
+    return _merge(matches, max(asked["k"].to_pylist()))
+
+
+def _as_matches(vectors: DataFrame, key: str) -> DataFrame:
+    return vectors.selectExpr(f"bigint({key}) AS match_id", "features")
+
+
+def _with_defaults(queries: DataFrame) -> DataFrame:
+    defaults = {"effort": F.lit(1.0), "excluded": F.array()}
+    missing = {name: value for name, value in defaults.items() if name not in queries.columns}
+    queries = queries.withColumns(missing).where("k > 0")
+    return queries.selectExpr(
+        "bigint(query_id) AS query_id",
+        "features",
+        "int(k) AS k",
+        "double(effort) AS effort",
+        "CAST(excluded AS array<bigint>) AS excluded",
+        "double('inf') AS `limit`",
+    )
+
+
+def _merge(matches: DataFrame, longest: int) -> DataFrame:
+    """Each query's best ``k`` of the matches from several blocks; no ``k`` exceeds ``longest``."""
+    best = top_k(matches, "query_id", ["cost", "match_id"], longest).where("rank <= k")
+    return best.select(*matches.columns)
+
+
 def _with_exclusions(
     queries: DataFrame, excluded: DataFrame | None, places: DataFrame
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Merging newly delivered files into stored tables.
 
-A merge writes only the rows that change, together with the names of the files they came from, as
-one published change. Repeating a delivery, or restarting after a stop, is therefore harmless.
+A merge writes only the delivery's own rows, together with the names of its files, as one published
+change. Files that were merged before are skipped, so repeating a delivery or restarting after a
+stop is harmless. A corrected file must therefore come under a new name.
 """
 
 from __future__ import annotations

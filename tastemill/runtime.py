@@ -12,7 +12,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_TASK_WAVES = 4
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -98,10 +101,22 @@ def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for arithmetic-heavy stages, which Spark would coalesce for their few bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
+    """Shuffle by ``keys`` for a stage whose cost is arithmetic rather than bytes.
+
+    Spark would coalesce such a stage onto a few cores, so its partition count is fixed. Only in a
+    session with far more shuffle partitions than cores is coalescing the lesser cost.
+    """
+    spark = frame.sparkSession
+    cores, partitions = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    if partitions > MAX_TASK_WAVES * cores:
+        return frame.repartition(*keys)
+    return frame.repartition(max(partitions, cores), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_concurrently(

@@ -107,6 +107,13 @@ def test_top_items_skip_seen_items_and_honor_each_length(spark, strategy):
     assert tuples(found.drop("score")) == true_matches(costs, np.arange(400), np.arange(200) % 9)
 
 
+def test_a_few_users_are_matched_against_each_partition(spark):
+    rng = np.random.default_rng(5)
+    users, items = awkward_points(rng, 30), awkward_points(rng, 900)
+    found = exact.top_items(frame(spark, "user_id", users), frame(spark, "item_id", items), 4)
+    assert tuples(found.drop("score")) == true_matches(-products(users, items), np.arange(900), 4)
+
+
 def test_searches_with_too_few_vectors(spark):
     one, none = frame(spark, "user_id", np.ones((1, 3))), frame(spark, "item_id", np.ones((1, 3)))
     assert exact.nearest_neighbors(one, "user_id").count() == 0

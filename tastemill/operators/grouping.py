@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,33 +27,6 @@ MAX_COLLECTED_VALUES = 2_000_000
 SUMMANDS_PER_TASK = 64
 
 
-class HotKeys:
-    """The keys that need cutting, each with its numbers of pieces."""
-
-    def __init__(self, pieces: DataFrame):
-        self._key, *self._counts = pieces.columns
-        few = collect_if_small(pieces, MAX_BROADCAST_KEYS)
-        if few is None:
-            self._pieces = materialize(pieces)
-        elif few.num_rows:
-            self._pieces = F.broadcast(pieces.sparkSession.createDataFrame(few, pieces.schema))
-        else:
-            self._pieces = None
-
-    def attach(self, frame: DataFrame) -> DataFrame:
-        """Add the numbers of pieces to a table; they are 1 for a key that is not hot."""
-        if self._pieces is None:
-            return frame.withColumns(dict.fromkeys(self._counts, F.lit(1)))
-        return lookup(frame, self._pieces, self._key, "left").fillna(1, self._counts)
-
-
-def with_slices(frame: DataFrame, key: str, spread_by: str, size: int, name: str) -> DataFrame:
-    """Add a salt ``name`` that cuts each key's rows into slices of about ``size`` at most."""
-    slices = frame.groupBy(key).agg(F.ceil(F.count("*") / size).alias("_slices"))
-    salt = bucket_of(F.col("_slices"), spread_by).alias(name)
-    return HotKeys(slices.where("_slices > 1")).attach(frame).select(*frame.columns, salt)
-
-
 class Grid:
     """Cuts the work between two tables' rows of one key into tiles of bounded size.
 
@@ -68,7 +42,12 @@ class Grid:
             F.expr(f"greatest(ceil(count_if(is_left) / {side}), 1) AS _rows"),
             F.expr(f"greatest(ceil(count_if(NOT is_left) / {side}), 1) AS _columns"),
         )
-        self._hot = HotKeys(sizes.where("_rows > 1 OR _columns > 1"))
+        hot = sizes.where("_rows > 1 OR _columns > 1")
+        few = collect_if_small(hot, MAX_BROADCAST_KEYS)
+        if few is None:
+            self._hot = materialize(hot)
+        else:
+            self._hot = F.broadcast(left.sparkSession.createDataFrame(few, hot.schema))
 
     def place_left(self, frame: DataFrame, spread_by: str) -> DataFrame:
         """Add the tile columns to left rows, choosing their grid row by a hash of ``spread_by``."""
@@ -96,7 +75,8 @@ class Grid:
         return sides[0].cogroup(sides[1]).applyInArrow(run, schema)
 
     def _place(self, frame: DataFrame, spread_by: str, own: str, across: str) -> DataFrame:
-        return self._hot.attach(frame).select(
+        sized = lookup(frame, self._hot, self.tile[0], "left").fillna(1, ["_rows", "_columns"])
+        return sized.select(
             *frame.columns,
             bucket_of(F.col(f"{own}s"), spread_by).alias(own),
             every_bucket(F.col(f"{across}s")).alias(across),
@@ -108,19 +88,24 @@ def sort_into_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spread(frame, *keys).sortWithinPartitions(*keys)
 
 
+def run_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The rows at which a run of equal, non-null integer keys begins."""
+    columns = [batch[key].to_numpy() for key in keys]
+    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.append(0, np.flatnonzero(changes) + 1)
+
+
 def whole_groups(
     batches: Batches, keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Recut batches sorted by non-null integer keys so that no group spans two of them.
+    """Recut batches sorted by ``keys`` so that no group spans two of them.
 
     Each batch comes with ``edges``: group ``g`` is the rows from ``edges[g]`` to ``edges[g + 1]``.
     """
     unfinished = None
     for batch in batches:
         rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        columns = [rows[key].to_numpy() for key in keys]
-        changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-        edges = np.append(0, np.flatnonzero(changes) + 1)
+        edges = run_starts(rows, keys)
         if edges[-1]:
             yield rows.slice(0, edges[-1]), edges
         unfinished = rows.slice(edges[-1])
@@ -155,9 +140,11 @@ def sum_over_batches(
     schema, row_numbers = "row bigint, task bigint, sum binary", np.arange(shape[0])
 
     def per_task(batches: Batches) -> Batches:
-        total = sum(map(summand, batches), np.zeros(shape))
-        task = np.full(len(total), TaskContext.get().partitionId())
-        yield pa.record_batch({"row": row_numbers, "task": task, "sum": list(map(bytes, total))})
+        total = sum(map(summand, batches))
+        if np.any(total):
+            task = np.full(len(total), TaskContext.get().partitionId())
+            rows = [row.tobytes() for row in total]
+            yield pa.record_batch({"row": row_numbers, "task": task, "sum": rows})
 
     def per_branch(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(part.as_buffer()) for part in parts["sum"])
@@ -174,11 +161,11 @@ def sum_over_batches(
     return total
 
 
-def gram_matrix(vectors: DataFrame, width: int) -> np.ndarray:
-    """``X'X`` for the matrix ``X`` whose rows are the ``features`` of a materialized table."""
+def gram_matrix(vectors: DataFrame, width: int, mixes: Sequence[np.ndarray] = ()) -> np.ndarray:
+    """``X'X``, where ``X`` is the ``features`` of a materialized table times any ``mixes``."""
 
     def summand(batch: pa.RecordBatch) -> np.ndarray:
-        values = to_matrix(batch["features"])
+        values = reduce(np.matmul, mixes, to_matrix(batch["features"]))
         return values.T @ values
 
     return sum_over_batches(vectors.select("features"), summand, (width, width))

@@ -14,9 +14,10 @@ from pyspark.sql.types import ArrayType
 
 from tastemill.functions.arrays import to_matrix
 from tastemill.functions.buckets import bucket_of, every_bucket
+from tastemill.functions.vectors import vector_width
 from tastemill.runtime import materialize, shuffle_partitions, spread
 
-MAX_BROADCAST_VECTORS = 131_072
+MAX_BROADCAST_BYTES = 32_000_000
 TARGETS_PER_BLOCK = 256
 
 VectorReader = Callable[[pa.RecordBatch], np.ndarray]
@@ -39,6 +40,11 @@ def lookup(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def broadcast_limit(width: int) -> int:
+    """How many vectors of this width, each with its id, may be sent to every task."""
+    return MAX_BROADCAST_BYTES // (8 * (width + 1))
+
+
 def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
     """The whole table if it has at most ``max_rows`` rows; otherwise None, to take another way."""
     table = frame.limit(max_rows + 1).toArrow()
@@ -49,10 +55,10 @@ def with_vectors(rows: DataFrame, vectors: DataFrame, key: str) -> tuple[DataFra
     """The rows whose key has a vector, and a function that gives a batch of them their vectors.
 
     Vectors are several times as wide as the rows. If they are counted and few, they are broadcast
-    and stay out of the rows' shuffles; otherwise they are joined on.
+    and the rows keep their order and width; otherwise they are joined on as ``features``.
     """
     vectors = vectors.select(key, "features")
-    few = collect_if_small(vectors, MAX_BROADCAST_VECTORS)
+    few = collect_if_small(vectors, broadcast_limit(vector_width(vectors)))
     if few is None:
         return lookup(rows, vectors, key), lambda batch: to_matrix(batch["features"])
     table, context = few.sort_by(key), rows.sparkSession.sparkContext
@@ -62,7 +68,7 @@ def with_vectors(rows: DataFrame, vectors: DataFrame, key: str) -> tuple[DataFra
         ids, points = shared.value
         return points[np.searchsorted(ids, batch[key].to_numpy())]
 
-    return lookup(rows, vectors.select(key), key, "left_semi"), read
+    return lookup(rows, F.broadcast(vectors.select(key)), key, "left_semi"), read
 
 
 def rows_for_each(targets: DataFrame, target_key: str, rows: DataFrame, row_key: str) -> DataFrame:

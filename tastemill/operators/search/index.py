@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.functions import arrays
+from tastemill.functions.vectors import vector_width
 from tastemill.operators.grouping import Batches, Grid
-from tastemill.operators.joins import MAX_BROADCAST_VECTORS, collect_if_small, lookup
+from tastemill.operators.joins import broadcast_limit, collect_if_small, lookup
 from tastemill.operators.ranking import top_k
 from tastemill.operators.search.block import SearchBlock
 from tastemill.operators.search.regions import SAMPLE_PER_REGION, Regions
@@ -61,9 +62,10 @@ class BroadcastIndex(VectorIndex):
         shared, space = self._shared, self._space
 
         def run(batches: Batches) -> Batches:
-            block = SearchBlock(shared.value, space) if shared.value.num_rows else None
+            block = None
             for batch in batches:
-                if block:
+                if shared.value.num_rows:
+                    block = block or SearchBlock(shared.value, space)
                     yield from block.answer(batch)
 
         queries = spread(queries, "query_id")
@@ -146,14 +148,14 @@ def build_index(
     """
     vectors = _as_matches(vectors, key)
     total = vectors.count()
-    if total > MAX_BROADCAST_VECTORS and useful_copies:
-        # Spark sorts a vector's exact text many times faster than the vector itself.
+    if total <= broadcast_limit(vector_width(vectors)):
+        return BroadcastIndex(vectors, space)
+    copies = vectors.groupBy(F.xxhash64("features")).count()
+    if useful_copies and not copies.where(F.col("count") > TILE_SIDE).isEmpty():
+        # Spark sorts a vector's exact text several times faster than the vector itself.
         spelled = vectors.withColumn("text", F.col("features").cast("string"))
         useful = top_k(spelled, "text", ["match_id"], useful_copies)
-        vectors = materialize(useful.select(*vectors.columns))
-        total = vectors.count()
-    if total <= MAX_BROADCAST_VECTORS:
-        return BroadcastIndex(vectors, space)
+        return build_index(materialize(useful.select(*vectors.columns)), "match_id", space)
     return PartitionedIndex(vectors, total, space)
 
 

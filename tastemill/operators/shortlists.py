@@ -26,7 +26,7 @@ from tastemill.operators.search.index import hash_sample
 from tastemill.operators.search.regions import SAMPLE_PER_REGION, VoronoiRegions
 from tastemill.runtime import materialize, small_frame, together
 
-SHORTLIST_FACTOR = 12
+MIN_SHORTLIST_FACTOR = 12
 MIN_SEGMENTS, MAX_SEGMENTS = 16, 1024
 MAX_EXACT_RATERS = 2048
 USERS_PER_TILE = 2048
@@ -48,8 +48,10 @@ def recommend(
     cells = lookup(matrix.for_users(cells, user_vectors), items, "item_id", "left_semi")
     users, cells = together(spark, partial(materialize, users), partial(materialize, cells))
 
-    depth = SHORTLIST_FACTOR * n
-    raters = materialize(_stand_in_raters(cells, users, centers.shape[1]))
+    # The more items there are, the more of them score close to a segment's best.
+    counts = materialize(matrix.cell_counts(cells, "item_id"))
+    depth = n * max(MIN_SHORTLIST_FACTOR, math.ceil(counts.count() ** 0.25))
+    raters = materialize(_stand_in_raters(lookup(cells, counts, "item_id"), users, len(centers.T)))
     shortlists = materialize(_shortlists(raters, centers, depth))
     users = materialize(_with_seen_part(users, shortlists, cells))
     served = F.col("n_unseen") >= depth // 2
@@ -60,15 +62,14 @@ def recommend(
     return lists.union(ranking.best_items(ranking.unseen(scores, cells), n).select(*lists.columns))
 
 
-def _stand_in_raters(cells: DataFrame, users: DataFrame, width: int) -> DataFrame:
+def _stand_in_raters(counted: DataFrame, users: DataFrame, width: int) -> DataFrame:
     """``item_id, rating, features``: at most ``MAX_EXACT_RATERS`` rows for all cells of an item.
 
     The raters of a more popular item are merged per segment into their rating-weighted mean.
     Their scatter becomes one more coordinate, which makes a user's distance to the stand-in the
     root mean square distance to those raters. Ratings come divided by the item's raters plus one.
     """
-    rows = lookup(cells, materialize(matrix.cell_counts(cells, "item_id")), "item_id")
-    rows = lookup(rows, users.select("user_id", "cluster_id", "features"), "user_id")
+    rows = lookup(counted, users.select("user_id", "cluster_id", "features"), "user_id")
     rows = rows.withColumn("rating", F.col("rating") / (F.col("n_cells") + 1))
     popular = F.col("n_cells") > MAX_EXACT_RATERS
     single = rows.where(~popular).select("item_id", "rating", F.array_append("features", 0.0))

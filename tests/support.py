@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -12,6 +12,10 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.queries.dataset import Dataset
+from tastemill.runtime import together
+from tastemill.sources.outputs import Output
+
 
 def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
     """Write files by name and return their folder."""
@@ -73,6 +77,23 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def on_both_folders(check: Callable[[Dataset, bool], None]) -> Callable:
+    """Make a test that runs ``check(data, typical)`` on the given and the odd tables side by side.
+
+    Bounds on a model's quality apply only where the data is ``typical``.
+    """
+
+    def test(spark: SparkSession, data_dir: str, odd_dir: str) -> None:
+        given, odd = Dataset(spark, data_dir), Dataset(spark, odd_dir)
+        together(spark, lambda: check(given, True), lambda: check(odd, False))
+
+    return test
+
+
+def new_output(data: Dataset) -> Output:
+    return Output.fresh(data.spark, "test")
+
+
 class Stop(Exception):
     """Stands for the application being killed."""
 

@@ -11,7 +11,15 @@ from tastemill.queries import models, shared_sql, validation
 from tastemill.queries.dataset import Dataset
 from tastemill.sources.outputs import ResumableOutput
 from tests import brute_force as brute
-from tests.support import Stop, spark_table, sql_table, stop_after
+from tests.support import (
+    Stop,
+    new_output,
+    on_both_folders,
+    settings,
+    spark_table,
+    sql_table,
+    stop_after,
+)
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +56,6 @@ def solved_last(request, monkeypatch):
     """Spark ML ends on the users. The sliced trainer, which a hot key calls for, on the items."""
     if request.param == "item":
         monkeypatch.setattr(als, "MAX_CELLS_PER_BLOCK", 20)
-        monkeypatch.setattr(least_squares, "CELLS_PER_SLICE", 20)
     return request.param
 
 
@@ -79,30 +86,28 @@ def test_implicit_factors_minimize_their_loss(spark, data_dir, solved_last):
         assert np.linalg.norm(vector - best) <= 1e-3 * np.linalg.norm(best)
 
 
-@pytest.mark.parametrize("tables, slice_size", [("data_dir", None), ("odd_dir", 3)])
-def test_fold_in(spark, request, monkeypatch, tables, slice_size):
-    if slice_size:
-        monkeypatch.setattr(least_squares, "CELLS_PER_SLICE", slice_size)
-        monkeypatch.setattr(joins, "MAX_BROADCAST_VECTORS", 0)
+@pytest.mark.parametrize("joined", [False, True])
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_fold_in(spark, request, monkeypatch, tables, joined):
+    if joined:
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     folder = request.getfixturevalue(tables)
     items, matrix = known_item_matrix(folder)
     true = brute.ridge_solutions(matrix, items, 0.01)
     errors = (matrix - true @ items.loc[matrix.columns].T).where(matrix != 0)
-    found = spark_table(models.als_fold_in_users(spark, folder)).sort_values("user_id")
+    cut_users_apart = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, cut_users_apart):
+        found = spark_table(models.als_fold_in_users(spark, folder)).sort_values("user_id")
     assert list(found.n_cells) == list(errors.count(axis=1))
     np.testing.assert_allclose(np.stack(found.features), true, rtol=0, atol=1e-10)
     np.testing.assert_allclose(found.rmse, (errors**2).mean(axis=1) ** 0.5, rtol=0, atol=1e-10)
 
 
-def test_warm_start_resumes_with_the_same_result(spark, data, tmp_path, monkeypatch):
-    output = ResumableOutput(spark, str(tmp_path / "model"))
-    sources = data.source("rating_log"), data.source("item_vectors")
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_after(patch, least_squares.SideSolver, "solve", 3)
-        warm_start.refresh_model(output, *sources)
-    stop_after(monkeypatch, least_squares.SideSolver, "solve", 7)
-    found = spark_table(warm_start.refresh_model(output, *sources)).sort_values("round_no")
-
+def assert_warm_start(data, output, losses):
+    found = spark_table(losses).sort_values("round_no")
     items, matrix = known_item_matrix(data.folder)
     rated = matrix != 0
     for row in found.itertuples():
@@ -116,18 +121,38 @@ def test_warm_start_resumes_with_the_same_result(spark, data, tmp_path, monkeypa
     assert list(found.round_no) == [1, 2, 3, 4, 5]
     for written, true in zip(written_model(output.folder), (users, items)):
         np.testing.assert_allclose(written, true, atol=1e-8)
+
+
+def test_warm_start(spark, data, tmp_path):
+    output = ResumableOutput(spark, str(tmp_path / "model"))
+    sources = data.source("rating_log"), data.source("item_vectors")
+    assert_warm_start(data, output, warm_start.refresh_model(output, *sources))
+
+
+def test_warm_start_resumes_with_the_same_result(spark, odd_dir, tmp_path, monkeypatch):
+    data, output = Dataset(spark, odd_dir), ResumableOutput(spark, str(tmp_path / "model"))
+    sources = data.source("rating_log"), data.source("item_vectors")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_after(patch, least_squares.SideSolver, "solve", 3)
+        warm_start.refresh_model(output, *sources)
+    stop_after(monkeypatch, least_squares.SideSolver, "solve", 7)
+    assert_warm_start(data, output, warm_start.refresh_model(output, *sources))
     with pytest.raises(FileExistsError):
         warm_start.refresh_model(output, *sources, regularization=0.5)
 
 
-def test_holdout(data, output):
+@on_both_folders
+def test_holdout(data, typical):
+    output = new_output(data)
     rows = spark_table(als_validation.hold_out(output, data.source("rating_log")))
     train = brute.last_cells(rows[rows.side == "train"])
     fitted = rows.user_id.isin(train.user_id) & rows.item_id.isin(train.item_id)
     assert (rows.prediction.notna() == fitted).all()
     scored = rows[fitted & (rows.rating != 0)]
     error = (scored.rating - scored.prediction).groupby(scored.side).agg(brute.root_mean_square)
-    assert error["train"] < error["test"] < 1.25 * scored.rating.std()
+    assert error["train"] < error["test"]
+    if typical:
+        assert error["test"] < 1.25 * scored.rating.std()
     assert report_of(output) == {
         "test_rmse": pytest.approx(error["test"]),
         "test_rows_without_prediction": (~fitted & (rows.side == "test")).sum(),
@@ -140,7 +165,9 @@ def test_implicit_lists_find_more_held_out_movies_than_popularity(spark, data_di
     assert (found.loc["implicit"] > found.loc["popularity"]).all()
 
 
-def test_cross_validation(data, output):
+@on_both_folders
+def test_cross_validation(data, typical):
+    output = new_output(data)
     found = spark_table(als_validation.cross_validate(output, data.source("rating_log")))
     rows = brute.complete_rows(data.folder)
     for row, fold in zip(found.sort_values("fold").itertuples(), np.array_split(rows.index, 3)):
@@ -148,7 +175,9 @@ def test_cross_validation(data, output):
         fitted = test.user_id.isin(train.user_id) & test.item_id.isin(train.item_id)
         assert (row.n_train, row.n_test, row.n_missing) == (len(train), len(test), (~fitted).sum())
         assert row.train_rmse < train.rating.std()
-        assert row.train_rmse < row.rmse < 0.8 * brute.root_mean_square(test.rating)
+        assert row.train_rmse < row.rmse
+        if typical:
+            assert row.rmse < 0.8 * brute.root_mean_square(test.rating)
         kept = pd.read_parquet(f"{output.folder}/predictions/fold={row.fold}").merge(test)
         assert len(kept) == len(test)
         assert brute.root_mean_square(kept.rating - kept.prediction) == pytest.approx(row.rmse)
@@ -183,19 +212,25 @@ def test_movie_recommendations(data, cells, output, exclude_seen):
         assert_beats_popularity(lists, cells)
 
 
-def test_track_recommendations(data, output):
+@on_both_folders
+def test_track_recommendations(data, typical):
+    output = new_output(data)
     lists, report = map(spark_table, implicit.recommend_tracks(output, data.source("play_log")))
     users, tracks = written_model(output.folder)
     brute.assert_best(lists, users @ tracks.T)
     labels = pd.read_parquet(f"{output.folder}/track_dictionary").set_index("track_idx").label
     assert list(lists.label) == list(labels[lists.item_id])
     plays = brute.play_cells(data.folder)
-    assert_beats_popularity(lists.assign(item_id=lists.label), plays)
+    if typical:
+        assert_beats_popularity(lists.assign(item_id=lists.label), plays)
     assert set(users.index) == set(plays.user_id)
     assert set(report.user_id) == {1, 2} & set(plays.user_id)
 
 
-def test_hybrid_lists_follow_from_the_written_model(data, cells, output):
+@on_both_folders
+def test_hybrid_lists_follow_from_the_written_model(data, typical):
+    cells = sql_table(data.folder, shared_sql.CELLS)
+    output = new_output(data)
     sources = data.source("rating_log"), data.source("movie_catalog")
     lists = spark_table(hybrid.recommend(output, *sources, data.requests))
     (users, items), titles = written_model(output.folder), brute.titles(data.folder)

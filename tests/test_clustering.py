@@ -5,9 +5,8 @@ import pytest
 from tastemill.operators import clustering
 from tastemill.plans import singular
 from tastemill.queries import clusters, shared_sql
-from tastemill.queries.dataset import Dataset
 from tests import brute_force as brute
-from tests.support import spark_table, sql_table
+from tests.support import new_output, on_both_folders, spark_table, sql_table
 
 
 def assert_good_clusters(points, found, key, share_of_variance):
@@ -27,10 +26,12 @@ def test_stored_vectors_cluster_well(spark, data_dir, kind):
     assert_good_clusters(points, found, f"{kind}_id", 0.5)
 
 
-def test_embedded_users_go_to_the_nearest_written_center(spark, data_dir, output):
-    found = singular.cluster_users(output, Dataset(spark, data_dir).source("rating_log"))
+@on_both_folders
+def test_embedded_users_go_to_the_nearest_written_center(data, typical):
+    output = new_output(data)
+    found = singular.cluster_users(output, data.source("rating_log"))
     found = spark_table(found).sort_values("user_id")
-    matrix = brute.dense(sql_table(data_dir, shared_sql.MEAN_CELLS))
+    matrix = brute.dense(sql_table(data.folder, shared_sql.MEAN_CELLS))
     true = brute.embed(matrix, *brute.leading_components(matrix))
     assert_good_clusters(true, found, "user_id", 0.7)
     users = brute.stored_vectors(f"{output.folder}/user_vectors", "user_id")
@@ -64,9 +65,11 @@ def test_refined_centers_match_lloyds_algorithm(spark, request, tables):
     np.testing.assert_allclose(found[["n_users", "cost"]], true)
 
 
-def test_listener_segments(spark, data_dir):
-    found = spark_table(clusters.listener_cluster_favorites(spark, data_dir)).set_index("user_id")
-    plays = brute.play_cells(data_dir).join(found.cluster_id, on="user_id")
+@on_both_folders
+def test_listener_segments(data, typical):
+    found = spark_table(clusters.listener_cluster_favorites(data.spark, data.folder))
+    found = found.set_index("user_id")
+    plays = brute.play_cells(data.folder).join(found.cluster_id, on="user_id")
     assert sorted(found.index) == sorted(plays.user_id.unique())
     hits = 0
     for cluster, rows in plays.groupby("cluster_id"):
@@ -74,7 +77,8 @@ def test_listener_segments(spark, data_dir):
         chart = sorted(listeners.index, key=lambda label: (-listeners[label], label))[:10]
         assert all(list(own) == chart for own in found.favorites[found.cluster_id == cluster])
         hits += listeners[chart].sum()
-    assert hits >= 1.05 * plays.item_id.value_counts().head(10).sum()
+    if typical:
+        assert hits >= 1.05 * plays.item_id.value_counts().head(10).sum()
 
     points = pd.DataFrame(np.stack(found.features), found.index)
     means = points.groupby(found.cluster_id).mean()

@@ -52,7 +52,7 @@ def test_cutting_hot_groups_changes_nothing(spark, odd_dir, monkeypatch, module,
     monkeypatch.setattr(neighbors, "JOIN_TILE_SIDE", 4)
     monkeypatch.setattr(neighbors, "MAX_WEIGHT_COLUMNS", 2)
     monkeypatch.setattr(joins, "TARGETS_PER_BLOCK", 2)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_VECTORS", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(grouping, "MAX_BROADCAST_KEYS", 10)
     expected = sql_rows(odd_dir, getattr(module, f"{name.upper()}_SQL"))
     assert_same_rows(spark_rows(getattr(module, name)(spark, odd_dir)), expected)

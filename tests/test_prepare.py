@@ -8,7 +8,7 @@ from tastemill.plans import prepare
 from tastemill.queries import loading, matrices
 from tastemill.queries.dataset import Dataset
 from tests.odd_tables import PLAYS
-from tests.support import sql_rows
+from tests.support import on_both_folders, sql_rows
 
 
 @pytest.fixture
@@ -38,10 +38,11 @@ def test_an_unknown_item_can_be_an_error(data, output):
         prepare.validate_ratings(output, *sources, fail_on_unknown=True)
 
 
-def test_listening_profile_is_close(spark, data_dir):
+@on_both_folders
+def test_listening_profile_is_close(data, typical):
     sizes = """count(*) n_plays, count(DISTINCT user_id) n_users, count(DISTINCT label) n_labels,
         count(DISTINCT (user_id, label)) n_cells"""
-    (true,) = sql_rows(data_dir, f"SELECT {sizes} FROM ({loading.CLEAN_PLAYS_SQL})")
-    found = matrices.approx_listening_profile(spark, data_dir).first()
+    (true,) = sql_rows(data.folder, f"SELECT {sizes} FROM ({loading.CLEAN_PLAYS_SQL})")
+    found = matrices.approx_listening_profile(data.spark, data.folder).first()
     assert found.n_plays == true["n_plays"]
     assert found.asDict() == pytest.approx(true, rel=0.03)

@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import to_vectors
+from tastemill.operators import joins
 from tastemill.operators.search import approximate, block, exact, index
 from tastemill.operators.search.regions import LengthShells, VoronoiRegions
 from tastemill.queries import recommendations, similarity
 from tests import brute_force as brute
-from tests.support import spark_table, tuples
+from tests.support import on_both_folders, spark_table, tuples
 
 
 def awkward_points(rng, count, width=4):
@@ -48,7 +49,7 @@ def frame(spark, key, points):
 @pytest.fixture(params=["broadcast", "partitioned"])
 def strategy(request, monkeypatch):
     if request.param == "partitioned":
-        monkeypatch.setattr(index, "MAX_BROADCAST_VECTORS", 10)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         monkeypatch.setattr(index, "TILE_SIDE", 64)
 
 
@@ -138,10 +139,11 @@ def test_approximate_items_widen_the_pool_when_every_item_has_fans(spark):
     assert (found.score >= np.sort(users @ items.T)[found.user_id, -5] - 1e-12).mean() >= 0.93
 
 
-def test_approx_nearest_users(spark, data_dir):
-    users = brute.stored_vectors(f"{data_dir}/user_vectors.parquet", "user_id")
+@on_both_folders
+def test_approx_nearest_users(data, typical):
+    users = brute.stored_vectors(f"{data.folder}/user_vectors.parquet", "user_id")
     true = pd.DataFrame(brute.distances(users, users), users.index, users.index)
-    found = spark_table(similarity.approx_nearest_users(spark, data_dir))
+    found = spark_table(similarity.approx_nearest_users(data.spark, data.folder))
     pairs = found.rename(columns={"neighbor_id": "item_id"})
     assert len(found.drop_duplicates(["user_id", "neighbor_id"])) == len(found) == 10 * len(users)
     assert (found.user_id != found.neighbor_id).all()
@@ -150,10 +152,11 @@ def test_approx_nearest_users(spark, data_dir):
     assert (found.distance.values <= tenth[found.user_id].values + 1e-12).mean() >= 0.93
 
 
-def test_approx_recommend_all_users(spark, data_dir):
-    users = brute.stored_vectors(f"{data_dir}/user_vectors.parquet", "user_id")
-    true = users @ brute.stored_vectors(f"{data_dir}/item_vectors.parquet", "item_id").T
-    found = spark_table(recommendations.approx_recommend_all_users(spark, data_dir))
+@on_both_folders
+def test_approx_recommend_all_users(data, typical):
+    users = brute.stored_vectors(f"{data.folder}/user_vectors.parquet", "user_id")
+    true = users @ brute.stored_vectors(f"{data.folder}/item_vectors.parquet", "item_id").T
+    found = spark_table(recommendations.approx_recommend_all_users(data.spark, data.folder))
     assert len(found.drop_duplicates(["user_id", "item_id"])) == len(found) == 5 * len(users)
     np.testing.assert_allclose(found.score, brute.at_pairs(true, found))
     fifth = pd.Series(np.sort(true.values)[:, -5], users.index)

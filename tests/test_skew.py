@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.operators import grouping, indexing, joins, matrix, ranking
+from tastemill.operators.least_squares import SideSolver
 from tests.support import settings, tuples
 
 N_ROWS = 30_000
@@ -72,10 +73,10 @@ def test_item_lists_can_be_paged(log):
     assert [page.item_ids for page in pages] == expected
 
 
-def test_slices_bound_every_group(log):
-    sliced = grouping.with_slices(log, "user_id", "item_id", 500, "slice")
-    assert sliced.count() == N_ROWS
-    assert largest_group(sliced, "user_id", "slice") < 600
+def test_a_solver_spreads_a_hot_key_over_ranges(log):
+    stored = SideSolver(log, "user_id", 0.01)._cells
+    assert stored.count() == N_ROWS
+    assert largest_group(stored, "range") < N_ROWS / 10
 
 
 def test_a_grid_bounds_every_tile_and_covers_each_pair_once(log):

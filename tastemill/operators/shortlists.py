@@ -1,8 +1,9 @@
 """User-based neighbor recommendations for all users.
 
 Exact scores for everyone cost users times cells. Here users are grouped into segments, all items
-are scored once per segment center, and each user rescores only the shortlist of their segment. A
-user who has seen half of that shortlist is scored exactly, on all items, instead.
+are scored once per segment center, and each user rescores only the shortlist of their segment.
+Shortlists are lengthened until they cover the true lists of a sample of users. A user who has seen
+half of their shortlist is scored exactly, on all items, instead.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
+from tastemill.functions.buckets import bucket_of
 from tastemill.functions.vectors import dot
 from tastemill.operators import matrix, neighbors, ranking
 from tastemill.operators.clustering import Centers
@@ -26,8 +28,11 @@ from tastemill.operators.search.index import hash_sample
 from tastemill.operators.search.regions import SAMPLE_PER_REGION, VoronoiRegions
 from tastemill.runtime import materialize, small_frame, together
 
-MIN_SHORTLIST_FACTOR = 12
+RECALL = 0.88
+CHECKED_USERS = 128
+SHORTLIST_FACTORS = (16, 64, 256)
 MIN_SEGMENTS, MAX_SEGMENTS = 16, 1024
+MIN_SAMPLED_COPIES = 8
 MAX_EXACT_RATERS = 2048
 USERS_PER_TILE = 2048
 
@@ -41,42 +46,63 @@ def recommend(
     spark, total = cells.sparkSession, user_vectors.count()
     if total == 0:
         return small_frame(spark, [], LISTS)
-    count = min(max(math.isqrt(total), MIN_SEGMENTS), MAX_SEGMENTS)
-    sample = hash_sample(user_vectors, "user_id", count * SAMPLE_PER_REGION, total).toArrow()
-    centers = VoronoiRegions(arrays.to_matrix(sample["features"]), count).centers
+    centers = _segment_centers(user_vectors, total)
     users = Centers(np.arange(len(centers)), centers).assign(user_vectors)
     cells = lookup(matrix.for_users(cells, user_vectors), items, "item_id", "left_semi")
     users, cells = together(spark, partial(materialize, users), partial(materialize, cells))
 
-    # The more items there are, the more of them score close to a segment's best.
-    counts = materialize(matrix.cell_counts(cells, "item_id"))
-    depth = n * max(MIN_SHORTLIST_FACTOR, math.ceil(counts.count() ** 0.25))
-    raters = materialize(_stand_in_raters(lookup(cells, counts, "item_id"), users, len(centers.T)))
-    shortlists = materialize(_shortlists(raters, centers, depth))
+    def exact_lists(chosen: DataFrame) -> DataFrame:
+        scores = neighbors.damped_mean(neighbors.sums_for_users(chosen, items, cells, user_vectors))
+        return ranking.best_items(ranking.unseen(scores, cells).select(*matrix.PAIR, "score"), n)
+
+    raters = materialize(_stand_in_raters(cells, users, centers))
+    checked = hash_sample(users, "user_id", CHECKED_USERS, total).toArrow()
+    points = np.vstack([centers, arrays.to_matrix(checked["features"])])
+    for depth in (factor * n for factor in SHORTLIST_FACTORS):
+        best = materialize(_best_items_at(points, raters, depth))
+        if _coverage(best, len(centers), checked, cells, n) >= RECALL:
+            break
+    else:
+        return exact_lists(users)
+
+    shortlists = best.where(f"point < {len(centers)}").selectExpr("point AS cluster_id", "item_id")
     users = materialize(_with_seen_part(users, shortlists, cells))
     served = F.col("n_unseen") >= depth // 2
     lists = _rescore(users.where(served), lookup(raters, shortlists, "item_id"), n)
-    if (others := users.where(~served)).isEmpty():
-        return lists
-    scores = neighbors.damped_mean(neighbors.sums_for_users(others, items, cells, user_vectors))
-    return lists.union(ranking.best_items(ranking.unseen(scores, cells), n).select(*lists.columns))
+    others = users.where(~served)
+    return lists if others.isEmpty() else lists.union(exact_lists(others))
 
 
-def _stand_in_raters(counted: DataFrame, users: DataFrame, width: int) -> DataFrame:
-    """``item_id, rating, features``: at most ``MAX_EXACT_RATERS`` rows for all cells of an item.
+def _segment_centers(user_vectors: DataFrame, total: int) -> np.ndarray:
+    """Centers from a sample of the users. A vector that many of them share is a center itself."""
+    count = min(max(math.isqrt(total), MIN_SEGMENTS), MAX_SEGMENTS)
+    sample = hash_sample(user_vectors, "user_id", count * SAMPLE_PER_REGION, total).toArrow()
+    points = arrays.to_matrix(sample["features"])
+    distinct, copies = np.unique(points, axis=0, return_counts=True)
+    shared = distinct[copies >= MIN_SAMPLED_COPIES]
+    return np.vstack([shared, VoronoiRegions(points, count).centers])
 
-    The raters of a more popular item are merged per segment into their rating-weighted mean.
-    Their scatter becomes one more coordinate, which makes a user's distance to the stand-in the
-    root mean square distance to those raters. Ratings come divided by the item's raters plus one.
+
+def _stand_in_raters(cells: DataFrame, users: DataFrame, centers: np.ndarray) -> DataFrame:
+    """``item_id, rating, features``: a bounded number of rows for all cells of an item.
+
+    The raters of a popular item fall into about ``MAX_EXACT_RATERS`` groups, each from one segment;
+    those right at a center form their own. A group is merged into its rating-weighted mean. Its
+    scatter becomes one more coordinate, which makes a user's distance to this stand-in the root
+    mean square distance to the group. Ratings come divided by the item's raters plus one.
     """
-    rows = lookup(counted, users.select("user_id", "cluster_id", "features"), "user_id")
+    rows = lookup(cells, materialize(matrix.cell_counts(cells, "item_id")), "item_id")
+    rows = lookup(rows, users, "user_id")
     rows = rows.withColumn("rating", F.col("rating") / (F.col("n_cells") + 1))
     popular = F.col("n_cells") > MAX_EXACT_RATERS
     single = rows.where(~popular).select("item_id", "rating", F.array_append("features", 0.0))
 
+    n_segments, width = centers.shape
+    share = bucket_of(max(MAX_EXACT_RATERS // n_segments, 1), "user_id")
+    group = F.when(F.col("squared_distance") > 0, share)
     means = ", ".join(f"sum(rating * features[{j}]) / sum(rating)" for j in range(width))
-    segments = rows.where(popular).groupBy("item_id", "cluster_id")
-    merged = segments.agg(
+    groups = rows.where(popular).groupBy("item_id", "cluster_id", group)
+    merged = groups.agg(
         F.sum("rating").alias("rating"),
         F.expr(f"array({means})").alias("mean"),
         F.sum(F.col("rating") * dot("features", "features", width)).alias("squares"),
@@ -92,32 +118,59 @@ def _scores(
 ) -> np.ndarray:
     """Each point's score for each item, whose stand-in raters begin at the given rows."""
     left = arrays.lift_left(np.pad(points, ((0, 0), (0, 1))))
-    right, ratings = arrays.lift_right(arrays.to_matrix(raters["features"])), raters["rating"]
+    stand_ins, ratings = arrays.to_matrix(raters["features"]), raters["rating"].to_numpy()
+    right, merged = arrays.lift_right(stand_ins), np.flatnonzero(stand_ins[:, -1])
     scores = np.empty((len(points), len(starts)))
     for rows in arrays.row_blocks(len(left), len(right)):
-        terms = arrays.closeness(left[rows], right) * ratings.to_numpy()
+        distances = arrays.lifted_distances(left[rows], right)
+        terms = ratings / (1 + distances)
+        terms[:, merged] *= _convexity(distances[:, merged], stand_ins[merged, -1], len(points.T))
         scores[rows] = np.add.reduceat(terms, starts, axis=1)
     return scores
 
 
-def _shortlists(raters: DataFrame, centers: np.ndarray, depth: int) -> DataFrame:
-    """``cluster_id, item_id``: the ``depth`` items that score best at each center."""
+def _convexity(distance: np.ndarray, scatter: np.ndarray, width: int) -> np.ndarray:
+    """The mean weight of merged raters over the weight at their root mean square ``distance``.
+
+    This is the second-order expansion in the squared distance, for raters in a spherical cloud.
+    """
+    variance = (4 * distance**2 - 2 * scatter**2) * scatter**2 / width
+    return 1 + variance * (1 + 3 * distance) / (8 * distance**3 * (1 + distance) ** 2)
+
+
+def _best_items_at(points: np.ndarray, raters: DataFrame, depth: int) -> DataFrame:
+    """``point, rank, item_id, score``: the ``depth`` best items at each point, counted from 0."""
 
     def best_of_partition(batches: Batches) -> Batches:
-        items, scores = np.empty((len(centers), 0), dtype=np.int64), np.empty((len(centers), 0))
+        items, scores = np.empty((len(points), 0), dtype=np.int64), np.empty((len(points), 0))
         for batch, edges in whole_groups(batches, ["item_id"]):
-            new_items = np.tile(batch["item_id"].to_numpy()[edges[:-1]], (len(centers), 1))
+            new_items = np.tile(batch["item_id"].to_numpy()[edges[:-1]], (len(points), 1))
             items = np.hstack([items, new_items])
-            scores = np.hstack([scores, _scores(centers, batch, edges[:-1])])
+            scores = np.hstack([scores, _scores(points, batch, edges[:-1])])
             best = arrays.best_columns(scores, depth)
             items, scores = (np.take_along_axis(table, best, axis=1) for table in (items, scores))
-        segments = np.arange(len(centers)).repeat(items.shape[1])
-        columns = [segments, items.ravel(), scores.ravel()]
-        yield pa.record_batch(columns, ["cluster_id", "item_id", "score"])
+        numbers = np.arange(len(points)).repeat(items.shape[1])
+        yield pa.record_batch({"point": numbers, "item_id": items.ravel(), "score": scores.ravel()})
 
-    schema = "cluster_id bigint, item_id bigint, score double"
+    schema = "point bigint, item_id bigint, score double"
     scored = sort_into_groups(raters, ["item_id"]).mapInArrow(best_of_partition, schema)
-    return ranking.best_items(scored, depth, key="cluster_id").select("cluster_id", "item_id")
+    return ranking.best_items(scored, depth, key="point")
+
+
+def _coverage(
+    best: DataFrame, n_centers: int, checked: pa.Table, cells: DataFrame, n: int
+) -> float:
+    """The share of the checked users' own best unseen items that their segments' centers list.
+
+    The points of ``best`` are the centers, followed by the checked users.
+    """
+    probes = checked.select(["user_id", "cluster_id"])
+    probes = probes.append_column("point", [n_centers + np.arange(checked.num_rows)])
+    probes = best.sparkSession.createDataFrame(probes)
+    unseen = ranking.unseen(best.join(probes, "point"), matrix.for_users(cells, probes))
+    offered = best.selectExpr("point AS cluster_id", "item_id", "1 AS covered")
+    wanted = ranking.best_items(unseen, n).join(offered, ["cluster_id", "item_id"], "left")
+    return wanted.selectExpr("coalesce(avg(coalesce(covered, 0)), 1D)").first()[0]
 
 
 def _with_seen_part(users: DataFrame, shortlists: DataFrame, cells: DataFrame) -> DataFrame:

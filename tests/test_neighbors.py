@@ -111,3 +111,34 @@ def test_approx_neighbor_recommendations(spark, request, monkeypatch, tables, ex
     true_scores = brute.at_pairs(true, found)
     np.testing.assert_allclose(found.score, true_scores, rtol=0.02)
     assert (true_scores >= best.min(axis=1)[found.user_id].values - 1e-9).mean() >= 0.9
+
+
+def shortlist_lists(spark, points, ratings):
+    """The lists for a dense matrix, and all true scores with seen items at minus infinity."""
+    users, items = np.nonzero(ratings)
+    table = pa.table({"user_id": users, "item_id": items, "rating": ratings[users, items]})
+    cells, catalog = spark.createDataFrame(table), spark.range(ratings.shape[1]).toDF("item_id")
+    found = spark_table(shortlists.recommend(cells, user_frame(spark, points), catalog))
+    true = 1 / (1 + brute.distances(points, points)) @ ratings / ((ratings > 0).sum(axis=0) + 1)
+    assert len(found) == 5 * len(points)
+    return found, np.where(ratings > 0, -np.inf, true)
+
+
+@pytest.mark.parametrize("scatter", [0.2, 1.0, 5.0])
+def test_merged_raters_score_well_without_clusters_and_with_copies(spark, monkeypatch, scatter):
+    monkeypatch.setattr(shortlists, "MAX_EXACT_RATERS", 500)
+    rng = np.random.default_rng(1)
+    points = scatter * rng.normal(size=(2000, 10))
+    points[:700] = points[0]
+    ratings = rng.integers(1, 6, (2000, 80)) * (rng.random((2000, 80)) < 0.35).astype(float)
+    found, true = shortlist_lists(spark, points, ratings)
+    np.testing.assert_allclose(found.score, true[found.user_id, found.item_id], rtol=0.01)
+
+
+@pytest.mark.parametrize("factors", [(2, 128), (2,)])
+def test_short_shortlists_are_lengthened_or_given_up(spark, monkeypatch, factors):
+    monkeypatch.setattr(shortlists, "SHORTLIST_FACTORS", factors)
+    points = np.random.default_rng(2).normal(size=(1500, 10))
+    found, true = shortlist_lists(spark, points, 5 * np.eye(1500))
+    fifth = np.sort(true)[found.user_id, -5]
+    assert (true[found.user_id, found.item_id] >= fifth).mean() >= 0.9

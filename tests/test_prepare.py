@@ -46,3 +46,11 @@ def test_listening_profile_is_close(data, typical):
     found = matrices.approx_listening_profile(data.spark, data.folder).first()
     assert found.n_plays == true["n_plays"]
     assert found.asDict() == pytest.approx(true, rel=0.03)
+
+
+def test_filters_and_column_choice_reach_the_scan(spark, data_dir):
+    cells = matrices.rating_matrix_mean(spark, data_dir)
+    plan = cells._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(item_id), IsNotNull(rating)]" in plan
+    assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double>" in plan
+    assert plan.count("Exchange") == 1

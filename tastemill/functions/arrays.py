@@ -40,6 +40,11 @@ def places_in_runs(values: np.ndarray) -> np.ndarray:
     return np.arange(len(values)) - starts.repeat(np.diff(starts, append=len(values)))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, one range after the other."""
+    return np.arange(lengths.sum()) + (starts - lengths.cumsum() + lengths).repeat(lengths)
+
+
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     """The squared Euclidean length of each row."""
     return np.einsum("ij,ij->i", matrix, matrix)

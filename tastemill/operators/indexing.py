@@ -1,4 +1,4 @@
-"""Gapless row numbers without a single-partition window."""
+"""Gapless row numbers and running totals without a single-partition window."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup
@@ -26,12 +26,16 @@ class Numbered(NamedTuple):
 def number_rows(
     frame: DataFrame, order: Sequence[str | Column], name: str, start: int = 0
 ) -> Numbered:
-    """Add a column ``name`` that counts the rows from ``start`` in a unique ``order``.
+    """Add a column ``name`` that counts the rows from ``start`` in a unique ``order``."""
+    return number_sorted(frame.repartitionByRange(*order).sortWithinPartitions(*order), name, start)
 
-    The rows are sorted across range partitions and written, which fixes their places for
-    good. Only one count per partition is collected, to turn local places into global ones.
+
+def number_sorted(ordered: DataFrame, name: str, start: int = 0) -> Numbered:
+    """:func:`number_rows` for rows that are in order already, within and across partitions.
+
+    The rows are written, which fixes their places for good. Only one count per partition is
+    collected, to turn local places into global ones.
     """
-    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
@@ -49,3 +53,18 @@ def number_within(
     firsts = rows.groupBy(*keys).agg(F.min(name).alias("_first"))
     numbered = lookup(rows, firsts, keys).withColumn(name, F.col(name) - F.col("_first") + 1)
     return numbered.select(*rows.columns)
+
+
+def with_offsets(frame: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
+    """Add a column ``name``: the total ``size`` of the rows before each row in a unique ``order``.
+
+    Every range partition adds up its own rows. Only one total per partition meets in one task.
+    """
+    ranged = frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    totals = ranged.groupBy("_range").agg(F.sum(size).alias("_total"))
+    earlier = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
+    starts = F.broadcast(totals.select("_range", earlier.alias("_start")))
+    within = F.sum(size).over(Window.partitionBy("_range").orderBy(*order)) - F.col(size)
+    offset = (F.col("_start") + within).alias(name)
+    return ranged.join(starts, "_range").select(*frame.columns, offset)

@@ -31,6 +31,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_TASK_WAVES = 4
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -95,6 +96,20 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each job of a block as soon as that job has ended.
+
+    Otherwise they stay until a garbage collection, and a chain of large jobs holds them all.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def small_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few rows of figures as a local table, which takes no job to read."""
     fields = StructType.fromDDL(schema)

@@ -38,6 +38,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a full URI, which names the same place on every machine."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -167,6 +167,7 @@ def _parts(docs: DataFrame) -> DataFrame:
         .select("document", "kind", "role", "strong", "least", F.posexplode("all"))
         .where("col.length IS NOT NULL")
         .repartition("document")
+        .distinct()
         .withColumn("end", F.sum(F.col("col.gap") + F.col("col.length")).over(in_kind))
         .withColumn("start", F.col("end") - F.col("col.length"))
         .withColumn("scope", F.count_if(F.col("kind") == SCOPE_BREAK.name).over(in_text))

@@ -7,9 +7,12 @@ and repeated rows is stated by its operator in ``tastemill.llm``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.llm import decontamination, queries, secret_scan, simhash, toxicity
+from tastemill.runtime import build_session, scratch_space
 from tastemill.sources.outputs import Output
 
 
@@ -19,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that with the least id. Texts without words are a group."""
+    """Keep the row with the least id of each SimHash group. Texts without words are one group."""
     return simhash.drop_near_duplicates(docs, simhash.Settings(shingle_words=3, radius=2))
 
 
@@ -35,8 +38,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack into sequences of 4,096 tokens: one row per piece. A null or empty text is one token."""
-    return queries.piece_report(queries.training_sequences(docs))
+    """The pieces, with their ids, of sequences of 4,096 tokens. A null or empty text is one id."""
+    return queries.checked_pieces(queries.training_sequences(docs))
 
 
 STAGES = [
@@ -50,7 +53,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet in the shared folder."""
-    docs, output = queries.read_table(spark, sf_dir, "documents"), Output.fresh(spark, "corpus")
+    return run_into(Output.fresh(spark, "corpus"), sf_dir)
+
+
+def run_into(output: Output, sf_dir: str) -> DataFrame:
+    """:func:`run` with one table per stage, and the row counts, in a folder of one's own."""
+    docs, counts = queries.read_table(output.spark, sf_dir, "documents"), {}
     for name, stage in STAGES:
-        docs = output.table(name, stage(spark, docs, sf_dir))
+        with scratch_space(output.spark):
+            docs = output.table(name, stage(output.spark, docs, sf_dir))
+        counts[name] = docs.count()
+    output.report(**counts)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new or empty folder")
+    arguments = parser.parse_args()
+    run_into(Output(build_session("corpus"), arguments.output), arguments.data)

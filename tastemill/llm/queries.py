@@ -61,12 +61,11 @@ def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return packing.pack(docs, tokenizer, END_ID, SEQUENCE_LENGTH)
 
 
-def piece_report(sequences: DataFrame) -> DataFrame:
-    """Where each piece of each document lies, with a checksum of its ids in their place."""
+def checked_pieces(sequences: DataFrame) -> DataFrame:
+    """Where each piece of each document lies, with its ids and their checksum."""
+    checksum = F.crc32("token_ids").alias("ids_crc32")
     return packing.placements(sequences).select(
-        *("doc_id", "piece", "start", "length"),
-        F.crc32("token_ids").alias("ids_crc32"),
-        *("sequence_id", "offset"),
+        "doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "token_ids"
     )
 
 
@@ -136,7 +135,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens and report where each piece lies."""
-    return piece_report(training_sequences(read_table(spark, data_dir, "documents")))
+    sequences = training_sequences(read_table(spark, data_dir, "documents"))
+    return checked_pieces(sequences).drop("token_ids")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_odd_rows_are_packed_whole_over_several_streams(spark, monkeypatch):
     monkeypatch.setattr(packing, "MIN_STREAM_BYTES", 1000)
     rows = odd_rows() + [(n, prose(n, n)) for n in range(40)] + [(50, "a " * 63), (51, "a " * 64)]
     sequences = packing.pack(documents(spark, rows), FOLDER / queries.TOKENIZER, 1, 64, max_open=4)
-    report = queries.piece_report(sequences).drop("sequence_id", "offset")
+    report = queries.checked_pieces(sequences).drop("sequence_id", "offset", "token_ids")
     assert tuples(report) == in_order(plain_pieces(rows, 64))
     packed = spark_rows(sequences)
     assert len({row["sequence_id"] for row in packed}) == len(packed)

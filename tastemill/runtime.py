@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -50,14 +49,15 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Without that setting, it is a new folder in ``hadoop.tmp.dir`` on the session's default file
+    system. On a cluster that file system must not be the machines' own.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = f"{files.temporary_root(spark)}/tastemill-{uuid.uuid4().hex}"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tastemill-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -74,10 +74,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     The table outlives any executor. Unlike a checkpoint it is read by column, and later joins are
     planned from its true size.
     """
-    spark = frame.sparkSession
-    path = f"{_scratch_folder.get() or shared_folder(spark) + '/staged'}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return Relay().write(frame)
+
+
+class Relay:
+    """Materializes the successive states of an iteration, removing each once the next is written."""
+
+    def __init__(self):
+        self._written = None
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The table that the previous call returned can be read no more."""
+        spark = frame.sparkSession
+        path = f"{_scratch_folder.get() or shared_folder(spark) + '/staged'}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        if self._written:
+            file_system, previous = files.resolve(spark, self._written)
+            file_system.delete(previous, True)
+        self._written = path
+        return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -44,6 +44,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def temporary_root(spark: SparkSession) -> str:
+    """Where the session's default file system keeps temporary data."""
+    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -1,12 +1,14 @@
 """Merging newly delivered files into stored tables.
 
-A merge writes only the delivery's own rows, together with the names of its files, as one published
-change. Files that were merged before are skipped, so repeating a delivery or restarting after a
-stop is harmless. A corrected file must therefore come under a new name.
+A merge writes only the delivery's own rows, together with fingerprints of its files, as one
+published change. A file that was merged before is skipped and reported, from whichever folder it
+comes, so repeating a delivery or restarting after a stop is harmless. A known file whose lines have
+changed is an error; a correction must come under a new name.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,11 @@ from tastemill.runtime import materialize, small_frame
 from tastemill.sources.inputs import CATALOG, PLAYS, RATINGS, Input, Source
 from tastemill.sources.store import Changes, LatestTable, Store, StoredTable, SummedTable
 
-MERGED_FILES = StoredTable("merged_files", "file_name string")
+logger = logging.getLogger(__name__)
+
+MERGED_FILES = StoredTable(
+    "merged_files", "relative_name string, n_lines bigint, checksum decimal(38)"
+)
 MATRIX = LatestTable("matrix", "user_id bigint, item_id bigint, rating double", matrix.PAIR)
 TITLES = LatestTable("titles", "item_id bigint, item_idx bigint, title string", ("item_id",))
 TRACKS = StoredTable("tracks", "track_idx bigint, label string")
@@ -110,15 +116,33 @@ def _fill(
 def _merge(
     store: Store, kind: Input, delivery: Source, changes: Callable[[DataFrame], Changes]
 ) -> None:
-    lines = delivery.lines(store.spark)
-    names = materialize(lines.select("file_name").subtract(store.read(MERGED_FILES)))
-    if not names.isEmpty():
-        lines = lookup(lines, names, "file_name", "left_semi")
-        rows = kind.parse_lines(lines, delivery.format, store.delivery_output())
-        store.publish("delivery", {**changes(rows), MERGED_FILES: names})
+    output = store.delivery_output()
+    listed = _with_status(delivery.fingerprints(store.spark), store.read(MERGED_FILES))
+    listed = output.table("files", listed)
+    counts = dict(listed.groupBy("status").count().collect())
+    logger.info("%s/files: %s", output.folder, counts)
+    if "changed" in counts:
+        name = listed.where("status = 'changed'").first().file_name
+        raise ValueError(f"{counts['changed']} merged files have changed since, such as {name}")
+    if "new" in counts:
+        new = listed.where("status = 'new'")
+        lines = delivery.lines(store.spark, only=new.select("file_name"))
+        rows = kind.parse_lines(lines, delivery.format, output)
+        store.publish("delivery", {**changes(rows), MERGED_FILES: new})
         store.compact()
 
 
+def _with_status(delivered: DataFrame, merged: DataFrame) -> DataFrame:
+    """Mark each file as ``skipped``, ``changed`` or ``new``."""
+    base_name = F.substring_index("relative_name", "/", -1).alias("base_name")
+    content = F.struct(base_name, "n_lines", "checksum").alias("content")
+    contents = merged.select(content, F.lit("skipped").alias("same_content")).distinct()
+    names = merged.select("relative_name", F.lit("changed").alias("same_name"))
+    compared = delivered.select("*", content).join(contents, "content", "left")
+    status = F.coalesce("same_content", "same_name", F.lit("new")).alias("status")
+    return compared.join(names, "relative_name", "left").select(*delivered.columns, status)
+
+
 def _with_outcome(after: DataFrame, before: DataFrame, table: LatestTable, value: str) -> DataFrame:
     old = before.select(*table.keys, F.struct(value).alias("old"))
     return after.join(old, list(table.keys), "left").select(*after.columns, _outcome(value))

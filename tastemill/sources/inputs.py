@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tastemill.sources import formats
+from tastemill.operators.joins import lookup
+from tastemill.sources import files, formats
 from tastemill.sources.formats import LineFormat
-from tastemill.sources.lines import from_files_ending, read_lines
+from tastemill.sources.lines import from_files_ending, read_lines, with_file_position
 from tastemill.sources.outputs import Output
 
 PARQUET = "parquet"
@@ -27,11 +31,34 @@ class Source:
     line_table: bool = False
     suffix: str = ""
 
-    def lines(self, spark: SparkSession) -> DataFrame:
-        """The numbered lines of a text source."""
+    def lines(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+        """The numbered lines of a text source, or of its files in ``only(file_name)``."""
+        if not self.line_table:
+            return from_files_ending(read_lines(spark, self.path, only), self.suffix)
+        lines = from_files_ending(LINES.read(spark, Source(self.path)), self.suffix)
+        return lines if only is None else lookup(lines, only, "file_name", "left_semi")
+
+    def fingerprints(self, spark: SparkSession) -> DataFrame:
+        """``file_name, relative_name, n_lines, checksum`` of each text file, from one plain scan.
+
+        The relative name is the path below the source's folder, or below the start of its glob.
+        """
         if self.line_table:
-            return from_files_ending(LINES.read(spark, Source(self.path)), self.suffix)
-        return from_files_ending(read_lines(spark, self.path), self.suffix)
+            lines, depth = LINES.read(spark, Source(self.path)), 0
+        else:
+            lines = with_file_position(spark.read.text(self.path))
+            root = files.qualified(spark, re.sub(r"[^/]*[*?\[{].*", "", self.path) or ".")
+            depth = urlsplit(root).path.rstrip("/").count("/") - files.is_file(spark, self.path)
+        above = f"^[a-z0-9]+:(//[^/]*)?(/[^/]+){{{depth}}}/"
+        return (
+            from_files_ending(lines, self.suffix)
+            .groupBy("file_name")
+            .agg(
+                F.regexp_replace("file_name", above, "").alias("relative_name"),
+                F.count("*").alias("n_lines"),
+                F.sum(F.xxhash64("raw_line").cast("decimal(28)")).alias("checksum"),
+            )
+        )
 
 
 @dataclass(frozen=True)

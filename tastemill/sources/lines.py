@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastemill.operators.indexing import with_offsets
 from tastemill.operators.joins import lookup
-from tastemill.runtime import materialize, small_frame
+from tastemill.runtime import materialize
 
 SPLIT = ["file_name", "split_start"]
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
     """The numbered lines of a file, folder or glob. ``raw_line`` holds the undecoded bytes."""
-    return number_lines(with_file_position(spark.read.text(path)))
+    return number_lines(with_file_position(spark.read.text(path)), only=only)
 
 
 def with_file_position(text: DataFrame) -> DataFrame:
@@ -25,23 +26,22 @@ def with_file_position(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame, first_id: int = 0) -> DataFrame:
+def number_lines(scanned: DataFrame, first_id: int = 0, only: DataFrame | None = None) -> DataFrame:
     """Add ``line_no``, from 1 in each file, and ``line_id``, rising by file name and line.
 
-    A large file is read by many tasks. Each numbers its own split, and only one count per split is
-    collected to work out the offsets, so the lines themselves need no sort.
+    A large file is read by many tasks. Each numbers its own split, and the splits' counts give the
+    offsets, so the lines need no sort. With ``only(file_name)``, other files are not staged.
     """
-    rows = materialize(scanned.withColumn("_place", F.monotonically_increasing_id()))
+    rows = scanned.withColumn("_place", F.monotonically_increasing_id())
+    rows = materialize(rows if only is None else lookup(rows, only, "file_name", "left_semi"))
     splits = rows.groupBy(*SPLIT).agg(F.min("_place").alias("first"), F.count("*").alias("lines"))
-    splits = splits.toArrow().to_pandas().sort_values(SPLIT)
-    end = splits["first"] + splits["lines"]
-    offsets = splits.assign(
-        _to_id=splits["lines"].cumsum() - end + first_id,
-        _to_no=splits.groupby("file_name")["lines"].cumsum() - end + 1,
+    file_start = F.min("before").over(Window.partitionBy("file_name"))
+    offsets = with_offsets(splits, SPLIT, "lines", "before").select(
+        *SPLIT,
+        (F.col("before") - F.col("first") + first_id).alias("_to_id"),
+        (F.col("before") - F.col("first") - file_start + 1).alias("_to_no"),
     )
-    schema = "file_name string, split_start bigint, _to_id bigint, _to_no bigint"
-    offsets = small_frame(scanned.sparkSession, offsets.to_dict("records"), schema)
-    return lookup(rows, offsets, SPLIT).selectExpr(
+    return lookup(rows, materialize(offsets), SPLIT).selectExpr(
         "_place + _to_id AS line_id", "file_name", "_place + _to_no AS line_no", "raw_line"
     )
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tastemill.operators import plays
+from tastemill.operators.indexing import number_rows
+from tastemill.runtime import materialize, small_frame
 from tastemill.sources.inputs import PLAYS
-from tastemill.sources.store import Changes, StoredTable, SummedTable
+from tastemill.sources.store import Changes, ReplacedTable, StoredTable, SummedTable
 from tastemill.streaming.job import StreamJob
 
 COUNTS = SummedTable(
     "play_counts", "user_id bigint, label string, play_count bigint", ("user_id", "label")
 )
-TRACKS = StoredTable("tracks", "track_idx bigint, label string")
+TRACKS = StoredTable("tracks", "track_idx bigint, label string", bucket_by="label")
+SIZE = ReplacedTable("size", "n_tracks bigint")
 
 
 class PlayCounts(StreamJob):
@@ -30,10 +33,15 @@ class PlayCounts(StreamJob):
 class TrackDictionary(StreamJob):
     """A track dictionary in which new labels take the next numbers and old ones never change."""
 
-    input, tables = PLAYS, (TRACKS,)
+    input, tables = PLAYS, (TRACKS, SIZE)
 
     def changes(self, batch: DataFrame) -> Changes:
-        return {TRACKS: plays.number_tracks(plays.clean(batch), known=self.result())}
+        labels = materialize(plays.clean(batch).select("label").distinct())
+        new = labels.join(self.store.read(TRACKS, matching=labels), "label", "left_anti")
+        (start,) = self.store.read(SIZE).first() or [0]
+        added, n_added = number_rows(new, ["label"], "track_idx", start)
+        size = small_frame(self.store.spark, [{"n_tracks": start + n_added}], SIZE.schema)
+        return {TRACKS: added, SIZE: size}
 
     def result(self) -> DataFrame:
         return self.store.read(TRACKS)

@@ -2,9 +2,11 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tastemill.plans import merge
+from tastemill.runtime import scratch_space
 from tastemill.sources import files
 from tastemill.sources.inputs import Source
 from tastemill.sources.store import LatestTable, ReplacedTable, Store, StoredTable, SummedTable
@@ -29,7 +31,7 @@ def play(user, track):
 
 
 def published(folder):
-    return sorted(Path(folder, "published").iterdir())
+    return sorted(Path(folder, "published").glob("[0-9]*"))
 
 
 def test_ratings_are_set_withdrawn_and_never_reverted_by_an_old_file(spark, folder, delivery):
@@ -85,4 +87,51 @@ def test_compaction_keeps_the_state_of_every_kind_of_table(spark, folder):
         store.compact(min_changes=2)
         store.publish("change", dict.fromkeys(expected, spark.sql(f"SELECT 1 key, {value} value")))
     assert {table: tuples(store.read(table)) for table in expected} == expected
-    assert len({Path(file).parent for file in store.read(next(iter(expected))).inputFiles()}) == 2
+    folders = [{Path(file).parent for file in store.read(table).inputFiles()} for table in expected]
+    assert list(map(len, folders)) == [3, 2, 2, 2, 1]
+    assert len(list(Path(folder).glob("changes/*/added"))) == 3
+
+
+def test_a_resent_file_changes_nothing_and_a_changed_one_is_refused(spark, folder, tmp_path):
+    def merged(place, contents):
+        (tmp_path / place).mkdir(parents=True, exist_ok=True)
+        write_files(tmp_path / place, contents)
+        root = place.split("/")[0] + "/*" * place.count("/")
+        counts = merge.merge_plays(spark, folder, Source(f"{tmp_path}/{root}", "tsv"))
+        return tuples(counts.select("label", "play_count"))
+
+    assert merged("inbox", {"1.tsv": play(1, "M")}) == [("M - Artist", 1)]
+    assert merged("archive/2025", {"1.tsv": play(1, "M")}) == [("M - Artist", 1)]
+    with scratch_space(spark):
+        assert merged("inbox", {"2.tsv": play(1, "A")}) == [("A - Artist", 1), ("M - Artist", 1)]
+        staged = Path(spark.conf.get("spark.checkpoint.dir")).glob("scratch-*/*")
+        tables = [table for table in map(pq.read_table, staged) if "raw_line" in table.column_names]
+        assert [table["raw_line"].to_pylist() for table in tables] == [[play(1, "A").encode()]]
+    with pytest.raises(ValueError, match="changed since, such as .*other/1.tsv"):
+        merged("other", {"1.tsv": play(1, "N"), "3.tsv": play(1, "B")})
+    statuses = spark.read.parquet(f"{folder}/deliveries/*/files").where("status != 'new'")
+    assert tuples(statuses.select("relative_name", "status")) == [
+        ("1.tsv", "changed"),
+        ("1.tsv", "skipped"),
+        ("2025/1.tsv", "skipped"),
+    ]
+    assert len(published(folder)) == 2
+
+
+def test_a_second_writer_is_refused(spark, folder):
+    table = StoredTable("added", "id bigint")
+    first, second = (Store(spark, folder, [table]) for _ in range(2))
+    first.publish("change", {table: spark.range(1)})
+    with pytest.raises(FileExistsError, match="another writer"):
+        second.publish("change", {table: spark.range(5)})
+    assert Store(spark, folder, [table]).read(table).count() == 1
+
+
+def test_a_few_keys_are_read_from_a_small_part_of_a_large_store(spark, folder):
+    table = SummedTable("summed", "key bigint, value bigint", ("key",), bucket_by="key")
+    store = Store(spark, folder, [table])
+    for size in (100_000, 10):
+        store.publish("change", {table: spark.range(size).selectExpr("id AS key", "1 AS value")})
+    found = store.read(table, matching=spark.createDataFrame([(3,), (77,)], "key int"))
+    assert tuples(found) == [(3, 2), (77, 1)]
+    assert spark.read.parquet(*found.inputFiles()).count() < 4000

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill import queries
 from tastemill.plans import (
     als_validation,
+    explicit,
     hybrid,
     implicit,
     merge,
     prepare,
     singular,
+    stored_model,
     svd_validation,
     warm_start,
 )
@@ -44,6 +46,9 @@ OPTIONS = {
     "--test-share": dict(type=float, help="share of the rows to hold out"),
     "--seed": dict(type=int, help="seed of the random split"),
     "--scorer": dict(choices=svd_validation.SCORERS, help="how to predict a rating"),
+    "--peers": dict(type=int, help="distances per user from which the total distance is estimated"),
+    "--share": dict(type=float, help="share of the sum of squares to capture"),
+    "--probes": dict(type=int, help="number of probe vectors"),
     "--iterations": dict(type=int, help="number of alternations"),
     "--fail-on-unknown": dict(action="store_true", help="stop at an item outside the catalog"),
     "--every": dict(help="a stream's interval, such as '5 minutes'; else it stops when caught up"),
@@ -113,7 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     batch, resumable = partial(command, run_batch), partial(command, run_resumable)
     movies, lists = "ratings catalog", "--users --rank --length"
-    holdout = "--rank --test-share --seed"
+    holdout, scoring = "--rank --test-share --seed", "--rank --scorer --peers"
     batch("clean-plays", prepare.clean_plays, "log")
     batch("prepare-plays", prepare.prepare_plays, "log")
     batch("prepare-ratings", prepare.prepare_ratings, movies).set_defaults(
@@ -124,17 +129,20 @@ def build_parser() -> argparse.ArgumentParser:
     batch("recommend-movies", implicit.recommend_movies, movies, f"{lists} --exclude-seen")
     batch("recommend-tracks", implicit.recommend_tracks, "log", f"{lists} --exclude-seen")
     batch("recommend-hybrid", hybrid.recommend, movies, f"{lists} --clusters")
-    batch("recommend-svd", singular.recommend, movies, lists)
+    batch("recommend-svd", singular.recommend, movies, f"{lists} --peers")
+    batch("recommend-by-items", explicit.recommend_by_items, movies, lists)
+    batch("fit-movies", implicit.fit_movies, movies, "--rank")
+    batch("serve", stored_model.serve, "model requests", "--users --length")
     batch("segment-listeners", implicit.segment_listeners, "log", "--rank --clusters")
-    batch("cluster-users", singular.cluster_users, "ratings", "--rank --clusters")
+    batch("cluster-users", singular.cluster_users, movies, "--rank --clusters")
+    batch("cluster-favorites", explicit.cluster_favorites, movies, "--rank --clusters")
+    batch("svd-choose-rank", singular.choose_rank, "ratings", "--share --probes")
     batch("als-holdout", als_validation.hold_out, "ratings", holdout)
     batch("als-holdout-lists", als_validation.hold_out_lists, "ratings", f"{holdout} --length")
     batch("als-cross-validate", als_validation.cross_validate, "ratings", "--rank --folds")
-    batch("svd-rating-folds", svd_validation.by_rating_folds, "ratings", "--rank --scorer --folds")
-    batch("svd-user-folds", svd_validation.by_user_folds, "ratings", "--rank --scorer --folds")
-    batch(
-        "svd-bootstrap", svd_validation.by_bootstrap, "ratings", "--rank --scorer --samples --seed"
-    )
+    batch("svd-rating-folds", svd_validation.by_rating_folds, "ratings", f"{scoring} --folds")
+    batch("svd-user-folds", svd_validation.by_user_folds, "ratings", f"{scoring} --folds")
+    batch("svd-bootstrap", svd_validation.by_bootstrap, "ratings", f"{scoring} --samples --seed")
     resumable("als-rank-search", als_validation.search_rank, "ratings", "--ranks --folds")
     resumable("als-refresh", warm_start.refresh_model, "ratings item_vectors", "--iterations")
     for name, job, text_format in (

@@ -1,29 +1,32 @@
-"""Alternating least squares for ids of up to 64 bits.
+"""Alternating least squares for ids of up to 64 bits and keys with any share of the cells.
 
-Spark ML does the fitting wherever it can. It needs 32-bit ids and keeps all cells of a user or item
-in one task, so a matrix beyond either limit is fitted by the slower sliced solver instead.
+There is one algorithm. Items start at vectors hashed from their ids, and each iteration solves the
+users and then the items, in double precision. The size of the data decides only how the vectors
+reach the cells, which changes the result by no more than the rounding of sums.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.arrays import to_matrix, to_vectors
 from tastemill.functions.vectors import random_vector
 from tastemill.operators import matrix
 from tastemill.operators.factors import Factors
-from tastemill.operators.indexing import number_rows
-from tastemill.operators.joins import lookup
-from tastemill.operators.least_squares import SideSolver
-from tastemill.runtime import materialize
+from tastemill.operators.grouping import Batches, sum_over_batches
+from tastemill.operators.joins import broadcast_limit, collect_if_small
+from tastemill.operators.least_squares import Loss, n_moments, solve_side
+from tastemill.operators.routing import RoutedCells, pack_by_user, unpack
+from tastemill.runtime import Relay
 
 MODEL_SEED = 42069
-MAX_CODES = 2**31
-MAX_CELLS_PER_BLOCK = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -41,98 +44,71 @@ class AlsSettings:
         if min(self.iterations, self.regularization, self.rank, self.alpha) <= 0:
             raise ValueError(f"iterations, regularization, rank and alpha must be positive: {self}")
 
+    @property
+    def loss(self) -> Loss:
+        return Loss(self.regularization, self.alpha if self.implicit else None)
+
 
 EXPLICIT = AlsSettings(implicit=False, iterations=5, regularization=0.01)
 IMPLICIT = AlsSettings(implicit=True, iterations=10, regularization=0.1)
 
 
-class SparkMlTrainer:
-    """Fits with Spark ML, through a dictionary ``codes(id_kind, id, code)`` of 32-bit codes."""
-
-    def __init__(self, codes: DataFrame, n_cells: int):
-        self._codes = codes.withColumn("code", F.col("code").cast("int"))
-        # Blocks seed the fit, so their number follows from the data and not from the cluster. Each
-        # sends to every other, so it grows with the root of the cells until blocks get too large.
-        by_traffic, by_size = math.sqrt(n_cells) / 100, n_cells / MAX_CELLS_PER_BLOCK
-        self._blocks = math.ceil(max(by_traffic, by_size, 2))
-
-    def encode(self, frame: DataFrame) -> DataFrame:
-        """Replace ``user_id`` and ``item_id``, where present, by their codes."""
-        return self._translate(frame, "id", "code")
-
-    def decode(self, frame: DataFrame) -> DataFrame:
-        """The inverse of :meth:`encode`."""
-        return self._translate(frame, "code", "id")
-
-    def fit(self, cells: DataFrame, settings: AlsSettings) -> Factors:
-        """Fit encoded cells; the vectors are keyed by code too."""
-        if cells.isEmpty():
-            no_vectors = F.array().cast("array<double>").alias("features")
-            return Factors(*(cells.select(key, no_vectors) for key in matrix.PAIR), settings.rank)
-        model = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            implicitPrefs=settings.implicit,
-            alpha=settings.alpha,
-            seed=settings.seed,
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-            userCol="user_id",
-            itemCol="item_id",
-        ).fit(cells)
-        features = F.col("features").cast("array<double>")
-        users = model.userFactors.select(F.col("id").alias("user_id"), features)
-        items = model.itemFactors.select(F.col("id").alias("item_id"), features)
-        return Factors(users, items, settings.rank)
-
-    def _translate(self, frame: DataFrame, old: str, new: str) -> DataFrame:
-        columns = frame.columns
-        for kind in ("user", "item"):
-            key = f"{kind}_id"
-            if key in columns:
-                codes = self._codes.where(f"id_kind = '{kind}'").select(old, new).toDF("_old", key)
-                frame = lookup(frame.withColumnRenamed(key, "_old"), codes, "_old").select(*columns)
-        return frame
-
-
-class SlicedTrainer:
-    """Minimizes the same loss as :class:`SparkMlTrainer`, on the original ids."""
-
-    def encode(self, frame: DataFrame) -> DataFrame:
-        return frame
-
-    def decode(self, frame: DataFrame) -> DataFrame:
-        return frame
-
-    def fit(self, cells: DataFrame, settings: AlsSettings) -> Factors:
-        loss = settings.regularization, settings.alpha if settings.implicit else None
-        user_solver, item_solver = (SideSolver(cells, key, *loss) for key in matrix.PAIR)
-        # A shared first coordinate lets the very first step capture the users' mean ratings.
-        noise = random_vector("item_id", settings.rank - 1, settings.seed, scale=0.1)
-        start = F.concat(F.array(F.lit(1.0)), noise).alias("features")
-        items = materialize(cells.select("item_id").distinct().select("item_id", start))
-        for _ in range(settings.iterations):
-            users = materialize(user_solver.solve(items).select("user_id", "features"))
-            items = materialize(item_solver.solve(users).select("item_id", "features"))
-        return Factors(users, items, settings.rank)
-
-
-Trainer = SparkMlTrainer | SlicedTrainer
-
-
-def trainer_for(pairs: DataFrame) -> Trainer:
-    """A trainer for any part of a materialized table, so that many fits can share its codes."""
-    ids = materialize(matrix.ids_by_kind(pairs).groupBy("id_kind", "id").count())
-    sizes = ids.selectExpr("count(*)", "nvl(max(count), 0)", "nvl(sum(count), 0) DIV 2").first()
-    n_ids, hottest, n_cells = sizes
-    if n_ids > MAX_CODES or hottest > MAX_CELLS_PER_BLOCK:
-        return SlicedTrainer()
-    return SparkMlTrainer(number_rows(ids.drop("count"), ["id_kind", "id"], "code").rows, n_cells)
-
-
 def fit(cells: DataFrame, settings: AlsSettings) -> Factors:
     """Learn a vector for every user and item of materialized cells, under their own ids."""
-    trainer = trainer_for(cells)
-    model = trainer.fit(trainer.encode(cells.select(*matrix.CELL)), settings)
-    return Factors(trainer.decode(model.users), trainer.decode(model.items), model.rank)
+    # A shared first coordinate lets the very first step capture the users' mean ratings.
+    noise = random_vector("item_id", settings.rank - 1, settings.seed, scale=0.1)
+    start = matrix.cell_counts(cells, "item_id").selectExpr("bigint(item_id) item_id", "n_cells")
+    start = start.withColumn("features", F.concat(F.array(F.lit(1.0)), noise))
+    if few := collect_if_small(start, broadcast_limit(n_moments(settings.rank))):
+        return _fit_by_broadcast(cells, few.sort_by("item_id"), settings)
+    if few is None:
+        return _fit_by_routing(cells, start, settings)
+    nothing = start.drop("n_cells")
+    return Factors(nothing.toDF("user_id", "features"), nothing, settings.rank)
+
+
+def _fit_by_routing(cells: DataFrame, start: DataFrame, settings: AlsSettings) -> Factors:
+    user_tables, item_tables = Relay(), Relay()
+    items = item_tables.write(start)
+    with RoutedCells(cells, "user_id") as by_user, RoutedCells(cells, "item_id") as by_item:
+        for _ in range(settings.iterations):
+            users = user_tables.write(solve_side(by_user, items, settings.loss))
+            items = item_tables.write(solve_side(by_item, users, settings.loss))
+    return Factors(*(side.drop("n_cells", "rmse") for side in (users, items)), settings.rank)
+
+
+def _fit_by_broadcast(cells: DataFrame, start: pa.Table, settings: AlsSettings) -> Factors:
+    """One scan per iteration: a task solves its users and adds up the items' equations."""
+    spark, rank, loss = cells.sparkSession, settings.rank, settings.loss
+    shards, items = pack_by_user(cells, start), to_matrix(start["features"])
+    for _ in range(settings.iterations):
+        fixed, shape = spark.sparkContext.broadcast(items), (n_moments(rank), rank + len(items))
+        totals = sum_over_batches(shards, partial(_item_equations, loss, fixed), shape).T
+        items = loss.solutions(totals[rank:], totals[:rank, :rank])[:, :-1]
+
+    def last_users(batches: Batches) -> Batches:
+        for batch in batches:
+            for shard in unpack(batch):
+                vectors = to_vectors(_solve_users(loss, fixed.value, *shard))
+                yield pa.record_batch({"user_id": shard[0], "features": vectors})
+
+    users = shards.mapInArrow(last_users, "user_id bigint, features array<double>")
+    table = pa.table({"item_id": start["item_id"], "features": to_vectors(items)})
+    return Factors(users, spark.createDataFrame(table), rank)
+
+
+def _solve_users(loss: Loss, fixed: np.ndarray, *shard: np.ndarray) -> np.ndarray:
+    user_ids, users, items, ratings = shard
+    moments = loss.moments(users, len(user_ids), ratings, fixed[items])
+    return loss.solutions(moments, fixed.T @ fixed)[:, :-1]
+
+
+def _item_equations(loss: Loss, fixed: Broadcast, shards: pa.RecordBatch) -> np.ndarray:
+    """As columns: the Gram matrix of the shards' users, and then each item's moments."""
+    n_items, rank = fixed.value.shape
+    totals = np.zeros((n_moments(rank), rank + n_items))
+    for user_ids, users, items, ratings in unpack(shards):
+        solved = _solve_users(loss, fixed.value, user_ids, users, items, ratings)
+        totals[:rank, :rank] += solved.T @ solved
+        totals[:, rank:] += loss.moments(items, n_items, ratings, solved[users]).T
+    return totals

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.arrays import nearest_rows, sum_rows_by, to_matrix, to_vectors
+from tastemill.functions.arrays import (
+    lift_left,
+    lift_right,
+    nearest_rows,
+    squared_lengths,
+    sum_rows_by,
+    to_matrix,
+    to_vectors,
+)
 from tastemill.operators.als import MODEL_SEED
 from tastemill.operators.grouping import sum_over_batches
 from tastemill.operators.joins import lookup
 from tastemill.operators.ranking import best_items
-from tastemill.runtime import materialize, spread
+
+logger = logging.getLogger(__name__)
 
 N_CLUSTERS = 10
 N_FAVORITES = 10
+N_STARTS = 16
+START_SAMPLE = 8192
 MAX_CENTERS = 10_000
 MAX_ITERATIONS = 300
 BOOST_SHARE = 0.5
@@ -58,26 +69,39 @@ class Centers:
         return assigned.select(*vectors.columns, "_nearest.*")
 
 
-def fit_kmeans(vectors: DataFrame, k: int = N_CLUSTERS, seed: int = MODEL_SEED) -> Centers:
-    """Spark ML's k-means. All ``k`` clusters are used if there are ``k`` distinct vectors."""
-    if vectors.isEmpty():
+def fit_kmeans(
+    vectors: DataFrame, k: int = N_CLUSTERS, seed: int = MODEL_SEED, n_starts: int = N_STARTS
+) -> Centers:
+    """k-means on a stored table of ids and ``features``, however that table is partitioned.
+
+    ``n_starts`` runs of greedy k-means++ compete on ``START_SAMPLE`` vectors, drawn by a seeded hash
+    of their ids. Lloyd's algorithm then moves the best start on all vectors until it settles, and
+    warns if ``MAX_ITERATIONS`` are too few. ``k`` distinct vectors suffice to use all clusters.
+    """
+    lot = F.xxhash64(F.lit(seed), *(name for name in vectors.columns if name != "features"))
+    drawn = vectors.select(lot.alias("lot"), "features").orderBy("lot").limit(START_SAMPLE)
+    sample = to_matrix(drawn.toArrow()["features"])
+    if not len(sample):
         return Centers(np.arange(0), np.empty((0, 0)))
-    points = _hashed_points(vectors)
-    # The default block solver fails when there are fewer distinct vectors than clusters.
-    kmeans = KMeans(k=k, seed=seed, solver="row")
-    model = kmeans.fit(points.select(array_to_vector("features").alias("features")))
-    used = np.array(model.summary.clusterSizes) > 0
-    found = np.array([center for center, keep in zip(model.clusterCenters(), used) if keep])
-    centers = Centers(np.arange(len(found)), found)
-    return centers if len(found) == k else _fill_clusters(materialize(points), centers, k)
+
+    @F.arrow_udf("cost double, points array<array<double>>")
+    def attempt(numbers: pa.Array) -> pa.Array:
+        return pa.array([_start(sample, k, [seed, number]) for number in numbers.to_pylist()])
+
+    starts = vectors.sparkSession.range(n_starts).select(attempt("id").alias("start"))
+    found = np.array(min(starts.select("start.*").collect()).points)
+    points = vectors.select("features")
+    centers, counts, _ = _settle(points, Centers(np.arange(len(found)), found), MAX_ITERATIONS)
+    used = Centers(np.arange(np.count_nonzero(counts)), centers.points[counts > 0])
+    return used if len(used.ids) == k else _fill_clusters(points, used, k)
 
 
 def refine(vectors: DataFrame, centers: Centers, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """Move given centers by Lloyd's algorithm until they settle, which Spark ML cannot do.
+    """Move given centers by Lloyd's algorithm on stored vectors until they settle.
 
     Returns ``cluster_id, features, n_members, cost``. A center without members stays put.
     """
-    centers, counts, costs = _settle(materialize(_hashed_points(vectors)), centers, max_iterations)
+    centers, counts, costs = _settle(vectors.select("features"), centers, max_iterations)
     columns = {"cluster_id": centers.ids, "features": to_vectors(centers.points)}
     table = pa.table({**columns, "n_members": counts.astype(np.int64), "cost": costs})
     return vectors.sparkSession.createDataFrame(table)
@@ -98,29 +122,36 @@ def favorites(stats: DataFrame, n: int = N_FAVORITES) -> DataFrame:
     return best_items(stats.where("n_ratings > 0"), n, by="n_ratings", key="cluster_id")
 
 
-def boost(scores: DataFrame, user_clusters: DataFrame, item_clusters: DataFrame) -> DataFrame:
-    """Raise the items in a user's own cluster by half of that user's ``mean_score``.
+def boost(scores: DataFrame) -> DataFrame:
+    """Raise the items marked ``same_cluster`` by half of their user's ``mean_score``.
 
-    The old score is kept as ``base_score``, and ``same_cluster`` marks the raised rows.
+    The old score is kept as ``base_score``.
     """
-    users = user_clusters.select("user_id", F.col("cluster_id").alias("_own"))
-    items = item_clusters.select("item_id", "cluster_id")
-    rows = lookup(lookup(scores, users, "user_id", "left"), items, "item_id", "left")
-    same = F.coalesce(F.col("_own") == F.col("cluster_id"), F.lit(False))
-    bonus = F.when(same, BOOST_SHARE * F.col("mean_score")).otherwise(0.0)
-    return rows.select(
-        "user_id",
-        "item_id",
-        F.col("score").alias("base_score"),
-        same.alias("same_cluster"),
-        (F.col("score") + bonus).alias("score"),
-    )
-
-
-def _hashed_points(vectors: DataFrame) -> DataFrame:
-    """The features, evenly partitioned in an order that ignores how the rows were stored."""
-    place = F.xxhash64(*vectors.columns)
-    return spread(vectors, place).sortWithinPartitions(place).select("features")
+    bonus = F.when(F.col("same_cluster"), BOOST_SHARE * F.col("mean_score")).otherwise(0.0)
+    raised = (F.col("score") + bonus).alias("score")
+    return scores.select("user_id", "item_id", F.expr("score AS base_score"), "same_cluster", raised)
+
+
+def _start(sample: np.ndarray, k: int, seed: list[int]) -> dict:
+    """Up to ``k`` centers that suit the sample, and their cost on it."""
+    chance = np.random.default_rng(seed)
+    centers = [sample[chance.integers(len(sample))]]
+    gaps = squared_lengths(sample - centers[0])
+    while len(centers) < k and gaps.any():
+        offers = chance.choice(sample, 2 + int(math.log(k)), p=gaps / gaps.sum())
+        left = np.minimum(gaps, [squared_lengths(sample - offer) for offer in offers])
+        best = left.sum(axis=1).argmin()
+        centers, gaps = [*centers, offers[best]], left[best]
+
+    centers, lifted, labels = np.array(centers), lift_left(sample), None
+    for _ in range(MAX_ITERATIONS):
+        labels, before = (lifted @ lift_right(centers).T).argmin(axis=1), labels
+        if np.array_equal(labels, before):
+            break
+        sizes = np.bincount(labels, minlength=len(centers))[:, None]
+        means = sum_rows_by(labels, sample, len(centers)) / np.maximum(sizes, 1)
+        centers = np.where(sizes > 0, means, centers)
+    return {"cost": squared_lengths(sample - centers[labels]).sum(), "points": centers.tolist()}
 
 
 def _settle(
@@ -132,7 +163,10 @@ def _settle(
         sizes = counts[:, None]
         means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers.points)
         shift = np.abs(means - centers.points).max(axis=1)
-        if iteration == max_iterations or (shift <= 1e-14 * np.abs(means).max(axis=1)).all():
+        if (shift <= 1e-14 * np.abs(means).max(axis=1)).all():
+            break
+        if iteration == max_iterations:
+            logger.warning("k-means has not settled in %d iterations", max_iterations)
             break
         centers = replace(centers, points=means)
     return centers, counts, costs

@@ -23,7 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 GroupKernel = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
 MAX_BROADCAST_KEYS = 100_000
-MAX_COLLECTED_VALUES = 2_000_000
+MAX_COLLECTED_VALUES = 4_000_000
 SUMMANDS_PER_TASK = 64
 
 

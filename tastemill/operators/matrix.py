@@ -35,6 +35,12 @@ def latest_ratings(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return pairs.agg(F.max_by("rating", "seq").alias("rating"), F.max("seq").alias("seq"))
 
 
+def logged_pairs(log: DataFrame) -> DataFrame:
+    """Every pair of the log, even with a null id, and the last ``rating`` of its complete rows."""
+    last = F.max_by("rating", F.when(is_complete(), F.col("seq")))
+    return log.groupBy(*PAIR).agg(last.alias("rating"))
+
+
 def observed(ratings: DataFrame) -> DataFrame:
     """Drop the zeros, which stand for unrated."""
     return ratings.where(F.col("rating") != 0)
@@ -81,8 +87,21 @@ def dense_rows(cells: DataFrame, users: DataFrame, items: DataFrame) -> DataFram
 
 
 def wide_rows(cells: DataFrame, item_ids: Sequence[int]) -> DataFrame:
-    """A few items side by side: one row per user and one column per item, with 0 for unrated."""
-    return cells.groupBy("user_id").pivot("item_id", list(item_ids)).max("rating").fillna(0.0)
+    """One row per user and one column per listed item, named by its id, with 0 for unrated.
+
+    Cells of other items collapse to one row per user before the shuffle.
+    """
+    listed = list(dict.fromkeys(item_ids))
+    if not listed:
+        return cells.select("user_id").distinct()
+    narrowed = cells.withColumn("item_id", F.when(F.col("item_id").isin(listed), F.col("item_id")))
+    return narrowed.groupBy("user_id").pivot("item_id", listed).max("rating").fillna(0.0)
+
+
+def most_rated(cells: DataFrame, n: int) -> list[int]:
+    """The ids of the ``n`` items with most cells, the lower id on ties, in rising order."""
+    counts = cell_counts(cells, "item_id").orderBy(F.desc("n_cells"), "item_id")
+    return sorted(row.item_id for row in counts.take(n))
 
 
 def item_lists(cells: DataFrame, page_size: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ def row_status(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add to each log row the first ``status`` that keeps it out of the matrix, or ``ok``."""
     last = matrix.latest_ratings(log).select(*matrix.PAIR, F.col("seq").alias("_last"))
     listed = listed_items(catalog).withColumn("_listed", F.lit(True))
-    rows = lookup(lookup(log, last, matrix.PAIR, "left"), listed, "item_id", "left")
+    rows = lookup(log.join(last, list(matrix.PAIR), "left"), listed, "item_id", "left")
     status = (
         F.when(~matrix.is_complete(), "incomplete")
         .when(F.col("seq") < F.col("_last"), "overwritten")
@@ -34,15 +34,13 @@ def status_summary(rows: DataFrame) -> DataFrame:
     )
 
 
-def profile(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row with the matrix's size and the median number of cells per user.
+def profile(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """From ``matrix.logged_pairs``, one row with the matrix's size and the median cells per user.
 
     The median is exact and still small: Spark keeps one counter per distinct count, and ``n``
     cells allow no more than about ``sqrt(2n)`` distinct counts.
     """
-    last_rating = F.max_by("rating", F.when(matrix.is_complete(), F.col("seq")))
-    pairs = log.groupBy(*matrix.PAIR).agg((last_rating != 0).alias("is_cell"))
-    ids = matrix.ids_by_kind(pairs, "is_cell").where(F.col("id").isNotNull())
+    ids = matrix.ids_by_kind(pairs, F.expr("rating != 0 AS is_cell")).where(F.isnotnull("id"))
     ids = ids.groupBy("id_kind", "id").agg(F.count_if("is_cell").alias("cells"))
     listed = listed_items(catalog).select(F.lit("catalog").alias("id_kind"))
     kind = F.col("id_kind")

@@ -70,9 +70,13 @@ def flatten(nested: DataFrame) -> DataFrame:
 
 
 def report_lines(lists: DataFrame, users: DataFrame, name: str = "title") -> DataFrame:
-    """One readable ``report_line`` per user. An item without a name is shown by its id."""
+    """One readable ``report_line`` per user, or per request if ``users`` has a ``request_id``.
+
+    An item without a name is shown by its id.
+    """
+    keys = [key for key in ("request_id", "user_id") if key in users.columns]
     names = in_rank_order(F.coalesce(name, F.col("item_id").cast("string")))
-    entries = users.select("user_id").join(lists, "user_id", "left").groupBy("user_id")
+    entries = users.select(*keys).join(lists, keys, "left").groupBy(*keys)
     return entries.agg(report_line("user_id", names).alias("report_line"))
 
 

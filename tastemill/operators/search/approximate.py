@@ -10,17 +10,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.buckets import bucket_of
 from tastemill.operators import ranking
 from tastemill.operators.search import exact
-from tastemill.operators.search.index import build_index, hash_sample
-from tastemill.operators.search.regions import VoronoiRegions
-from tastemill.runtime import materialize
+from tastemill.operators.search.index import VectorIndex, build_index, hash_sample
+from tastemill.operators.search.regions import ShellRegions, VoronoiRegions
 
 RECALL = 0.96
 CHECKED_USERS = 512
 EFFORTS = (0.02, 0.05, 0.08, 0.12, 0.18, 0.3, 0.5, 1.0)
-FIRST_PILOTS = 1024
 
 
 def nearest_neighbors(
@@ -28,43 +25,29 @@ def nearest_neighbors(
 ) -> DataFrame:
     """About the ``k`` nearest others of each vector, found by skipping the marginal regions."""
     index = build_index(vectors, key, VoronoiRegions, useful_copies=k + 1)
-    queries = exact.neighbor_queries(vectors, key, k)
-    checked = hash_sample(queries, "query_id", CHECKED_USERS, vectors.count()).toArrow()
+    return exact.as_neighbors(_search(index, exact.neighbor_queries(vectors, key, k), k, recall), key)
 
-    # Each checked vector is searched once per effort; the last effort gives the true neighbors.
+
+def top_items(
+    users: DataFrame, items: DataFrame, n: int = ranking.LIST_LENGTH, recall: float = RECALL
+) -> DataFrame:
+    """About the ``n`` best of all items for each user, found by skipping the marginal regions."""
+    index = build_index(items, "item_id", ShellRegions, useful_copies=n)
+    queries = users.selectExpr("user_id AS query_id", "features", f"{n} AS k")
+    return exact.as_lists(_search(index, queries, n, recall), "user_id")
+
+
+def _search(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> DataFrame:
+    checked = hash_sample(queries, "query_id", CHECKED_USERS, queries.count()).toArrow()
+
+    # Each checked query is searched once per effort; the last effort gives the true matches.
     trials = checked.take(np.repeat(np.arange(checked.num_rows), len(EFFORTS)))
     trials = trials.set_column(0, "query_id", [np.arange(trials.num_rows)])
     trials = trials.append_column("effort", [np.tile(EFFORTS, checked.num_rows)])
-    found = index.search(vectors.sparkSession.createDataFrame(trials)).toArrow()
+    found = index.search(queries.sparkSession.createDataFrame(trials)).toArrow()
     costs = np.zeros((trials.num_rows, k))
     costs[found["query_id"].to_numpy(), found["rank"].to_numpy() - 1] = found["cost"]
     costs = costs.reshape(checked.num_rows, len(EFFORTS), k)
     hits = (costs <= costs[:, -1:].max(axis=2, keepdims=True)).sum(axis=(0, 2))
     effort = EFFORTS[np.argmax(hits >= recall * hits[-1])]
-    return exact.as_neighbors(index.search(queries.withColumn("effort", F.lit(effort))), key)
-
-
-def top_items(
-    users: DataFrame, items: DataFrame, n: int = ranking.LIST_LENGTH, recall: float = RECALL
-) -> DataFrame:
-    """About the ``n`` best items of each user, searched among the favorites of pilot users.
-
-    Few items of a large catalog top anyone's list. Exact lists of a sample of users find that
-    pool, and the sample grows until other users, held out for the check, reach the recall in it.
-    """
-    total = users.count()
-    held_out = bucket_of(2, "user_id") == 0
-    checked = hash_sample(users.where(held_out), "user_id", CHECKED_USERS, total // 2)
-    n_pilots = min(FIRST_PILOTS, total // 2)
-    while CHECKED_USERS // 4 <= n_pilots <= total // 2:
-        pilots = hash_sample(users.where(~held_out), "user_id", n_pilots, total // 2)
-        length = F.when(held_out, n).otherwise(3 * n)
-        lists = materialize(exact.top_items(pilots.union(checked), items, length))
-        votes = lists.groupBy("item_id").agg(
-            F.some(~held_out).alias("pooled"), F.count_if(held_out).alias("wanted")
-        )
-        reached = F.expr("try_divide(sum(wanted) FILTER (WHERE pooled), sum(wanted))")
-        if (votes.agg(reached).first()[0] or 0) >= recall:
-            return exact.top_items(users, materialize(items.join(lists, "item_id", "left_semi")), n)
-        n_pilots *= 4
-    return exact.top_items(users, items, n)
+    return index.search(queries.withColumn("effort", F.lit(effort)))

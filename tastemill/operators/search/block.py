@@ -67,7 +67,7 @@ class SearchBlock:
         lifted, effort = self.space.lift_queries(vectors), queries["effort"].to_numpy()
         bounds, best_run = np.empty((len(self.runs), len(vectors))), np.empty(len(vectors), int)
         for rows in arrays.row_blocks(len(vectors), len(self.runs)):
-            part = self.space.bounds(vectors[rows], self.run_region, self.run_reach)
+            part = self.space.bounds(vectors[rows], effort[rows], self.run_region, self.run_reach)
             bounds[:, rows], best_run[rows] = part.T, part.argmin(axis=1)
         excluded = self._excluded_pairs(queries)
         edges = np.searchsorted(self.run_of[excluded[1]], np.arange(len(self.runs) + 1))
@@ -82,7 +82,7 @@ class SearchBlock:
         for first_visit in (True, False):
             for number, run in reversed(list(enumerate(self.runs))):
                 due = ((best_run == number) == first_visit) & (self.run_copy_no[number] < needed)
-                due &= bounds[number] <= screen.limits * effort
+                due &= bounds[number] <= screen.limits
                 if due.any():
                     skipped = excluded[:, edges[number] : edges[number + 1]]
                     points = self.space.lift_points(self.points[run])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastemill.operators.joins import lookup
 from tastemill.operators.ranking import LIST_LENGTH
 from tastemill.operators.search.index import build_index, scan_for_few
-from tastemill.operators.search.regions import LengthShells, VoronoiRegions
+from tastemill.operators.search.regions import ShellRegions, VoronoiRegions
 
 N_NEIGHBORS = 10
 
@@ -31,6 +31,11 @@ def nearest_neighbors(vectors: DataFrame, key: str, k: int = N_NEIGHBORS) -> Dat
     return as_neighbors(index.search(neighbor_queries(vectors, key, k)), key)
 
 
+def as_lists(matches: DataFrame, key: str) -> DataFrame:
+    """Matches by dot product as ``key, rank, item_id, score``."""
+    return matches.selectExpr(f"query_id AS {key}", "rank", "match_id AS item_id", "-cost AS score")
+
+
 def top_items(
     users: DataFrame,
     items: DataFrame,
@@ -46,11 +51,11 @@ def top_items(
     queries = users.select(F.col(key).alias("query_id"), "features", F.lit(n).alias("k"))
     if seen is not None:
         excluded = seen.select(key, "item_id").toDF("query_id", "match_id")
-        matches = build_index(items, "item_id", LengthShells).search(queries, excluded)
-    elif (matches := scan_for_few(queries, items, "item_id", LengthShells)) is None:
+        matches = build_index(items, "item_id", ShellRegions).search(queries, excluded)
+    elif (matches := scan_for_few(queries, items, "item_id", ShellRegions)) is None:
         useful_copies = n if isinstance(n, int) else None
-        matches = build_index(items, "item_id", LengthShells, useful_copies).search(queries)
-    return matches.selectExpr(f"query_id AS {key}", "rank", "match_id AS item_id", "-cost AS score")
+        matches = build_index(items, "item_id", ShellRegions, useful_copies).search(queries)
+    return as_lists(matches, key)
 
 
 def answer_requests(requests: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:

@@ -110,11 +110,11 @@ class PartitionedIndex(VectorIndex):
 
         def run(batches: Batches) -> Batches:
             for batch in batches:
-                vectors = arrays.to_matrix(batch["features"])
-                limits = space.rough_cost(batch["limit"].to_numpy()) * batch["effort"].to_numpy()
+                vectors, effort = arrays.to_matrix(batch["features"]), batch["effort"].to_numpy()
+                limits = space.rough_cost(batch["limit"].to_numpy())
                 visits = np.empty((len(vectors), len(regions)), dtype=bool)
                 for rows in arrays.row_blocks(*visits.shape):
-                    bounds = space.bounds(vectors[rows], regions, reach)
+                    bounds = space.bounds(vectors[rows], effort[rows], regions, reach)
                     best = np.arange(len(regions)) == bounds.argmin(axis=1, keepdims=True)
                     visits[rows] = best if first else ~best & (bounds <= limits[rows, None])
                 rows, columns = np.nonzero(visits)

@@ -14,6 +14,7 @@ from tastemill.functions import arrays
 ROUNDING_MARGIN = 1e-12
 SAMPLE_PER_REGION = 32
 LLOYD_STEPS = 4
+SHELL_RATIO = 1.15
 
 
 class VoronoiRegions:
@@ -45,11 +46,14 @@ class VoronoiRegions:
             region[rows] = (left[rows] @ right.T).argmin(axis=1)
         return region, self.cost(points, self.centers[region])
 
-    def bounds(self, queries: np.ndarray, regions: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    def bounds(
+        self, queries: np.ndarray, effort: np.ndarray, regions: np.ndarray, reach: np.ndarray
+    ) -> np.ndarray:
         """The least rough cost that each query can meet in each region of the given reach.
 
         A region lies within a ball around its center, and beyond the plane halfway between its
-        center and the query's own. Whichever is farther away counts.
+        center and the query's own. Whichever is farther away counts. An ``effort`` below 1 makes
+        regions seem farther than they may be.
         """
         centers, lifted = self.centers[regions], arrays.lift_right(self.centers[regions])
         squared = arrays.lift_left(queries) @ lifted.T
@@ -60,11 +64,15 @@ class VoronoiRegions:
         gaps = arrays.lifted_distances(arrays.lift_left(centers[own]), lifted)
         to_plane = (squared - own_squared) / np.where(gaps > 0, 2 * gaps, np.inf)[inverse]
         to_ball = np.sqrt(squared.clip(0)) - reach
-        return np.maximum(to_ball, to_plane).clip(0) ** 2
+        return np.maximum(to_ball, to_plane).clip(0) ** 2 / effort[:, None]
 
 
-class LengthShells:
-    """For dot products: shells of similar length, since ``q . x <= |q| |x|`` (Teflioudi, 2015)."""
+class ShellRegions:
+    """For dot products: shells of similar length, each cut into cells of similar direction.
+
+    ``q . x`` is at most ``|q|`` times the shell's outer length (Teflioudi, 2015), and at most
+    ``q . center + |q| * reach`` within a cell (Ram and Gray, 2012).
+    """
 
     lift_queries = staticmethod(np.negative)
     lift_points = staticmethod(np.asarray)
@@ -72,7 +80,18 @@ class LengthShells:
 
     def __init__(self, points: np.ndarray, count: int):
         lengths = np.sqrt(arrays.squared_lengths(points))
-        self.edges = np.unique(np.quantile(lengths, np.arange(1, count) / count))
+        edges = [lengths.max()]
+        for length in np.quantile(lengths, np.arange(count - 1, 0, -1) / count, method="lower"):
+            if length * SHELL_RATIO < edges[0]:
+                edges.insert(0, length)
+        self.edges = np.append(edges[:-1], np.finfo(float).max ** 0.5)
+        shell = np.searchsorted(self.edges, lengths)
+        members = (points[shell == number] for number in range(len(edges)))
+        self.shells = [
+            VoronoiRegions(own, max(round(count * len(own) / len(points)), 1)) for own in members
+        ]
+        self.centers = np.vstack([cells.centers for cells in self.shells])
+        self.outer = self.edges.repeat([len(cells.centers) for cells in self.shells])
 
     @staticmethod
     def cost(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -80,13 +99,23 @@ class LengthShells:
         return -sum((queries * points).T)
 
     def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's shell and its reach, here its length."""
-        lengths = np.sqrt(arrays.squared_lengths(points))
-        return np.searchsorted(self.edges, lengths, side="right"), lengths
-
-    def bounds(self, queries: np.ndarray, regions: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        """The least rough cost that each query can meet in each shell of the given reach."""
-        return -(1 + ROUNDING_MARGIN) * np.outer(np.sqrt(arrays.squared_lengths(queries)), reach)
-
-
-Regions = VoronoiRegions | LengthShells
+        """Each point's cell and its reach, here its distance from the cell's center."""
+        shell = np.searchsorted(self.edges, np.sqrt(arrays.squared_lengths(points)))
+        region, reach = np.searchsorted(self.outer, self.edges)[shell], np.empty(len(points))
+        for number in np.unique(shell):
+            cell, reach[shell == number] = self.shells[number].locate(points[shell == number])
+            region[shell == number] += cell
+        return region, reach
+
+    def bounds(
+        self, queries: np.ndarray, effort: np.ndarray, regions: np.ndarray, reach: np.ndarray
+    ) -> np.ndarray:
+        """The least rough cost in each cell of the given reach; a lower ``effort`` shrinks cells."""
+        centers, lengths = self.centers[regions], np.sqrt(arrays.squared_lengths(queries))
+        in_cell = queries @ centers.T + np.outer(lengths * np.sqrt(effort), reach)
+        margin = ROUNDING_MARGIN * (np.sqrt(arrays.squared_lengths(centers)) + reach)
+        most = np.minimum(in_cell, np.outer(lengths, self.outer[regions]))
+        return -most - np.outer(lengths, margin)
+
+
+Regions = VoronoiRegions | ShellRegions

@@ -1,203 +1,128 @@
 """User-based neighbor recommendations for all users.
 
-Exact scores for everyone cost users times cells. Here users are grouped into segments, all items
-are scored once per segment center, and each user rescores only the shortlist of their segment.
-Shortlists are lengthened until they cover the true lists of a sample of users. A user who has seen
-half of their shortlist is scored exactly, on all items, instead.
+Scoring all items for everyone costs users times cells. Here users are grouped into segments, all
+items are scored once per segment center, and each user scores only the shortlist of their segment,
+exactly. Shortlists are lengthened until they cover the true lists of a sample of users, and further
+for those users who have seen too much of theirs.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions import arrays
-from tastemill.functions.buckets import bucket_of
-from tastemill.functions.vectors import dot
-from tastemill.operators import matrix, neighbors, ranking
+from tastemill.functions.arrays import to_matrix, to_vectors
+from tastemill.operators import matrix, ranking
 from tastemill.operators.clustering import Centers
-from tastemill.operators.grouping import Batches, Grid, sort_into_groups, whole_groups
+from tastemill.operators.grouping import Grid
 from tastemill.operators.joins import lookup
+from tastemill.operators.leaders import PARTS, SLICE, Raters, add_parts, only_unseen, score_slices
 from tastemill.operators.search.index import hash_sample
 from tastemill.operators.search.regions import SAMPLE_PER_REGION, VoronoiRegions
 from tastemill.runtime import materialize, small_frame, together
 
 RECALL = 0.88
 CHECKED_USERS = 128
-SHORTLIST_FACTORS = (16, 64, 256)
+FIRST_FACTOR, GROWTH = 16, 4
 MIN_SEGMENTS, MAX_SEGMENTS = 16, 1024
 MIN_SAMPLED_COPIES = 8
-MAX_EXACT_RATERS = 2048
-USERS_PER_TILE = 2048
+TILE_SIDE = 4096
 
 LISTS = "user_id bigint, rank int, item_id bigint, score double"
 
 
 def recommend(
-    cells: DataFrame, user_vectors: DataFrame, items: DataFrame, n: int = ranking.LIST_LENGTH
+    cells: DataFrame,
+    user_vectors: DataFrame,
+    items: DataFrame,
+    n: int = ranking.LIST_LENGTH,
+    recall: float = RECALL,
 ) -> DataFrame:
-    """About the ``n`` best unseen ``items`` by user-based neighbor score, for all users."""
+    """About the ``n`` best unseen ``items`` of every user, with their true neighbor scores."""
     spark, total = cells.sparkSession, user_vectors.count()
     if total == 0:
         return small_frame(spark, [], LISTS)
     centers = _segment_centers(user_vectors, total)
     users = Centers(np.arange(len(centers)), centers).assign(user_vectors)
-    cells = lookup(matrix.for_users(cells, user_vectors), items, "item_id", "left_semi")
     users, cells = together(spark, partial(materialize, users), partial(materialize, cells))
-
-    def exact_lists(chosen: DataFrame) -> DataFrame:
-        scores = neighbors.damped_mean(neighbors.sums_for_users(chosen, items, cells, user_vectors))
-        return ranking.best_items(ranking.unseen(scores, cells).select(*matrix.PAIR, "score"), n)
-
-    raters = materialize(_stand_in_raters(cells, users, centers))
-    checked = hash_sample(users, "user_id", CHECKED_USERS, total).toArrow()
-    points = np.vstack([centers, arrays.to_matrix(checked["features"])])
-    for depth in (factor * n for factor in SHORTLIST_FACTORS):
-        best = materialize(_best_items_at(points, raters, depth))
-        if _coverage(best, len(centers), checked, cells, n) >= RECALL:
-            break
-    else:
-        return exact_lists(users)
-
-    shortlists = best.where(f"point < {len(centers)}").selectExpr("point AS cluster_id", "item_id")
-    users = materialize(_with_seen_part(users, shortlists, cells))
-    served = F.col("n_unseen") >= depth // 2
-    lists = _rescore(users.where(served), lookup(raters, shortlists, "item_id"), n)
-    others = users.where(~served)
-    return lists if others.isEmpty() else lists.union(exact_lists(others))
+    raters = Raters.of(cells, user_vectors, items)
+    raters = replace(raters, rows=materialize(raters.rows))
+
+    checked = hash_sample(users, "user_id", CHECKED_USERS, total)
+    wanted = ranking.best_items(raters.candidates(checked.drop("cluster_id"), n), n)
+    wanted, depth = materialize(wanted.join(checked, "user_id")), FIRST_FACTOR * n
+    shortlists = _shortlists(raters, centers, users, depth)
+    while depth < raters.n_items and _coverage(wanted, shortlists) < recall:
+        depth *= GROWTH
+        shortlists = _shortlists(raters, centers, users, depth)
+
+    lists, needed = [], depth // 2
+    while True:
+        users = materialize(_with_seen_counts(users, shortlists, cells))
+        served = F.lit(depth >= raters.n_items) | (F.col("n_seen") <= depth - needed)
+        lists.append(_rescore(users.where(served), shortlists, raters, n))
+        users = users.where(~served)
+        fewest_cells = users.agg(F.min("n_cells")).first()[0]
+        if fewest_cells is None:
+            return reduce(DataFrame.union, lists)
+        depth = max(depth * GROWTH, needed + fewest_cells)
+        shortlists = _shortlists(raters, centers, users, depth)
 
 
 def _segment_centers(user_vectors: DataFrame, total: int) -> np.ndarray:
     """Centers from a sample of the users. A vector that many of them share is a center itself."""
     count = min(max(math.isqrt(total), MIN_SEGMENTS), MAX_SEGMENTS)
     sample = hash_sample(user_vectors, "user_id", count * SAMPLE_PER_REGION, total).toArrow()
-    points = arrays.to_matrix(sample["features"])
+    points = to_matrix(sample["features"])
     distinct, copies = np.unique(points, axis=0, return_counts=True)
     shared = distinct[copies >= MIN_SAMPLED_COPIES]
     return np.vstack([shared, VoronoiRegions(points, count).centers])
 
 
-def _stand_in_raters(cells: DataFrame, users: DataFrame, centers: np.ndarray) -> DataFrame:
-    """``item_id, rating, features``: a bounded number of rows for all cells of an item.
-
-    The raters of a popular item fall into about ``MAX_EXACT_RATERS`` groups, each from one segment;
-    those right at a center form their own. A group is merged into its rating-weighted mean. Its
-    scatter becomes one more coordinate, which makes a user's distance to this stand-in the root
-    mean square distance to the group. Ratings come divided by the item's raters plus one.
-    """
-    rows = lookup(cells, materialize(matrix.cell_counts(cells, "item_id")), "item_id")
-    rows = lookup(rows, users, "user_id")
-    rows = rows.withColumn("rating", F.col("rating") / (F.col("n_cells") + 1))
-    popular = F.col("n_cells") > MAX_EXACT_RATERS
-    single = rows.where(~popular).select("item_id", "rating", F.array_append("features", 0.0))
-
-    n_segments, width = centers.shape
-    share = bucket_of(max(MAX_EXACT_RATERS // n_segments, 1), "user_id")
-    group = F.when(F.col("squared_distance") > 0, share)
-    means = ", ".join(f"sum(rating * features[{j}]) / sum(rating)" for j in range(width))
-    groups = rows.where(popular).groupBy("item_id", "cluster_id", group)
-    merged = groups.agg(
-        F.sum("rating").alias("rating"),
-        F.expr(f"array({means})").alias("mean"),
-        F.sum(F.col("rating") * dot("features", "features", width)).alias("squares"),
-    )
-    variance = F.col("squares") / F.col("rating") - dot("mean", "mean", width)
-    scatter = F.sqrt(F.greatest(variance, F.lit(0.0)))
-    merged = merged.select("item_id", "rating", F.array_append("mean", scatter))
-    return single.union(merged).toDF("item_id", "rating", "features")
-
-
-def _scores(
-    points: np.ndarray, raters: pa.RecordBatch | pa.Table, starts: np.ndarray
-) -> np.ndarray:
-    """Each point's score for each item, whose stand-in raters begin at the given rows."""
-    left = arrays.lift_left(np.pad(points, ((0, 0), (0, 1))))
-    stand_ins, ratings = arrays.to_matrix(raters["features"]), raters["rating"].to_numpy()
-    right, merged = arrays.lift_right(stand_ins), np.flatnonzero(stand_ins[:, -1])
-    scores = np.empty((len(points), len(starts)))
-    for rows in arrays.row_blocks(len(left), len(right)):
-        distances = arrays.lifted_distances(left[rows], right)
-        terms = ratings / (1 + distances)
-        terms[:, merged] *= _convexity(distances[:, merged], stand_ins[merged, -1], len(points.T))
-        scores[rows] = np.add.reduceat(terms, starts, axis=1)
-    return scores
-
-
-def _convexity(distance: np.ndarray, scatter: np.ndarray, width: int) -> np.ndarray:
-    """The mean weight of merged raters over the weight at their root mean square ``distance``.
-
-    This is the second-order expansion in the squared distance, for raters in a spherical cloud.
-    """
-    variance = (4 * distance**2 - 2 * scatter**2) * scatter**2 / width
-    return 1 + variance * (1 + 3 * distance) / (8 * distance**3 * (1 + distance) ** 2)
-
-
-def _best_items_at(points: np.ndarray, raters: DataFrame, depth: int) -> DataFrame:
-    """``point, rank, item_id, score``: the ``depth`` best items at each point, counted from 0."""
-
-    def best_of_partition(batches: Batches) -> Batches:
-        items, scores = np.empty((len(points), 0), dtype=np.int64), np.empty((len(points), 0))
-        for batch, edges in whole_groups(batches, ["item_id"]):
-            new_items = np.tile(batch["item_id"].to_numpy()[edges[:-1]], (len(points), 1))
-            items = np.hstack([items, new_items])
-            scores = np.hstack([scores, _scores(points, batch, edges[:-1])])
-            best = arrays.best_columns(scores, depth)
-            items, scores = (np.take_along_axis(table, best, axis=1) for table in (items, scores))
-        numbers = np.arange(len(points)).repeat(items.shape[1])
-        yield pa.record_batch({"point": numbers, "item_id": items.ravel(), "score": scores.ravel()})
-
-    schema = "point bigint, item_id bigint, score double"
-    scored = sort_into_groups(raters, ["item_id"]).mapInArrow(best_of_partition, schema)
-    return ranking.best_items(scored, depth, key="point")
-
-
-def _coverage(
-    best: DataFrame, n_centers: int, checked: pa.Table, cells: DataFrame, n: int
-) -> float:
-    """The share of the checked users' own best unseen items that their segments' centers list.
-
-    The points of ``best`` are the centers, followed by the checked users.
-    """
-    probes = checked.select(["user_id", "cluster_id"])
-    probes = probes.append_column("point", [n_centers + np.arange(checked.num_rows)])
-    probes = best.sparkSession.createDataFrame(probes)
-    unseen = ranking.unseen(best.join(probes, "point"), matrix.for_users(cells, probes))
-    offered = best.selectExpr("point AS cluster_id", "item_id", "1 AS covered")
-    wanted = ranking.best_items(unseen, n).join(offered, ["cluster_id", "item_id"], "left")
-    return wanted.selectExpr("coalesce(avg(coalesce(covered, 0)), 1D)").first()[0]
-
-
-def _with_seen_part(users: DataFrame, shortlists: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add which items of the user's shortlist are ``seen``, and how many are not: ``n_unseen``."""
-    rated = lookup(cells, users.select("user_id", "cluster_id"), "user_id")
-    rated = lookup(rated, shortlists, ["cluster_id", "item_id"]).groupBy("user_id")
-    users = users.join(rated.agg(F.collect_list("item_id").alias("seen")), "user_id", "left")
-    users = users.withColumn("seen", F.coalesce("seen", F.array()))
-    users = lookup(users, shortlists.groupBy("cluster_id").count(), "cluster_id", "left")
-    return users.withColumn("n_unseen", F.coalesce("count", F.lit(0)) - F.size("seen"))
-
-
-def _rescore(users: DataFrame, raters: DataFrame, n: int) -> DataFrame:
-    """Rank each segment's shortlist, given as its raters, for every user of the segment."""
-
-    def rank(members: pa.Table, shortlisted: pa.Table) -> pa.Table:
-        shortlisted = shortlisted.sort_by("item_id")
-        items, starts = np.unique(shortlisted["item_id"].to_numpy(), return_index=True)
-        scores = _scores(arrays.to_matrix(members["features"]), shortlisted, starts)
-        seen = members["seen"].combine_chunks()
-        scores[pc.list_parent_indices(seen), np.searchsorted(items, seen.flatten())] = -np.inf
-        best = arrays.best_columns(scores, n)
-        (rows, places), columns = np.indices(best.shape).reshape(2, -1), best.ravel()
-        values = [members["user_id"].take(rows), places + 1, items[columns], scores[rows, columns]]
-        return pa.table(values, ["user_id", "rank", "item_id", "score"])
-
-    # Only the users are cut into tiles; a shortlist's raters are bounded by its depth already.
-    grid = Grid(users, users.limit(0), "cluster_id", USERS_PER_TILE)
-    members, shortlisted = grid.place_left(users, "user_id"), grid.place_right(raters, "item_id")
-    return grid.map_tiles(members, shortlisted, rank, LISTS)
+def _shortlists(raters: Raters, centers: np.ndarray, users: DataFrame, depth: int) -> DataFrame:
+    """``segment, item_id``: the ``depth`` best items at the center of each of the users' segments."""
+    used = users.select("cluster_id").distinct().toArrow()["cluster_id"].to_numpy()
+    points = {"user_id": used, "features": to_vectors(centers[used])}
+    points = pa.table(points | {"cluster_id": pa.nulls(len(used), pa.int64())})
+    best = ranking.best_items(raters.at_points(points, depth, skip_seen=False), depth)
+    return materialize(best.selectExpr("user_id AS segment", "item_id"))
+
+
+def _marked(pairs: DataFrame, shortlists: DataFrame) -> DataFrame:
+    """Add ``offered``, which is 1 where the item is on the shortlist of the ``cluster_id``."""
+    offered = shortlists.selectExpr("segment AS cluster_id", "item_id", "1 AS offered")
+    return lookup(pairs, offered, ["cluster_id", "item_id"], "left").fillna(0, "offered")
+
+
+def _coverage(wanted: DataFrame, shortlists: DataFrame) -> float:
+    return _marked(wanted, shortlists).selectExpr("ifnull(avg(offered), 1D)").first()[0]
+
+
+def _with_seen_counts(users: DataFrame, shortlists: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add each user's ``n_cells``, and ``n_seen``: how many of them are on their shortlist."""
+    users = users.select("user_id", "features", "cluster_id")
+    rated = _marked(lookup(cells, users.drop("features"), "user_id"), shortlists).groupBy("user_id")
+    counts = rated.agg(F.count("*").alias("n_cells"), F.sum("offered").alias("n_seen"))
+    return users.join(counts, "user_id", "left").fillna(0, ["n_cells", "n_seen"])
+
+
+def _rescore(users: DataFrame, shortlists: DataFrame, raters: Raters, n: int) -> DataFrame:
+    """Rank each segment's shortlist for its users, in tiles of some users by some slices."""
+    read, order = raters.read, [(name, "ascending") for name in SLICE]
+
+    def score(members: pa.Table, slices: pa.Table) -> pa.Table:
+        batch = pa.concat_batches(slices.sort_by(order).to_batches())
+        return pa.Table.from_batches(score_slices(members, [batch], read, n))
+
+    members = users.withColumn("segment", F.col("cluster_id"))
+    slices = lookup(raters.rows, shortlists, "item_id").withColumn("lot", F.xxhash64(*SLICE))
+    grid = Grid(members, slices, "segment", TILE_SIDE)
+    placed = grid.place_left(members, "user_id"), grid.place_right(slices, "lot")
+    scores = only_unseen(add_parts(grid.map_tiles(*placed, score, PARTS)))
+    return ranking.best_items(scores.select(*matrix.PAIR, "score"), n)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.operators import als, clustering, matrix, neighbors, quality, ranking
+from tastemill.operators import als, clustering, leaders, matrix, quality, ranking
 from tastemill.operators import catalog as titles
 from tastemill.operators.factors import error_summary
 from tastemill.plans import steps
@@ -26,14 +26,15 @@ def recommend(
     n: int = ranking.LIST_LENGTH,
     n_clusters: int = clustering.N_CLUSTERS,
 ) -> DataFrame:
-    """Store a model with its clusters, and three lists per user for comparing side by side.
+    """Store a model, its clusters with their favorites, and three lists per user to compare.
 
     ``plain`` ranks unseen movies by neighbor score, ``boosted`` favors those in the user's own
     cluster, and ``top_rated`` shows what the user liked best.
     """
     spark = output.spark
     log, entries = RATINGS.read(spark, ratings, output), CATALOG.read(spark, catalog, output)
-    cells = materialize(matrix.last_cells(log).drop("seq"))
+    pairs = materialize(matrix.logged_pairs(log))
+    cells = matrix.observed(pairs)
     model = steps.store_model(output, als.fit(cells, replace(als.EXPLICIT, rank=rank)))
     if gap := quality.coverage_gaps(cells, model.users, model.items).first():
         raise RuntimeError(f"the model and the ratings differ: {gap.id_kind} {gap.id}")
@@ -41,22 +42,25 @@ def recommend(
     asked = matrix.for_users(model.users, steps.user_table(spark, users))
     own = matrix.for_users(cells, asked)
 
-    def clusters() -> list[DataFrame]:
+    def cluster_and_score() -> DataFrame:
         centers = steps.store_centers(output, model.users, n_clusters)
-        return output.tables(
+        members, item_clusters = output.tables(
             user_clusters=centers.assign(model.users).drop("features"),
             item_clusters=centers.assign(model.items).drop("features"),
         )
 
-    def unseen_scores() -> DataFrame:
-        sums = neighbors.sums_for_users(asked, titles.listed_items(entries), cells, model.users)
-        return ranking.unseen(neighbors.with_mean_score(neighbors.damped_mean(sums)), own)
+        def score() -> DataFrame:
+            items = titles.listed_items(entries).join(item_clusters, "item_id", "left")
+            raters = leaders.Raters.of(cells, model.users, items)
+            return materialize(raters.candidates(asked.join(members, "user_id"), n))
 
-    (user_clusters, item_clusters), unseen, sizes, errors = together(
+        favorites = partial(steps.store_favorites, output, cells, members, entries)
+        return together(spark, score, favorites)[0]
+
+    unseen, sizes, errors = together(
         spark,
-        clusters,
-        unseen_scores,
-        quality.profile(log, entries).first,
+        cluster_and_score,
+        quality.profile(pairs, entries).first,
         error_summary(model.score(cells)).first,
     )
     output.report(
@@ -65,7 +69,7 @@ def recommend(
         training_rmse=errors.rmse,
     )
     candidates = {
-        "boosted": clustering.boost(unseen, user_clusters, item_clusters),
+        "boosted": clustering.boost(unseen),
         "plain": unseen,
         "top_rated": own.withColumnRenamed("rating", "score"),
     }

@@ -8,14 +8,23 @@ from pyspark.sql import DataFrame
 
 from tastemill.operators import als, clustering, matrix, plays, ranking
 from tastemill.operators import catalog as titles
+from tastemill.operators.factors import Factors
 from tastemill.operators.joins import lookup
 from tastemill.operators.search.exact import top_items
 from tastemill.plans import steps
 from tastemill.plans.prepare import prepare_plays
+from tastemill.runtime import together
 from tastemill.sources.inputs import CATALOG, RATINGS, Source
 from tastemill.sources.outputs import Output
 
 
+def fit_movies(
+    output: Output, ratings: Source, catalog: Source, rank: int = als.IMPLICIT.rank
+) -> Factors:
+    """Fit on the ratings of listed movies, and store vectors and titles to be served later."""
+    return _fit_movies(output, ratings, catalog, rank)[1]
+
+
 def recommend_movies(
     output: Output,
     ratings: Source,
@@ -29,13 +38,10 @@ def recommend_movies(
 
     ``users`` only chooses whose lists are also written as readable lines.
     """
-    spark = output.spark
-    log, entries = RATINGS.read(spark, ratings, output), CATALOG.read(spark, catalog, output)
-    cells = steps.listed_cells(output, log, matrix.last_cells(log), entries)
-    model = steps.store_model(output, als.fit(cells, replace(als.IMPLICIT, rank=rank)))
+    cells, model, entries = _fit_movies(output, ratings, catalog, rank)
     best = top_items(model.users, model.items, n, cells if exclude_seen else None)
     lists = output.table("recommendations", titles.with_titles(best, entries))
-    asked = matrix.for_users(model.users, steps.user_table(spark, users))
+    asked = matrix.for_users(model.users, steps.user_table(output.spark, users))
     return steps.Recommendations(lists, steps.store_report(output, lists, asked))
 
 
@@ -82,3 +88,17 @@ def segment_listeners(
     charts = charts.agg(ranking.in_rank_order("label").alias("favorites"))
     segments = lookup(members, output.table("favorites", charts), "cluster_id")
     return segments.select("user_id", "features", "cluster_id", "favorites")
+
+
+def _fit_movies(
+    output: Output, ratings: Source, catalog: Source, rank: int
+) -> tuple[DataFrame, Factors, DataFrame]:
+    spark = output.spark
+    log, entries = RATINGS.read(spark, ratings, output), CATALOG.read(spark, catalog, output)
+    cells = steps.listed_cells(output, log, matrix.last_cells(log), entries)
+    model, _ = together(
+        spark,
+        lambda: steps.store_model(output, als.fit(cells, replace(als.IMPLICIT, rank=rank))),
+        lambda: output.table("titles", titles.first_entries(entries).drop("seq")),
+    )
+    return cells, model, entries

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.functions.text import cluster_label
 from tastemill.operators import catalog as titles
 from tastemill.operators import clustering, matrix, ranking
 from tastemill.operators.factors import Factors
@@ -57,12 +58,26 @@ def store_centers(
     return centers
 
 
+def titled_favorites(cells: DataFrame, members: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each cluster's label and ranked titles, with how often and how well it rated them."""
+    charts = clustering.favorites(clustering.item_stats(cells, members).drop("rating_sum"))
+    charts, label = titles.with_titles(charts, catalog), cluster_label("cluster_id")
+    return charts.select("cluster_id", label.alias("cluster_label"), *charts.columns[1:])
+
+
+def store_favorites(
+    output: Output, cells: DataFrame, members: DataFrame, catalog: DataFrame
+) -> DataFrame:
+    """Write :func:`titled_favorites` as ``cluster_favorites``."""
+    return output.table("cluster_favorites", titled_favorites(cells, members, catalog))
+
+
 def store_report(
     output: Output, lists: DataFrame, users: DataFrame, name: str = "title"
 ) -> DataFrame:
-    """Write one readable line per user to the text files ``report_lines``, by rising user id."""
+    """Write one readable line per user or request to the text files ``report_lines``, by id."""
     lines = materialize(ranking.report_lines(lists, users, name))
-    output.text("report_lines", lines, "report_line", order="user_id")
+    output.text("report_lines", lines, "report_line", order=lines.columns[0])
     return lines
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tastemill.functions.vectors import dot, vector_width
 from tastemill.operators import als, matrix
 from tastemill.operators.joins import lookup
-from tastemill.operators.least_squares import SideSolver
+from tastemill.operators.least_squares import Loss, solve_side
+from tastemill.operators.routing import RoutedCells
 from tastemill.runtime import materialize
 from tastemill.sources.inputs import ITEM_VECTORS, RATINGS, Source
 from tastemill.sources.outputs import ResumableOutput
@@ -35,13 +36,13 @@ def refresh_model(
     cells = materialize(lookup(cells, items, "item_id", "left_semi"))
     output.claim(lookup(cells, items, "item_id"), settings=(iterations, regularization))
 
-    user_solver, item_solver = (SideSolver(cells, key, regularization) for key in matrix.PAIR)
-    rank, losses = vector_width(items), []
-    for iteration in range(1, iterations + 1):
-        folder = "" if iteration == iterations else f"steps/{iteration}/"
-        users = output.table(f"{folder}user_vectors", partial(user_solver.solve, items))
-        items = output.table(f"{folder}item_vectors", partial(item_solver.solve, users))
-        losses.append(_loss(iteration, matrix.stack_sides(users, items), rank, regularization))
+    rank, loss, losses = vector_width(items), Loss(regularization), []
+    with RoutedCells(cells, "user_id") as by_user, RoutedCells(cells, "item_id") as by_item:
+        for iteration in range(1, iterations + 1):
+            folder = "" if iteration == iterations else f"steps/{iteration}/"
+            users = output.table(f"{folder}user_vectors", partial(solve_side, by_user, items, loss))
+            items = output.table(f"{folder}item_vectors", partial(solve_side, by_item, users, loss))
+            losses.append(_loss(iteration, matrix.stack_sides(users, items), rank, regularization))
     return reduce(DataFrame.union, losses)
 
 

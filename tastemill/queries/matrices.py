@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemill.operators import catalog, matrix, plays, quality, ranking
 from tastemill.queries.dataset import Dataset
 from tastemill.queries.shared_sql import CATALOG, CELLS, MEAN_CELLS, first_rows, titled
+from tastemill.runtime import materialize
+
+WIDE_ITEMS = 10
 
 
 def rating_matrix_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +29,34 @@ def rating_matrix_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 RATING_MATRIX_MEAN_SQL = MEAN_CELLS
 
 
+def rating_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rater's mean ratings of the ten most rated movies side by side, with 0 for unrated."""
+    cells = materialize(matrix.mean_cells(Dataset(spark, data_dir).ratings))
+    item_ids = matrix.most_rated(cells, WIDE_ITEMS)
+    ratings = [F.col(str(item_id)) for item_id in item_ids]
+    ratings += [F.lit(None).cast("double")] * (WIDE_ITEMS - len(item_ids))
+    return matrix.wide_rows(cells, item_ids).select(
+        "user_id",
+        F.lit(item_ids).cast("array<bigint>").alias("item_ids"),
+        *(rating.alias(f"rating_{place}") for place, rating in enumerate(ratings, start=1)),
+    )
+
+
+_WIDE_RATINGS = ", ".join(
+    f"if(len(item_ids) < {n}, NULL, ifnull(max(rating) FILTER (item_id = item_ids[{n}]), 0))"
+    f" AS rating_{n}"
+    for n in range(1, WIDE_ITEMS + 1)
+)
+RATING_MATRIX_WIDE_SQL = f"""
+    WITH cells AS ({MEAN_CELLS}), listed AS (
+        SELECT item_id FROM cells GROUP BY item_id ORDER BY count(*) DESC, item_id LIMIT {WIDE_ITEMS}
+    )
+    SELECT user_id, item_ids, {_WIDE_RATINGS}
+    FROM cells, (SELECT list(item_id ORDER BY item_id) AS item_ids FROM listed)
+    GROUP BY user_id, item_ids
+"""
+
+
 def dense_rating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested users' ratings over the whole catalog, with 0 for unrated movies."""
     data = Dataset(spark, data_dir)
@@ -92,7 +124,7 @@ TOP_RATED_SQL = titled(
 def matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the matrix, and how much of the catalog the median user has rated."""
     data = Dataset(spark, data_dir)
-    return quality.profile(data.ratings, data.catalog)
+    return quality.profile(matrix.logged_pairs(data.ratings), data.catalog)
 
 
 MATRIX_PROFILE_SQL = f"""

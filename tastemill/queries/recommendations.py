@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.operators import catalog, clustering, neighbors, ranking, shortlists
+from tastemill.operators import catalog, clustering, leaders, matrix, neighbors, ranking, shortlists
 from tastemill.operators.search import approximate, exact
 from tastemill.plans.steps import store_report
 from tastemill.queries import scores
@@ -30,9 +30,13 @@ def _best_unseen_sql(rows: str, by: str = "round(score, 9)") -> str:
     return first_rows(unseen, "user_id", f"{by} DESC, item_id", 5)
 
 
-def _titled_unseen(data: Dataset, scored: DataFrame) -> DataFrame:
-    unseen = ranking.unseen(scored, data.requested_cells)
-    return catalog.with_titles(ranking.best_items(unseen, by=ranking.rounded_score()), data.catalog)
+def _neighbor_candidates(data: Dataset, users: DataFrame, items: DataFrame) -> DataFrame:
+    raters = leaders.Raters.of(materialize(data.cells), data.user_vectors, items)
+    return raters.candidates(users, ranking.LIST_LENGTH, ranking.SCORE_DECIMALS)
+
+
+def _titled_best(data: Dataset, scored: DataFrame) -> DataFrame:
+    return catalog.with_titles(ranking.best_items(scored, by=ranking.rounded_score()), data.catalog)
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +105,8 @@ RECOMMENDATION_REPORT_SQL = f"""
 def recommend_by_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unseen titles per requested user that users of similar taste rated well."""
     data = Dataset(spark, data_dir)
-    return _titled_unseen(data, scores.catalog_scores(data).drop("n_raters"))
+    found = _neighbor_candidates(data, data.requested_vectors, catalog.listed_items(data.catalog))
+    return _titled_best(data, found.select(*matrix.PAIR, "score"))
 
 
 RECOMMEND_BY_USER_NEIGHBORS_SQL = titled(
@@ -111,8 +116,9 @@ RECOMMEND_BY_USER_NEIGHBORS_SQL = titled(
 
 def recommend_by_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unseen titles per requested user that lie close to the movies they rated well."""
-    scored = scores.item_neighbor_scores(spark, data_dir).drop("n_rated")
-    return _titled_unseen(Dataset(spark, data_dir), scored)
+    data = Dataset(spark, data_dir)
+    best = leaders.best_by_own_items(data.requested_cells, data.item_vectors, ranking.LIST_LENGTH)
+    return catalog.with_titles(best, data.catalog)
 
 
 RECOMMEND_BY_ITEM_NEIGHBORS_SQL = titled(
@@ -124,12 +130,10 @@ def recommend_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unseen titles per requested user, favoring movies in the user's own taste cluster."""
     data = Dataset(spark, data_dir)
     centers = data.load_centers()
-    boosted = clustering.boost(
-        scores.user_neighbor_scores(spark, data_dir),
-        centers.assign(data.requested_vectors),
-        centers.assign(data.item_vectors),
-    )
-    return _titled_unseen(data, boosted)
+    items = catalog.listed_items(data.catalog)
+    items = items.join(centers.assign(data.item_vectors), "item_id", "left")
+    found = _neighbor_candidates(data, centers.assign(data.requested_vectors), items)
+    return _titled_best(data, clustering.boost(found))
 
 
 _BOOSTED_SCORES = f"""

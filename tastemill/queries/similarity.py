@@ -95,5 +95,5 @@ DISTANCE_MASS_SQL = f"""
 def approx_distance_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total and mean distance between all users, estimated in linear time."""
     total = distances.estimate_total_distance(Dataset(spark, data_dir).user_vectors)
-    total = total.withColumnRenamed("n_vectors", "n_users")
+    total = total.withColumnRenamed("n_vectors", "n_users").drop("standard_error")
     return total.withColumn("mean_distance", F.try_divide("distance_sum", "n_pairs"))

@@ -1,14 +1,17 @@
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tastemill.operators import als, joins, least_squares
-from tastemill.plans import als_validation, hybrid, implicit, warm_start
+from tastemill.operators import als, grouping, joins, routing
+from tastemill.plans import als_validation, explicit, hybrid, implicit, stored_model, warm_start
 from tastemill.queries import models, shared_sql, validation
 from tastemill.queries.dataset import Dataset
+from tastemill.runtime import materialize
+from tastemill.sources.inputs import Source
 from tastemill.sources.outputs import ResumableOutput
 from tests import brute_force as brute
 from tests.support import (
@@ -19,6 +22,7 @@ from tests.support import (
     spark_table,
     sql_table,
     stop_after,
+    tuples,
 )
 
 
@@ -51,15 +55,37 @@ def assert_beats_popularity(lists, cells):
     assert own >= cells.item_id.value_counts().head(5).sum()
 
 
-@pytest.fixture(params=["user", "item"])
-def solved_last(request, monkeypatch):
-    """Spark ML ends on the users. The sliced trainer, which a hot key calls for, on the items."""
-    if request.param == "item":
-        monkeypatch.setattr(als, "MAX_CELLS_PER_BLOCK", 20)
-    return request.param
+def assert_serves_its_lists(data, output, lists):
+    asked, columns = lists.user_id.unique()[:7].tolist(), ["user_id", "rank", "title", "score"]
+    served = stored_model.serve(new_output(data), Source(output.folder), [*asked, -404])
+    expected = lists[lists.user_id.isin(asked)].sort_values(columns[:2])[columns]
+    assert tuples(served.lists.select(*columns)) == list(expected.itertuples(index=False))
+    assert served.report.count() == len(asked)
 
 
-def test_explicit_factors_minimize_their_loss(spark, data_dir, cells, solved_last):
+def lower_size_limits(monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(routing, "CELLS_PER_RANGE", 2500)
+    monkeypatch.setattr(grouping, "MAX_COLLECTED_VALUES", 1)
+
+
+@pytest.mark.parametrize("kind", [als.EXPLICIT, replace(als.IMPLICIT, iterations=4)])
+def test_size_limits_change_neither_vectors_nor_lists(data, monkeypatch, kind):
+    def fitted():
+        model = als.fit(materialize(data.cells), kind)
+        sides = {"user_id": model.users, "item_id": model.items}
+        return [brute.vectors(spark_table(side), key) for key, side in sides.items()]
+
+    users, items = fitted()
+    lower_size_limits(monkeypatch)
+    routed_users, routed_items = fitted()
+    np.testing.assert_allclose(routed_users, users, atol=1e-7)
+    np.testing.assert_allclose(routed_items, items, atol=1e-7)
+    scores = (users @ items.T).values, (routed_users @ routed_items.T).values
+    np.testing.assert_array_equal(*(np.argsort(-s.round(6), kind="stable")[:, :5] for s in scores))
+
+
+def test_explicit_factors_minimize_their_loss(spark, data_dir, cells):
     found = spark_table(models.als_explicit_factors(spark, data_dir)).sort_values("id")
     users, items = (brute.vectors(found[found.id_kind == kind], "id") for kind in ("user", "item"))
     matrix = brute.dense(cells)
@@ -67,32 +93,29 @@ def test_explicit_factors_minimize_their_loss(spark, data_dir, cells, solved_las
     errors = cells.rating - brute.at_pairs(users @ items.T, cells)
     assert brute.root_mean_square(errors) < 0.7 * cells.rating.std()
 
-    sides = {"user": (users, items, matrix), "item": (items, users, matrix.T)}
-    last, fixed, rows = sides[solved_last]
-    np.testing.assert_allclose(last, brute.ridge_solutions(rows, fixed, 0.01), atol=1e-4)
+    np.testing.assert_allclose(items, brute.ridge_solutions(matrix.T, users, 0.01), atol=1e-8)
 
 
-def test_implicit_factors_minimize_their_loss(spark, data_dir, solved_last):
+def test_implicit_factors_minimize_their_loss(spark, data_dir):
     found = spark_table(models.als_implicit_factors(spark, data_dir))
     users = brute.vectors(found[found.id_kind == "user"].astype({"name": int}), "name").values
     items = brute.vectors(found[found.id_kind == "track"], "name").values
     plays, scores = brute.dense(brute.play_cells(data_dir)).values, users @ items.T
     assert scores[plays > 0].mean() >= 2 * scores.mean()
 
-    last, fixed, rows = (users, items, plays) if solved_last == "user" else (items, users, plays.T)
+    last, fixed, rows = items, users, plays.T
     for vector, row in zip(last, rows, strict=True):
         system = fixed.T * (1 + row) @ fixed + 0.1 * np.count_nonzero(row) * np.eye(10)
         best = np.linalg.solve(system, fixed.T @ ((1 + row) * (row > 0)))
-        assert np.linalg.norm(vector - best) <= 1e-3 * np.linalg.norm(best)
+        assert np.linalg.norm(vector - best) <= 1e-8 * np.linalg.norm(best)
 
 
-@pytest.mark.parametrize("joined", [False, True])
+@pytest.mark.parametrize("n_ranges", [2, 40])
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_fold_in(spark, request, monkeypatch, tables, joined):
-    if joined:
-        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+def test_fold_in(spark, request, monkeypatch, tables, n_ranges):
     folder = request.getfixturevalue(tables)
     items, matrix = known_item_matrix(folder)
+    monkeypatch.setattr(routing, "CELLS_PER_RANGE", np.count_nonzero(matrix) / n_ranges)
     true = brute.ridge_solutions(matrix, items, 0.01)
     errors = (matrix - true @ items.loc[matrix.columns].T).where(matrix != 0)
     cut_users_apart = {
@@ -133,9 +156,9 @@ def test_warm_start_resumes_with_the_same_result(spark, odd_dir, tmp_path, monke
     data, output = Dataset(spark, odd_dir), ResumableOutput(spark, str(tmp_path / "model"))
     sources = data.source("rating_log"), data.source("item_vectors")
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_after(patch, least_squares.SideSolver, "solve", 3)
+        stop_after(patch, routing.RoutedCells, "reduce", 3)
         warm_start.refresh_model(output, *sources)
-    stop_after(monkeypatch, least_squares.SideSolver, "solve", 7)
+    stop_after(monkeypatch, routing.RoutedCells, "reduce", 7)
     assert_warm_start(data, output, warm_start.refresh_model(output, *sources))
     with pytest.raises(FileExistsError):
         warm_start.refresh_model(output, *sources, regularization=0.5)
@@ -187,14 +210,21 @@ def test_cross_validation(data, typical):
 def test_rank_search_repeats_no_finished_fit(spark, data, tmp_path, monkeypatch):
     output, ratings = ResumableOutput(spark, str(tmp_path / "search")), data.source("rating_log")
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_after(patch, als.SparkMlTrainer, "fit", 4)
+        stop_after(patch, als, "fit", 4)
         als_validation.search_rank(output, ratings, ranks=[8, 19])
-    stop_after(monkeypatch, als.SparkMlTrainer, "fit", 2)
+    stop_after(monkeypatch, als, "fit", 2)
     found = spark_table(als_validation.search_rank(output, ratings, ranks=[8, 19]))
     found = found.set_index("model_rank")
     assert found.mean_train_rmse[19] < found.mean_train_rmse[8]
     assert (found.mean_train_rmse < found.mean_rmse).all()
     assert list(found.index[found.is_best]) == [found.mean_rmse.idxmin()]
+    rows, n_test, n_missing = brute.complete_rows(data.folder), 0, 0
+    for fold in np.array_split(rows.index, 3):
+        train, test = brute.last_cells(rows.drop(fold)), brute.last_cells(rows.loc[fold])
+        fitted = test.user_id.isin(train.user_id) & test.item_id.isin(train.item_id)
+        n_test, n_missing = n_test + len(test), n_missing + (~fitted).sum()
+    assert (found.n_test == n_test).all() and (found.n_missing == n_missing).all()
+    assert (found.mean_rmse < 0.8 * brute.root_mean_square(rows.rating)).all()
 
 
 @pytest.mark.parametrize("exclude_seen", [False, True])
@@ -210,6 +240,7 @@ def test_movie_recommendations(data, cells, output, exclude_seen):
     assert set(report.user_id) == set(spark_table(data.requested_users).user_id) & set(users.index)
     if not exclude_seen:
         assert_beats_popularity(lists, cells)
+        assert_serves_its_lists(data, output, lists)
 
 
 @on_both_folders
@@ -225,6 +256,7 @@ def test_track_recommendations(data, typical):
         assert_beats_popularity(lists.assign(item_id=lists.label), plays)
     assert set(users.index) == set(plays.user_id)
     assert set(report.user_id) == {1, 2} & set(plays.user_id)
+    assert_serves_its_lists(data, output, lists.rename(columns={"label": "title"}))
 
 
 @on_both_folders
@@ -254,3 +286,38 @@ def test_hybrid_lists_follow_from_the_written_model(data, typical):
     error = brute.root_mean_square(cells.rating - brute.at_pairs(users @ items.T, cells))
     assert report_of(output)["training_rmse"] == pytest.approx(error)
     assert error < cells.rating.std()
+    assert pd.read_parquet(f"{output.folder}/cluster_favorites").cluster_label.min() == "cluster 1"
+
+
+@on_both_folders
+def test_requests_are_served_from_the_stored_vectors(data, typical):
+    found = spark_table(models.serve_stored_model(data.spark, data.folder))
+    cells = sql_table(data.folder, shared_sql.CELLS)
+    cells = cells[cells.item_id.isin(brute.titles(data.folder).index)]
+    asked = "SELECT request_id, user_id, ifnull(num_recs, 5) AS n FROM rec_requests"
+    asked = sql_table(data.folder, f"{asked} WHERE user_id IS NOT NULL AND n > 0")
+    lengths = asked[asked.user_id.isin(cells.user_id)].set_index("request_id").n
+    assert dict(found.request_id.value_counts()) == dict(lengths.clip(0, cells.item_id.nunique()))
+    products = (np.stack(found.user_features) * np.stack(found.item_features)).sum(axis=1)
+    np.testing.assert_allclose(found.score, products, atol=1e-12)
+    if typical:
+        popular = found.assign(item_id=cells.item_id.value_counts().index[found["rank"] - 1])
+        own, usual = (lists[["user_id", "item_id"]].merge(cells) for lists in (found, popular))
+        assert len(own) >= len(usual)
+
+
+@on_both_folders
+def test_item_based_lists_follow_from_the_written_model(data, typical):
+    output, sources = new_output(data), (data.source("rating_log"), data.source("movie_catalog"))
+    lists = spark_table(explicit.recommend_by_items(output, *sources, data.requests))
+    (users, items), cells = written_model(output.folder), sql_table(data.folder, shared_sql.CELLS)
+    own = brute.dense(cells)
+    own = own[own.index.isin(spark_table(data.requested_users).user_id)]
+    true = brute.weighted_sums(items, items, own.T).T.div((own != 0).sum(axis=1) + 1, axis=0)
+    rated, recommended = (lists[lists.list_name == name] for name in ("rated", "recommended"))
+    brute.assert_best(recommended, true.mask(own != 0))
+    brute.assert_best(rated.assign(score=rated.rating), own.where(own != 0), n=len(items))
+    np.testing.assert_allclose(rated.score, brute.at_pairs(true, rated))
+    np.testing.assert_array_equal(np.stack(lists.features), items.loc[lists.item_id])
+    errors = cells.rating - brute.at_pairs(users @ items.T, cells)
+    assert not typical or brute.root_mean_square(errors) < 0.55 * cells.rating.std()

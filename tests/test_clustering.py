@@ -5,8 +5,9 @@ import pytest
 from tastemill.operators import clustering
 from tastemill.plans import singular
 from tastemill.queries import clusters, shared_sql
+from tastemill.queries.dataset import Dataset
 from tests import brute_force as brute
-from tests.support import new_output, on_both_folders, spark_table, sql_table
+from tests.support import new_output, on_both_folders, settings, spark_table, sql_table, tuples
 
 
 def assert_good_clusters(points, found, key, share_of_variance):
@@ -84,3 +85,42 @@ def test_listener_segments(data, typical):
     means = points.groupby(found.cluster_id).mean()
     nearest = means.index[brute.distances(points, means).argmin(axis=1)]
     assert (nearest == found.cluster_id).mean() >= 0.95
+
+
+def test_partitioning_does_not_change_the_clusters(spark, data_dir):
+    found = []
+    for partitions in (4, 8, 13):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            items = Dataset(spark, data_dir).item_vectors.repartition(partitions)
+            members = clustering.fit_kmeans(items).assign(items)
+            found.append(tuples(members.select("item_id", "cluster_id")))
+    assert found[0] == found[1] == found[2]
+
+
+def test_a_start_from_few_vectors_settles_on_all_or_says_so(spark, data_dir, monkeypatch, caplog):
+    monkeypatch.setattr(clustering, "START_SAMPLE", 200)
+    users = Dataset(spark, data_dir).user_vectors
+    found = spark_table(clustering.fit_kmeans(users).assign(users))
+    assert_good_clusters(brute.vectors(found, "user_id"), found, "user_id", 0.5)
+    assert "not settled" not in caplog.text
+    monkeypatch.setattr(clustering, "MAX_ITERATIONS", 1)
+    clustering.fit_kmeans(users, k=25)
+    assert "not settled" in caplog.text
+
+
+@on_both_folders
+def test_favorites_of_fitted_clusters(data, typical):
+    found = spark_table(clusters.fitted_cluster_favorites(data.spark, data.folder))
+    found, titles = found.set_index("user_id"), brute.titles(data.folder)
+    cells = sql_table(data.folder, shared_sql.CELLS).join(found.cluster_id, on="user_id")
+    assert sorted(found.index) == sorted(cells.user_id.unique())
+    assert set(found.cluster_id) == set(range(10))
+    for cluster, rows in cells.groupby("cluster_id"):
+        stats = rows.groupby("item_id").rating.agg(["size", "mean"])
+        top = stats.sort_values("size", ascending=False, kind="stable").head(10).itertuples()
+        chart = [(item, titles.get(item), size, pytest.approx(mean)) for item, size, mean in top]
+        for own in found.favorites[found.cluster_id == cluster]:
+            assert [tuple(entry.values()) for entry in own] == chart
+    points = pd.DataFrame(np.stack(found.features), found.index)
+    means = points.groupby(found.cluster_id).mean()
+    assert (brute.distances(points, means).argmin(axis=1) == found.cluster_id).mean() >= 0.95

@@ -4,14 +4,12 @@ import pyarrow as pa
 import pytest
 
 from tastemill.functions.arrays import to_vectors
-from tastemill.operators import distances, grouping, joins, neighbors, ranking, shortlists
+from tastemill.operators import distances, grouping, joins, leaders, neighbors, ranking, shortlists
 from tastemill.queries import recommendations, scores, shared_sql, similarity
+from tastemill.runtime import run_concurrently
 from tests import brute_force as brute
 from tests.support import assert_same_rows, spark_rows, spark_table, sql_rows, sql_table
 
-RATINGS = {1: {1: 5, 2: 3}, 2: {1: 4, 4: 1, 5: 2}, 3: {1: 1, 2: 1, 4: 5}, 4: {3: 5, 4: 4}}
-VECTORS = {1: [1.0, 0.0], 2: [1.0, 1.0], 3: [4.0, 4.0], 4: [4.0, 5.0]}
-
 
 def user_frame(spark, points):
     table = pa.table({"user_id": np.arange(len(points)), "features": to_vectors(points)})
@@ -24,20 +22,6 @@ def stored_matrix(folder):
     return users, brute.dense(cells[cells.user_id.isin(users.index)])
 
 
-def test_worked_example(spark):
-    rows = [(user, item, float(r)) for user, rated in RATINGS.items() for item, r in rated.items()]
-    cells = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
-    users = spark.createDataFrame(VECTORS.items(), "user_id bigint, features array<double>")
-    items = cells.select("item_id").distinct()
-    scored = neighbors.damped_mean(neighbors.sums_for_users(users, items, cells, users))
-
-    first = spark_table(scored.where("user_id = 1")).sort_values("item_id")
-    assert list(first.score) == pytest.approx([1.791667, 1.055556, 0.365981, 0.479726, 0.5], 1e-5)
-    best = ranking.best_items(ranking.unseen(scored, cells)).where("user_id = 1").orderBy("rank")
-    assert [row.item_id for row in best.collect()] == [5, 4, 3]
-    assert distances.total_distance(users).first().distance_sum == pytest.approx(22.073593)
-
-
 @pytest.mark.parametrize(
     "module, name",
     [
@@ -45,12 +29,16 @@ def test_worked_example(spark):
         (scores, "item_neighbor_scores"),
         (scores, "neighbor_rmse"),
         (recommendations, "recommend_by_nearest_users"),
+        (recommendations, "recommend_by_item_neighbors"),
+        (recommendations, "recommend_boosted"),
     ],
 )
 def test_cutting_hot_groups_changes_nothing(spark, odd_dir, monkeypatch, module, name):
     monkeypatch.setattr(neighbors, "TILE_SIDE", 4)
     monkeypatch.setattr(neighbors, "JOIN_TILE_SIDE", 4)
     monkeypatch.setattr(neighbors, "MAX_WEIGHT_COLUMNS", 2)
+    monkeypatch.setattr(leaders, "RATERS_PER_SLICE", 4)
+    monkeypatch.setattr(leaders, "USERS_PER_PASS", 3)
     monkeypatch.setattr(joins, "TARGETS_PER_BLOCK", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(grouping, "MAX_BROADCAST_KEYS", 10)
@@ -68,11 +56,24 @@ def test_estimated_mass_withstands_outliers_and_copies(spark):
     assert estimate.distance_sum == pytest.approx(true, rel=0.002)
 
 
+def test_the_reported_error_is_that_of_the_estimate(spark):
+    points = np.random.default_rng(5).lognormal(size=(1500, 4))
+    users, true = user_frame(spark, points), brute.mass(points)
+
+    def in_errors(draw):
+        redrawn = users.selectExpr(f"user_id + {draw * 10_000} AS user_id", "features")
+        found = distances.estimate_total_distance(redrawn, peers=100).first()
+        return (found.distance_sum - true) / found.standard_error
+
+    assert 0.6 < brute.root_mean_square(run_concurrently(spark, in_errors, range(24))) < 1.5
+    assert distances.estimate_total_distance(users, peers=1500).first().standard_error == 0
+
+
 @pytest.mark.parametrize("count", [0, 1, 30])
 def test_coinciding_vectors_have_no_mass(spark, count):
     users = user_frame(spark, np.full((count, 3), 0.1))
     for total in (distances.total_distance, distances.estimate_total_distance):
-        assert tuple(total(users).first()) == (count, count * (count - 1) // 2, 0)
+        assert total(users).first()[:3] == (count, count * (count - 1) // 2, 0)
 
 
 def test_approx_distance_mass(spark, data_dir):
@@ -94,12 +95,9 @@ def test_mass_normalized_scores(spark, request, tables):
     np.testing.assert_allclose(found.score, found.weighted_sum / brute.mass(users), rtol=0.002)
 
 
-@pytest.mark.parametrize(
-    "tables, exact_raters", [("data_dir", None), ("data_dir", 200), ("odd_dir", None)]
-)
-def test_approx_neighbor_recommendations(spark, request, monkeypatch, tables, exact_raters):
-    if exact_raters:
-        monkeypatch.setattr(shortlists, "MAX_EXACT_RATERS", exact_raters)
+@pytest.mark.parametrize("tables, raters_per_slice", [("data_dir", 50), ("odd_dir", 4096)])
+def test_approx_neighbor_recommendations(spark, request, monkeypatch, tables, raters_per_slice):
+    monkeypatch.setattr(leaders, "RATERS_PER_SLICE", raters_per_slice)
     folder = request.getfixturevalue(tables)
     users, matrix = stored_matrix(folder)
     matrix = matrix.reindex(index=users.index, columns=brute.titles(folder).index, fill_value=0.0)
@@ -109,7 +107,7 @@ def test_approx_neighbor_recommendations(spark, request, monkeypatch, tables, ex
     best = pd.DataFrame(-np.sort(-true.values)[:, :5], users.index)
     assert len(found.drop_duplicates(["user_id", "item_id"])) == len(found) == best.count().sum()
     true_scores = brute.at_pairs(true, found)
-    np.testing.assert_allclose(found.score, true_scores, rtol=0.02)
+    np.testing.assert_allclose(found.score, true_scores, rtol=1e-9)
     assert (true_scores >= best.min(axis=1)[found.user_id].values - 1e-9).mean() >= 0.9
 
 
@@ -125,20 +123,33 @@ def shortlist_lists(spark, points, ratings):
 
 
 @pytest.mark.parametrize("scatter", [0.2, 1.0, 5.0])
-def test_merged_raters_score_well_without_clusters_and_with_copies(spark, monkeypatch, scatter):
-    monkeypatch.setattr(shortlists, "MAX_EXACT_RATERS", 500)
+def test_hot_items_score_exactly_without_clusters_and_with_copies(spark, monkeypatch, scatter):
+    monkeypatch.setattr(leaders, "RATERS_PER_SLICE", 500)
     rng = np.random.default_rng(1)
     points = scatter * rng.normal(size=(2000, 10))
     points[:700] = points[0]
     ratings = rng.integers(1, 6, (2000, 80)) * (rng.random((2000, 80)) < 0.35).astype(float)
     found, true = shortlist_lists(spark, points, ratings)
-    np.testing.assert_allclose(found.score, true[found.user_id, found.item_id], rtol=0.01)
+    np.testing.assert_allclose(found.score, true[found.user_id, found.item_id], rtol=1e-9)
 
 
-@pytest.mark.parametrize("factors", [(2, 128), (2,)])
-def test_short_shortlists_are_lengthened_or_given_up(spark, monkeypatch, factors):
-    monkeypatch.setattr(shortlists, "SHORTLIST_FACTORS", factors)
+def test_short_shortlists_are_lengthened(spark, monkeypatch):
+    monkeypatch.setattr(shortlists, "FIRST_FACTOR", 2)
     points = np.random.default_rng(2).normal(size=(1500, 10))
     found, true = shortlist_lists(spark, points, 5 * np.eye(1500))
     fifth = np.sort(true)[found.user_id, -5]
     assert (true[found.user_id, found.item_id] >= fifth).mean() >= 0.9
+
+
+def test_a_thousand_users_get_exact_lists_from_few_rows(spark):
+    rng = np.random.default_rng(3)
+    points, ratings = rng.normal(size=(1000, 4)), 4.0 * (rng.random((1000, 3000)) < 0.003)
+    rows, columns = np.nonzero(ratings)
+    table = pa.table({"user_id": rows, "item_id": columns, "rating": ratings[rows, columns]})
+    users, items = user_frame(spark, points), spark.range(3000).toDF("item_id")
+    found = leaders.Raters.of(spark.createDataFrame(table), users, items).candidates(users, 5)
+    true = 1 / (1 + brute.distances(points, points)) @ ratings / ((ratings > 0).sum(axis=0) + 1)
+    lists = spark_table(ranking.best_items(found))
+    brute.assert_best(lists, pd.DataFrame(true).mask(ratings > 0))
+    np.testing.assert_allclose(lists.mean_score, true.mean(axis=1)[lists.user_id])
+    assert found.count() < ratings.size / 20

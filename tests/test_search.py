@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import to_vectors
 from tastemill.operators import joins
 from tastemill.operators.search import approximate, block, exact, index
-from tastemill.operators.search.regions import LengthShells, VoronoiRegions
+from tastemill.operators.search.regions import ShellRegions, VoronoiRegions
 from tastemill.queries import recommendations, similarity
 from tests import brute_force as brute
 from tests.support import on_both_folders, spark_table, tuples
@@ -56,7 +56,7 @@ def strategy(request, monkeypatch):
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(
     seed=st.integers(0, 2**32),
-    space=st.sampled_from([VoronoiRegions, LengthShells]),
+    space=st.sampled_from([VoronoiRegions, ShellRegions]),
     count=st.sampled_from([1, 2, 9, 300, 2000]),
     k=st.sampled_from([1, 5, 700]),
     hidden_share=st.sampled_from([0, 0.3, 1]),
@@ -88,6 +88,17 @@ def test_block_search_is_exact(seed, space, count, k, hidden_share, offset, regi
     assert list(zip(found.query_id, found["rank"], found.match_id)) == expected
 
 
+def test_clustered_vectors_of_equal_length_skip_most_regions():
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(30, 10)).repeat(400, axis=0) + 0.2 * rng.normal(size=(12_000, 10))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    space, queries = ShellRegions(points, 100), rng.normal(size=(200, 10))
+    region, reach = space.locate(points)
+    widest = pd.Series(reach).groupby(region).max()
+    bounds = space.bounds(queries, np.ones(200), widest.index.values, widest.values)
+    assert (bounds <= np.sort(-queries @ points.T)[:, 4:5]).mean() < 0.25
+
+
 def test_nearest_neighbors_match_brute_force(spark, strategy):
     points = awkward_points(np.random.default_rng(1), 600)
     found = exact.nearest_neighbors(frame(spark, "user_id", points), "user_id", 7)
@@ -130,7 +141,7 @@ def test_approximate_neighbors_reach_their_recall(spark, strategy):
     assert (found.distance <= np.sort(true)[found.id, 5] + 1e-12).mean() >= 0.93
 
 
-def test_approximate_items_widen_the_pool_when_every_item_has_fans(spark):
+def test_approximate_items_reach_their_recall_when_every_item_has_fans(spark):
     rng = np.random.default_rng(4)
     users, items = rng.normal(size=(600, 8)), rng.normal(size=(20_000, 8))
     items /= np.linalg.norm(items, axis=1, keepdims=True)

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import grouping, indexing, joins, matrix, ranking
-from tastemill.operators.least_squares import SideSolver
+from tastemill.operators import grouping, indexing, joins, leaders, matrix, ranking, routing
+from tastemill.operators.least_squares import Loss, solve_side
 from tests.support import settings, tuples
 
 N_ROWS = 30_000
@@ -73,12 +73,34 @@ def test_item_lists_can_be_paged(log):
     assert [page.item_ids for page in pages] == expected
 
 
-def test_a_solver_spreads_a_hot_key_over_ranges(log):
-    stored = SideSolver(log, "user_id", 0.01)._cells
+def test_a_solver_spreads_a_hot_key_over_ranges(log, monkeypatch):
+    monkeypatch.setattr(routing, "CELLS_PER_RANGE", 1000)
+    stored = routing.RoutedCells(log, "user_id").ranges
     assert stored.count() == N_ROWS
     assert largest_group(stored, "range") < N_ROWS / 10
 
 
+def test_a_half_step_shuffles_vectors_and_no_cell(log):
+    fixed = log.selectExpr("item_id", "array(1D, double(seq)) AS features")
+    with routing.RoutedCells(log, "user_id") as cells:
+        plan = executed_plan(solve_side(cells, fixed, Loss(0.01)))
+    above_cells = plan.split("FlatMapCoGroupsInArrow")[1].split("InMemoryTableScan")[0]
+    assert "InMemoryTableScan" in plan and "Exchange" not in above_cells
+
+
+def test_a_hot_item_is_scored_in_slices(log):
+    cells = log.selectExpr("seq AS user_id", "user_id AS item_id", "rating")
+    users = cells.selectExpr("user_id", "array(1D) AS features")
+    rows = leaders.Raters.of(cells, users, cells.select("item_id").distinct()).rows
+    assert rows.count() == N_ROWS
+    assert largest_group(rows, *leaders.SLICE) <= leaders.RATERS_PER_SLICE
+
+
+def test_offsets_add_up_across_partitions(log):
+    found = indexing.with_offsets(log.select("seq"), ["seq"], "seq", "before")
+    assert tuples(found) == [(seq, seq * (seq - 1) // 2) for seq in range(N_ROWS)]
+
+
 def test_a_grid_bounds_every_tile_and_covers_each_pair_once(log):
     grid = grouping.Grid(log, log, "user_id", 2000)
     left, right = grid.place_left(log, "seq"), grid.place_right(log, "item_id")

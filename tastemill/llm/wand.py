@@ -6,32 +6,34 @@ import numpy as np
 
 from tastemill.functions.arrays import places_in_runs
 
-BLOCK_SIZE = 32
+BLOCK_SIZE = 64
 
 
 class WandIndex:
     """An inverted index of ``(entry, term, weight)`` postings, with entries and terms from 0.
 
-    Postings are numbered by entry, so sorting a query's cursors sorts them by the entry they stand
-    on. Every list ends in a posting of the entry ``end``. ``no_term`` has only that posting.
+    A cursor is the number of a posting. Postings are numbered by entry, so sorting a query's
+    cursors sorts them by the entry they stand on. Every list ends in a posting of the entry
+    ``end``, and the list of ``no_term`` has no other.
     """
 
     def __init__(self, entries: np.ndarray, terms: np.ndarray, weights: np.ndarray):
         self.end, self.no_term = entries.max(initial=-1) + 1, terms.max(initial=-1) + 1
         lists, order = np.arange(self.no_term + 1), np.argsort(entries, kind="stable")
-        self.entry = np.append(entries[order], np.full(len(lists), self.end))
-        self.term = np.append(terms[order], lists)
+        term = np.append(terms[order], lists)
+        self.entry = np.append(entries[order], np.full(len(lists), self.end)).astype(np.int32)
         self.weight = np.append(weights[order], np.zeros(len(lists)))
 
-        self.by_list = np.argsort(self.term, kind="stable").astype(np.int32)
-        self.keys = self._key(self.by_list, self.entry[self.by_list])
-        place, weight = places_in_runs(self.term[self.by_list]), self.weight[self.by_list]
-        heads, blocks = np.flatnonzero(place == 0), np.flatnonzero(place % BLOCK_SIZE == 0)
-        self.head = self.by_list[heads]
-        self.list_max = np.maximum.reduceat(weight, heads)[self.term] * (self.entry < self.end)
-        lasts = np.append(blocks[1:], len(place)) - 1
-        self.block_keys, self.block_last = self.keys[lasts], self.entry[self.by_list[lasts]]
-        self.block_max = np.maximum.reduceat(weight, blocks)
+        self.by_list, self.list_key = np.argsort(term, kind="stable"), term * (self.end + 1)
+        self.keys = (self.list_key + self.entry)[self.by_list]
+        back, weight = np.argsort(self.by_list), self.weight[self.by_list]
+        place = places_in_runs(term[self.by_list])
+        heads, opens_block = np.flatnonzero(place == 0), place % BLOCK_SIZE == 0
+        self.head, self.following = self.by_list[heads], np.roll(self.by_list, -1)[back]
+        self.list_max = np.maximum.reduceat(weight, heads)[term] * (self.entry < self.end)
+        block = (opens_block.cumsum() - 1)[back]
+        self.block_max = np.maximum.reduceat(weight, np.flatnonzero(opens_block))[block]
+        self.block_last = self.entry[self.by_list[np.roll(opens_block, -1)]][block]
 
     def search(
         self, queries: np.ndarray, threshold: float
@@ -39,45 +41,43 @@ class WandIndex:
         """Query, entry and score of every pair whose shared terms weigh ``threshold`` or more.
 
         Each row of ``queries`` holds a query's terms, filled up with ``no_term``. A repeated term
-        counts once.
+        counts once. The pivot is the first entry that the maxima of the lists up to it could lift
+        to the threshold. It is scored only if the maxima of the blocks around it could too.
         """
         terms = np.sort(queries, axis=1)
         terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = self.no_term
         query, cursors = np.arange(len(terms)), self.head[terms]
         found = [(query[:0], query[:0], np.empty(0))]
         while True:
-            live = self.list_max[cursors].sum(axis=1) >= threshold
-            if not live.any():
+            cursors = np.sort(cursors.astype(np.int32), axis=1).astype(np.intp)
+            reached = self.list_max[cursors].cumsum(axis=1) >= threshold
+            live = np.flatnonzero(reached[:, -1])
+            if not len(live):
                 return tuple(map(np.concatenate, zip(*found)))
-            query, cursors = query[live], np.sort(cursors[live], axis=1)
-            cursors = cursors[:, self.entry[cursors.min(axis=0)] < self.end]
+            width = np.count_nonzero(self.entry[cursors.min(axis=0)] < self.end)
+            query, cursors = query[live], cursors[live, :width]
             at = self.entry[cursors]
-            short = self.list_max[cursors[:, :-1]].cumsum(axis=1) < threshold
-            pivot = at[np.arange(len(at)), short.sum(axis=1)]
+            pivot = at[np.arange(len(at)), reached.argmax(axis=1)[live]]
 
-            bound, beyond = self._block_bounds(cursors, at, pivot)
-            promising = bound >= threshold
+            leading = at <= pivot[:, None]
+            shallow = self._seek(cursors.copy(), self.block_last[cursors] < pivot[:, None], pivot)
+            promising = np.einsum("ij,ij->i", self.block_max[shallow], leading) >= threshold
             aligned = promising & (at[:, 0] == pivot)
-            on_pivot = at[aligned] == pivot[aligned, None]
-            score = (self.weight[cursors[aligned]] * on_pivot).sum(axis=1)
+            score = np.einsum("ij,ij->i", self.weight[cursors[aligned]], leading[aligned])
             hit = score >= threshold
             found.append((query[aligned][hit], pivot[aligned][hit], score[hit]))
 
-            target = np.where(promising, pivot + aligned, beyond)
-            row, column = np.nonzero(at < target[:, None])
-            wanted = self._key(cursors[row, column], target[row])
-            cursors[row, column] = self.by_list[np.searchsorted(self.keys, wanted)]
+            target, hopeless = pivot + aligned, np.flatnonzero(~promising)
+            ends = np.where(leading[hopeless], self.block_last[shallow[hopeless]] + 1, at[hopeless])
+            target[hopeless] = ends.min(axis=1, initial=self.end)
+            cursors = self._seek(cursors, at < target[:, None], target)
 
-    def _block_bounds(
-        self, cursors: np.ndarray, at: np.ndarray, pivot: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """What the blocks around each pivot allow at most, and the first entry they do not bound."""
-        leading = at <= pivot[:, None]
-        row, column = np.nonzero(leading)
-        block = np.searchsorted(self.block_keys, self._key(cursors[row, column], pivot[row]))
-        beyond = at.copy()
-        beyond[leading] = self.block_last[block] + 1
-        return np.bincount(row, self.block_max[block]), np.minimum(beyond.min(axis=1), self.end)
-
-    def _key(self, cursors: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        return self.term[cursors] * (self.end + 1) + entries
+    def _seek(self, cursors: np.ndarray, behind: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Move the cursors that are ``behind`` to their first posting from their query's target."""
+        flat, places = cursors.ravel(), np.flatnonzero(behind)
+        wanted, moved = target[places // cursors.shape[1]], self.following[flat[places]]
+        far = np.flatnonzero(self.entry[moved] < wanted)
+        keys = self.list_key[moved[far]] + wanted[far]
+        moved[far] = self.by_list[np.searchsorted(self.keys, keys)]
+        flat[places] = moved
+        return flat.reshape(cursors.shape)

@@ -28,8 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts stay."""
-    leaks = decontamination.find_leaks(docs, queries.benchmark_items(spark, sf_dir))
-    return decontamination.drop_contaminated(docs, leaks)
+    return decontamination.drop_contaminated(docs, queries.benchmark_items(spark, sf_dir))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

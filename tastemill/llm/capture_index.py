@@ -101,7 +101,7 @@ def capture_histories(runs: DataFrame) -> DataFrame:
 
 
 def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces of the runs arrive one after the other; a new one begins wherever the key falls."""
+    """The pieces of the runs arrive one after the other; a new one begins where the key falls."""
     if batches := list(batches):
         table = pa.Table.from_batches(batches)
         keys = table["merge_key"].to_pylist()

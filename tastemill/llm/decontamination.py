@@ -7,12 +7,13 @@ Case, punctuation and spacing are ignored. Texts are never shuffled: the index g
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import places_in_runs
@@ -20,8 +21,8 @@ from tastemill.llm.documents import (
     IDENTITY,
     identified_texts,
     join_findings,
-    map_chunks,
     text_function,
+    whole_text,
 )
 from tastemill.llm.wand import WandIndex
 from tastemill.llm.words import split_terms, window_hashes
@@ -34,15 +35,9 @@ GRAM = 3
 # BM25's usual saturation of term counts and strength of length normalization.
 K1, B = 1.2, 0.75
 
-MATCH_FIELDS = {
-    "item_id": "bigint",
-    "first_word": "bigint",
-    "bm25_share": "double",
-    "question_overlap": "double",
-    "answer_overlap": "double",
-}
-MATCHES = ", ".join(
-    ["doc_id bigint, text_hash bigint", *(f"{name} {kind}" for name, kind in MATCH_FIELDS.items())]
+LEAK = (
+    "item_id bigint, first_word bigint, bm25_share double, "
+    "question_overlap double, answer_overlap double"
 )
 
 
@@ -84,33 +79,31 @@ class Matcher:
         weight = postings["weight"].to_numpy()
         self.index = WandIndex(entry, term, weight / np.bincount(entry, weight)[entry])
 
-    def __call__(self, chunk: pa.RecordBatch) -> dict:
-        """The ``MATCHES`` of a chunk: the best passage for each document and leaked item."""
-        words = split_terms(chunk["text"])
+    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text, one ``LEAK`` per leaked item: that of its best verified passage."""
+        words = split_terms(texts)
         hashes = words.hashes()
         known = np.searchsorted(self.vocabulary, hashes) % len(self.vocabulary)
         terms = np.where(self.vocabulary[known] == hashes, known, self.index.no_term)
         terms = np.append(terms[words.codes], self.index.no_term).astype(np.int32)
 
         n_passages = np.maximum((words.counts - 1) // SEGMENT, words.counts > 0)
-        text = np.arange(chunk.num_rows).repeat(n_passages)
+        text = np.arange(len(texts)).repeat(n_passages)
         start = places_in_runs(text) * SEGMENT
         places = (words.edges[text] + start)[:, None] + np.arange(2 * SEGMENT)
         places[places >= words.edges[text + 1, None]] = -1
         passage, entry, share = self.index.search(terms[places], self.settings.min_bm25_share)
 
-        best = {}
+        best = [{} for _ in range(len(texts))]
         for hit in np.lexsort((passage, -share.round(9))):
             row, first, item = text[passage[hit]], start[passage[hit]], self.item_of[entry[hit]]
-            if (row, item) not in best:
+            if item not in best[row]:
                 wanted = self.words[item].values.to_numpy()
                 own = words.codes[words.edges[row] : words.edges[row + 1]]
                 near = own[max(first - 2 * len(wanted), 0) : first + 2 * (SEGMENT + len(wanted))]
                 if overlaps := self._verify(wanted, self.n_question[item].as_py(), hashes[near]):
-                    best[row, item] = (self.item_ids[item], first, share[hit], *overlaps)
-        rows = np.array([row for row, _ in best], np.int64)
-        fields = {name: [match[i] for match in best.values()] for i, name in enumerate(MATCH_FIELDS)}
-        return {name: chunk[name].take(rows) for name in IDENTITY} | fields
+                    best[row][item] = (self.item_ids[item], first, share[hit], *overlaps)
+        return [list(own.values()) for own in best]
 
     def _verify(self, item: np.ndarray, n_question: int, near: np.ndarray) -> list[float] | None:
         """The overlaps of question and answer, if they amount to a leak."""
@@ -126,7 +119,7 @@ class Matcher:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """One row of ``MATCHES`` for each document and each test item that has leaked into it.
+    """``doc_id, text_hash`` and a ``LEAK`` for each document and each item that leaked into it.
 
     ``items`` has ``item_id, question, answer``. An item without words in one of the two is a
     completion test: its first half is the question and its second half the answer. ``first_word``
@@ -135,16 +128,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: Settings = Settings(
     Texts of any length are searched whole. Null and empty texts match nothing, null ids are passed
     on, repeated documents and items match once each, and an empty table gives no rows.
     """
-    placed = _place_items(items, settings)
-    shards = sorted(shard for (shard,) in placed.select("shard").distinct().collect())
-    if not shards:
-        return small_frame(docs.sparkSession, [], MATCHES)
-    postings, found = _bm25_postings(placed), []
-    for shard in shards:
-        own = (table.where(F.col("shard") == shard).toArrow() for table in (placed, postings))
-        matches = map_chunks(identified_texts(docs), Matcher(*own, settings), MATCHES)
-        found.append(materialize(matches))
-    return reduce(DataFrame.union, found)
+    texts = identified_texts(docs)
+    found = [
+        materialize(texts.withColumn("leaks", leaks).select(*IDENTITY, F.inline("leaks")))
+        for leaks in _searches(items, settings)
+    ]
+    none = small_frame(docs.sparkSession, [], f"doc_id bigint, text_hash bigint, {LEAK}")
+    return reduce(DataFrame.union, found, none)
 
 
 def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -155,16 +145,34 @@ def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     rank = F.struct(-F.col("question_overlap") - F.col("answer_overlap"), "item_id", "first_word")
     per_document = leaks.groupBy(*IDENTITY).agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"),
-        F.min_by(F.struct(*MATCH_FIELDS), rank).alias("leak"),
+        F.min_by(F.struct(*leaks.drop(*IDENTITY).columns), rank).alias("leak"),
     )
-    return join_findings(docs.select("doc_id", "text"), per_document, "left").selectExpr(
+    return join_findings(identified_texts(docs).drop("text"), per_document, "left").selectExpr(
         "doc.doc_id", "leak IS NOT NULL AS contaminated", "ifnull(n_items, 0) AS n_items", "leak.*"
     )
 
 
-def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows without a leak, with all their columns."""
-    return join_findings(docs, leaks.select(*IDENTITY), "left_anti")
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
+    """The rows in which :func:`find_leaks` finds nothing, with all their columns.
+
+    Rows are filtered where they lie. Each index after the first reads what the one before it kept.
+    """
+    for number, leaks in enumerate(_searches(items, settings)):
+        docs = (materialize(docs) if number else docs).where(F.size(leaks) == 0)
+    return docs
+
+
+def _searches(items: DataFrame, settings: Settings) -> Iterator[Column]:
+    """For each index that the items need, its leaks in the ``text`` column."""
+    placed = _place_items(items, settings)
+    if shards := sorted(shard for (shard,) in placed.select("shard").distinct().collect()):
+        tables = placed, _bm25_postings(placed)
+        for shard in shards:
+            own = (table.where(F.col("shard") == shard).toArrow() for table in tables)
+            search = text_function(Matcher(*own, settings).leaks, f"array<struct<{LEAK}>>")
+            yield search(whole_text())
 
 
 def _term_hashes(texts: pa.Array) -> list[np.ndarray]:
@@ -208,4 +216,5 @@ def _bm25_postings(placed: DataFrame) -> DataFrame:
     idf = F.ln((n_segments + 1) / (F.col("frequency") + 0.5))
     damping = K1 * (1 - B + B * F.col("length") / mean_length)
     weight = (idf * F.col("count") * (K1 + 1) / (F.col("count") + damping)).alias("weight")
-    return materialize(lookup(counts, frequencies, "term").select("shard", "segment", "term", weight))
+    postings = lookup(counts, frequencies, "term").select("shard", "segment", "term", weight)
+    return materialize(postings)

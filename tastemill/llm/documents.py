@@ -81,11 +81,13 @@ def join_findings(
     """Join documents, under the alias ``doc``, to findings with their identity, under ``found``.
 
     The findings are counted, each row as ``entries`` or as one. If they are few they are broadcast
-    and the texts stay where they are; otherwise both sides are shuffled.
+    and the documents stay where they are; otherwise both sides are shuffled. Documents may have a
+    ``text_hash`` in place of their text.
     """
     found = materialize(findings)
     total = found.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
     if total <= MAX_BROADCAST_ENTRIES:
         found = F.broadcast(found)
-    same = F.expr("doc.doc_id <=> found.doc_id AND xxhash64(doc.text) = found.text_hash")
+    text_hash = "xxhash64(doc.text)" if "text" in docs.columns else "doc.text_hash"
+    same = F.expr(f"doc.doc_id <=> found.doc_id AND {text_hash} = found.text_hash")
     return docs.alias("doc").join(found.alias("found"), same, how)

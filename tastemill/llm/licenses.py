@@ -80,12 +80,11 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 
 def _hits(docs: DataFrame, grams: DataFrame) -> DataFrame:
-    """A row for each gram of a text that a template has, and one that ``opens_text`` for each text."""
+    """A row per gram of a text that a template has, and one per text that ``opens_text``."""
     per_size = dict(grams.groupBy("size").count().collect())
     sizes = sorted(per_size) or [GRAM]
-    places = grams.groupBy("hash").agg(
-        F.collect_list(F.struct("template", "label", "length", "source", "expected")).alias("places")
-    )
+    place = F.struct("template", "label", "length", "source", "expected")
+    places = grams.groupBy("hash").agg(F.collect_list(place).alias("places"))
     if sum(per_size.values()) <= MAX_BROADCAST_ENTRIES:
         places = F.broadcast(places)
     first_gram = f"ifnull(place, 0) = 0 AND size = {sizes[0]}"

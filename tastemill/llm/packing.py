@@ -28,7 +28,7 @@ MIN_STREAM_BYTES = 8_000_000
 
 SEQUENCES = (
     "token_ids binary, "
-    "pieces array<struct<doc_id: bigint, piece: int, start: bigint, length: bigint, offset: bigint>>"
+    "pieces array<struct<doc_id bigint, piece int, start bigint, length bigint, offset bigint>>"
 )
 
 

@@ -112,7 +112,7 @@ def count_text(text: bytes) -> tuple[int, ...]:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, group`` (``lang`` and ``source``), the ``COUNTS`` and ``base_failed``."""
+    """``doc_id, text_hash, group`` (``lang, source``), the ``COUNTS`` and ``base_failed``."""
 
     def count(texts: pa.Array) -> list[tuple]:
         return list(map(count_text, as_bytes(texts)))

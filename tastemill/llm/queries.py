@@ -56,7 +56,7 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents packed with the standard tokenizer, by default from the folder ``TOKENIZER_DIR``."""
+    """Documents packed with the standard tokenizer, by default from ``TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     return packing.pack(docs, tokenizer, END_ID, SEQUENCE_LENGTH)
 
@@ -230,7 +230,7 @@ FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts of words, symbols and repeats, and whether its group would keep it."""
+    """Every document's counts of words, symbols and repeats, and whether it is kept."""
     return quality.judge(read_table(spark, data_dir, "documents")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")),

@@ -74,7 +74,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     def in_bins(side: DataFrame, margin: int) -> DataFrame:
         bins = f"sequence(greatest(start - {margin}, 0) DIV {width}, (end + {margin}) DIV {width})"
-        return side.selectExpr("document", "scope", f"explode({bins}) AS bin", "kind", "start", "end")
+        return side.withColumn("bin", F.explode(F.expr(bins)))
 
     # Matches of one kind do not overlap, so a bin holds a bounded number of parts.
     secrets = in_bins(parts.where("role = 'secret'"), reach).alias("a")
@@ -92,8 +92,8 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def spans_per_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``doc_id, spans`` for every row of ``docs``; spans go by start, then by order of ``KINDS``."""
-    joined = _with_spans(docs.select("doc_id", "text"), findings)
+    """``doc_id, spans`` for every row of ``docs``; spans go by start, then as in ``KINDS``."""
+    joined = _with_spans(identified_texts(docs).drop("text"), findings)
     return joined.selectExpr("doc.doc_id", "ifnull(found.spans, array()) AS spans")
 
 
@@ -151,7 +151,8 @@ def _matches(kind: Kind) -> Column:
         lengths(values, "value"),
     )
     facts = {"kind": kind.name, "role": kind.role, "strong": kind.strong, "least": kind.min_value}
-    return F.struct(*(F.lit(fact).alias(name) for name, fact in facts.items()), matches.alias("all"))
+    constants = (F.lit(fact).alias(name) for name, fact in facts.items())
+    return F.struct(*constants, matches.alias("all"))
 
 
 def _parts(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ that is too full is dealt again on its remaining bits, which loses no pair eithe
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -131,7 +131,7 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     """
 
     def fingerprints(texts: pa.Array) -> list[int]:
-        return list(map(partial(fingerprint, shingle_words=settings.shingle_words), as_bytes(texts)))
+        return [fingerprint(text, settings.shingle_words) for text in as_bytes(texts)]
 
     printed = text_function(fingerprints, "bigint")("text").alias("fingerprint")
     prints = materialize(identified_texts(docs).select(*IDENTITY, printed))

@@ -85,7 +85,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Model:
-    """Indexed examples. Those with equal vectors share an entry and its ``(clean, toxic)`` tally."""
+    """Indexed examples. Equal vectors share an entry and its ``(clean, toxic)`` tally."""
 
     vocabulary: Vocabulary
     index: CosineIndex

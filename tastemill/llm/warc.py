@@ -154,7 +154,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int, default_date: str) -
     Only digests that occur twice are joined back, so payloads move only if those are many.
     """
     fetched = F.col("fetched_at") if ("fetched_at", "timestamp") in pages.dtypes else F.lit(None)
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(fetched), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(fetched), epoch)
     date = F.coalesce(F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(default_date))
     url = F.coalesce(F.nullif(F.make_valid_utf8("url"), F.lit("")), F.lit(NO_URL))
     page_id = F.col("page_id").cast("bigint").alias("page_id")

@@ -54,11 +54,12 @@ def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
 
 
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
-    """A table of ``(doc_id, text[, lang, source])`` rows, with further columns of clashing names."""
+    """A table of ``(doc_id, text[, lang, source])`` rows, and columns with clashing names."""
     filled = [(*row, None, None)[:4] for row in rows]
     kinds = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
     columns = {
-        name: pa.array([row[i] for row in filled], kind) for i, (name, kind) in enumerate(kinds.items())
+        name: pa.array([row[i] for row in filled], kind)
+        for i, (name, kind) in enumerate(kinds.items())
     }
     frame = spark.createDataFrame(pa.table(columns)).repartition(partitions)
     sized = frame.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -5,7 +5,6 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -17,7 +16,7 @@ from tests.support import spark_rows, sql_rows, tuples
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 DEFINITION = (FOLDER / queries.TOKENIZER).read_text("utf-8")
 TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), tokens.WordEncoder(DEFINITION)
-FRAGMENTS = [*"aJIsStÉßÿ×Σİ1'.,!?;:<| \n\t\v\x1c\x85 ́̌̇字😀", "<|endoftext|>"]
+FRAGMENTS = [*"aJIsStÉßÿ×Σİ1'.,!?;:)*%<| \n\t\v\x1c\x85 ́̌̇字😀", "<|endoftext|>"]
 
 
 def plain_ids(text, tokenizer=TOKENIZER):

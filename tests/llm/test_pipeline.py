@@ -28,7 +28,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, data_dir):
     clean, unique, unleaked, redacted = kept.values()
     labels = sql_rows(data_dir, "FROM labels")
     assert sum((row["doc_id"] in clean) == row["toxic"] for row in labels) <= 0.02 * len(labels)
-    assert before.items() > clean.items() > unique.items() > unleaked.items() - {(None, prose(5, 70))}
+    assert before.items() > clean.items() > unique.items() > unleaked.items()
     assert [sorted(planted.keys() & left.keys()) for left in kept.values()] == [
         *([-4, -3, -2, -1], [-4, -3, -2], [-4, -2], [-4, -2]),
     ]

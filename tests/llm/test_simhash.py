@@ -43,8 +43,8 @@ def plain_result(rows):
 def cloud(seed, size, flips):
     chance = random.Random(seed)
     center = chance.getrandbits(64)
-    moved = (center ^ sum(1 << bit for bit in chance.sample(range(64), n % flips)) for n in range(size))
-    return [value - 2**63 for value in moved]
+    masks = (sum(1 << bit for bit in chance.sample(range(64), n % flips)) for n in range(size))
+    return [(center ^ mask) - 2**63 for mask in masks]
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 9])
@@ -70,7 +70,8 @@ def test_components_follow_long_chains_and_large_stars_across_partitions(spark):
     pairs = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500)), (7000, 7000)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         found = components.component_roots(spark.createDataFrame(pairs, components.LINKS))
-    expected = dict.fromkeys([*range(1, 500), 999], 0) | dict.fromkeys(sorted(chain)[1:], min(chain))
+    expected = dict.fromkeys([*range(1, 500), 999], 0)
+    expected |= dict.fromkeys(sorted(chain)[1:], min(chain))
     assert dict(found.collect()) == expected
 
 
@@ -85,7 +86,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     rows += [(None, base), (60, base.upper()), (61, prose(4, 70))]
     docs, expected = documents(spark, rows), plain_result(rows)
     found = simhash.near_duplicates(docs).select("doc_id", "fingerprint", "component_id").collect()
-    assert in_order((key, value % 2**64, least) for key, value, least in found) == in_order(expected)
+    unsigned = ((key, value % 2**64, least) for key, value, least in found)
+    assert in_order(unsigned) == in_order(expected)
 
     kept = simhash.drop_near_duplicates(docs)
     firsts = {row for row, (key, _, least) in zip(rows, expected) if key == least}

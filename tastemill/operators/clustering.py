@@ -74,9 +74,9 @@ def fit_kmeans(
 ) -> Centers:
     """k-means on a stored table of ids and ``features``, however that table is partitioned.
 
-    ``n_starts`` runs of greedy k-means++ compete on ``START_SAMPLE`` vectors, drawn by a seeded hash
-    of their ids. Lloyd's algorithm then moves the best start on all vectors until it settles, and
-    warns if ``MAX_ITERATIONS`` are too few. ``k`` distinct vectors suffice to use all clusters.
+    ``n_starts`` runs of greedy k-means++ compete on ``START_SAMPLE`` vectors, drawn by a seeded
+    hash of their ids. Lloyd's algorithm then moves the best start on all vectors until it settles,
+    and warns if ``MAX_ITERATIONS`` are too few. ``k`` distinct vectors fill all clusters.
     """
     lot = F.xxhash64(F.lit(seed), *(name for name in vectors.columns if name != "features"))
     drawn = vectors.select(lot.alias("lot"), "features").orderBy("lot").limit(START_SAMPLE)
@@ -128,8 +128,8 @@ def boost(scores: DataFrame) -> DataFrame:
     The old score is kept as ``base_score``.
     """
     bonus = F.when(F.col("same_cluster"), BOOST_SHARE * F.col("mean_score")).otherwise(0.0)
-    raised = (F.col("score") + bonus).alias("score")
-    return scores.select("user_id", "item_id", F.expr("score AS base_score"), "same_cluster", raised)
+    base, raised = F.col("score").alias("base_score"), (F.col("score") + bonus).alias("score")
+    return scores.select("user_id", "item_id", base, "same_cluster", raised)
 
 
 def _start(sample: np.ndarray, k: int, seed: list[int]) -> dict:

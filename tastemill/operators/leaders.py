@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
 from tastemill.functions.buckets import bucket_of
+from tastemill.functions.vectors import vector_width
 from tastemill.operators import matrix, neighbors, ranking
 from tastemill.operators.grouping import Batches, run_starts, sort_into_groups, whole_groups
 from tastemill.operators.joins import VectorReader, collect_if_small, lookup, with_vectors
@@ -60,30 +61,31 @@ class Raters:
     ) -> Raters:
         """Prepare ``items(item_id)``, which may have a ``cluster_id``.
 
-        A score is the weighted sum of ratings, divided by the raters plus one if ``damped``. An item
-        without raters gets one rating of 0, so that it stays a candidate.
+        A score is the weighted sum of ratings, divided by the raters plus one if ``damped``. An
+        item without raters gets one rating of 0, so that it stays a candidate.
         """
         known = matrix.for_users(cells.select(*matrix.CELL), user_vectors)
-        sized = _clustered(items, "item_id").join(matrix.cell_counts(known, "item_id"), "item_id", "left")
-        sized, anyone = materialize(sized), user_vectors.select("user_id").first() or [0]
-        blank = {"user_id": F.lit(anyone[0]), "rating": F.lit(0.0), "n_cells": F.lit(1)}
-        unrated = sized.where("n_cells IS NULL").withColumns(blank)
+        counts = matrix.cell_counts(known, "item_id")
+        sized = materialize(_clustered(items, "item_id").join(counts, "item_id", "left"))
+        rated, read = with_vectors(lookup(known, sized, "item_id"), user_vectors, "user_id")
+        blank = {"user_id": F.lit(-(1 << 63)), "rating": F.lit(0.0), "n_cells": F.lit(1)}
+        if "features" in rated.columns:
+            blank["features"] = F.array_repeat(F.lit(0.0), vector_width(user_vectors))
+        rows = rated.unionByName(sized.where("n_cells IS NULL").withColumns(blank))
         n_slices = F.ceil(F.col("n_cells") / RATERS_PER_SLICE)
-        rows = lookup(known, sized, "item_id").unionByName(unrated).select(
-            *matrix.PAIR,
-            (F.col("rating") / (F.col("n_cells") + 1 if damped else 1)).alias("rating"),
-            bucket_of(n_slices, "user_id").alias("slice"),
-            (n_slices == 1).alias("whole"),
-            "cluster_id",
-        )
-        return cls(*with_vectors(rows, user_vectors, "user_id"), sized.count())
+        sliced = {
+            "rating": F.col("rating") / (F.col("n_cells") + 1 if damped else 1),
+            "slice": bucket_of(n_slices, "user_id"),
+            "whole": n_slices == 1,
+        }
+        return cls(rows.withColumns(sliced).drop("n_cells"), read, sized.count())
 
     def candidates(self, users: DataFrame, n: int, decimals: int | None = None) -> DataFrame:
         """``PARTS`` and ``mean_score`` of unseen items, among them each user's ``n`` best.
 
-        ``users`` has ``user_id, features``. With a ``cluster_id``, the ``n`` best inside and outside
-        that cluster are both included. Scores are compared at ``decimals``, if given. The mean is
-        over all items, seen or not. Each block of users takes one pass over the cells.
+        ``users`` has ``user_id, features``. With a ``cluster_id``, the ``n`` best inside and
+        outside that cluster are both included. Scores are compared at ``decimals``, if given. The
+        mean is over all items, seen or not. Each block of users takes one pass over the cells.
         """
         users = _clustered(users, "user_id", "features")
         if (few := collect_if_small(users, USERS_PER_PASS)) is not None:
@@ -106,7 +108,7 @@ class Raters:
                 yield from score_slices(users, slices, read, n, decimals, skip_seen)
 
         parts = sort_into_groups(self.rows, SLICE).mapInArrow(run, PARTS).repartition("user_id")
-        total = F.max(F.when(F.isnull("item_id"), F.col("score"))).over(Window.partitionBy("user_id"))
+        total = F.expr("max(if(item_id IS NULL, score, NULL))").over(Window.partitionBy("user_id"))
         return only_unseen(add_parts(parts).withColumn("mean_score", total / max(self.n_items, 1)))
 
 
@@ -144,7 +146,8 @@ def score_slices(
         for same in np.unique(inside[:, whole]):
             podiums[same].offer(items[whole], np.where(inside == same, scores, -np.inf)[:, whole])
     for same, podium in podiums.items():
-        yield _as_parts(ids, podium.items, podium.scores, same).filter(podium.scores.ravel() > -np.inf)
+        filled = podium.scores.ravel() > -np.inf
+        yield _as_parts(ids, podium.items, podium.scores, same).filter(filled)
     yield _as_parts(ids, 0, totals, False).set_column(1, "item_id", pa.nulls(len(ids), pa.int64()))
 
 

@@ -36,7 +36,7 @@ class RoutedCells:
     """Materialized cells in fixed ranges of ``key``, for a matrix of any size.
 
     Ranges are equally large, so a busy user or popular item simply spans several. A routing table
-    says which vectors each range needs, and a vector is sent once to each of them. Inside a ``with``
+    says which vectors each range needs, and a vector is sent once to each of them. In a ``with``
     block the ranges are cached, so that passes shuffle no cells; a lost cache is read again.
     """
 

@@ -25,7 +25,8 @@ def nearest_neighbors(
 ) -> DataFrame:
     """About the ``k`` nearest others of each vector, found by skipping the marginal regions."""
     index = build_index(vectors, key, VoronoiRegions, useful_copies=k + 1)
-    return exact.as_neighbors(_search(index, exact.neighbor_queries(vectors, key, k), k, recall), key)
+    queries = exact.neighbor_queries(vectors, key, k)
+    return exact.as_neighbors(_search(index, queries, k, recall), key)
 
 
 def top_items(

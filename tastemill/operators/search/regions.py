@@ -110,7 +110,7 @@ class ShellRegions:
     def bounds(
         self, queries: np.ndarray, effort: np.ndarray, regions: np.ndarray, reach: np.ndarray
     ) -> np.ndarray:
-        """The least rough cost in each cell of the given reach; a lower ``effort`` shrinks cells."""
+        """The least rough cost in each cell of the given reach; less ``effort`` shrinks cells."""
         centers, lengths = self.centers[regions], np.sqrt(arrays.squared_lengths(queries))
         in_cell = queries @ centers.T + np.outer(lengths * np.sqrt(effort), reach)
         margin = ROUNDING_MARGIN * (np.sqrt(arrays.squared_lengths(centers)) + reach)

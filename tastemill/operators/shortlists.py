@@ -86,7 +86,7 @@ def _segment_centers(user_vectors: DataFrame, total: int) -> np.ndarray:
 
 
 def _shortlists(raters: Raters, centers: np.ndarray, users: DataFrame, depth: int) -> DataFrame:
-    """``segment, item_id``: the ``depth`` best items at the center of each of the users' segments."""
+    """``segment, item_id``: the ``depth`` best items at the centers of the users' segments."""
     used = users.select("cluster_id").distinct().toArrow()["cluster_id"].to_numpy()
     points = {"user_id": used, "features": to_vectors(centers[used])}
     points = pa.table(points | {"cluster_id": pa.nulls(len(used), pa.int64())})

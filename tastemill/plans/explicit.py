@@ -1,4 +1,4 @@
-"""Jobs that fit vectors to star ratings, and then describe taste clusters or suggest like movies."""
+"""Jobs that fit vectors to star ratings, then describe taste clusters or suggest like movies."""
 
 from __future__ import annotations
 
@@ -32,7 +32,8 @@ def cluster_favorites(
     cells, model = _fit(output, ratings, rank)
     centers = steps.store_centers(output, model.users, n_clusters)
     members = output.table("user_clusters", centers.assign(model.users))
-    charts = steps.store_favorites(output, cells, members, CATALOG.read(output.spark, catalog, output))
+    entries = CATALOG.read(output.spark, catalog, output)
+    charts = steps.store_favorites(output, cells, members, entries)
     entry = F.struct("item_id", "title", "n_ratings", "mean_rating")
     charts = charts.groupBy("cluster_id").agg(ranking.in_rank_order(entry).alias("favorites"))
     described = lookup(members, materialize(charts), "cluster_id")
@@ -55,9 +56,9 @@ def recommend_by_items(
     own = materialize(matrix.for_users(cells, steps.user_table(output.spark, users)))
     rated = neighbors.damped_mean(neighbors.weighted_sums(own, own, model.items, key="item_id"))
     rated = number_within(materialize(rated), ["user_id"], [F.desc("rating"), "item_id"], "rank")
+    best = leaders.best_by_own_items(own, model.items, n)
     lists = rated.withColumn("list_name", F.lit("rated")).unionByName(
-        leaders.best_by_own_items(own, model.items, n).withColumn("list_name", F.lit("recommended")),
-        allowMissingColumns=True,
+        best.withColumn("list_name", F.lit("recommended")), allowMissingColumns=True
     )
     lists = lookup(lists, model.items, "item_id").selectExpr(
         "user_id", "list_name", "int(rank) AS rank", "item_id", "rating", "score", "features"

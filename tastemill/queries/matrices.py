@@ -49,7 +49,8 @@ _WIDE_RATINGS = ", ".join(
 )
 RATING_MATRIX_WIDE_SQL = f"""
     WITH cells AS ({MEAN_CELLS}), listed AS (
-        SELECT item_id FROM cells GROUP BY item_id ORDER BY count(*) DESC, item_id LIMIT {WIDE_ITEMS}
+        SELECT item_id FROM cells GROUP BY item_id
+        ORDER BY count(*) DESC, item_id LIMIT {WIDE_ITEMS}
     )
     SELECT user_id, item_ids, {_WIDE_RATINGS}
     FROM cells, (SELECT list(item_id ORDER BY item_id) AS item_ids FROM listed)

@@ -78,13 +78,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 class Relay:
-    """Materializes the successive states of an iteration, removing each once the next is written."""
+    """Materializes the states of an iteration, removing each once the next is written."""
 
     def __init__(self):
         self._written = None
 
     def write(self, frame: DataFrame) -> DataFrame:
-        """Like :func:`materialize`. The table that the previous call returned can be read no more."""
+        """Like :func:`materialize`. The table of the previous call can be read no more."""
         spark = frame.sparkSession
         path = f"{_scratch_folder.get() or shared_folder(spark) + '/staged'}/{uuid.uuid4().hex}"
         frame.write.parquet(path)

@@ -4,6 +4,7 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tastemill import queries
 from tests.support import assert_same_rows, spark_rows, sql_rows
@@ -16,17 +17,32 @@ STATEMENTS = {
 }
 
 
+def with_sound_plan(frame):
+    plan = frame._jdf.queryExecution().sparkPlan().toString()
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+    return frame
+
+
 @pytest.fixture(scope="module")
 def runs(spark, request):
-    """The rows and plans of all selected cases; side by side they take a fraction of the time."""
+    """The rows of all selected cases; side by side they take a fraction of the time.
+
+    The plan of every result, and of every table staged on the way to it, is checked too.
+    """
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, path):
+        with_sound_plan(writer._df)
+        write(writer, path)
 
     def run(name, folder):
-        result = QUERIES[name](spark, folder)
-        return spark_rows(result), result._jdf.queryExecution().executedPlan().toString()
+        return spark_rows(with_sound_plan(QUERIES[name](spark, folder)))
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
-    with ThreadPoolExecutor(6) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
         return {
             (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
             for name, tables in cases
@@ -36,8 +52,6 @@ def runs(spark, request):
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(request, runs, name, tables):
-    rows, plan = runs[name, tables].result()
+    rows = runs[name, tables].result()
     assert rows
     assert_same_rows(rows, sql_rows(request.getfixturevalue(tables), STATEMENTS[name]))
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan

@@ -96,7 +96,8 @@ def test_rating_files_are_loaded_or_quarantined(spark, tmp_path, inbox):
 
 def test_a_withdrawal_lets_an_untouched_item_into_the_chart(spark, odd_dir, tmp_path, inbox):
     data = Dataset(spark, odd_dir)
-    user, model = data.user_vectors.first().user_id, ("user_vectors", "cluster_centers")
+    user = data.user_vectors.where("user_id BETWEEN 1 AND 1000").first().user_id
+    model = ("user_vectors", "cluster_centers")
     job = serving.ClusterCharts(spark, str(tmp_path / "store"), *map(data.source, model))
     for name, rated in (("a.tsv", [(item, 4) for item in range(12)]), ("b.tsv", [(0, 0)])):
         write_files(inbox, {name: "".join(f"{user}\t{item}\t{stars}\t\n" for item, stars in rated)})

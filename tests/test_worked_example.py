@@ -66,7 +66,7 @@ EXPECTED = [
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("example")
-    cells = [(user, item, stars) for user, rated in RATINGS.items() for item, stars in rated.items()]
+    cells = [(user, item, stars) for user, own in RATINGS.items() for item, stars in own.items()]
     write_table(folder, "rating_log", [(seq, *cell, 0) for seq, cell in enumerate(cells)])
     write_table(folder, "movie_catalog", [(n, n, f"Movie {n}", None) for n in range(1, 6)])
     write_table(folder, "user_vectors", list(enumerate(USERS, start=1)))
@@ -79,7 +79,7 @@ def data(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, data):
     names, known = sorted({case[0] for case in EXPECTED}), queries.by_name()
-    found = run_concurrently(spark, lambda name: materialize(known[name](spark, data.folder)), names)
+    found = run_concurrently(spark, lambda key: materialize(known[key](spark, data.folder)), names)
     return dict(zip(names, found))
 
 

@@ -7,9 +7,9 @@ from array import array
 
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_BYTES = 64
-CLOSING_MARKS = b".,!?;:"
+CLOSING_MARKS = b'.,!?;:")]*#$%&'
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 PROBE = "A probe:  it's\tÉté, GRÖßE!! a1b22\n(x_y) don't.\r\nMiXed niño; e\u0301 \u0301 aΣ 字. "
 
@@ -22,12 +22,15 @@ class WordEncoder(dict):
     Any other tokenizer is given whole texts.
     """
 
+    __slots__ = ("tokenizer", "tokenize", "packed", "spelling", "by_words")
+
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model, splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        self.tokenize, splitter = self.tokenizer.model.tokenize, self.tokenizer.pre_tokenizer
+        self.packed = {n: array("I", [n]).tobytes() for n in self.tokenizer.get_vocab().values()}
         letters = filter(LETTERS.match, map(chr, range(256))) if splitter else []
         self.spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in letters}
         self.by_words = self._by_words(PROBE.encode()) == self._whole(PROBE)
@@ -38,16 +41,15 @@ class WordEncoder(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         head = word.rstrip(CLOSING_MARKS)
-        letters = head.decode()
-        if not LETTERS.fullmatch(letters):
+        if not (head.isalpha() or LETTERS.fullmatch(head.decode())):
             ids = self._whole(word.decode())
         elif head != word:
             ids = self[head] + self[word[len(head) :]]
-        elif not letters.islower():
+        elif not (letters := word.decode()).islower():
             ids = self[letters.lower().encode()]
         else:
-            tokens = self.model.tokenize(letters.translate(self.spelling))
-            ids = array("I", [token.id for token in tokens]).tobytes()
+            spelled = letters if letters.isascii() else letters.translate(self.spelling)
+            ids = b"".join([self.packed[token.id] for token in self.tokenize(spelled)])
         if len(word) <= MAX_REMEMBERED_BYTES:
             if len(self) >= MAX_REMEMBERED_WORDS:
                 self.clear()

@@ -27,6 +27,14 @@ MAX_COLLECTED_VALUES = 4_000_000
 SUMMANDS_PER_TASK = 64
 
 
+def hot_keys(sizes: DataFrame) -> DataFrame:
+    """Compute a table of oversized keys once. It is broadcast if it is counted and small."""
+    few = collect_if_small(sizes, MAX_BROADCAST_KEYS)
+    if few is None:
+        return materialize(sizes)
+    return F.broadcast(sizes.sparkSession.createDataFrame(few, sizes.schema))
+
+
 class Grid:
     """Cuts the work between two tables' rows of one key into tiles of bounded size.
 
@@ -42,12 +50,7 @@ class Grid:
             F.expr(f"greatest(ceil(count_if(is_left) / {side}), 1) AS _rows"),
             F.expr(f"greatest(ceil(count_if(NOT is_left) / {side}), 1) AS _columns"),
         )
-        hot = sizes.where("_rows > 1 OR _columns > 1")
-        few = collect_if_small(hot, MAX_BROADCAST_KEYS)
-        if few is None:
-            self._hot = materialize(hot)
-        else:
-            self._hot = F.broadcast(left.sparkSession.createDataFrame(few, hot.schema))
+        self._hot = hot_keys(sizes.where("_rows > 1 OR _columns > 1"))
 
     def place_left(self, frame: DataFrame, spread_by: str) -> DataFrame:
         """Add the tile columns to left rows, choosing their grid row by a hash of ``spread_by``."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
-from tastemill.functions.buckets import bucket_of
+from tastemill.functions.buckets import bucket_of, every_bucket
 from tastemill.functions.vectors import vector_width
 from tastemill.operators import matrix, neighbors, ranking
-from tastemill.operators.grouping import Batches, run_starts, sort_into_groups, whole_groups
+from tastemill.operators.grouping import (
+    Batches,
+    hot_keys,
+    run_starts,
+    sort_into_groups,
+    whole_groups,
+)
 from tastemill.operators.joins import VectorReader, collect_if_small, lookup, with_vectors
-from tastemill.runtime import materialize, spread
+from tastemill.runtime import materialize, spread, together
 
 RATERS_PER_SLICE = 4096
 USERS_PER_PASS = 1024
@@ -47,12 +53,69 @@ class Podium:
         self.items, self.scores = (np.take_along_axis(table, best, 1) for table in (items, scores))
 
 
+@dataclass(frozen=True)
+class SliceScorer:
+    """What a task does with sorted batches of whole slices of :class:`Raters`."""
+
+    read: VectorReader
+    damped: bool
+
+    def parts(
+        self,
+        users: pa.Table,
+        batches: Iterable[pa.RecordBatch],
+        n: int,
+        decimals: int | None = None,
+        skip_seen: bool = True,
+    ) -> Iterator[pa.RecordBatch]:
+        """``PARTS``: the sums of split items, the best whole items and, without an item, the total.
+
+        An item that a user has rated scores minus infinity.
+        """
+        ids, points = users["user_id"].to_numpy(), arrays.to_matrix(users["features"])
+        podiums = {same: Podium(len(ids), n, decimals) for same in (False, True)}
+        totals = np.zeros((len(ids), 1))
+        for batch in batches:
+            markers = batch.filter(pc.equal(batch["rating"], 0))
+            if not markers:
+                continue
+            batch = batch.filter(pc.is_in(batch["item_id"], markers["item_id"]))
+            starts = run_starts(batch, SLICE)
+            scores = self._scores(points, batch, starts)
+            totals += scores.sum(axis=1, keepdims=True)
+            rater = pc.index_in(batch["user_id"], pa.array(ids)).fill_null(-1).to_numpy()
+            own = np.flatnonzero((rater >= 0) & (batch["rating"].to_numpy() != 0) & skip_seen)
+            scores[rater[own], np.searchsorted(starts, own, side="right") - 1] = -np.inf
+
+            items, whole = markers["item_id"].to_numpy(), np.array(markers["n_cells"].is_null())
+            inside = users["cluster_id"].to_numpy()[:, None] == np.array(markers["cluster_id"])
+            yield _as_parts(ids, items[~whole], scores[:, ~whole], inside[:, ~whole])
+            for same in np.unique(inside[:, whole]):
+                offered = np.where(inside == same, scores, -np.inf)
+                podiums[same].offer(items[whole], offered[:, whole])
+        for same, podium in podiums.items():
+            filled = podium.scores.ravel() > -np.inf
+            yield _as_parts(ids, podium.items, podium.scores, same).filter(filled)
+        no_item = pa.nulls(len(ids), pa.int64())
+        yield _as_parts(ids, 0, totals, False).set_column(1, "item_id", no_item)
+
+    def _scores(self, points: np.ndarray, batch: pa.RecordBatch, starts: np.ndarray) -> np.ndarray:
+        left, right = arrays.lift_left(points), arrays.lift_right(self.read(batch))
+        ratings, sums = batch["rating"].to_numpy(), np.empty((len(left), len(starts)))
+        for rows in arrays.row_blocks(len(left), len(right)):
+            sums[rows] = np.add.reduceat(arrays.closeness(left[rows], right) * ratings, starts, 1)
+        # The rows of a whole item, with its marker, are its raters plus one.
+        split_raters = batch["n_cells"].take(starts).fill_null(0).to_numpy()
+        divisors = np.maximum(np.diff(starts, append=len(ratings)), split_raters + 1)
+        return sums / divisors if self.damped else sums
+
+
 @dataclass(frozen=True)
 class Raters:
     """The cells of the items to score, in slices. A popular item has many, whose sums add up."""
 
     rows: DataFrame
-    read: VectorReader
+    scorer: SliceScorer
     n_items: int
 
     @classmethod
@@ -61,24 +124,28 @@ class Raters:
     ) -> Raters:
         """Prepare ``items(item_id)``, which may have a ``cluster_id``.
 
-        A score is the weighted sum of ratings, divided by the raters plus one if ``damped``. An
-        item without raters gets one rating of 0, so that it stays a candidate.
+        A score is the weighted sum of ratings, divided by the raters plus one if ``damped``. Each
+        slice of a listed item gets a marker, a row with the rating 0. That keeps an item without
+        raters a candidate and spares the cells a join with the items.
         """
         known = matrix.for_users(cells.select(*matrix.CELL), user_vectors)
-        counts = matrix.cell_counts(known, "item_id")
-        sized = materialize(_clustered(items, "item_id").join(counts, "item_id", "left"))
-        rated, read = with_vectors(lookup(known, sized, "item_id"), user_vectors, "user_id")
-        blank = {"user_id": F.lit(-(1 << 63)), "rating": F.lit(0.0), "n_cells": F.lit(1)}
+        hot = matrix.cell_counts(known, "item_id").where(F.col("n_cells") > RATERS_PER_SLICE)
+        (rated, read), hot, n_items = together(
+            cells.sparkSession,
+            partial(with_vectors, cells.select(*matrix.CELL), user_vectors, "user_id"),
+            partial(hot_keys, hot),
+            items.count,
+        )
+        n_slices = F.ceil(F.coalesce("n_cells", F.lit(1)) / RATERS_PER_SLICE)
+        blank = {"user_id": F.lit(-(1 << 63)), "rating": F.lit(0.0)}
         if "features" in rated.columns:
             blank["features"] = F.array_repeat(F.lit(0.0), vector_width(user_vectors))
-        rows = rated.unionByName(sized.where("n_cells IS NULL").withColumns(blank))
-        n_slices = F.ceil(F.col("n_cells") / RATERS_PER_SLICE)
-        sliced = {
-            "rating": F.col("rating") / (F.col("n_cells") + 1 if damped else 1),
-            "slice": bucket_of(n_slices, "user_id"),
-            "whole": n_slices == 1,
-        }
-        return cls(rows.withColumns(sliced).drop("n_cells"), read, sized.count())
+        markers = lookup(_clustered(items, "item_id"), hot, "item_id", "left").withColumns(blank)
+        markers = markers.withColumn("slice", every_bucket(n_slices))
+        rated = lookup(rated, hot, "item_id", "left")
+        rated = rated.withColumn("slice", bucket_of(n_slices, "user_id"))
+        rows = rated.unionByName(markers, allowMissingColumns=True)
+        return cls(rows, SliceScorer(read, damped), n_items)
 
     def candidates(self, users: DataFrame, n: int, decimals: int | None = None) -> DataFrame:
         """``PARTS`` and ``mean_score`` of unseen items, among them each user's ``n`` best.
@@ -100,57 +167,18 @@ class Raters:
         self, users: pa.Table, n: int, decimals: int | None = None, skip_seen: bool = True
     ) -> DataFrame:
         """:meth:`candidates` for one block. Without ``skip_seen`` its ids need not be users'."""
-        read = self.read
+        scorer = self.scorer
 
         def run(batches: Batches) -> Batches:
             if users.num_rows:
                 slices = (batch for batch, _ in whole_groups(batches, SLICE))
-                yield from score_slices(users, slices, read, n, decimals, skip_seen)
+                yield from scorer.parts(users, slices, n, decimals, skip_seen)
 
         parts = sort_into_groups(self.rows, SLICE).mapInArrow(run, PARTS).repartition("user_id")
         total = F.expr("max(if(item_id IS NULL, score, NULL))").over(Window.partitionBy("user_id"))
         return only_unseen(add_parts(parts).withColumn("mean_score", total / max(self.n_items, 1)))
 
 
-def score_slices(
-    users: pa.Table,
-    batches: Iterable[pa.RecordBatch],
-    read: VectorReader,
-    n: int,
-    decimals: int | None = None,
-    skip_seen: bool = True,
-) -> Iterator[pa.RecordBatch]:
-    """``PARTS`` from sorted batches of whole slices. An item that a user rated scores ``-inf``.
-
-    They are the sums of split items, the best whole items and, without an item, the sum of all.
-    """
-    ids, left = users["user_id"].to_numpy(), arrays.lift_left(arrays.to_matrix(users["features"]))
-    podiums = {same: Podium(len(ids), n, decimals) for same in (False, True)}
-    totals = np.zeros((len(ids), 1))
-    for batch in batches:
-        starts, ratings = run_starts(batch, SLICE), batch["rating"].to_numpy()
-        right, scores = arrays.lift_right(read(batch)), np.empty((len(ids), len(starts)))
-        for rows in arrays.row_blocks(len(left), len(right)):
-            scores[rows] = np.add.reduceat(arrays.closeness(left[rows], right) * ratings, starts, 1)
-        totals += scores.sum(axis=1, keepdims=True)
-        rater = pc.index_in(batch["user_id"], pa.array(ids)).fill_null(-1).to_numpy()
-        own = np.flatnonzero((rater >= 0) & (ratings != 0) & skip_seen)
-        scores[rater[own], np.searchsorted(starts, own, side="right") - 1] = -np.inf
-
-        items, whole, cluster = (
-            batch[name].take(starts).to_numpy(zero_copy_only=False)
-            for name in ("item_id", "whole", "cluster_id")
-        )
-        inside = users["cluster_id"].to_numpy()[:, None] == cluster
-        yield _as_parts(ids, items[~whole], scores[:, ~whole], inside[:, ~whole])
-        for same in np.unique(inside[:, whole]):
-            podiums[same].offer(items[whole], np.where(inside == same, scores, -np.inf)[:, whole])
-    for same, podium in podiums.items():
-        filled = podium.scores.ravel() > -np.inf
-        yield _as_parts(ids, podium.items, podium.scores, same).filter(filled)
-    yield _as_parts(ids, 0, totals, False).set_column(1, "item_id", pa.nulls(len(ids), pa.int64()))
-
-
 def add_parts(parts: DataFrame) -> DataFrame:
     """Add up the ``PARTS`` of each pair."""
     return parts.groupBy(*matrix.PAIR, "same_cluster").agg(F.sum("score").alias("score"))

@@ -22,7 +22,7 @@ from tastemill.operators import matrix, ranking
 from tastemill.operators.clustering import Centers
 from tastemill.operators.grouping import Grid
 from tastemill.operators.joins import lookup
-from tastemill.operators.leaders import PARTS, SLICE, Raters, add_parts, only_unseen, score_slices
+from tastemill.operators.leaders import PARTS, SLICE, Raters, add_parts, only_unseen
 from tastemill.operators.search.index import hash_sample
 from tastemill.operators.search.regions import SAMPLE_PER_REGION, VoronoiRegions
 from tastemill.runtime import materialize, small_frame, together
@@ -114,11 +114,11 @@ def _with_seen_counts(users: DataFrame, shortlists: DataFrame, cells: DataFrame)
 
 def _rescore(users: DataFrame, shortlists: DataFrame, raters: Raters, n: int) -> DataFrame:
     """Rank each segment's shortlist for its users, in tiles of some users by some slices."""
-    read, order = raters.read, [(name, "ascending") for name in SLICE]
+    scorer, order = raters.scorer, [(name, "ascending") for name in SLICE]
 
     def score(members: pa.Table, slices: pa.Table) -> pa.Table:
         batch = pa.concat_batches(slices.sort_by(order).to_batches())
-        return pa.Table.from_batches(score_slices(members, [batch], read, n))
+        return pa.Table.from_batches(scorer.parts(members, [batch], n))
 
     members = users.withColumn("segment", F.col("cluster_id"))
     slices = lookup(raters.rows, shortlists, "item_id").withColumn("lot", F.xxhash64(*SLICE))

@@ -92,7 +92,8 @@ def test_a_hot_item_is_scored_in_slices(log):
     cells = log.selectExpr("seq AS user_id", "user_id AS item_id", "rating")
     users = cells.selectExpr("user_id", "array(1D) AS features")
     rows = leaders.Raters.of(cells, users, cells.select("item_id").distinct()).rows
-    assert rows.count() == N_ROWS
+    assert rows.where("rating != 0").count() == N_ROWS
+    assert rows.where("rating = 0").count() == rows.select(*leaders.SLICE).distinct().count()
     assert largest_group(rows, *leaders.SLICE) <= leaders.RATERS_PER_SLICE
 
 

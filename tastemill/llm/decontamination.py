@@ -126,7 +126,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: Settings = Settings(
     is the start of the best verified passage, the earliest on ties.
 
     Texts of any length are searched whole. Null and empty texts match nothing, null ids are passed
-    on, repeated documents and items match once each, and an empty table gives no rows.
+    on, and repeated documents match once each. Items with the same words count as one, under their
+    least id. An empty table gives no rows.
     """
     texts = identified_texts(docs)
     found = [
@@ -181,7 +182,7 @@ def _term_hashes(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _place_items(items: DataFrame, settings: Settings) -> DataFrame:
-    """The items as hashed words, laid end to end and cut into the shards of single indexes."""
+    """The distinct items as hashed words, laid end to end and cut into one shard per index."""
     hashed = text_function(_term_hashes, "array<bigint>")
     parts = [
         hashed(F.coalesce(F.make_valid_utf8(name), F.lit(""))).alias(name)
@@ -192,10 +193,11 @@ def _place_items(items: DataFrame, settings: Settings) -> DataFrame:
         "concat(question, answer) AS words",
         "size(words) AS n",
         "if(size(question) IN (0, n), n DIV 2, size(question)) AS n_question",
-        "monotonically_increasing_id() AS arrival",
     )
-    usable = materialize(joined).where(F.col("n") >= settings.min_item_words)
-    placed = with_offsets(usable, ["arrival"], "n", "offset")
+    copies = joined.groupBy("words", "n", "n_question").agg(F.min("item_id").alias("item_id"))
+    usable = materialize(copies).where(F.col("n") >= settings.min_item_words)
+    drawn = usable.withColumn("draw", F.xxhash64("words", "n_question"))
+    placed = with_offsets(drawn, ["draw"], "n", "offset")
     return materialize(placed.selectExpr("*", f"offset DIV {settings.max_index_words} AS shard"))
 
 

@@ -161,7 +161,7 @@ def thresholds(by_group: DataFrame, settings: Settings = Settings()) -> DataFram
     )
 
 
-def judge(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def assess(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """For every row of ``doc_id, text, lang, source``: its measures, ``failed_rules`` and ``kept``.
 
     A text fails the base rules with under 10 words or over 20% repeated words; null and empty texts
@@ -182,8 +182,8 @@ def judge(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """The rows that :func:`judge` keeps, with all their columns."""
-    rejected = judge(docs, settings).where("NOT kept").select(*IDENTITY)
+    """The rows that :func:`assess` keeps, with all their columns."""
+    rejected = assess(docs, settings).where("NOT kept").select(*IDENTITY)
     return join_findings(docs, rejected, "left_anti")
 
 

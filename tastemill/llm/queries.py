@@ -231,7 +231,7 @@ FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts of words, symbols and repeats, and whether it is kept."""
-    return quality.judge(read_table(spark, data_dir, "documents")).select(
+    return quality.assess(read_table(spark, data_dir, "documents")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")),
     )

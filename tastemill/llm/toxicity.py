@@ -32,7 +32,7 @@ NEAREST_DISTANCE = 0.05
 PRIOR_CURVE = (8.0, -4.0)
 
 EVIDENCE = "array<struct<example_id: bigint, cosine: double, toxic_share: double, weight: double>>"
-VERDICT = f"score double, votes double, stems array<string>, evidence {EVIDENCE}"
+ASSESSMENT = f"score double, votes double, stems array<string>, evidence {EVIDENCE}"
 
 
 @dataclass(frozen=True)
@@ -116,8 +116,8 @@ class Model:
         evidence = (self.example_ids[entries], cosines, shares, votes)
         return float(votes @ shares), list(zip(*(column.tolist() for column in evidence)))
 
-    def judge(self, texts: pa.Array) -> list[tuple]:
-        """One ``VERDICT`` per text. Texts with equal vectors are searched once."""
+    def assess(self, texts: pa.Array) -> list[tuple]:
+        """One ``ASSESSMENT`` per text. Texts with equal vectors are searched once."""
         known, verdicts = {}, []
         for terms, weights in self.vocabulary.vectors(texts):
             key = terms.tobytes(), weights.tobytes()
@@ -129,8 +129,8 @@ class Model:
         return verdicts
 
     def verdict(self) -> Column:
-        """The ``VERDICT`` on the ``text`` column."""
-        return text_function(self.judge, VERDICT)(whole_text())
+        """The ``ASSESSMENT`` on the ``text`` column."""
+        return text_function(self.assess, ASSESSMENT)(whole_text())
 
 
 def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Model:

@@ -47,7 +47,7 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark):
     rows += [(1000 + n, marked(n), *groups[1 + n % 2]) for n in range(240)]
     rows += [(2000 + n, marked(999), *groups[0]) for n in range(1500)]
     rows += [(-1 - n, marked(998), *group) for n, group in enumerate(groups)]
-    verdicts = {row["doc_id"]: row for row in spark_rows(quality.judge(documents(spark, rows)))}
+    verdicts = {row["doc_id"]: row for row in spark_rows(quality.assess(documents(spark, rows)))}
     failed = [verdicts[-1 - n]["failed_rules"] for n in range(len(groups))]
     assert failed == [["symbols"], [], [], ["symbols"], ["symbols"]]
     assert all(row["kept"] == (key < 2000) for key, row in verdicts.items() if key >= 0)
@@ -61,7 +61,7 @@ def test_odd_rows_fail_only_the_base_rules(spark):
     assert kept.columns == docs.columns
     expected = [row for row in rows if len(words_of(row[1])) >= 10]
     assert tuples(kept.select("doc_id", "text")) == in_order(expected)
-    assert quality.judge(documents(spark, [])).isEmpty()
+    assert quality.assess(documents(spark, [])).isEmpty()
 
 
 def test_report_keeps_good_documents_and_rejects_bad_ones(spark, data_dir):

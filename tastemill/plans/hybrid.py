@@ -36,8 +36,6 @@ def recommend(
     pairs = materialize(matrix.logged_pairs(log))
     cells = matrix.observed(pairs)
     model = steps.store_model(output, als.fit(cells, replace(als.EXPLICIT, rank=rank)))
-    if gap := quality.coverage_gaps(cells, model.users, model.items).first():
-        raise RuntimeError(f"the model and the ratings differ: {gap.id_kind} {gap.id}")
 
     asked = matrix.for_users(model.users, steps.user_table(spark, users))
     own = matrix.for_users(cells, asked)
@@ -57,12 +55,15 @@ def recommend(
         favorites = partial(steps.store_favorites, output, cells, members, entries)
         return together(spark, score, favorites)[0]
 
-    unseen, sizes, errors = together(
+    unseen, sizes, errors, gap = together(
         spark,
         cluster_and_score,
         quality.profile(pairs, entries).first,
         error_summary(model.score(cells)).first,
+        quality.coverage_gaps(cells, model.users, model.items).first,
     )
+    if gap:
+        raise RuntimeError(f"the model and the ratings differ: {gap.id_kind} {gap.id}")
     output.report(
         median_ratings_per_user=sizes.median_ratings,
         median_share_of_catalog=sizes.catalog_fraction,

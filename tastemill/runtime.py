@@ -72,7 +72,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder.
 
     The table outlives any executor. Unlike a checkpoint it is read by column, and later joins are
-    planned from its true size.
+    planned from its true size. It is removed with its :func:`scratch_space`, or else when the
+    application ends.
     """
     return Relay().write(frame)
 
@@ -88,10 +89,11 @@ class Relay:
         spark = frame.sparkSession
         path = f"{_scratch_folder.get() or shared_folder(spark) + '/staged'}/{uuid.uuid4().hex}"
         frame.write.parquet(path)
-        if self._written:
-            file_system, previous = files.resolve(spark, self._written)
+        previous, (file_system, self._written) = self._written, files.resolve(spark, path)
+        if previous:
             file_system.delete(previous, True)
-        self._written = path
+        if not _scratch_folder.get():
+            file_system.deleteOnExit(self._written)
         return spark.read.schema(frame.schema).parquet(path)
 
 

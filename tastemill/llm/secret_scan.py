@@ -25,7 +25,8 @@ MASK = "[REDACTED]"
 class Kind:
     """A pattern whose leftmost, non-overlapping matches are parts of one role.
 
-    With ``min_value``, a match counts only if its first group has that many characters.
+    With ``min_value``, a match counts only if its first group has that many characters. A
+    ``hint`` is a pattern that is faster to rule out, and matches every text that the kind's does.
     """
 
     name: str
@@ -33,6 +34,7 @@ class Kind:
     strong: bool
     pattern: str
     min_value: int = 0
+    hint: str = ""
 
 
 ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -43,14 +45,18 @@ HOST_NAMES = "host(?:name)?|server|endpoint"
 SCHEMES = "https?|s?ftp|ssh|s3|postgres(?:ql)?|mysql|mongodb|rediss?|amqps?"
 BASE64 = "[A-Za-z0-9+/]"
 MIXED_CASE_KEY = f"(?={BASE64}{{40}}(?!{BASE64}))(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z]){BASE64}+"
+ASSIGNMENT = f"(?i:{SECRET_NAMES}){ASSIGNED}"
+# Looks for the rare sign first, and only then back for a name or a long run of spaces.
+ASSIGNMENT_HINT = rf"""[:=](?<=(?i:{SECRET_NAMES})["']?\x20{{0,3}}.|\x20{{4}}.)"""
+URL_PASSWORD = r"(?<=://)[^\s:/@]{1,64}:[^\s/@]{1,128}(?=@)"
 
 KINDS = (
-    Kind("assign", "secret", True, f"(?i:{SECRET_NAMES}){ASSIGNED}({VALUE}+)", min_value=12),
+    Kind("assign", "secret", True, f"{ASSIGNMENT}({VALUE}+)", min_value=12, hint=ASSIGNMENT_HINT),
     Kind("access", "identifier", True, "AKIA[A-Z0-9]{14,}"),
     Kind("hex", "secret", True, "[0-9a-f]{16,}"),
-    Kind("short", "secret", False, f"(?i:{SECRET_NAMES}){ASSIGNED}{VALUE}{{4,11}}(?!{VALUE})"),
-    Kind("key", "secret", False, f"(?<!{BASE64}){MIXED_CASE_KEY}"),
-    Kind("url_password", "secret", False, r"(?<=://)[^\s:/@]{1,64}:[^\s/@]{1,128}(?=@)"),
+    Kind("short", "secret", False, f"{ASSIGNMENT}{VALUE}{{4,11}}(?!{VALUE})", hint=ASSIGNMENT_HINT),
+    Kind("key", "secret", False, f"(?<!{BASE64}){MIXED_CASE_KEY}", hint="(?<![+-z])[+-z]{40}"),
+    Kind("url_password", "secret", False, URL_PASSWORD, hint="://[^/@]{1,200}@"),
     Kind("user", "identifier", False, rf"(?i:{USER_NAMES}){ASSIGNED}[\w.@-]{{2,}}"),
     Kind("url", "endpoint", False, rf"(?:{SCHEMES})://(?:[^\s/@]{{1,200}}@)?[\w.:-]*\w"),
     Kind("host", "endpoint", False, rf"(?i:{HOST_NAMES}){ASSIGNED}[\w-]+\.[\w.:-]*\w"),
@@ -158,7 +164,8 @@ def _matches(kind: Kind) -> Column:
 def _parts(docs: DataFrame) -> DataFrame:
     """Every candidate part with its place and scope, from the texts that can hold a finding."""
     telling = [kind for kind in KINDS if kind.strong or kind.role == "secret"]
-    suspect = reduce(or_, (F.col("text").rlike(kind.pattern) for kind in telling))
+    hints = dict.fromkeys(kind.hint or kind.pattern for kind in telling)
+    suspect = reduce(or_, map(F.col("text").rlike, hints))
     by_kind = F.inline(F.array(*map(_matches, (*KINDS, SCOPE_BREAK))))
     in_kind = Window.partitionBy("document", "kind").orderBy("pos")
     in_text = Window.partitionBy("document").orderBy("start")

@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -22,6 +22,7 @@ from tastemill.runtime import materialize
 # Together these tell rows apart even where ``doc_id`` is null or repeated.
 IDENTITY = ["doc_id", "text_hash"]
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 CHUNK_BYTES = 2_000_000
 MAX_BROADCAST_ENTRIES = 250_000
 
@@ -37,6 +38,15 @@ def identified_texts(docs: DataFrame, *more: str | Column) -> DataFrame:
     return docs.select(doc_id, F.xxhash64("text").alias("text_hash"), whole_text(), *more)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python one chunk at a time, unless the session names a batch size itself.
+
+    Its default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(CHUNK_BYTES))
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``CHUNK_BYTES``, to bound a task's memory."""
     sizes = pc.binary_length(texts).to_numpy()
@@ -54,6 +64,7 @@ def map_chunks(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Mapping], schema: str
 ) -> DataFrame:
     """Replace each chunk of rows with a ``text`` by the columns that ``kernel`` makes of it."""
+    use_small_batches(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,6 +77,7 @@ def map_chunks(
 
 def text_function(kernel: Callable[..., list], returns: str) -> Callable[..., Column]:
     """A column function of a text and further columns; ``kernel`` gives a chunk its values."""
+    use_small_batches(SparkSession.active())
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(*columns: pa.Array) -> pa.Array:

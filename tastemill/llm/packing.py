@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemill.llm.documents import IDENTITY, as_bytes, chunks, identified_texts
+from tastemill.llm.documents import IDENTITY, as_bytes, chunks, identified_texts, use_small_batches
 from tastemill.llm.tokens import WordEncoder
 
 ID_BYTES = 4
@@ -110,6 +110,7 @@ def pack(
         for closed in batched(best_fit(arrivals(batches), capacity, max_open), 256):
             yield pa.RecordBatch.from_pylist(list(map(_sequence, closed)), fields)
 
+    use_small_batches(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     streams = identified_texts(docs).coalesce(math.ceil(total / MIN_STREAM_BYTES))
     ordered = streams.sortWithinPartitions(F.xxhash64(*IDENTITY))

@@ -36,6 +36,7 @@ from tastemill.runtime import materialize, prompt_shuffle_cleanup
 WINDOW = 50
 # A text has under 2 GiB, so its word numbers fit in this many bits.
 WORD_BITS = 31
+NO_ORIGIN = -1
 SPANS_PER_PAGE = 4096
 
 TEXT_KEY = ["doc_id", "origin"]
@@ -57,20 +58,24 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     if window < 1:
         raise ValueError("window must be at least 1")
+    # With keys that cannot be null, the last two joins with the texts share one shuffle.
     origin = F.shiftleft(F.shiftrightunsigned("text_hash", WORD_BITS + 2), WORD_BITS)
-    texts = identified_texts(docs).select("doc_id", origin.alias("origin"), "text")
+    origin = F.when(F.isnull("doc_id"), NO_ORIGIN).otherwise(origin).alias("origin")
+    texts = identified_texts(docs).select(F.expr("ifnull(doc_id, 0) AS doc_id"), origin, "text")
     with prompt_shuffle_cleanup(docs.sparkSession):
         walks = materialize(_candidate_walks(texts, window))
         unitigs = materialize(compact(materialize(repeated_edges(walks))))
         spans = materialize(_spans(walks, unitigs, window))
-        claims = materialize(_with_source_digests(spans, texts))
     cut = text_function(_cut_texts, CUT_TEXT)("text", "claims")
     return (
-        texts.join(claims, TEXT_KEY, "left")
+        texts.join(_with_source_digests(spans, texts), TEXT_KEY, "left")
         .withColumn("cut", cut)
         .selectExpr(
-            *("doc_id", "cut.n_words", "cut.n_removed"),
-            *("ifnull(string(cut.kept), text) AS text", "cut.spans"),
+            f"if(origin = {NO_ORIGIN}, NULL, doc_id) AS doc_id",
+            "cut.n_words",
+            "cut.n_removed",
+            "ifnull(string(cut.kept), text) AS text",
+            "cut.spans",
         )
     )
 
@@ -142,7 +147,7 @@ def _candidate_walks(texts: DataFrame, window: int) -> DataFrame:
             "before": np.where(number > 0, hashes[at - 1].astype(np.int32) | 1, 0),
         }
 
-    named = texts.where("doc_id IS NOT NULL")
+    named = texts.where(F.col("origin") != NO_ORIGIN)
     schema = "minimizer bigint, doc_id bigint, place bigint, n_edges bigint"
     found = materialize(map_chunks(named, stretches, schema))
     shared = found.groupBy("minimizer").agg(F.expr("min(doc_id) < max(doc_id) AS shared"))

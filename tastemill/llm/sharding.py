@@ -16,10 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.llm.words import GOLDEN
-from tastemill.operators.indexing import with_offsets
+from tastemill.operators.grouping import hot_keys
+from tastemill.operators.indexing import number_within, with_offsets
+from tastemill.operators.joins import lookup
+from tastemill.runtime import materialize
 
 ROUNDS = 6
 BLOCK_BITS = 7
+MAX_BLOCK_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     and rows with equal ids by a hash of their text. An empty table gives no rows.
 
     One scan of the ids gives each block of 128 ids its first number; the rows are shuffled once.
+    A block crowded by null or repeated ids is numbered by many tasks, with the same result.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -79,12 +84,11 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     def shuffled(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.apply(numbers.to_numpy()))
 
-    in_block = Window.partitionBy("block").orderBy("row.doc_id", F.xxhash64("row.text"))
     placed = (
         docs.select(block.alias("block"), F.struct("*").alias("row"))
         .withColumn("row", F.col("row").dropFields("row_number", "shard", "slot"))
-        .join(blocks, "block")
-        .withColumn("row_number", F.col("first") + F.row_number().over(in_block) - 1)
+        .transform(_with_places, blocks)
+        .withColumn("row_number", F.col("first") + F.col("place") - 1)
         .withColumn("position", shuffled("row_number"))
     )
     shard, slot = f"int(position % {n_shards}) AS shard", f"position DIV {n_shards} AS slot"
@@ -100,3 +104,18 @@ def write_shards(sharded: DataFrame, folder: str, rows_per_part: int = 100_000)
     layout = ["shard", "shard_part"]
     ordered = parts.repartition(*layout).sortWithinPartitions(*layout, "slot")
     ordered.write.partitionBy(*layout).parquet(folder)
+
+
+def _with_places(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Join the rows to their blocks and add ``place``, which counts a block's rows from 1."""
+    order = [F.col("row.doc_id"), F.xxhash64("row.text")]
+    place = F.row_number().over(Window.partitionBy("block").orderBy(*order))
+    crowded = blocks.where(F.col("count") > MAX_BLOCK_ROWS)
+    if crowded.isEmpty():
+        return rows.join(blocks, "block").withColumn("place", place)
+    crowded = hot_keys(crowded)
+    usual = lookup(rows, crowded, "block", "left_anti").join(blocks, "block")
+    # A stored number tells identical rows apart, so that a range may end between two of them.
+    copies = lookup(rows, crowded, "block").withColumn("copy", F.monotonically_increasing_id())
+    ranged = number_within(materialize(copies), ["block"], [*order, "copy"], "place")
+    return usual.withColumn("place", place).unionByName(ranged.drop("copy"))

@@ -50,6 +50,24 @@ def test_every_odd_row_gets_the_place_that_its_number_implies(spark, tmp_path):
     assert part["slot"].to_pylist() == list(range(20))
 
 
+def test_crowded_ids_skip_the_window_and_get_the_same_places(spark, monkeypatch):
+    rows = [(None, f"text {n % 40}") for n in range(150)] + [(300, "copy")] * 150
+    rows += [(n * 50, f"text {n}") for n in range(150)]
+    docs, columns = documents(spark, rows), ["row_number", "doc_id", "text", "shard", "slot"]
+    expected = tuples(sharding.assign_shards(docs, 7).select(columns))
+
+    ranged, number_within = [], sharding.number_within
+
+    def counting(frame, *more):
+        ranged.append(frame.count())
+        return number_within(frame, *more)
+
+    monkeypatch.setattr(sharding, "MAX_BLOCK_ROWS", 100)
+    monkeypatch.setattr(sharding, "number_within", counting)
+    assert tuples(sharding.assign_shards(docs, 7).select(columns)) == expected
+    assert ranged == [sum(doc_id in (None, 300, 350) for doc_id, _ in rows)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert sharding.assign_shards(documents(spark, []), 3).isEmpty()
 

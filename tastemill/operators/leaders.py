@@ -7,7 +7,7 @@ of all scores. All scores are exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,17 +23,19 @@ from tastemill.functions.vectors import vector_width
 from tastemill.operators import matrix, neighbors, ranking
 from tastemill.operators.grouping import (
     Batches,
+    Grid,
     hot_keys,
     run_starts,
     sort_into_groups,
     whole_groups,
 )
 from tastemill.operators.joins import VectorReader, collect_if_small, lookup, with_vectors
-from tastemill.runtime import materialize, spread, together
+from tastemill.runtime import materialize, together
 
 RATERS_PER_SLICE = 4096
 USERS_PER_PASS = 1024
 MAX_SHARED_CELLS = 250_000
+TILE_SIDE = 16_384
 
 SLICE = ["item_id", "slice"]
 PARTS = "user_id bigint, item_id bigint, score double, same_cluster boolean"
@@ -193,39 +195,62 @@ def best_by_own_items(cells: DataFrame, item_vectors: DataFrame, n: int) -> Data
     """``user_id, rank, item_id, score``: the best unseen items by item-based neighbor score.
 
     ``cells`` are those of the users to serve. If they are counted and few, they go to every task
-    and the item vectors are scanned once. Otherwise all pairs are scored in tiles.
+    and the item vectors are scanned once. Otherwise blocks of users meet stripes of items in tiles.
+    Either way a task keeps only each user's ``n`` best.
     """
-    own = materialize(lookup(cells.select(*matrix.CELL), item_vectors, "item_id"))
+    items = item_vectors.select("item_id", "features")
+    own = materialize(lookup(cells.select(*matrix.CELL), items, "item_id"))
+    best = partial(_closest_items, n, ranking.SCORE_DECIMALS)
     few = collect_if_small(own, MAX_SHARED_CELLS)
     if few and pc.count_distinct(few["user_id"]).as_py() <= USERS_PER_PASS:
-        scores = _scan_items(few.sort_by("user_id"), item_vectors, n)
+        ordered = sort_into_groups(items, ["item_id"])
+        scores = only_unseen(ordered.mapInArrow(lambda batches: best(few, batches), PARTS))
     else:
-        pairs = neighbors.all_items_for(own.select("user_id").distinct(), item_vectors)
-        sums = neighbors.weighted_sums(pairs, own, item_vectors, key="item_id")
-        scores = ranking.unseen(neighbors.damped_mean(sums), own)
+        scores = _closest_in_tiles(own, items, best)
     return ranking.best_items(scores.select(*matrix.PAIR, "score"), n, by=ranking.rounded_score())
 
 
-def _scan_items(cells: pa.Table, item_vectors: DataFrame, n: int) -> DataFrame:
-    ids, starts, owner, counts = np.unique_all(cells["user_id"].to_numpy())
-    ratings, decimals = cells["rating"].to_numpy() / (counts[owner] + 1), ranking.SCORE_DECIMALS
-    right, rated = arrays.lift_right(arrays.to_matrix(cells["features"])), cells["item_id"]
+def _closest_in_tiles(
+    own: DataFrame, items: DataFrame, best: Callable[[pa.Table, Batches], Batches]
+) -> DataFrame:
+    """The scores that ``best`` keeps of each tile, and all scores of users too busy for one tile.
 
-    def run(batches: Batches) -> Batches:
-        podium = Podium(len(ids), n, decimals)
-        for batch in batches:
-            left = arrays.lift_left(arrays.to_matrix(batch["features"]))
-            scores = np.empty((len(left), len(ids)))
-            for rows in arrays.row_blocks(len(left), len(right)):
-                terms = arrays.closeness(left[rows], right) * ratings
-                scores[rows] = np.add.reduceat(terms, starts, axis=1)
-            place = pc.index_in(rated, batch["item_id"]).fill_null(-1).to_numpy()
-            scores[place[place >= 0], owner[place >= 0]] = -np.inf
-            podium.offer(batch["item_id"].to_numpy(), scores.T)
-        yield _as_parts(ids, podium.items, podium.scores, False)
-
-    items = spread(item_vectors.select("item_id", "features"), "item_id")
-    return only_unseen(items.sortWithinPartitions("item_id").mapInArrow(run, PARTS))
+    Such a user's cells are split, so no item can be ruled out before the partial sums are added.
+    """
+
+    def kernel(cells: pa.Table, stripe: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(best(cells, stripe.sort_by("item_id").to_batches(256)))
+
+    counts = matrix.cell_counts(own, "user_id")
+    busy = hot_keys(counts.where(F.col("n_cells") > TILE_SIDE).select("user_id"))
+    usual, split = (lookup(own, busy, "user_id", how) for how in ("left_anti", "left_semi"))
+    left, right = (side.withColumn("_all", F.lit(0)) for side in (usual, items))
+    grid = Grid(left, right, "_all", TILE_SIDE)
+    placed = grid.place_left(left, "user_id"), grid.place_right(right, "item_id")
+    scores = only_unseen(grid.map_tiles(*placed, kernel, PARTS)).drop("same_cluster")
+    if busy.isEmpty():
+        return scores
+    sums = neighbors.weighted_sums(neighbors.all_items_for(busy, items), split, items, "item_id")
+    return scores.union(ranking.unseen(neighbors.damped_mean(sums), split).select(scores.columns))
+
+
+def _closest_items(n: int, decimals: int, cells: pa.Table, items: Batches) -> Batches:
+    """``PARTS``: the best of the items, which come by rising id, for each user of ``cells``."""
+    cells = cells.sort_by("user_id")
+    ids, starts, owner, counts = np.unique_all(cells["user_id"].to_numpy())
+    ratings = cells["rating"].to_numpy() / (counts[owner] + 1)
+    right = arrays.lift_right(arrays.to_matrix(cells["features"]))
+    podium = Podium(len(ids), n, decimals)
+    for batch in items:
+        left = arrays.lift_left(arrays.to_matrix(batch["features"]))
+        scores = np.empty((len(left), len(ids)))
+        for rows in arrays.row_blocks(len(left), len(right)):
+            terms = arrays.closeness(left[rows], right) * ratings
+            scores[rows] = np.add.reduceat(terms, starts, axis=1)
+        place = pc.index_in(cells["item_id"], batch["item_id"]).fill_null(-1).to_numpy()
+        scores[place[place >= 0], owner[place >= 0]] = -np.inf
+        podium.offer(batch["item_id"].to_numpy(), scores.T)
+    yield _as_parts(ids, podium.items, podium.scores, False)
 
 
 def _clustered(frame: DataFrame, *columns: str) -> DataFrame:

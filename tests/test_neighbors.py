@@ -39,6 +39,7 @@ def test_cutting_hot_groups_changes_nothing(spark, odd_dir, monkeypatch, module,
     monkeypatch.setattr(neighbors, "MAX_WEIGHT_COLUMNS", 2)
     monkeypatch.setattr(leaders, "RATERS_PER_SLICE", 4)
     monkeypatch.setattr(leaders, "USERS_PER_PASS", 3)
+    monkeypatch.setattr(leaders, "TILE_SIDE", 8)
     monkeypatch.setattr(joins, "TARGETS_PER_BLOCK", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(grouping, "MAX_BROADCAST_KEYS", 10)
@@ -46,6 +47,41 @@ def test_cutting_hot_groups_changes_nothing(spark, odd_dir, monkeypatch, module,
     assert_same_rows(spark_rows(getattr(module, name)(spark, odd_dir)), expected)
 
 
+@pytest.mark.parametrize("tile_side", [100, 16_384])
+def test_item_based_lists_of_many_users_are_cut_inside_tiles(spark, monkeypatch, tile_side):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(150, 4))
+    points[100:] = points[:50]
+    ratings = rng.integers(1, 6, (1100, 150)) * (rng.random((1100, 150)) < 0.02).astype(float)
+    ratings[:, 7], ratings[0, :148] = 4.0, 2.5
+    users, items = ratings.nonzero()
+    cells = pa.table({"user_id": users, "item_id": items, "rating": ratings[users, items]})
+
+    weights = 1 / (1 + np.linalg.norm(points[:, None] - points, axis=2))
+    plain = ratings @ weights / (np.count_nonzero(ratings, axis=1, keepdims=True) + 1)
+    plain[users, items] = -np.inf
+    expected = [
+        {"user_id": user, "rank": rank, "item_id": item, "score": plain[user, item]}
+        for user, best in enumerate(np.argsort(-plain.round(9), kind="stable")[:, :3].tolist())
+        for rank, item in enumerate(best, 1)
+        if not ratings[user, item]
+    ]
+
+    expanded, all_items_for = [], neighbors.all_items_for
+
+    def recording(asked, listed):
+        expanded.extend(row.user_id for row in asked.collect())
+        return all_items_for(asked, listed)
+
+    monkeypatch.setattr(neighbors, "all_items_for", recording)
+    monkeypatch.setattr(leaders, "TILE_SIDE", tile_side)
+    vectors = user_frame(spark, points).withColumnRenamed("user_id", "item_id")
+    lists = leaders.best_by_own_items(spark.createDataFrame(cells), vectors, 3)
+    assert_same_rows(spark_rows(lists), expected)
+    assert expanded == ([0] if tile_side < 148 else [])
+    assert leaders.best_by_own_items(spark.createDataFrame(cells[:0]), vectors, 3).isEmpty()
+
+
 def test_estimated_mass_withstands_outliers_and_copies(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(5000, 5)) * rng.lognormal(size=(5000, 1))

@@ -1,4 +1,4 @@
-"""Writing pages to WARC 1.1 archives with revisit records, and reading archives back.
+"""Writing pages to WARC 1.1 archives with revisit records, and reading these or others back.
 
 Every record is a gzip member of its own, so it can be fetched by its offset. Tasks stream their
 archives through PyArrow's file systems and hold one record at a time.
@@ -36,6 +36,7 @@ NO_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BLANK_LINE = b"\r\n\r\n"
 READ_BYTES = 1 << 16
+SHA1_LABEL = re.compile("(?i)sha-?1:(?:([0-9a-f]{40})|([a-z2-7]{32}))")
 
 RECORDS = (
     "page_id bigint, url string, date string, record_type string, record_id string, "
@@ -65,7 +66,7 @@ def write_archives(
     that failed or ran twice.
     """
     output = Output(pages.sparkSession, folder)
-    location = qualified(pages.sparkSession, folder)
+    location = arrow_uri(qualified(pages.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[chunk] for batch in batches for chunk in chunks(batch["payload"]))
@@ -93,24 +94,20 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     revisit, whose ``payload`` is null and whose ``refers_to`` is the id of the stored page. A cut
     archive or a payload that does not match its digest is an error.
     """
-    location, fields = qualified(spark, folder), to_arrow_schema(StructType.fromDDL(RECORDS))
+    archives = spark.read.schema("archive string").parquet(f"{folder}/{MANIFEST}")
+    return _read(archives, f"{qualified(spark, folder)}/", with_payload)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (file_system, path), rows, held = FileSystem.from_uri(location), [], 0
-        for name in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
-            with file_system.open_input_stream(f"{path}/{name}", None) as stream:
-                for offset, length, record in _members(stream):
-                    place = {"archive": name, "offset": offset, "length": length}
-                    rows.append(parse_record(record, with_payload) | place)
-                    held += len(record)
-                    if held >= CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, fields)
-                        rows, held = [], 0
-        yield pa.RecordBatch.from_pylist(rows, fields)
 
-    archives = spark.read.schema("archive string").parquet(f"{folder}/{MANIFEST}")
-    one_each = archives.repartitionByRange(max(archives.count(), 1), "archive")
-    return one_each.mapInArrow(read, RECORDS)
+def read_crawl(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
+    """Like :func:`read_archives`, for another tool's ``*.warc.gz`` files below a folder or glob.
+
+    Only responses and revisits are captures; requests, metadata and the like give no rows, nor does
+    a folder without archives. ``archive`` is a full URI and ``page_id`` is null. Payloads stay as
+    they were sent. A revisit that states no SHA-1 or no length has null there.
+    """
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    archives = reader.load(path, "binaryFile").selectExpr("_metadata.file_path AS archive")
+    return _read(archives, "", with_payload)
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
@@ -122,32 +119,75 @@ def restore_pages(records: DataFrame) -> DataFrame:
     return filled.selectExpr("page_id", "url", "string(payload) AS html")
 
 
-def parse_record(record: bytes, with_payload: bool = True) -> dict:
-    """The fields of one uncompressed response or revisit record."""
+def parse_record(record: bytes, with_payload: bool = True) -> dict | None:
+    """The fields of one uncompressed response or revisit record; None for any other type."""
     head, _, rest = record.partition(BLANK_LINE)
     warc = _fields(head)
     if not head.startswith(b"WARC/1.") or rest[int(warc["content-length"]) :] != BLANK_LINE:
         raise ValueError("a gzip member does not hold exactly one WARC record")
-    http, _, payload = rest[: -len(BLANK_LINE)].partition(BLANK_LINE)
-    digest = base64.b32decode(warc["warc-payload-digest"].removeprefix("sha1:"))
-    stored = warc["warc-type"] == "response"
-    if stored and hashlib.sha1(payload).digest() != digest:
-        raise ValueError(f"the payload of {warc['warc-record-id']} does not match its digest")
+    if warc["warc-type"] not in ("response", "revisit"):
+        return None
+    http, payload = b"", rest[: -len(BLANK_LINE)]
+    if warc.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(BLANK_LINE)
+    digest, stored = _stated_sha1(warc), warc["warc-type"] == "response"
+    if stored:
+        stated, digest, size = digest, hashlib.sha1(payload).hexdigest(), len(payload)
+        # Tools disagree on whether the digest of a chunked payload covers the chunk marks.
+        if stated not in (None, digest) and "transfer-encoding" not in _fields(http):
+            raise ValueError(f"the payload of {warc['warc-record-id']} does not match its digest")
+    else:
+        length = _fields(http).get("content-length", "")
+        size = int(length) if re.fullmatch("[0-9]{1,18}", length) else None
+    url = warc["warc-target-uri"]
     ids = (warc.get(name) for name in ("page-id", "refers-to-page-id"))
     page_id, refers_to = (None if value is None else int(value) for value in ids)
     return {
         "page_id": page_id,
-        "url": warc["warc-target-uri"],
+        "url": url.strip("<>") if head.startswith(b"WARC/1.0") else url,
         "date": warc["warc-date"],
         "record_type": warc["warc-type"],
         "record_id": warc["warc-record-id"],
         "refers_to": refers_to,
-        "payload_bytes": len(payload) if stored else int(_fields(http)["content-length"]),
-        "payload_digest": digest.hex(),
+        "payload_bytes": size,
+        "payload_digest": digest,
         "payload": payload if stored and with_payload else None,
     }
 
 
+def arrow_uri(location: str) -> str:
+    """A Hadoop URI as PyArrow spells it: in ASCII, and with ``s3`` for the schemes of S3."""
+    return quote(re.sub("^s3[an]:", "s3:", location), safe="%/:@[]")
+
+
+def _stated_sha1(warc: dict[str, str]) -> str | None:
+    """The payload's SHA-1 in hex, if a record states one in hex or base 32."""
+    match = SHA1_LABEL.fullmatch(warc.get("warc-payload-digest", ""))
+    return match and (match[1] or base64.b32decode(match[2].upper()).hex()).lower()
+
+
+def _read(archives: DataFrame, prefix: str, with_payload: bool) -> DataFrame:
+    """The captures in the files whose URI is ``prefix`` and ``archive``, one file per task."""
+    fields = to_arrow_schema(StructType.fromDDL(RECORDS))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
+        for name in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
+            file_system, path = FileSystem.from_uri(arrow_uri(prefix + name))
+            with file_system.open_input_stream(path, None) as stream:
+                for offset, length, record in _members(stream):
+                    if capture := parse_record(record, with_payload):
+                        rows.append(capture | {"archive": name, "offset": offset, "length": length})
+                        held += len(record)
+                    if held >= CHUNK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, fields)
+                        rows, held = [], 0
+        yield pa.RecordBatch.from_pylist(rows, fields)
+
+    one_each = archives.repartitionByRange(max(archives.count(), 1), "archive")
+    return one_each.mapInArrow(read, RECORDS)
+
+
 def _plan_records(pages: DataFrame, min_revisit_bytes: int, default_date: str) -> DataFrame:
     """Each page's payload, digest and ``capture``, and the ``original`` capture that it revisits.
 
@@ -215,7 +255,7 @@ def _head(first_line: str, fields: dict) -> bytes:
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    pairs = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    pairs = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip(" ") for name, _, value in pairs}
 
 

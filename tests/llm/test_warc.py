@@ -61,6 +61,61 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
         records.count()
 
 
+def crawl_record(kind, day, block, *fields, content="application/http;msgtype=response"):
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:test:{kind}-{day}>"]
+    lines += [f"WARC-Date: 2024-05-0{day}T00:00:00Z", f"Content-Type: {content}", *fields]
+    head = "\r\n".join([*lines, f"Content-Length: {len(block)}"]).encode()
+    return gzip.compress(warc.BLANK_LINE.join([head, block, b""]))
+
+
+def test_the_files_of_another_crawler_are_read_and_indexed(spark, tmp_path):
+    # This crawl is made up for the test, as is the wrong digest at its end.
+    sha1 = hashlib.sha1(b"page").hexdigest()
+    url, digest = "WARC-Target-URI: <http://a.test/>", f"WARC-Payload-Digest: SHA1:{sha1.upper()}"
+    plain, chunks = b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n\r\n", b"4\r\npage\r\n0\r\n\r\n"
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks
+    crawl = {
+        "first.warc.gz": [
+            crawl_record("warcinfo", 1, b"software: test", content="application/warc-fields"),
+            crawl_record("request", 1, b"GET / HTTP/1.1\r\n\r\n", url),
+            crawl_record("revisit", 3, plain, url, digest),
+            crawl_record("response", 1, plain + b"page", url, digest),
+        ],
+        "later/a b+c 100%.warc.gz": [
+            crawl_record("response", 2, plain + b"page", url),
+            crawl_record("response", 4, chunked, url, digest),
+            crawl_record("revisit", 5, b"", url),
+            crawl_record("response", 6, b"page", url, content="text/plain"),
+        ],
+        "notes.txt": [b"no archive"],
+    }
+    (tmp_path / "later").mkdir()
+    assert warc.read_crawl(spark, str(tmp_path)).isEmpty()
+    for name, records in crawl.items():
+        (tmp_path / name).write_bytes(b"".join(records))
+
+    runs = capture_index.sorted_runs(warc.read_crawl(spark, str(tmp_path)))
+    history = capture_index.capture_histories(runs).where("url = 'http://a.test/'")
+    shown = history.select("capture_number", "record_type", "payload_bytes", "payload_digest")
+    assert tuples(shown) == [
+        (1, "response", 4, sha1),
+        (2, "response", 4, sha1),
+        (3, "revisit", None, sha1),
+        (4, "response", len(chunks), hashlib.sha1(chunks).hexdigest()),
+        (5, "revisit", None, None),
+        (6, "response", 4, sha1),
+    ]
+
+    (tmp_path / "bad.warc.gz").write_bytes(crawl_record("response", 7, plain + b"x", url, digest))
+    with pytest.raises(PythonException, match="does not match its digest"):
+        warc.read_crawl(spark, f"{tmp_path}/b*").count()
+
+
+def test_hadoop_locations_are_spelled_for_arrow():
+    assert warc.arrow_uri("s3a://bucket/a%20b/é.warc.gz") == "s3://bucket/a%20b/%C3%A9.warc.gz"
+    assert warc.arrow_uri("hdfs://node:8020/s3a:/x") == "hdfs://node:8020/s3a:/x"
+
+
 def test_url_keys_ignore_what_does_not_name_a_page(spark):
     keys = {
         "HTTPS://user@www.Example.org:443/A/b/?z=1&a=2#top": "org,example)/a/b?a=2&z=1",

@@ -7,6 +7,7 @@ ones. All remaining words count as one further term, so a lone insult in a long
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -23,6 +24,8 @@ from tastemill.llm.words import split_terms
 from tastemill.operators.indexing import with_offsets
 from tastemill.runtime import materialize, spread
 
+logger = logging.getLogger(__name__)
+
 THRESHOLD = 0.7
 # A stem is this many first characters of a word and its closing space.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 32)
@@ -138,10 +141,13 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
 
     Document frequencies are counted over all ``docs``. Labels that are null, lack an id or name no
     document are ignored; an id with both labels is toxic; copies of a text count once per label.
-    Without any toxic example, every text scores low.
+    With too few toxic examples to single out a stem, all texts with words get one score, and a
+    warning says so. Without any toxic example, that score is low.
     """
     examples = _draw_examples(docs, labels, settings.max_examples)
     vocabulary = _with_idf(Vocabulary(_select_stems(examples, settings)), docs)
+    if not len(vocabulary.stems):
+        logger.warning("the labels single out no toxic stem, so scores cannot tell texts apart")
     entries = _index_entries(examples, vocabulary, settings.max_postings)
     terms, weights = (entries[name].combine_chunks() for name in ("terms", "weights"))
     flat = (terms.value_lengths(), terms.flatten(), weights.flatten())

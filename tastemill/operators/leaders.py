@@ -9,11 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,12 +150,18 @@ class Raters:
         rows = rated.unionByName(markers, allowMissingColumns=True)
         return cls(rows, SliceScorer(read, damped), n_items)
 
+    @cached_property
+    def slices(self) -> DataFrame:
+        """The rows, shuffled so that those of a slice follow each other."""
+        return sort_into_groups(self.rows, SLICE)
+
     def candidates(self, users: DataFrame, n: int, decimals: int | None = None) -> DataFrame:
         """``PARTS`` and ``mean_score`` of unseen items, among them each user's ``n`` best.
 
         ``users`` has ``user_id, features``. With a ``cluster_id``, the ``n`` best inside and
         outside that cluster are both included. Scores are compared at ``decimals``, if given. The
-        mean is over all items, seen or not. Each block of users takes one pass over the cells.
+        mean is over all items, seen or not. Each block of users takes one pass over the cells,
+        which are shuffled only for the first.
         """
         users = _clustered(users, "user_id", "features")
         if (few := collect_if_small(users, USERS_PER_PASS)) is not None:
@@ -162,7 +169,11 @@ class Raters:
         users = materialize(users)
         passes = math.ceil(users.count() / USERS_PER_PASS)
         blocks = (users.where(bucket_of(passes, "user_id") == part) for part in range(passes))
-        found = (materialize(self.at_points(block.toArrow(), n, decimals)) for block in blocks)
+        self.slices.persist(StorageLevel.DISK_ONLY)
+        try:
+            found = [materialize(self.at_points(block.toArrow(), n, decimals)) for block in blocks]
+        finally:
+            self.slices.unpersist()
         return reduce(DataFrame.union, found)
 
     def at_points(
@@ -176,7 +187,7 @@ class Raters:
                 slices = (batch for batch, _ in whole_groups(batches, SLICE))
                 yield from scorer.parts(users, slices, n, decimals, skip_seen)
 
-        parts = sort_into_groups(self.rows, SLICE).mapInArrow(run, PARTS).repartition("user_id")
+        parts = self.slices.mapInArrow(run, PARTS).repartition("user_id")
         total = F.expr("max(if(item_id IS NULL, score, NULL))").over(Window.partitionBy("user_id"))
         return only_unseen(add_parts(parts).withColumn("mean_score", total / max(self.n_items, 1)))
 

@@ -47,6 +47,24 @@ def test_cutting_hot_groups_changes_nothing(spark, odd_dir, monkeypatch, module,
     assert_same_rows(spark_rows(getattr(module, name)(spark, odd_dir)), expected)
 
 
+def test_blocks_of_users_share_one_shuffle_of_the_cells(spark, monkeypatch):
+    users = user_frame(spark, np.random.default_rng(1).normal(size=(9, 3)))
+    cells = spark.range(60).selectExpr("id % 9 AS user_id", "id % 20 AS item_id", "3D AS rating")
+    raters = leaders.Raters.of(cells, users, cells.select("item_id").distinct())
+    expected = spark_rows(ranking.best_items(raters.candidates(users, 2), 2))
+    plans, materialize = [], leaders.materialize
+
+    def recording(frame):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(frame)
+
+    monkeypatch.setattr(leaders, "materialize", recording)
+    monkeypatch.setattr(leaders, "USERS_PER_PASS", 3)
+    assert_same_rows(spark_rows(ranking.best_items(raters.candidates(users, 2), 2)), expected)
+    assert sum("InMemoryRelation" in plan for plan in plans) == 3
+    assert not raters.slices.storageLevel.useDisk
+
+
 @pytest.mark.parametrize("tile_side", [100, 16_384])
 def test_item_based_lists_of_many_users_are_cut_inside_tiles(spark, monkeypatch, tile_side):
     rng = np.random.default_rng(3)

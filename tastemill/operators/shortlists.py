@@ -9,18 +9,18 @@ for those users who have seen too much of theirs.
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.arrays import to_matrix, to_vectors
 from tastemill.operators import matrix, ranking
 from tastemill.operators.clustering import Centers
-from tastemill.operators.grouping import Grid
+from tastemill.operators.grouping import Grid, hot_keys
 from tastemill.operators.joins import lookup
 from tastemill.operators.leaders import PARTS, SLICE, Raters, add_parts, only_unseen
 from tastemill.operators.search.index import hash_sample
@@ -51,10 +51,25 @@ def recommend(
     centers = _segment_centers(user_vectors, total)
     users = Centers(np.arange(len(centers)), centers).assign(user_vectors)
     users, cells = together(spark, partial(materialize, users), partial(materialize, cells))
-    raters = Raters.of(cells, user_vectors, items)
-    raters = replace(raters, rows=materialize(raters.rows))
-
     checked = hash_sample(users, "user_id", CHECKED_USERS, total)
+    raters = Raters.of(cells, user_vectors, items)
+    raters.slices.persist(StorageLevel.DISK_ONLY)
+    try:
+        return _lists(raters, centers, users, checked, cells, n, recall)
+    finally:
+        raters.slices.unpersist()
+
+
+def _lists(
+    raters: Raters,
+    centers: np.ndarray,
+    users: DataFrame,
+    checked: DataFrame,
+    cells: DataFrame,
+    n: int,
+    recall: float,
+) -> DataFrame:
+    """All users' materialized lists, from several passes over the raters' cached slices."""
     wanted = ranking.best_items(raters.candidates(checked.drop("cluster_id"), n), n)
     wanted, depth = materialize(wanted.join(checked, "user_id")), FIRST_FACTOR * n
     shortlists = _shortlists(raters, centers, users, depth)
@@ -66,7 +81,7 @@ def recommend(
     while True:
         users = materialize(_with_seen_counts(users, shortlists, cells))
         served = F.lit(depth >= raters.n_items) | (F.col("n_seen") <= depth - needed)
-        lists.append(_rescore(users.where(served), shortlists, raters, n))
+        lists.append(materialize(_rescore(users.where(served), shortlists, raters, n)))
         users = users.where(~served)
         fewest_cells = users.agg(F.min("n_cells")).first()[0]
         if fewest_cells is None:
@@ -121,7 +136,10 @@ def _rescore(users: DataFrame, shortlists: DataFrame, raters: Raters, n: int) ->
         return pa.Table.from_batches(scorer.parts(members, [batch], n))
 
     members = users.withColumn("segment", F.col("cluster_id"))
-    slices = lookup(raters.rows, shortlists, "item_id").withColumn("lot", F.xxhash64(*SLICE))
+    offered = lookup(shortlists, members.select("segment").distinct(), "segment", "left_semi")
+    listed = hot_keys(offered.select("item_id").distinct())
+    slices = lookup(raters.slices, listed, "item_id", "left_semi")
+    slices = lookup(slices, offered, "item_id").withColumn("lot", F.xxhash64(*SLICE))
     grid = Grid(members, slices, "segment", TILE_SIDE)
     placed = grid.place_left(members, "user_id"), grid.place_right(slices, "lot")
     scores = only_unseen(add_parts(grid.map_tiles(*placed, score, PARTS)))

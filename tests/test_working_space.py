@@ -7,6 +7,7 @@ from tastemill import runtime
 from tastemill.plans import steps, svd_validation
 from tastemill.sources.inputs import Source
 from tests.odd_tables import write_table
+from tests.test_item_blocks import shuffle_files
 
 
 def test_large_splits_run_one_by_one_and_free_their_shuffles(spark, tmp_path, output, monkeypatch):
@@ -31,3 +32,16 @@ def test_overlapping_blocks_restore_the_cleanup_setting_last(spark):
             later.enter_context(runtime.prompt_shuffle_cleanup(spark))
         assert spark.conf.get(runtime.SHUFFLE_CLEANUP) == "true"
     assert spark.conf.get(runtime.SHUFFLE_CLEANUP) == before
+
+
+def test_user_folds_start_without_the_shuffles_that_cut_them(spark, tmp_path, output, monkeypatch):
+    log = [(seq, seq % 101, seq * 7919 % 100_003, 3.0, 0) for seq in range(20_000)]
+    before, held = shuffle_files(spark), []
+
+    def recording(split, rank, peers):
+        held.append(sum(file.stat().st_size for file in shuffle_files(spark) - before))
+        return {"n_cells": 0, "rmse": None}
+
+    monkeypatch.setattr(svd_validation, "_distance_errors", recording)
+    svd_validation.by_user_folds(output, Source(write_table(tmp_path, "rating_log", log)), 2)
+    assert max(held) < len(log)

@@ -1,7 +1,10 @@
 """A task adds up a bounded number of keys and cells at a time, however large its range is."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from tastemill.functions import arrays
 from tastemill.operators import routing
 from tests.small_matrices import vectors_of
 from tests.support import tuples
@@ -21,3 +24,11 @@ def test_sums_are_taken_in_bounded_steps(spark):
     found = routing.RoutedCells(cells, "item_id").reduce(users, add_up)
     single = [(item, 1, [2.0]) for item in range(1, 10_000)]
     assert tuples(found) == [*single, (10_000, 189_999, [379_998.0])]
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_packed_values_are_read_where_they_lie(kind):
+    values = pa.array([b"ab", b"cde", b"", b"f"], kind)
+    views = list(arrays.byte_views(pa.chunked_array([values[1:], values[:0], values[:1]])))
+    assert [view.to_pybytes() for view in views] == [b"cde", b"", b"f", b"ab"]
+    assert views[0].address == values.buffers()[2].address + 2

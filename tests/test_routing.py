@@ -3,9 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import PandasCogroupedOps
 
 from tastemill.functions import arrays
-from tastemill.operators import routing
+from tastemill.operators import ranges, routing
 from tests.small_matrices import vectors_of
 from tests.support import tuples
 
@@ -32,3 +33,28 @@ def test_packed_values_are_read_where_they_lie(kind):
     views = list(arrays.byte_views(pa.chunked_array([values[1:], values[:0], values[:1]])))
     assert [view.to_pybytes() for view in views] == [b"cde", b"", b"f", b"ab"]
     assert views[0].address == values.buffers()[2].address + 2
+
+
+def test_cells_and_results_pass_through_a_task_piece_by_piece(spark, monkeypatch):
+    apply = PandasCogroupedOps.applyInArrow
+
+    def apply_to_small_groups(groups, function, schema):
+        def checked(left, right):
+            result = function(left, right)
+            if (held := left.nbytes + right.nbytes + result.nbytes) > 50_000:
+                raise MemoryError(f"{held} bytes at once")
+            return result
+
+        return apply(groups, checked, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", apply_to_small_groups)
+    monkeypatch.setattr(ranges, "CELLS_PER_PIECE", 500)
+    monkeypatch.setattr(routing, "VECTORS_PER_BLOCK", 500)
+    cells = spark.range(18_000).selectExpr("id DIV 3 AS item_id", "id AS user_id", "2D AS rating")
+    users = vectors_of(spark, "user_id", np.arange(18_000.0)[:, None])
+
+    def add_up(owners, n_owners, ratings, vectors):
+        return np.bincount(owners, ratings * vectors[:, 0], n_owners)[:, None]
+
+    found = routing.RoutedCells(cells, "item_id").reduce(users, add_up)
+    assert tuples(found) == [(item, 3, [18.0 * item + 6]) for item in range(6000)]

@@ -1,6 +1,9 @@
 """Ranges are few, so that vectors have few copies, and are packed without loss in small pieces."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
@@ -38,3 +41,30 @@ def test_keys_that_span_pieces_keep_their_exact_ratings(spark, monkeypatch, n_us
     with item_blocks.open_block(cells, rows, 12) as block:
         found = brute.vectors(spark_table(block.append_images(6).to_frame()), "item_id")
     np.testing.assert_allclose(found.values[:, 6:], ratings.T @ ratings @ start, rtol=1e-13)
+
+
+def piece_of(keys, others):
+    columns = {"key": keys, "other": others, "block": np.int32(others % 7)}
+    return pa.table(columns | {"rating": others % 5 + 1.0, "range": np.zeros(len(keys), np.int32)})
+
+
+def test_packing_a_range_takes_few_bytes_per_cell():
+    rng, size = np.random.default_rng(0), ranges.CELLS_PER_PIECE
+    keys = np.arange(48 * size) // 40
+    parts = [piece_of(own, 9 * rng.integers(500_000, size=size)) for own in np.split(keys, 48)]
+    tracemalloc.start()
+    try:
+        n_bytes = sum(len(row.get("places", b"")) for row in ranges._packed_rows(iter(parts)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_bytes == 4 * len(keys)
+    assert peak < 11 * len(keys)
+
+
+def test_packing_keeps_ids_whose_gaps_exceed_63_bits():
+    ids = np.array([-(2**63), 2**63 - 1, 5])
+    piece, *routes = ranges._packed_rows(iter([piece_of(np.arange(3), ids)]))
+    by_slot = np.concatenate([ranges.arrays_of(route, "others")[0] for route in routes])
+    assert list(by_slot[ranges.Piece.of(piece).places]) == list(ids)
+    assert not list(ranges._packed_rows(iter([])))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.joins import lookup
 from tastemill.operators.ranking import LIST_LENGTH
-from tastemill.operators.search.index import build_index, scan_for_few
+from tastemill.operators.search.index import LongestFirstIndex, build_index, scan_for_few
 from tastemill.operators.search.regions import ShellRegions, VoronoiRegions
 
 N_NEIGHBORS = 10
@@ -51,7 +51,7 @@ def top_items(
     queries = users.select(F.col(key).alias("query_id"), "features", F.lit(n).alias("k"))
     if seen is not None:
         excluded = seen.select(key, "item_id").toDF("query_id", "match_id")
-        matches = build_index(items, "item_id", ShellRegions).search(queries, excluded)
+        matches = LongestFirstIndex(items, "item_id").search(queries, excluded)
     elif (matches := scan_for_few(queries, items, "item_id", ShellRegions)) is None:
         useful_copies = n if isinstance(n, int) else None
         matches = build_index(items, "item_id", ShellRegions, useful_copies).search(queries)

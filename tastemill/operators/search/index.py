@@ -7,22 +7,30 @@ from abc import ABC, abstractmethod
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemill.functions import arrays
-from tastemill.functions.vectors import vector_width
+from tastemill.functions.vectors import dot, vector_width
 from tastemill.operators.grouping import Batches, Grid
 from tastemill.operators.joins import broadcast_limit, collect_if_small, lookup
 from tastemill.operators.ranking import top_k
 from tastemill.operators.search.block import SearchBlock
-from tastemill.operators.search.regions import SAMPLE_PER_REGION, Regions
+from tastemill.operators.search.regions import (
+    ROUNDING_MARGIN,
+    SAMPLE_PER_REGION,
+    Regions,
+    ShellRegions,
+)
 from tastemill.runtime import materialize, spread
 
 MAX_SCAN_QUERIES = 128
 TILE_SIDE = 16_384
 MAX_REGIONS = 4096
+N_LONGEST = 32_768
+TRIAL_QUERIES = 256
 
 MATCHES = "query_id bigint, k int, rank int, match_id bigint, cost double"
 
@@ -112,13 +120,12 @@ class PartitionedIndex(VectorIndex):
             for batch in batches:
                 vectors, effort = arrays.to_matrix(batch["features"]), batch["effort"].to_numpy()
                 limits = space.rough_cost(batch["limit"].to_numpy())
-                visits = np.empty((len(vectors), len(regions)), dtype=bool)
-                for rows in arrays.row_blocks(*visits.shape):
+                for rows in arrays.row_blocks(len(vectors), len(regions)):
                     bounds = space.bounds(vectors[rows], effort[rows], regions, reach)
                     best = np.arange(len(regions)) == bounds.argmin(axis=1, keepdims=True)
-                    visits[rows] = best if first else ~best & (bounds <= limits[rows, None])
-                rows, columns = np.nonzero(visits)
-                yield batch.take(rows).append_column("region", regions[columns])
+                    visits = best if first else ~best & (bounds <= limits[rows, None])
+                    visitors, columns = np.nonzero(visits)
+                    yield batch[rows].take(visitors).append_column("region", regions[columns])
 
         schema = StructType(list(queries.schema)).add("region", "long")
         return materialize(queries.mapInArrow(run, schema))
@@ -137,6 +144,51 @@ class PartitionedIndex(VectorIndex):
         return grid.map_tiles(queries, vectors, run, MATCHES)
 
 
+class LongestFirstIndex(VectorIndex):
+    """For dot products: the longest vectors are broadcast, and often settle a query on their own.
+
+    ``q . x`` is at most ``|q| |x|``, so a list is final if its last score exceeds what a shorter
+    vector could reach. Only for the other queries are all vectors indexed and searched.
+    """
+
+    def __init__(self, vectors: DataFrame, key: str, useful_copies: int | None = None):
+        self._vectors, self._useful_copies = _as_matches(vectors, key), useful_copies
+
+    def _search(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
+        if (final := self._among_longest(queries, excluded)) is None:
+            return self._among_all(queries, excluded)
+        settled = final.where("rank = 1").selectExpr("query_id AS settled")
+        rest = materialize(queries.join(settled, F.expr("query_id <=> settled"), "left_anti"))
+        if rest.isEmpty():
+            return final
+        if excluded is not None:
+            excluded = lookup(excluded, rest.select("query_id"), "query_id", "left_semi")
+            excluded = materialize(excluded)
+        return final.union(self._among_all(rest, excluded))
+
+    def _among_all(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
+        whole = build_index(self._vectors, "match_id", ShellRegions, self._useful_copies)
+        return whole.search(queries, excluded)
+
+    def _among_longest(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame | None:
+        """The final lists; None if the vectors are few, or if a trial settles too few queries."""
+        spark, width = queries.sparkSession, vector_width(self._vectors)
+        count = min(N_LONGEST, broadcast_limit(width))
+        if not 0 < count < self._vectors.count():
+            return None
+        by_length = self._vectors.orderBy(dot("features", "features", width).desc(), "match_id")
+        longest, trial = by_length.limit(count).toArrow(), queries.limit(TRIAL_QUERIES).toArrow()
+        answers = _final_lists(longest, iter(trial.to_batches()))
+        if 2 * sum(len(pc.unique(lists["query_id"])) for lists in answers) <= len(trial):
+            return None
+
+        shared = spark.sparkContext.broadcast(longest)
+        ids = F.broadcast(spark.createDataFrame(longest.select(["match_id"])))
+        queries = _with_exclusions(spread(queries, "query_id"), excluded, ids)
+        final = queries.mapInArrow(lambda batches: _final_lists(shared.value, batches), MATCHES)
+        return materialize(final)
+
+
 def build_index(
     vectors: DataFrame, key: str, space: type[Regions], useful_copies: int | None = None
 ) -> VectorIndex:
@@ -176,6 +228,23 @@ def scan_for_few(
     return _merge(matches, max(asked["k"].to_pylist()))
 
 
+def _final_lists(longest: pa.Table, batches: Batches) -> Batches:
+    """The full lists among ``longest`` that no vector as short as its shortest can tie or beat."""
+
+    def lengths(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        squared = arrays.squared_lengths(arrays.to_matrix(rows["features"]))
+        return np.sqrt(squared + np.finfo(float).tiny) * (1 + ROUNDING_MARGIN)
+
+    block, shortest = None, lengths(longest).min()
+    for batch in batches:
+        block, reachable = block or SearchBlock(longest, ShellRegions), lengths(batch) * shortest
+        for matches in block.answer(batch):
+            last = matches.filter(pc.equal(matches["rank"], matches["k"]))
+            rows = pc.index_in(last["query_id"], batch["query_id"]).to_numpy()
+            settled = last["query_id"].filter(-last["cost"].to_numpy() > reachable[rows])
+            yield matches.filter(pc.is_in(matches["query_id"], settled))
+
+
 def _as_matches(vectors: DataFrame, key: str) -> DataFrame:
     return vectors.selectExpr(f"bigint({key}) AS match_id", "features")
 

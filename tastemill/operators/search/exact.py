@@ -54,7 +54,7 @@ def top_items(
         matches = LongestFirstIndex(items, "item_id").search(queries, excluded)
     elif (matches := scan_for_few(queries, items, "item_id", ShellRegions)) is None:
         useful_copies = n if isinstance(n, int) else None
-        matches = build_index(items, "item_id", ShellRegions, useful_copies).search(queries)
+        matches = LongestFirstIndex(items, "item_id", useful_copies).search(queries)
     return as_lists(matches, key)
 
 

@@ -164,6 +164,8 @@ class LongestFirstIndex(VectorIndex):
         if excluded is not None:
             excluded = lookup(excluded, rest.select("query_id"), "query_id", "left_semi")
             excluded = materialize(excluded)
+        elif (few := scan_for_few(rest, self._vectors, "match_id", ShellRegions)) is not None:
+            return final.union(few)
         return final.union(self._among_all(rest, excluded))
 
     def _among_all(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:

@@ -10,7 +10,7 @@ from tastemill.operators import joins
 from tastemill.operators.search import exact, index
 from tastemill.operators.search.regions import ShellRegions
 from tests.small_matrices import vectors_of
-from tests.support import tuples
+from tests.support import stop_after, tuples
 from tests.test_search import products, true_matches
 
 
@@ -69,3 +69,16 @@ def test_queries_are_copied_to_regions_in_bounded_batches(spark, monkeypatch):
     queries = users.selectExpr("id AS query_id", "array(1D, 2D) AS features", "5 AS k")
     copies = regions._route(index._with_defaults(queries), first=False)
     assert copies.count() == 8000 * (len(regions._regions) - 1) > BLOCK_ENTRIES
+
+
+def test_lists_for_all_users_shuffle_no_item_vector(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 4000)
+    stop_after(monkeypatch, index.PartitionedIndex, "__init__", 0)
+    rng = np.random.default_rng(2)
+    users, items = np.abs(rng.normal(size=(300, 4))), long_tailed_items(rng)
+    items[-60:] = np.abs(items[-60:])
+    users[:20] *= -1
+    users[20] = 0
+    sides = vectors_of(spark, "user_id", users), vectors_of(spark, "item_id", items)
+    expected = true_matches(-products(users, items), np.arange(400), 5)
+    assert tuples(exact.top_items(*sides).drop("score")) == expected

Merge the lists of a large exact search only once (nearest_users)

Symptom: From 48,000 to 483,000 users, where the vectors are no longer broadcast, shuffle rose from 2.6 to 608 MB.
Evidence: 78 MB went into merging the lists from each query's own region only to read their last distance, and 25 MB into dealing out queries that were shuffled by region right after.
Fix: Route the queries as they are read, and take each limit from the unmerged lists. Approximate searches keep the early merge, since their limit decides what they find.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 596 -> 447 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.22 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 235 -> 111 MB; at 6 GB of input CPU 3389 -> 2136 s, shuffle 8.93 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.40 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 352 -> 503 MB; with hot keys, at 1 GB of input CPU 562 -> 430 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.22 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 235 -> 111 MB.

@@ -85,6 +85,7 @@ class PartitionedIndex(VectorIndex):
 
     A query first searches its most promising region. The ``k``-th cost found there is a limit,
     and the query then goes only to the other regions whose bound is within it (Lu et al., 2012).
+    Any one tile's full list gives such a limit, so an exact search merges only at the end.
     """
 
     def __init__(self, vectors: DataFrame, total: int, space: type[Regions]):
@@ -103,12 +104,14 @@ class PartitionedIndex(VectorIndex):
         self._regions, self._reach = (column.to_numpy() for column in summary.columns)
 
     def _search(self, queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
-        queries = materialize(spread(queries, "query_id"))
-        longest = queries.agg(F.max("k")).first()[0] or 1
-        nearby = self._visit(self._route(queries, first=True), excluded)
-        nearby = materialize(_merge(nearby, longest))
-        limits = nearby.where("rank = k").select("query_id", F.col("cost").alias("limit"))
-        limited = queries.drop("limit").join(limits, "query_id", "left").fillna(math.inf, "limit")
+        queries = self._route(queries, first=True)
+        longest, effort = queries.selectExpr("ifnull(max(k), 1)", "ifnull(min(effort), 1)").first()
+        nearby = self._visit(queries, excluded)
+        # With less effort the limit decides what is found, so it has to come from the whole region.
+        nearby = materialize(_merge(nearby, longest) if effort < 1 else nearby)
+        limits = nearby.where("rank = k").groupBy("query_id").agg(F.min("cost").alias("limit"))
+        queries = spread(queries.drop("region", "limit"), "query_id")
+        limited = queries.join(limits, "query_id", "left").fillna(math.inf, "limit")
         farther = self._visit(self._route(limited, first=False), excluded)
         return _merge(nearby.union(farther), longest)
 

Let exact neighbor tiles grow with the table (nearest_users)

Symptom: From 48,000 to 483,000 users, CPU rose from 4.7 to 173 s and shuffle from 2.6 to 506 MB.
Evidence: Regions had a fixed size and a query visits nearly all regions of its cluster, so its copies grew with the table: the second pass shuffled 3.6 million queries and 2.1 million vectors.
Fix: Once every core has two regions, they grow instead, up to 32 MB a tile. Such tiles are dealt to tasks in turn, and inside them the search skips by where a region's points really end.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 596 -> 447 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.22 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 235 -> 111 MB; at 6 GB of input CPU 3389 -> 2136 s, shuffle 8.93 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.40 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 352 -> 503 MB; with hot keys, at 1 GB of input CPU 562 -> 430 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.22 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 235 -> 111 MB.

@@ -9,7 +9,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -79,16 +79,27 @@ class Grid:
         right: DataFrame,
         kernel: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
+        n_tasks: int | None = None,
     ) -> DataFrame:
-        """Call ``kernel`` on the placed rows of each tile that has rows from both sides."""
+        """Call ``kernel`` on the placed rows of each tile that has rows from both sides.
+
+        A hash deals a few large tiles out unevenly. Keys that are numbered from 0 can instead be
+        dealt in turn to ``n_tasks`` tasks.
+        """
         fields = to_arrow_schema(StructType.fromDDL(schema))
 
         def run(lefts: pa.Table, rights: pa.Table) -> pa.Table:
             meet = lefts.num_rows and rights.num_rows
             return kernel(lefts, rights).cast(fields) if meet else fields.empty_table()
 
-        sides = [spread(side, *self.tile).groupBy(*self.tile) for side in (left, right)]
-        return sides[0].cogroup(sides[1]).applyInArrow(run, schema)
+        def in_tiles(side: DataFrame) -> GroupedData:
+            if n_tasks is None:
+                return spread(side, *self.tile).groupBy(*self.tile)
+            turn = F.col(self.tile[0]) + bucket_of(n_tasks, "_row", "_column")
+            dealt = side.withColumn("_turn", turn.cast("int")).repartitionById(n_tasks, "_turn")
+            return dealt.groupBy("_turn", *self.tile)
+
+        return in_tiles(left).cogroup(in_tiles(right)).applyInArrow(run, schema)
 
     def _place(self, frame: DataFrame, spread_by: str, own: str, across: str) -> DataFrame:
         sized = lookup(frame, self._hot, self.tile[0], "left").fillna(1, ["_rows", "_columns"])

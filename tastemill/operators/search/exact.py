@@ -27,7 +27,7 @@ def as_neighbors(matches: DataFrame, key: str) -> DataFrame:
 
 def nearest_neighbors(vectors: DataFrame, key: str, k: int = N_NEIGHBORS) -> DataFrame:
     """``key, rank, neighbor_id, distance`` for each vector's ``k`` nearest others."""
-    index = build_index(vectors, key, VoronoiRegions, useful_copies=k + 1)
+    index = build_index(vectors, key, VoronoiRegions, useful_copies=k + 1, n_nearest=k)
     return as_neighbors(index.search(neighbor_queries(vectors, key, k)), key)
 
 

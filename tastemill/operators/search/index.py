@@ -23,16 +23,20 @@ from tastemill.operators.search.regions import (
     SAMPLE_PER_REGION,
     Regions,
     ShellRegions,
+    TightRegions,
 )
 from tastemill.runtime import materialize, spread
 
 MAX_SCAN_QUERIES = 128
 TILE_SIDE = 16_384
+MAX_TILE_BYTES = 32_000_000
+REGIONS_PER_CORE = 2
 MAX_REGIONS = 4096
 N_LONGEST = 32_768
 TRIAL_QUERIES = 256
 
 MATCHES = "query_id bigint, k int, rank int, match_id bigint, cost double"
+MATCH_BYTES = 32
 
 
 def hash_sample(frame: DataFrame, key: str, size: int, total: int) -> DataFrame:
@@ -88,8 +92,12 @@ class PartitionedIndex(VectorIndex):
     Any one tile's full list gives such a limit, so an exact search merges only at the end.
     """
 
-    def __init__(self, vectors: DataFrame, total: int, space: type[Regions]):
-        count = min(math.ceil(2 * total / TILE_SIDE), MAX_REGIONS)
+    def __init__(
+        self, vectors: DataFrame, total: int, space: type[Regions], n_nearest: int | None = None
+    ):
+        self._side = _grown_side(vectors, total, n_nearest) if n_nearest else TILE_SIDE
+        self._tile_space = TightRegions if self._side > TILE_SIDE else space
+        count = min(math.ceil(2 * total / self._side), MAX_REGIONS)
         sample = hash_sample(vectors, "match_id", count * SAMPLE_PER_REGION, total).toArrow()
         self._space = regions = space(arrays.to_matrix(sample["features"]), count)
 
@@ -134,17 +142,19 @@ class PartitionedIndex(VectorIndex):
         return materialize(queries.mapInArrow(run, schema))
 
     def _visit(self, routed: DataFrame, excluded: DataFrame | None) -> DataFrame:
-        space = type(self._space)
+        space = self._tile_space
 
         def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
             batch = pa.concat_batches(queries.to_batches())
             return pa.Table.from_batches(SearchBlock(vectors, space).answer(batch))
 
-        grid = Grid(routed, self._vectors, "region", TILE_SIDE)
+        grid = Grid(routed, self._vectors, "region", self._side)
         vectors = grid.place_right(self._vectors, "match_id")
         places = vectors.where("_row = 0").select("match_id", "region", "_column")
         queries = _with_exclusions(grid.place_left(routed, "query_id"), excluded, places)
-        return grid.map_tiles(queries, vectors, run, MATCHES)
+        grown = self._side > TILE_SIDE
+        n_tasks = len(self._regions) + routed.count() // self._side if grown else None
+        return grid.map_tiles(queries, vectors, run, MATCHES, n_tasks)
 
 
 class LongestFirstIndex(VectorIndex):
@@ -195,13 +205,20 @@ class LongestFirstIndex(VectorIndex):
 
 
 def build_index(
-    vectors: DataFrame, key: str, space: type[Regions], useful_copies: int | None = None
+    vectors: DataFrame,
+    key: str,
+    space: type[Regions],
+    useful_copies: int | None = None,
+    n_nearest: int | None = None,
 ) -> VectorIndex:
     """Index a table ``(key, features)`` in the way that its counted size allows.
 
     Equal vectors tie and lower ids win, so a search for ``k`` matches that excludes ``e`` ids
     never returns more than the first ``k + e`` of them. Passing that as ``useful_copies`` keeps a
     huge group of copies from costing quadratic work, and changes no result.
+
+    If every vector will ask for exactly its ``n_nearest`` by distance, saying so lets a large index
+    size its tiles for those lists. That changes no result either.
     """
     vectors = _as_matches(vectors, key)
     total = vectors.count()
@@ -212,8 +229,9 @@ def build_index(
         # Spark sorts a vector's exact text several times faster than the vector itself.
         spelled = vectors.withColumn("text", F.col("features").cast("string"))
         useful = top_k(spelled, "text", ["match_id"], useful_copies)
-        return build_index(materialize(useful.select(*vectors.columns)), "match_id", space)
-    return PartitionedIndex(vectors, total, space)
+        useful = materialize(useful.select(*vectors.columns))
+        return build_index(useful, "match_id", space, n_nearest=n_nearest)
+    return PartitionedIndex(vectors, total, space, n_nearest)
 
 
 def scan_for_few(
@@ -233,6 +251,19 @@ def scan_for_few(
     return _merge(matches, max(asked["k"].to_pylist()))
 
 
+def _grown_side(vectors: DataFrame, total: int, k: int) -> int:
+    """The side of the tiles in which all vectors seek their ``k`` nearest.
+
+    A query visits nearly every region of its cluster, so with regions of a fixed size its copies
+    grow with the table. Once every core has regions, they therefore grow instead, until a tile's
+    vectors, queries and matches fill ``MAX_TILE_BYTES``.
+    """
+    n_regions = REGIONS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
+    vector_bytes, list_bytes = 8 * (vector_width(vectors) + 1), MATCH_BYTES * max(k, 0)
+    largest = MAX_TILE_BYTES // (2 * vector_bytes + list_bytes)
+    return max(min(math.ceil(2 * total / n_regions), largest), TILE_SIDE)
+
+
 def _final_lists(longest: pa.Table, batches: Batches) -> Batches:
     """The full lists among ``longest`` that no vector as short as its shortest can tie or beat."""
 

@@ -15,6 +15,7 @@ ROUNDING_MARGIN = 1e-12
 SAMPLE_PER_REGION = 32
 LLOYD_STEPS = 4
 SHELL_RATIO = 1.15
+REFINEMENT = 2
 
 
 class VoronoiRegions:
@@ -67,6 +68,41 @@ class VoronoiRegions:
         return np.maximum(to_ball, to_plane).clip(0) ** 2 / effort[:, None]
 
 
+class TightRegions(VoronoiRegions):
+    """Smaller Voronoi regions, whose bounds hold only for the very points they were built from.
+
+    A region's points seldom reach the plane halfway to another center, and the fewer they are, the
+    farther they stay behind it. Measuring that clearance for every two regions takes another pass
+    over the points, which pays if about as many queries follow.
+    """
+
+    def __init__(self, points: np.ndarray, count: int):
+        super().__init__(points, REFINEMENT * count)
+        region, self._lifted = self.locate(points)[0], arrays.lift_right(self.centers)
+        gaps = arrays.lifted_distances(arrays.lift_left(self.centers), self._lifted)
+        self._spans = np.where(gaps > 0, 2 * gaps, np.inf)
+
+        # At [i, j], the least by which a point of region j is farther from center i than from its
+        # own, in squared distances.
+        self._clearance, lengths = np.zeros_like(gaps), arrays.squared_lengths(self.centers)
+        for number in np.unique(region):
+            members, planes = points[region == number], (self._lifted - self._lifted[number]).T
+            blocks = arrays.row_blocks(len(members), len(self.centers))
+            least = [(arrays.lift_left(members[rows]) @ planes).min(axis=0) for rows in blocks]
+            scale = arrays.squared_lengths(members).max() + lengths + lengths[number]
+            self._clearance[:, number] = np.min(least, axis=0) - ROUNDING_MARGIN * scale
+
+    def bounds(
+        self, queries: np.ndarray, effort: np.ndarray, regions: np.ndarray, reach: np.ndarray
+    ) -> np.ndarray:
+        """How far each region lies along the line from the query's own center to the region's."""
+        squared = arrays.lift_left(queries) @ self._lifted.T
+        own, margins = squared.argmin(axis=1), ROUNDING_MARGIN * arrays.squared_lengths(queries)
+        squared -= (squared.min(axis=1) + margins)[:, None]
+        ahead = (squared + self._clearance[own]) / self._spans[own]
+        return ahead.take(regions, axis=1).clip(0) ** 2 / effort[:, None]
+
+
 class ShellRegions:
     """For dot products: shells of similar length, each cut into cells of similar direction.
 

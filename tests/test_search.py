@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.arrays import to_vectors
 from tastemill.operators import joins
 from tastemill.operators.search import approximate, block, exact, index
-from tastemill.operators.search.regions import ShellRegions, VoronoiRegions
+from tastemill.operators.search.regions import ShellRegions, TightRegions, VoronoiRegions
 from tastemill.queries import recommendations, similarity
 from tests import brute_force as brute
 from tests.support import on_both_folders, spark_table, tuples
@@ -53,10 +53,10 @@ def strategy(request, monkeypatch):
         monkeypatch.setattr(index, "TILE_SIDE", 64)
 
 
-@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@settings(max_examples=225, deadline=None, database=None, derandomize=True)
 @given(
     seed=st.integers(0, 2**32),
-    space=st.sampled_from([VoronoiRegions, ShellRegions]),
+    space=st.sampled_from([VoronoiRegions, ShellRegions, TightRegions]),
     count=st.sampled_from([1, 2, 9, 300, 2000]),
     k=st.sampled_from([1, 5, 700]),
     hidden_share=st.sampled_from([0, 0.3, 1]),
@@ -82,7 +82,7 @@ def test_block_search_is_exact(seed, space, count, k, hidden_share, offset, regi
     vectors = pa.table({"match_id": ids, "features": to_vectors(points)})
     with patch.multiple(block, REGION_SIZE=region_size, MAX_RUN=2 * region_size):
         found = pa.Table.from_batches(block.SearchBlock(vectors, space).answer(batch)).to_pandas()
-    by_distance = space is VoronoiRegions
+    by_distance = issubclass(space, VoronoiRegions)
     costs = brute.distances(queries, points) if by_distance else -products(queries, points)
     expected = true_matches(np.where(hidden, np.inf, costs), ids, k)
     assert list(zip(found.query_id, found["rank"], found.match_id)) == expected

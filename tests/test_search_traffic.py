@@ -1,11 +1,13 @@
 """A search among more vectors than can be broadcast stays exact while few rows are shuffled."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tastemill.operators import joins
+from tastemill.operators import grouping, joins
 from tastemill.operators.search import exact, index
-from tastemill.operators.search.regions import VoronoiRegions
+from tastemill.operators.search.regions import TightRegions, VoronoiRegions
 from tests import brute_force as brute
 from tests.small_matrices import vectors_of
 from tests.support import stop_after, tuples
@@ -41,3 +43,68 @@ def test_queries_with_a_repeated_or_null_id_share_one_list(spark):
     found = regions.search(queries).select("query_id", "rank", "match_id")
     assert tuples(found) == [(query or None, *match) for query, *match in expected]
     assert regions.search(queries.limit(0)).isEmpty()
+
+
+def test_copies_of_queries_grow_no_faster_than_the_table(spark, monkeypatch):
+    visits, visit = [], index.PartitionedIndex._visit
+
+    def recording(regions, routed, excluded):
+        visits.append(routed.count())
+        return visit(regions, routed, excluded)
+
+    def copies(per_core):
+        shape = (per_core * spark.sparkContext.defaultParallelism, 10)
+        users = vectors_of(spark, "user_id", np.random.default_rng(2).normal(size=shape))
+        exact.nearest_neighbors(users, "user_id")
+        return visits.pop()
+
+    monkeypatch.setattr(index.PartitionedIndex, "_visit", recording)
+    assert copies(160) <= 4 * copies(40)
+
+
+@pytest.mark.parametrize("width, k", [(10, 10), (300, 10), (10, 500)])
+def test_tiles_stop_growing_at_their_limit_in_bytes(spark, width, k):
+    side = index._grown_side(vectors_of(spark, "id", np.ones((1, width))), 10**9, k)
+    assert side * (2 * 8 * width + index.MATCH_BYTES * k) <= index.MAX_TILE_BYTES
+
+
+def test_numbered_tiles_get_a_task_each(spark):
+    left, right = (spark.range(120).selectExpr("id % 12 AS region", "id") for _ in range(2))
+    grid = grouping.Grid(left, right, "region", 10)
+    placed = grid.place_left(left, "id"), grid.place_right(right, "id")
+    tiles = grid.map_tiles(*placed, lambda rows, _: rows.select(["id"])[:1], "id bigint", 12)
+    assert tuples(tiles.select(F.spark_partition_id())) == [(task,) for task in range(12)]
+
+
+def test_ties_across_regions_go_to_the_lower_id(spark):
+    points = np.random.default_rng(3).integers(40, size=(3000, 2)) / 8
+    found = exact.nearest_neighbors(vectors_of(spark, "user_id", points), "user_id", 6)
+    assert tuples(found.drop("distance")) == true_neighbors(points, 6)
+
+
+def bounds_by_point(space, points, queries):
+    """For each query and point, the bound of the point's region."""
+    region, reach = space.locate(points)
+    widest = np.zeros(len(space.centers))
+    np.maximum.at(widest, region, reach)
+    return space.bounds(queries, np.ones(len(queries)), np.arange(len(widest)), widest)[:, region]
+
+
+@pytest.mark.parametrize("width", [1, 2, 10])
+@pytest.mark.parametrize("offset", [0, 300, 1e5])
+def test_no_point_is_closer_than_its_tight_bound(width, offset):
+    rng = np.random.default_rng(4)
+    points = awkward_points(rng, 2000, width) + offset
+    queries = np.vstack([points[-200:], 50 * rng.normal(size=(100, width))])
+    bounds = bounds_by_point(TightRegions(points, 40), points, queries)
+    assert (bounds <= brute.distances(queries, points) ** 2).all()
+
+
+def test_tight_regions_skip_more_of_a_dense_cluster():
+    points = np.random.default_rng(5).normal(size=(20_000, 10))
+    limits = np.sort(brute.distances(points[:100], points))[:, 10:11] ** 2
+    plain, tight = (
+        (bounds_by_point(space(points, 50), points, points[:100]) <= limits).mean()
+        for space in (VoronoiRegions, TightRegions)
+    )
+    assert tight < 0.7 * plain

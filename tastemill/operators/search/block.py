Pass over queries with no candidate in a run (nearest_users)

Symptom: At 483,000 users, searching inside the tiles took 77 of 130 CPU seconds, and its cost per user grows with the tile.
Evidence: The scan of a run was the largest item in the profile. It compared and searched every entry of its product, though most queries have no point of the run within their limit.
Fix: Take each query's minimum first, and look entry by entry only where that is within the limit.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 596 -> 447 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.22 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 235 -> 111 MB; at 6 GB of input CPU 3389 -> 2136 s, shuffle 8.93 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.40 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 352 -> 503 MB; with hot keys, at 1 GB of input CPU 562 -> 430 s, shuffle 0.83 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.22 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 235 -> 111 MB.

@@ -118,7 +118,7 @@ class _Screen:
         self, rows: np.ndarray, places: np.ndarray, points: np.ndarray, skipped: np.ndarray
     ) -> None:
         """Compare some query rows with the lifted ``points`` at ``places``; both are sorted."""
-        queries, k = self._lifted[rows], self._k
+        queries, k = self._lifted.take(rows, axis=0), self._k
         rough = queries @ points.T
         rough[np.searchsorted(rows, skipped[0]), np.searchsorted(places, skipped[1])] = np.inf
         margins = ROUNDING_MARGIN * (np.abs(queries) @ np.abs(points).max(axis=0))
@@ -127,8 +127,14 @@ class _Screen:
             kth = np.partition(rough[unlimited], k - 1)[:, k - 1]
             self.limits[rows[unlimited]] = kth + margins[unlimited]
 
-        within = rough <= (self.limits[rows] + margins)[:, None]
+        # Most rows have no point within their limit, and their minimum tells that soonest.
+        limits = self.limits[rows] + margins
+        hopeful = np.flatnonzero(~(rough.min(axis=1) > limits))
+        within = np.empty((len(hopeful), len(places)), bool)
+        for part in arrays.row_blocks(*within.shape):
+            within[part] = rough[hopeful[part]] <= limits[hopeful[part], None]
         row, place = np.divmod(np.flatnonzero(within), len(places))
+        row = hopeful[row]
         self._pairs.append(np.stack([rows[row], places[place]]))
         self._cost_ranges.append(rough[row, place] + np.outer([-1, 1], margins[row]))
         self._room -= len(row)

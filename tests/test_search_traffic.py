@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.operators import grouping, joins
-from tastemill.operators.search import exact, index
+from tastemill.operators.search import block, exact, index
 from tastemill.operators.search.regions import TightRegions, VoronoiRegions
 from tests import brute_force as brute
 from tests.small_matrices import vectors_of
@@ -108,3 +108,19 @@ def test_tight_regions_skip_more_of_a_dense_cluster():
         for space in (VoronoiRegions, TightRegions)
     )
     assert tight < 0.7 * plain
+
+
+def test_only_queries_with_a_candidate_are_searched_entry_by_entry(monkeypatch):
+    sizes, flatnonzero = [], np.flatnonzero
+
+    def recording(flags):
+        sizes.append(flags.size)
+        return flatnonzero(flags)
+
+    queries, points = np.arange(500.0)[:, None], np.arange(-99.0, 1)[:, None]
+    screen = block._Screen(VoronoiRegions.lift_queries(queries), np.ones(500), k=2)
+    lifted, skipped = VoronoiRegions.lift_points(points), np.empty((2, 0), int)
+    monkeypatch.setattr(np, "flatnonzero", recording)
+    screen.scan(np.arange(500), np.arange(100), lifted, skipped)
+    assert screen.tighten().T.tolist() == [[0, 98], [0, 99], [1, 99]]
+    assert max(sizes) <= len(queries)

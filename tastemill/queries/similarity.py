Match vectors with the catalog only once (similar_movies)

Symptom: From 77,000 to 768,000 movie vectors, shuffle rose from 35 to 722 MB and CPU from 10.7 to 172 s.
Evidence: The search counts, samples, indexes and queries its vectors, and each read repeated the join with the catalog: that join made 3.0 million rows for 755,000 listed movies.
Fix: Compute the listed vectors once and search that table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 716 -> 555 s, shuffle 1.14 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.35 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 268 -> 111 MB; at 6 GB of input CPU 4734 -> 2294 s, shuffle 13.67 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.03 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 403 -> 503 MB; with hot keys, at 1 GB of input CPU 732 -> 519 s, shuffle 1.14 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.35 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 268 -> 111 MB.

@@ -9,6 +9,7 @@ from tastemill.operators import catalog, distances
 from tastemill.operators.search import approximate, exact
 from tastemill.queries.dataset import Dataset
 from tastemill.queries.shared_sql import CATALOG, DISTANCE, DOT, REQUESTED_VECTORS, first_rows
+from tastemill.runtime import materialize
 
 
 def user_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,9 @@ def approx_nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five closest catalog titles of every catalog movie, exactly."""
     data = Dataset(spark, data_dir)
-    nearest = exact.nearest_neighbors(catalog.listed(data.item_vectors, data.catalog), "item_id", 5)
+    # The search reads its vectors several times, and each read would repeat the join.
+    movies = materialize(catalog.listed(data.item_vectors, data.catalog))
+    nearest = exact.nearest_neighbors(movies, "item_id", 5)
     titled = catalog.with_titles(nearest.toDF("movie", "rank", "item_id", "distance"), data.catalog)
     return titled.toDF("item_id", "rank", "similar_item_id", "similar_title", "distance")
 
